@@ -1,7 +1,8 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from trunkline.storage.lakehouse import Lakehouse, Table
+
 _SERVICE_VALUES = (
     "customer_id long, circuit_id long, product_code string, service_status string,"
     " service_price decimal(12,2), revenue decimal(12,2), start_date date, end_date date"
@@ -62,6 +65,76 @@ def at(**offset: float) -> datetime:
     return datetime(2024, 1, 10, tzinfo=UTC) + timedelta(**offset)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings that the session does not otherwise set, for a while."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+class CrashingLakehouse(Lakehouse):
+    """Stops its caller right after each write that it sees for the first time, as a lost cluster would."""
+
+    def __init__(self, lake: Lakehouse):
+        super().__init__(lake.spark, lake.root, lake.prefix)
+        self.crashes: set[tuple] = set()
+
+    def overwrite(self, table: Table, rows: DataFrame, **properties: Any) -> DataFrame:
+        stored = super().overwrite(table, rows, **properties)
+        if properties:
+            self._crash_once(table, str(properties))
+        return stored
+
+    def append_batch(self, table: Table, rows: DataFrame, batch_id: int, key: Iterable[str] = ()) -> None:
+        super().append_batch(table, rows, batch_id, key)
+        self._crash_once(table, batch_id)
+
+    def until_done(self, attempt: Callable[[], Any]) -> Any:
+        """Restart `attempt` after every crash."""
+        while True:
+            crashes = len(self.crashes)
+            try:
+                return attempt()
+            except Exception as error:
+                if len(self.crashes) == crashes or "simulated crash" not in str(error):
+                    raise
+
+    def _crash_once(self, *write: Hashable) -> None:
+        if write not in self.crashes:
+            self.crashes.add(write)
+            raise RuntimeError("simulated crash")
+
+
+def local_path(uri: str) -> Path:
+    """The path behind one of Spark's `file:` addresses."""
+    return Path("/" + uri.removeprefix("file:").lstrip("/"))
+
+
+def write_files(folder: Path, contents: Mapping[str, str | bytes]) -> str:
+    """Write files by relative path, and return the folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
+def groups_of(nodes: Iterable[Hashable], pairs: Iterable[tuple]) -> dict[Hashable, set]:
+    """For each node, all nodes that it reaches over the pairs, by plain merging of sets."""
+    groups = {node: {node} for node in nodes}
+    for a, b in pairs:
+        if groups[a] is not groups[b]:
+            smaller, larger = sorted((groups[a], groups[b]), key=len)
+            larger |= smaller
+            groups.update(dict.fromkeys(smaller, larger))
+    return groups
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping[str, Any] | tuple]) -> DataFrame:
     """A frame with a DDL schema or that of a named source table. Values left out are null."""
     struct = StructType.fromDDL(SCHEMAS.get(schema, schema))

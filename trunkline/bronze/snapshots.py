@@ -1,5 +1,6 @@
 """Full snapshots of the five operational tables."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,17 @@ from trunkline.storage.lakehouse import Lakehouse, Table
 SNAPSHOTS = {name: Table("bronze", f"oss_{name}", ("ingestion_date",)) for name in SOURCE_TABLES}
 
 
+@dataclass(frozen=True)
+class StoredSnapshots:
+    """The source tables as last loaded into bronze."""
+
+    lake: Lakehouse
+
+    def read(self, table: str) -> DataFrame:
+        """All rows of one table, with the source's columns."""
+        return self.lake.read(SNAPSHOTS[table]).drop("ingestion_date")
+
+
 def load_snapshots(source: TableSource, lake: Lakehouse, run_date: date) -> None:
     """Copy each source table unchanged over its earlier snapshot, stamped with the run date."""
 
@@ -24,11 +36,6 @@ def load_snapshots(source: TableSource, lake: Lakehouse, run_date: date) -> None
     run_concurrently(lake.spark, load, SNAPSHOTS)
 
 
-def read_snapshots(lake: Lakehouse, *names: str) -> list[DataFrame]:
-    """The named source tables as last loaded."""
-    return [lake.read(SNAPSHOTS[name]).drop("ingestion_date") for name in names]
-
-
 def describe_snapshots(lake: Lakehouse, run_date: date) -> DataFrame:
     """The size and key quality of each stored snapshot. An empty one is dated `run_date`."""
 

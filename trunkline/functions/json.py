@@ -14,7 +14,8 @@ def parse_object(text: Column, object_type: str) -> Column:
     `variant`, which accept any value, so that one odd member cannot void the others.
     """
     items = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<{object_type}>", _STRICT)
-    return F.when((F.size(items) == 2) & F.get(items, 1).isNotNull(), F.get(items, 0))
+    # Inside a lambda the array can be mentioned twice without being parsed twice.
+    return F.transform(F.array(items), lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))[0]
 
 
 def evaluated_once(value: Column) -> Column:

@@ -17,7 +17,7 @@ from trunkline.bronze.alarms import ALARM_COLUMNS, ALARMS, start_alarm_ingestion
 from trunkline.bronze.device_files import load_device_files
 from trunkline.bronze.provisioning_json import load_provisioning_json
 from trunkline.bronze.provisioning_xml import load_provisioning_xml
-from trunkline.bronze.snapshots import describe_snapshots, load_snapshots, read_snapshots
+from trunkline.bronze.snapshots import StoredSnapshots, describe_snapshots, load_snapshots
 from trunkline.gold.customers import CUSTOMER_INSIGHTS, build_insights
 from trunkline.gold.network import NETWORK_METRICS, build_metrics, publish_dashboard
 from trunkline.gold.operations import REGION_DAY, TICKET_DAY, count_region_days, count_ticket_days
@@ -55,6 +55,10 @@ class Refresh:
         """The UTC day of the run time."""
         return self.run_time.astimezone(UTC).date()
 
+    def snapshot(self, table: str) -> DataFrame:
+        """A source table as the first step stored it."""
+        return StoredSnapshots(self.lake).read(table)
+
 
 class Step(NamedTuple):
     """A named piece of the refresh. It returns its main result, whose rows the ledger counts."""
@@ -92,19 +96,17 @@ def _load_device_files(refresh: Refresh) -> DataFrame:
 
 
 def _build_inventory(refresh: Refresh) -> DataFrame:
-    register, circuits = read_snapshots(refresh.lake, "network_elements", "circuits")
+    register, circuits = refresh.snapshot("network_elements"), refresh.snapshot("circuits")
     return store_inventory(refresh.lake, build_inventory(register, circuits, refresh.run_time))
 
 
 def _build_customers(refresh: Refresh) -> DataFrame:
-    lake = refresh.lake
-    return lake.overwrite(CUSTOMER_360, build_customer_360(*read_snapshots(lake, *CUSTOMER_TABLES)))
+    return refresh.lake.overwrite(CUSTOMER_360, build_customer_360(*map(refresh.snapshot, CUSTOMER_TABLES)))
 
 
 def _enrich_alarms(refresh: Refresh) -> DataFrame:
-    lake = refresh.lake
-    (register,) = read_snapshots(lake, "network_elements")
-    return lake.overwrite(ENRICHED_ALARMS, enrich_alarms(lake.read(ALARMS).select(*ALARM_COLUMNS), register))
+    alarms = refresh.lake.read(ALARMS).select(*ALARM_COLUMNS)
+    return refresh.lake.overwrite(ENRICHED_ALARMS, enrich_alarms(alarms, refresh.snapshot("network_elements")))
 
 
 def _score_network(refresh: Refresh) -> DataFrame:
@@ -115,15 +117,13 @@ def _score_network(refresh: Refresh) -> DataFrame:
 
 
 def _score_customers(refresh: Refresh) -> DataFrame:
-    lake = refresh.lake
-    (services,) = read_snapshots(lake, "services")
-    return lake.overwrite(CUSTOMER_INSIGHTS, build_insights(lake.read(CUSTOMER_360), services, refresh.run_date))
+    insights = build_insights(refresh.lake.read(CUSTOMER_360), refresh.snapshot("services"), refresh.run_date)
+    return refresh.lake.overwrite(CUSTOMER_INSIGHTS, insights)
 
 
 def _count_days(refresh: Refresh) -> DataFrame:
     lake = refresh.lake
-    (tickets,) = read_snapshots(lake, "trouble_tickets")
-    lake.overwrite(TICKET_DAY, count_ticket_days(tickets))
+    lake.overwrite(TICKET_DAY, count_ticket_days(refresh.snapshot("trouble_tickets")))
     return lake.overwrite(REGION_DAY, count_region_days(lake.read(ENRICHED_ALARMS)))
 
 

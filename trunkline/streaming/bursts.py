@@ -39,5 +39,5 @@ def stream_alarm_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the alarm history through the burst detector and return all bursts."""
     lake = Lakehouse.sandbox(spark)
     history = History(read_table(spark, data_dir, "network_events").drop("details", "alarm_id"), "ingestion_time")
-    replay(lambda alarms: start_burst_detection(alarms, lake), history)
+    replay(partial(start_burst_detection, lake=lake), history)
     return BURSTS.read(lake)

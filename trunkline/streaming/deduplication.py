@@ -54,5 +54,5 @@ def stream_alarm_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the alarm history through the duplicate filter and return the alarms that passed."""
     lake = Lakehouse.sandbox(spark)
     history = History(read_table(spark, data_dir, "network_events").drop("details"), "ingestion_time")
-    replay(lambda alarms: start_deduplication(alarms, lake), history)
+    replay(partial(start_deduplication, lake=lake), history)
     return lake.read(PASSED_ALARMS).select(*PASSED_COLUMNS)

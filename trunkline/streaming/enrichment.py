@@ -1,5 +1,7 @@
 """Enriching alarm messages as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,7 +35,7 @@ def stream_alarm_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the alarm feed through the enrichment stream and return the enriched alarms."""
     lake, tables = Lakehouse.sandbox(spark), Exports(spark, data_dir)
     feed = History(tables.read("alarm_messages"), "sequence_number")
-    replay(lambda messages: start_enrichment(messages, tables, lake), feed)
+    replay(partial(start_enrichment, tables=tables, lake=lake), feed)
     return lake.read(LIVE_ALARMS).select(
         "sequence_number",
         "alarm_id",

@@ -1,5 +1,7 @@
 """An alert at the very message that drops an element into a worse health band."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -82,5 +84,5 @@ def stream_health_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the alarm feed through the health monitor and return its alerts."""
     lake, tables = Lakehouse.sandbox(spark), Exports(spark, data_dir)
     feed = History(tables.read("alarm_messages"), "sequence_number")
-    replay(lambda messages: start_health_alerts(messages, tables, lake), feed)
+    replay(partial(start_health_alerts, tables=tables, lake=lake), feed)
     return lake.read(HEALTH_ALERTS).drop(BATCH_ID)

@@ -61,5 +61,5 @@ def stream_hourly_category_counts(spark: SparkSession, data_dir: str) -> DataFra
     """Replay the alarm history through the hourly counter and return the final counts."""
     lake = Lakehouse.sandbox(spark)
     history = History(read_table(spark, data_dir, "network_events"), "ingestion_time")
-    replay(lambda alarms: start_hourly_counts(alarms, lake), history)
+    replay(partial(start_hourly_counts, lake=lake), history)
     return lake.read(HOURLY_COUNTS)

@@ -47,5 +47,5 @@ def stream_open_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the alarm history through the tracker and return the alarms still open at the end."""
     lake = Lakehouse.sandbox(spark)
     history = History(read_table(spark, data_dir, "network_events").drop("details", "alarm_id"), "ingestion_time")
-    replay(lambda alarms: start_open_alarms(alarms, lake), history)
+    replay(partial(start_open_alarms, lake=lake), history)
     return OPEN_ALARMS.read(lake)

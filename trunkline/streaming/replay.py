@@ -62,11 +62,18 @@ class Replay:
 
 
 def replay(start: Callable[..., StreamingQuery], *histories: History, batches: int = DEFAULT_BATCHES) -> None:
-    """Feed histories to a job in order of arrival. The job resumes from its checkpoint for each batch.
+    """Run a job as a service, feed it the histories in order of arrival, and stop it.
 
-    `start` takes one stream per history and starts the job so that it drains its backlog and stops.
+    `start` takes one stream per history and the keyword `interval`.
     """
     feed = Replay(histories, batches)
-    for instalment in feed.instalments:
-        feed.release(instalment)
-        start(*feed.streams).awaitTermination()
+    first, *later = feed.instalments
+    feed.release(first)
+    query = start(*feed.streams, interval="0 seconds")
+    try:
+        query.processAllAvailable()
+        for instalment in later:
+            feed.release(instalment)
+            query.processAllAvailable()
+    finally:
+        query.stop()

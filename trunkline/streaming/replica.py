@@ -1,5 +1,7 @@
 """A replica of the services that follows the live change feed during an online migration."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,5 +41,5 @@ def stream_service_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.sandbox(spark)
     services, log = read_tables(spark, data_dir, "services", "service_changes")
     seed_replica(lake, services)
-    replay(lambda changes: start_replication(changes, lake), History(log, "changed_at"))
+    replay(partial(start_replication, lake=lake), History(log, "changed_at"))
     return REPLICA.read(lake)

@@ -18,6 +18,8 @@ STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows, only for progress reports, would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No job here waits for the watermark to emit, so a batch without data would only rewrite tables.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }

@@ -5,6 +5,8 @@ Instead, the rows that can still meet a partner are kept in a table. For the ele
 the alarms around each ticket are counted again from running sums.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -98,7 +100,7 @@ def stream_ticket_alarm_matches(spark: SparkSession, data_dir: str) -> DataFrame
     """Replay tickets and alarms side by side, and return the tickets that have critical alarms around them."""
     lake, tables = Lakehouse.sandbox(spark), Exports(spark, data_dir)
     replay(
-        lambda tickets, alarms: start_ticket_matching(tickets, alarms, tables, lake),
+        partial(start_ticket_matching, tables=tables, lake=lake),
         History(tables.read("trouble_tickets").drop("ticket_text"), "created_date"),
         History(tables.read("network_events").drop("details", "alarm_id"), "ingestion_time"),
     )
