@@ -46,6 +46,13 @@ def test_hot_keys_are_found_from_a_sample(hub_rows):
     assert hot.estimated_rows == pytest.approx(ROWS / 2, rel=0.3)
 
 
+def test_a_key_is_hot_only_beyond_one_task_s_share(spark):
+    rows = spark.range(10 * ROWS).withColumn("key", F.col("id") % 20)
+    assert not find_hot_keys(rows, ["key"])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "100"}):
+        assert len(find_hot_keys(rows, ["key"]).hashes) == 20
+
+
 def test_lookup_spreads_a_hot_key(spark, hub_rows):
     dimension = spark.range(ROWS).selectExpr("id AS key", "id + 1 AS value")
     assert largest_task_share(hub_rows.join(dimension, "key")) > 0.5

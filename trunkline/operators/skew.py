@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.trunkline.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 10_000
+MIN_HOT_KEY_ROWS = 10_000
 
 # Only the heaviest keys are spread. Any other key then holds less than 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
@@ -63,25 +63,33 @@ class HotKeys:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Find the keys with more rows than `spark.trunkline.hotKeyRows`, in one pass over the key columns."""
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    """Find the keys that would overload a task, in one pass over the key columns.
+
+    Those are the keys with more than one task's share of the rows, and more than `MIN_HOT_KEY_ROWS`.
+    The setting `spark.trunkline.hotKeyRows` replaces both by a fixed limit.
+    """
+    fixed_limit = rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, None)
+    limit = int(fixed_limit or MIN_HOT_KEY_ROWS)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    heaviest = (
+    heaviest = dict(
         rows.select(*keys)
         .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
+        .rollup(F.xxhash64(*keys))
         .agg((F.count("*") / fraction).alias("key_rows"))
         .where(F.col("key_rows") > limit)
         .orderBy(F.desc("key_rows"))
-        .limit(MAX_HOT_KEYS)
+        .limit(MAX_HOT_KEYS + 1)
         .collect()
     )
-    hashes = tuple(key.key_hash for key in heaviest)
-    return HotKeys(tuple(keys), hashes, int(sum(key.key_rows for key in heaviest)))
+    all_rows = heaviest.pop(None, 0)
+    task_share = 0 if fixed_limit else all_rows / shuffle_partitions(rows.sparkSession)
+    hot = {key_hash: key_rows for key_hash, key_rows in heaviest.items() if key_rows > task_share}
+    return HotKeys(tuple(keys), tuple(hot), int(sum(hot.values())))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
