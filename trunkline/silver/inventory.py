@@ -32,6 +32,11 @@ def inventoried_elements(register: DataFrame) -> DataFrame:
     return located.withColumn("network_status", network_status(F.col("operational_status")))
 
 
+def inventoried_ids(register: DataFrame) -> DataFrame:
+    """Only the `element_id` of `inventoried_elements`, for which no record has to be chosen."""
+    return register.dropna(subset=["element_id", "region_id"]).select("element_id").distinct()
+
+
 def build_inventory(register: DataFrame, circuits: DataFrame, run_time: datetime) -> DataFrame:
     """Each inventoried element with its lowest outgoing circuit and a score for its completeness."""
     first_circuits = circuits.groupBy(F.col("source_element_id").alias("element_id")).agg(

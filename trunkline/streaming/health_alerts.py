@@ -1,4 +1,8 @@
-"""An alert at the very message that drops an element into a worse health band."""
+"""An alert at the very message that drops an element into a worse health band.
+
+A stateful Python function would have to take a flooding element's whole batch in one task. Instead a
+streaming aggregation keeps each element's totals, and each batch counts back from them through its messages.
+"""
 
 from functools import partial
 
@@ -11,7 +15,7 @@ from trunkline.functions.alarms import is_critical, named_element
 from trunkline.functions.scores import network_health_score
 from trunkline.operators.ordered import Running, running
 from trunkline.operators.rows import union_all
-from trunkline.silver.inventory import inventoried_elements
+from trunkline.silver.inventory import inventoried_ids
 from trunkline.sources.database import TableSource
 from trunkline.sources.exports import Exports
 from trunkline.storage.lakehouse import BATCH_ID, Lakehouse, Table
@@ -20,64 +24,64 @@ from trunkline.streaming.replay import History, replay
 from trunkline.streaming.runner import start_stream
 
 HEALTH_ALERTS = Table("gold", "health_alerts")
-ALERT_COUNTERS = Table("silver", "health_alert_counters")
 
 
-def find_alerts(steps: DataFrame) -> DataFrame:
-    """The steps that change their element's score.
+def steps_and_totals(messages: DataFrame) -> DataFrame:
+    """What each message adds to its element's `alarms` and `criticals`, and the elements' totals after all of them.
 
-    A step adds `alarms` and `criticals` to an element. Totals from earlier batches are steps without a
-    `sequence_number`, which sort first and raise no alert. A stateful Python function would have to take a
-    flooding element's whole batch in one task; running sums spread it.
+    Totals have no `sequence_number`. In update mode they are emitted only for the elements that a batch touches.
     """
-    alarms, criticals = F.col("alarm_count"), F.col("critical_alarms")
+    steps = (
+        decode_messages(messages)
+        .select(
+            "sequence_number",
+            named_element().alias("element_id"),
+            F.isnotnull("alarm_id").cast("long").alias("alarms"),
+            is_critical().cast("long").alias("criticals"),
+        )
+        .where(F.isnotnull("element_id"))
+    )
+    totals = steps.groupBy("element_id").agg(F.sum("alarms").alias("alarms"), F.sum("criticals").alias("criticals"))
+    return union_all([steps, totals])
+
+
+def find_alerts(batch: DataFrame) -> DataFrame:
+    """The messages in a batch of `steps_and_totals` that change their element's score."""
+    is_message = F.isnotnull("sequence_number")
+    sign = F.when(is_message, -1).otherwise(1)
+    # From the total, which sorts first, messages are taken back newest first.
     counted = running(
-        steps,
+        batch.withColumn("age", F.bitwise_not("sequence_number")),
         ["element_id"],
-        ["sequence_number"],
-        alarm_count=Running(F.sum, F.col("alarms")),
-        critical_alarms=Running(F.sum, F.col("criticals")),
+        ["age"],
+        alarms_before=Running(F.sum, sign * F.col("alarms")),
+        criticals_before=Running(F.sum, sign * F.col("criticals")),
     )
-    scored = counted.select(
+    alarms_before, criticals_before = F.col("alarms_before"), F.col("criticals_before")
+    alarms, criticals = alarms_before + F.col("alarms"), criticals_before + F.col("criticals")
+    scored = counted.where(is_message).select(
         "sequence_number",
         "element_id",
-        alarms,
-        criticals,
-        network_health_score(alarms - F.col("alarms"), criticals - F.col("criticals")).alias("old_score"),
+        alarms.alias("alarm_count"),
+        criticals.alias("critical_alarms"),
+        network_health_score(alarms_before, criticals_before).alias("old_score"),
         network_health_score(alarms, criticals).alias("new_score"),
     )
-    return scored.where(F.isnotnull("sequence_number") & (F.col("old_score") != F.col("new_score")))
+    return scored.where(F.col("old_score") != F.col("new_score"))
 
 
 def start_health_alerts(
     messages: DataFrame, tables: TableSource, lake: Lakehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Append each alert for an inventory element once. Batches must follow the order of `sequence_number`."""
-    steps = decode_messages(messages).select(
-        "sequence_number",
-        named_element().alias("element_id"),
-        F.isnotnull("alarm_id").cast("long").alias("alarms"),
-        is_critical().cast("long").alias("criticals"),
-    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # The counters are committed last, so a batch that stopped halfway starts from the same ones again.
-        if lake.has_batch(ALERT_COUNTERS, batch_id):
-            return
         with cached(batch):
-            so_far = union_all([batch, lake.read(ALERT_COUNTERS)]) if lake.exists(ALERT_COUNTERS) else batch
-            inventory = inventoried_elements(tables.read("network_elements"))
-            alerts = find_alerts(so_far)
-            lake.append_batch(
-                HEALTH_ALERTS,
-                alerts.join(inventory, "element_id", "left_semi").select(alerts.columns),
-                batch_id,
-                key=["element_id", "new_score"],
-            )
-            totals = (F.sum(name).alias(name) for name in ("alarms", "criticals"))
-            lake.overwrite(ALERT_COUNTERS, so_far.groupBy("element_id").agg(*totals), last_batch=batch_id)
-
-    return start_stream(steps.where(F.isnotnull("element_id")), lake, "health_alerts", write_batch, interval)
+            alerts = find_alerts(batch)
+            inventoried = alerts.join(inventoried_ids(tables.read("network_elements")), "element_id", "left_semi")
+            lake.append_batch(HEALTH_ALERTS, inventoried.select(alerts.columns), batch_id, ["element_id", "new_score"])
+
+    return start_stream(steps_and_totals(messages), lake, "health_alerts", write_batch, interval, "update")
 
 
 def stream_health_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

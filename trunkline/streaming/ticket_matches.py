@@ -1,7 +1,7 @@
 """Matching live tickets with critical alarms around the same time on the equipment under their service.
 
 A join of the two streams would emit every pair of ticket and alarm, and a failing hub has floods of both.
-Instead, the rows that can still meet a partner are kept in a table. For the elements that a batch touches,
+Instead, both are appended to a table that is pruned now and then. For the elements that a batch touches,
 the alarms around each ticket are counted again from running sums.
 """
 
@@ -19,7 +19,8 @@ from trunkline.operators.skew import lookup
 from trunkline.silver.services import with_ticket_element
 from trunkline.sources.database import TableSource
 from trunkline.sources.exports import Exports
-from trunkline.storage.lakehouse import Lakehouse, Table
+from trunkline.storage.lakehouse import BATCH_ID, Lakehouse, Table
+from trunkline.storage.scratch import cached
 from trunkline.streaming.live_table import LiveTable
 from trunkline.streaming.replay import History, replay
 from trunkline.streaming.runner import start_stream
@@ -28,6 +29,7 @@ from trunkline.streaming.state import ARRIVAL_DISORDER
 MATCHES = LiveTable(Table("gold", "ticket_alarm_matches"), key=("ticket_id",))
 WAITING = Table("silver", "ticket_match_state")
 BEFORE_TICKET, AFTER_TICKET = 60 * MINUTE, 15 * MINUTE
+BATCHES_PER_PRUNING = 50
 
 
 def start_ticket_matching(
@@ -44,12 +46,12 @@ def start_ticket_matching(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if not lake.has_batch(WAITING, batch_id):
-            parts = [_place_on_elements(batch, tables).withColumn("is_new", F.lit(True))]
-            if lake.exists(WAITING):
-                parts.append(_still_needed(lake.read(WAITING)).withColumn("is_new", F.lit(False)))
-            lake.overwrite(WAITING, union_all(parts), last_batch=batch_id)
-        MATCHES.apply(lake, _match_touched_elements(lake.read(WAITING)), batch_id)
+        # Pruning comes first and is not repeated: it may only go by arrivals that have been matched.
+        if batch_id > 0 and batch_id % BATCHES_PER_PRUNING == 0 and not lake.has_batch(WAITING, batch_id):
+            lake.overwrite(WAITING, _still_needed(lake.read(WAITING)), last_batch=batch_id)
+        lake.append_batch(WAITING, _place_on_elements(batch, tables), batch_id)
+        with cached(_on_touched_elements(lake.read(WAITING), batch_id)) as rows:
+            MATCHES.apply(lake, _match(rows), batch_id)
 
     return start_stream(union_all([opened, critical]), lake, "ticket_matches", write_batch, interval)
 
@@ -81,9 +83,12 @@ def _still_needed(waiting: DataFrame) -> DataFrame:
     return waiting.where(F.col("time") >= oldest)
 
 
-def _match_touched_elements(waiting: DataFrame) -> DataFrame:
-    touched = waiting.where("is_new").select("element_id").distinct()
-    rows = lookup(waiting, touched, "element_id", spread_by=["time", "ticket_id"], how="left_semi")
+def _on_touched_elements(waiting: DataFrame, batch_id: int) -> DataFrame:
+    touched = waiting.where(F.col(BATCH_ID) == batch_id).select("element_id").distinct()
+    return lookup(waiting, touched, "element_id", spread_by=["time", "ticket_id"], how="left_semi")
+
+
+def _match(rows: DataFrame) -> DataFrame:
     spans = rows.where(_is_ticket()).withColumns(
         {"start": F.col("time") - BEFORE_TICKET, "end": F.col("time") + AFTER_TICKET}
     )
