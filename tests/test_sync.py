@@ -17,6 +17,7 @@ from tests.support import assert_same_rows, at, by_key, frame, tuples
 from trunkline.gold.customers import CUSTOMER_INSIGHTS, customer_insights
 from trunkline.gold.network import NETWORK_METRICS
 from trunkline.sources.exports import read_table
+from trunkline.sync import crm_database
 from trunkline.sync.cmdb import DELIVERY_LOG, HttpReceiver, Pacing, dry_run_receiver, sync_items
 from trunkline.sync.crm import ACCOUNT_KEY, LakehouseAccounts, mark_synced, sync_accounts
 from trunkline.sync.crm_database import DatabaseAccounts
@@ -31,7 +32,8 @@ def database_copy(accounts, jdbc_url):
 @pytest.mark.parametrize("target", ["lakehouse", "database"])
 def test_upsert_updates_inserts_and_leaves_the_rest(spark, lake, jdbc_url, target):
     rows = [("a", 1, "old"), ("b", 1, "twin"), ("c", 2, "old"), ("d", 9, "unknown"), ("e", None, "no id")]
-    accounts = frame(spark, "crm_accounts", rows).withColumn("owner_team", F.lit("north"))
+    owned = [{"crm_id": crm_id, ACCOUNT_KEY: key, "name": name, "owner_team": "north"} for crm_id, key, name in rows]
+    accounts = frame(spark, "crm_accounts", owned)
     store = LakehouseAccounts.copy_of(accounts, lake) if target == "lakehouse" else database_copy(accounts, jdbc_url)
     for _ in range(2):
         store.upsert(frame(spark, f"{ACCOUNT_KEY} long, name string", [(1, "new"), (2, None), (3, "added")]))
@@ -53,6 +55,13 @@ def test_doubly_staged_rows_are_not_merged(spark, jdbc_url):
     assert spark.read.jdbc(jdbc_url, "sys.systables").where("tablename LIKE '%STAGE%'").count() == 0
 
 
+def test_rows_staged_again_by_a_retried_task_are_merged_once(spark, jdbc_url, monkeypatch):
+    store = database_copy(frame(spark, "crm_accounts", []), jdbc_url)
+    monkeypatch.setattr(crm_database, "task_attempt", F.monotonically_increasing_id)
+    store.upsert(frame(spark, f"{ACCOUNT_KEY} long, name string", [(1, "a"), (2, "b"), (1, "a")]))
+    assert tuples(store.read(), ACCOUNT_KEY, "name") == [(1, "a"), (2, "b")]
+
+
 def test_sync_reports_and_marks_all_customers(spark, lake, tiny_dir):
     customers = customer_insights(spark, tiny_dir, lake).count()
     store = LakehouseAccounts.copy_of(read_table(spark, tiny_dir, "crm_accounts"), lake)

@@ -5,12 +5,17 @@ from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 
+import pandas as pd
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trunkline.sources.database import Database, Slicing
 from trunkline.sync.crm import ACCOUNT_KEY
 
+ATTEMPT = "task_attempt"
+
 
 @dataclass(frozen=True)
 class DatabaseAccounts:
@@ -35,37 +40,63 @@ class DatabaseAccounts:
     def upsert(self, updates: DataFrame) -> None:
         """Stage the updates and merge them. After a failure it is safe to call this again."""
         staging = f"{self.table}_stage_{uuid.uuid4().hex[:8]}"
-        properties = {**self.options, "numPartitions": str(self.connections)}
-        updates.limit(0).write.jdbc(self.url, staging, "errorifexists", properties)
+        properties = dict(self.options)
+        stamped = updates.repartition(self.connections, ACCOUNT_KEY).withColumn(ATTEMPT, task_attempt())
+        stamped.limit(0).write.jdbc(self.url, staging, "errorifexists", properties)
         try:
-            updates.write.jdbc(self.url, staging, "append", properties)
-            self._merge(staging, updates.columns)
+            stamped.write.jdbc(self.url, staging, "append", properties)
+            with closing(self._connect()) as connection:
+                _keep_last_attempts(connection, staging)
+                _merge(connection, staging, self.table, updates.columns)
         finally:
             with closing(self._connect()) as connection:
                 connection.createStatement().executeUpdate(f"DROP TABLE {staging}")
 
-    def _merge(self, staging: str, columns: Sequence[str]) -> None:
-        with closing(self._connect()) as connection:
-            # Spark quotes the names of the columns that it creates.
-            quote = connection.getMetaData().getIdentifierQuoteString()
-            staged = {name: f"staged.{quote}{name}{quote}" for name in columns}
-            statement = connection.createStatement()
-            repeats = statement.executeQuery(
-                f"SELECT COUNT(*) - COUNT(DISTINCT {staged[ACCOUNT_KEY]}) FROM {staging} staged"
-            )
-            if repeats.next() and repeats.getLong(1):
-                raise RuntimeError("A key was staged twice, perhaps by a retried task. Nothing was merged.")
-            changes = ", ".join(f"{name} = {value}" for name, value in staged.items() if name != ACCOUNT_KEY)
-            statement.executeUpdate(
-                f"MERGE INTO {self.table} stored USING {staging} staged"
-                f" ON (stored.{ACCOUNT_KEY} = {staged[ACCOUNT_KEY]})"
-                f" WHEN MATCHED THEN UPDATE SET {changes}"
-                f" WHEN NOT MATCHED THEN INSERT ({', '.join(staged)}) VALUES ({', '.join(staged.values())})"
-            )
-
     def _connect(self) -> JavaObject:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.options.items():
             properties.setProperty(name, value)
         return java.sql.DriverManager.getConnection(self.url, properties)
+
+
+def task_attempt() -> Column:
+    """The id of the task attempt that computes the row. A retry has a higher one."""
+
+    def number(keys: pd.Series) -> pd.Series:
+        return pd.Series(TaskContext.get().taskAttemptId(), keys.index)
+
+    return F.pandas_udf(number, "long").asNondeterministic()(ACCOUNT_KEY)
+
+
+def _keep_last_attempts(connection: JavaObject, staging: str) -> None:
+    """A task whose executor is lost just after its commit runs again, and so stages its rows twice."""
+    key, attempt = _quoted(connection, ACCOUNT_KEY), _quoted(connection, ATTEMPT)
+    statement = connection.createStatement()
+
+    def has_repeats() -> bool:
+        return statement.executeQuery(f"SELECT {key} FROM {staging} GROUP BY {key} HAVING COUNT(*) > 1").next()
+
+    if has_repeats():
+        statement.executeUpdate(
+            f"DELETE FROM {staging} WHERE EXISTS (SELECT 1 FROM {staging} retried"
+            f" WHERE retried.{key} = {staging}.{key} AND retried.{attempt} > {staging}.{attempt})"
+        )
+        if has_repeats():
+            raise RuntimeError("A key was staged twice because the updates repeat it. Nothing was merged.")
+
+
+def _merge(connection: JavaObject, staging: str, table: str, columns: Sequence[str]) -> None:
+    staged = {name: f"staged.{_quoted(connection, name)}" for name in columns}
+    changes = ", ".join(f"{name} = {value}" for name, value in staged.items() if name != ACCOUNT_KEY)
+    connection.createStatement().executeUpdate(
+        f"MERGE INTO {table} stored USING {staging} staged ON (stored.{ACCOUNT_KEY} = {staged[ACCOUNT_KEY]})"
+        f" WHEN MATCHED THEN UPDATE SET {changes}"
+        f" WHEN NOT MATCHED THEN INSERT ({', '.join(staged)}) VALUES ({', '.join(staged.values())})"
+    )
+
+
+def _quoted(connection: JavaObject, column: str) -> str:
+    """Spark quotes the names of the columns that it creates, so statements about them have to as well."""
+    quote = connection.getMetaData().getIdentifierQuoteString()
+    return f"{quote}{column}{quote}"
