@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from trunkline.sources.folders import list_files, read_files
 from trunkline.storage.control_files import absolute
 from trunkline.storage.lakehouse import Lakehouse, Table
+from trunkline.storage.scratch import materialize
 from trunkline.streaming.runner import start_stream
 
 
@@ -23,9 +24,16 @@ def load_new_files(
     folder = absolute(lake.spark, folder)
     arrivals = Table("bronze", f"{name}_arrivals")
     found = list_files(lake.spark, folder).where(F.col("file_path").endswith(suffix))
-    if lake.exists(arrivals):
-        found = found.join(lake.read(arrivals), "file_path", "left_anti")
-    lake.append(arrivals, found)
-
+    _record_arrivals(lake, arrivals, found)
     new_paths = lake.spark.readStream.schema(found.schema).parquet(lake.location(arrivals))
     start_stream(read_files(new_paths, folder), lake, name, write_batch).awaitTermination()
+
+
+def _record_arrivals(lake: Lakehouse, arrivals: Table, found: DataFrame) -> None:
+    """Only the first run has a batch even without files, so that idle runs leave no empty files behind."""
+    if not lake.exists(arrivals):
+        lake.append(arrivals, found)
+        return
+    unseen = materialize(found.join(lake.read(arrivals), "file_path", "left_anti"))
+    if not unseen.isEmpty():
+        lake.append(arrivals, unseen)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
 def parse_object(text: Column, object_type: str) -> Column:
@@ -13,9 +13,16 @@ def parse_object(text: Column, object_type: str) -> Column:
     first item of a two-item array makes the parser go through all of it. Declare members as `string` or
     `variant`, which accept any value, so that one odd member cannot void the others.
     """
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<{object_type}>", _STRICT)
-    # Inside a lambda the array can be mentioned twice without being parsed twice.
-    return F.transform(F.array(items), lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))[0]
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",{}]}"))
+    decoded = F.from_json(wrapped, f"items array<{object_type}>, fault string", _STRICT)
+    # The parser carries on after a fault inside a member. A pass that converts nothing tells if it was bad syntax.
+    well_formed = F.from_json(wrapped, "fault string", _STRICT)["fault"].isNull()
+
+    def first_item(result: Column) -> Column:
+        return F.when((F.size(result["items"]) == 2) & (result["fault"].isNull() | well_formed), result["items"][0])
+
+    # Inside a lambda the result can be mentioned several times without being parsed again.
+    return F.transform(F.array(decoded), first_item)[0]
 
 
 def evaluated_once(value: Column) -> Column:
