@@ -39,16 +39,22 @@ def alarm_mix(inventory: DataFrame, alarms: DataFrame) -> DataFrame:
 def cluster_mixes(mixes: DataFrame) -> DataFrame:
     """Add `cluster_id` by k-means. Clusters are numbered by their centres, most connectivity alarms first."""
     mixes = materialize(mixes)
-    if mixes.isEmpty():
-        return mixes.withColumn("cluster_id", F.lit(0))
-    points = mixes.select(array_to_vector(F.array(*SHARE_COLUMNS)).alias("features"))
+    centres = sorted(_find_centres(mixes.select(F.array(*SHARE_COLUMNS).alias("mix"))), reverse=True)
+    distances = F.array(*map(_squared_distance, centres)).cast("array<double>")
+    return mixes.withColumn("cluster_id", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+
+
+def _find_centres(mixes: DataFrame) -> list[list[float]]:
+    """With no more different mixes than clusters, each is its own centre. Spark's k-means fails on just one."""
+    different = mixes.distinct().take(CLUSTERS + 1)
+    if len(different) <= CLUSTERS:
+        return [row.mix for row in different]
+    points = mixes.select(array_to_vector("mix").alias("features"))
     models = run_concurrently(
         mixes.sparkSession, lambda seed: KMeans(k=CLUSTERS, seed=seed, tol=1e-3).fit(points), range(STARTS)
     )
     best = min(models, key=lambda model: model.summary.trainingCost)
-    centres = sorted((centre.tolist() for centre in best.clusterCenters()), reverse=True)
-    distances = F.array(*map(_squared_distance, centres))
-    return mixes.withColumn("cluster_id", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+    return [centre.tolist() for centre in best.clusterCenters()]
 
 
 def _squared_distance(centre: Sequence[float]) -> Column:

@@ -35,8 +35,8 @@ def suggest_severity(training: DataFrame, tickets: DataFrame) -> DataFrame:
             NaiveBayes(smoothing=0.01, probabilityCol="", rawPredictionCol=""),
         ]
     ).fit(training.select(text.alias("text"), label.alias("label")))
-    predicted = F.lit(labels)[F.col("prediction").cast("int")]
-    return model.transform(tickets.withColumn("text", text)).select(*tickets.columns, predicted.alias("predicted_severity"))
+    predicted = F.lit(labels)[F.col("prediction").cast("int")].alias("predicted_severity")
+    return model.transform(tickets.withColumn("text", text)).select(*tickets.columns, predicted)
 
 
 def ticket_severity_model(

@@ -2,6 +2,7 @@
 
 The model is a square matrix over the catalogue: for the holders of each product, the average make-up of
 their portfolio. A customer's score for a product is the sum of its entries in the rows of what they hold.
+Should there be more products than the matrix can cover, the rarest follow all others by popularity alone.
 """
 
 from collections.abc import Callable
@@ -16,35 +17,55 @@ from pyspark.sql import functions as F
 
 from trunkline.defaults import HOLDINGS_DATE, RUN_TIME
 from trunkline.gold.customers import label_customers
+from trunkline.operators.ordered import Running, running
+from trunkline.operators.rows import top_per_key
 from trunkline.operators.skew import lookup
 from trunkline.silver.customers import CUSTOMER_TABLES, build_customer_360
 from trunkline.sources.exports import read_tables
 from trunkline.storage.scratch import materialize
 
 RECOMMENDATIONS = 3
-# The model covers the most widely held products. This bounds a portfolio, and the matrix to 32 MB.
-MAX_CATALOGUE = 2_000
+# This bounds a portfolio, and the matrix to 32 MB.
+MODELLED_PRODUCTS = 2_000
 
 
-def recommend_products(customers: DataFrame, services: DataFrame, as_of: date) -> DataFrame:
+def recommend_products(
+    customers: DataFrame, services: DataFrame, as_of: date, modelled_products: int = MODELLED_PRODUCTS
+) -> DataFrame:
     """The best products that each customer with holdings and `is_candidate` does not hold yet, by `place`.
 
     Only the services of `customers` that started before `as_of` are used, whatever their status.
     """
     started = services.where(F.isnotnull("product_code") & (F.col("start_date") < as_of))
-    held = materialize(started.select("customer_id", "product_code").distinct())
-    holdings = materialize(lookup(held, customers, "customer_id", spread_by="product_code", how="inner"))
-    by_popularity = holdings.groupBy("product_code").count().orderBy(F.desc("count"), "product_code")
-    catalogue = [product for product, _ in by_popularity.limit(MAX_CATALOGUE).collect()]
+    known = lookup(started, customers, "customer_id", spread_by="service_id", how="inner")
+    holdings = materialize(known.select("customer_id", "is_candidate", "product_code").distinct())
+    popularity = holdings.groupBy("product_code").agg((-F.count("*")).alias("rarity"))
+    most_held = popularity.orderBy("rarity", "product_code").limit(modelled_products)
+    catalogue = [product.product_code for product in most_held.collect()]
 
     in_catalogue = F.when(F.col("product_code").isin(catalogue), F.col("product_code"))
     portfolios = holdings.groupBy("customer_id", "is_candidate").agg(F.collect_set(in_catalogue).alias("held"))
+    candidates = portfolios.where("is_candidate")
     best = _recommender(customers.sparkSession, catalogue, _affinities(portfolios, catalogue))
-    return (
-        portfolios.where("is_candidate")
-        .select("customer_id", F.posexplode(best("held")).alias("place", "product_code"))
-        .withColumn("place", F.col("place") + 1)
-    )
+    offers = candidates.select("customer_id", F.posexplode(best("held")).alias("rank", "product_code"))
+    if len(catalogue) < modelled_products:
+        return offers.select("customer_id", (F.col("rank") + 1).alias("place"), "product_code")
+
+    short_of_offers = candidates.where(F.size("held") > len(catalogue) - RECOMMENDATIONS).select("customer_id")
+    theirs = lookup(holdings, short_of_offers, "customer_id", spread_by="product_code", how="left_semi")
+    further = _most_popular_unheld(theirs, popularity).where(F.col("rank") > len(catalogue))
+    placed = top_per_key(offers.unionByName(further), ["customer_id"], [F.asc("rank")], RECOMMENDATIONS)
+    return placed.select("customer_id", "place", "product_code")
+
+
+def _most_popular_unheld(holdings: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Unheld products with their `rank` in popularity. The first few all closely follow one that is held."""
+    products = materialize(popularity.withColumn("market", F.lit(0)))
+    ranked = running(products, ["market"], ["rarity", "product_code"], rank=Running(F.sum, F.lit(1)))
+    ranks = materialize(ranked.select("product_code", "rank"))
+    held = holdings.join(ranks, "product_code").select("customer_id", "rank")
+    following = held.withColumn("rank", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + RECOMMENDATIONS)))
+    return following.subtract(held).join(ranks, "rank")
 
 
 def _affinities(portfolios: DataFrame, catalogue: list[str]) -> np.ndarray:
@@ -63,16 +84,16 @@ def _affinities(portfolios: DataFrame, catalogue: list[str]) -> np.ndarray:
 
 def _recommender(spark: SparkSession, catalogue: list[str], affinities: np.ndarray) -> Callable[[str], Column]:
     matrix = spark.sparkContext.broadcast(affinities)
-    numbers = {product: number for number, product in enumerate(catalogue)}
-
-    def best_for(portfolio: np.ndarray) -> list[str]:
-        held = sorted(numbers[product] for product in portfolio)
-        # A stable sort leaves ties in catalogue order, which is that of popularity.
-        ranking = np.argsort(-matrix.value[held].sum(axis=0), kind="stable")[: RECOMMENDATIONS + len(held)]
-        return [catalogue[number] for number in ranking if number not in held][:RECOMMENDATIONS]
 
     def best(portfolios: pd.Series) -> pd.Series:
-        return portfolios.map(best_for)
+        products = pd.Index(catalogue)
+        holdings = portfolios.reset_index(drop=True).explode().dropna()
+        holds = np.zeros((len(portfolios), len(products)), bool)
+        holds[holdings.index, products.get_indexer(holdings)] = True
+        costs = np.where(holds, np.inf, -(holds @ matrix.value))
+        # A stable sort leaves ties in catalogue order, which is that of popularity.
+        leaders = products.to_numpy()[np.argsort(costs, kind="stable")[:, :RECOMMENDATIONS]]
+        return pd.Series([row[:unheld] for row, unheld in zip(leaders, (~holds).sum(axis=1), strict=True)])
 
     return F.pandas_udf(best, "array<string>")
 
