@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from datetime import UTC, datetime, time
 from pathlib import Path
 
-from trunkline.bronze.alarms import ALARMS
-from trunkline.jobs import find_jobs, summary
+from trunkline import jobs
+from trunkline.bronze.alarms import ALARMS, load_alarm_history
 from trunkline.migration.compaction import TARGET_FILE_BYTES, compact_table
 from trunkline.plans.deployment import Deployment, DeploymentError
-from trunkline.plans.live import LIVE_JOBS, start_live_jobs
+from trunkline.plans.live import LIVE_JOBS, serve
 from trunkline.plans.refresh import RefreshError, run_refresh
 from trunkline.session import build_session
 from trunkline.streaming.runner import SERVICE_INTERVAL
@@ -24,7 +24,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("trunkline").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (DeploymentError, RefreshError) as error:
+    except (DeploymentError, RefreshError, jobs.SettingError) as error:
         print(f"FAILURE: {error}", file=sys.stderr)
         return 1
     return 0
@@ -38,15 +38,13 @@ def _refresh(arguments: argparse.Namespace) -> None:
 
 def _serve(arguments: argparse.Namespace) -> None:
     deployment = Deployment.load(arguments.deployment)
-    interval = None if arguments.drain else arguments.interval
-    queries = start_live_jobs(build_session(), deployment, arguments.jobs, interval)
-    try:
-        # Waiting on each in turn raises the error of whichever job fails first.
-        while not all([query.awaitTermination(1) for query in queries]):
-            continue
-    finally:
-        for query in queries:
-            query.stop()
+    serve(build_session(), deployment, arguments.jobs, None if arguments.drain else arguments.interval)
+
+
+def _load_history(arguments: argparse.Namespace) -> None:
+    lake = Deployment.load(arguments.deployment).lakehouse(build_session())
+    load_alarm_history(lake, lake.spark.read.parquet(arguments.alarms))
+    print(f"{lake.name(ALARMS)}: {lake.read(ALARMS).count()} alarms")
 
 
 def _compact(arguments: argparse.Namespace) -> None:
@@ -57,7 +55,13 @@ def _compact(arguments: argparse.Namespace) -> None:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    result = find_jobs()[arguments.job](build_session(), arguments.data_dir)
+    job = jobs.find_jobs()[arguments.job]
+    settings = jobs.parse_settings(job, arguments.set)
+    if arguments.deployment:
+        if not jobs.stores_tables(job):
+            raise jobs.SettingError(f"{arguments.job} keeps no tables; use --output to store its result")
+        settings["lake"] = Deployment.load(arguments.deployment).lakehouse(build_session())
+    result = job(build_session(), arguments.data_dir, **settings)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -65,43 +69,44 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, job in find_jobs().items():
-        print(f"{name:32} {summary(job)}")
-
-
-def _utc_time(text: str) -> datetime:
-    parsed = datetime.fromisoformat(text)
-    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+    for name, job in jobs.find_jobs().items():
+        settings = "".join(f" [{setting}]" for setting in jobs.setting_parsers(job))
+        print(f"{name:32} {jobs.summary(job)}{settings}")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trunkline", description="A telecom operations lakehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    deployed = argparse.ArgumentParser(add_help=False)
+    deployed.add_argument("deployment", type=Path, help="the deployment file")
 
-    refresh = commands.add_parser("refresh", help="run the twelve steps from the sources to outside systems")
-    refresh.add_argument("deployment", type=Path, help="the deployment file")
+    refresh = commands.add_parser("refresh", parents=[deployed], help="run all steps from sources to outside systems")
     midnight = datetime.combine(datetime.now(UTC).date(), time(), UTC)
-    refresh.add_argument("--run-time", type=_utc_time, default=midnight, help="default: today, 00:00 UTC")
+    refresh.add_argument("--run-time", type=jobs.parse_time, default=midnight, help="default: today, 00:00 UTC")
     refresh.add_argument("--from-start", action="store_true", help="do not resume a failed attempt")
     refresh.set_defaults(command=_refresh)
 
-    serve = commands.add_parser("serve", help="run live jobs on the alarm feed")
-    serve.add_argument("deployment", type=Path, help="the deployment file")
-    serve.add_argument("jobs", nargs="+", choices=list(LIVE_JOBS))
-    serve.add_argument("--interval", default=SERVICE_INTERVAL, help="default: %(default)s")
-    serve.add_argument("--drain", action="store_true", help="work off the backlog and stop")
-    serve.set_defaults(command=_serve)
+    live = commands.add_parser("serve", parents=[deployed], help="run live jobs on the alarm feed")
+    live.add_argument("jobs", nargs="+", choices=LIVE_JOBS)
+    live.add_argument("--interval", default=SERVICE_INTERVAL, help="default: %(default)s")
+    live.add_argument("--drain", action="store_true", help="work off the backlog and stop")
+    live.set_defaults(command=_serve)
+
+    history = commands.add_parser("load-history", parents=[deployed], help="land the alarms from before the feed")
+    history.add_argument("alarms", help="a Parquet file or folder with the columns of network_events")
+    history.set_defaults(command=_load_history)
 
-    compact = commands.add_parser("compact", help="merge the small files of the bronze alarm table")
-    compact.add_argument("deployment", type=Path, help="the deployment file")
+    compact = commands.add_parser("compact", parents=[deployed], help="merge the small files of the bronze alarms")
     compact.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="default: 1 GiB")
     compact.set_defaults(command=_compact)
 
     run = commands.add_parser("run", help="run one job on a folder of Parquet exports")
-    run.add_argument("job", choices=list(find_jobs()), metavar="JOB", help="see the list command")
+    run.add_argument("job", choices=list(jobs.find_jobs()), metavar="JOB", help="see the list command")
     run.add_argument("data_dir", help="the folder that holds <table>.parquet")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting of the job")
+    run.add_argument("--deployment", type=Path, help="keep the job's tables in this lakehouse; default: a sandbox")
     run.add_argument("--output", help="a new folder for the result as Parquet; default: show the first rows")
     run.set_defaults(command=_run)
 
-    commands.add_parser("list", help="list the jobs that the run command knows").set_defaults(command=_list)
+    commands.add_parser("list", help="list the jobs of the run command and their settings").set_defaults(command=_list)
     return parser

@@ -3,15 +3,22 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import UTC, date, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 import trunkline
+from trunkline.defaults import Period
 
 Job = Callable[..., DataFrame]
 
 
+class SettingError(ValueError):
+    """A job has no such parameter, or the value does not fit it."""
+
+
 def find_jobs() -> dict[str, Job]:
     """The jobs by name, grouped by module. Functions called `read_...` are building blocks, not jobs."""
     jobs = {}
@@ -27,3 +34,43 @@ def find_jobs() -> dict[str, Job]:
 def summary(job: Job) -> str:
     """The first line of a job's docstring."""
     return inspect.getdoc(job).splitlines()[0]
+
+
+def stores_tables(job: Job) -> bool:
+    """Whether the job can be given a lakehouse to write to."""
+    return "lake" in inspect.signature(job).parameters
+
+
+def parse_time(text: str) -> datetime:
+    """An ISO 8601 date or time, in UTC unless it has an offset."""
+    parsed = datetime.fromisoformat(text)
+    return parsed.astimezone(UTC) if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+
+def parse_period(text: str) -> Period:
+    """A period written as `FIRST..LAST`."""
+    first, _, last = text.partition("..")
+    return Period(date.fromisoformat(first), date.fromisoformat(last))
+
+
+_PARSERS = {int: int, str | None: str, date: date.fromisoformat, datetime: parse_time, Period: parse_period}
+
+
+def setting_parsers(job: Job) -> dict[str, Callable[[str], Any]]:
+    """The job's parameters that can be given as text, and how each is read."""
+    parameters = inspect.signature(job).parameters.values()
+    return {each.name: _PARSERS[each.annotation] for each in parameters if each.annotation in _PARSERS}
+
+
+def parse_settings(job: Job, assignments: Iterable[str]) -> dict[str, Any]:
+    """Turn `NAME=VALUE` texts into keyword arguments for the job."""
+    parsers, settings = setting_parsers(job), {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in parsers:
+            raise SettingError(f"{job.__name__} has no setting {name!r}; it has: {', '.join(parsers) or 'none'}")
+        try:
+            settings[name] = parsers[name](text)
+        except ValueError as error:
+            raise SettingError(f"cannot read {assignment!r}: {error}") from error
+    return settings

@@ -1,6 +1,6 @@
 """The jobs that run around the clock on the alarm feed of a deployment."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,35 +15,40 @@ from trunkline.streaming.health_alerts import start_health_alerts
 from trunkline.streaming.hourly_counts import start_hourly_counts
 from trunkline.streaming.open_alarms import start_open_alarms
 
-
-def _messages(deployment: Deployment, spark: SparkSession) -> list:
-    return [deployment.alarm_feed(spark)]
-
-
-def _messages_and_tables(deployment: Deployment, spark: SparkSession) -> list:
-    return [deployment.alarm_feed(spark), StoredSnapshots(deployment.lakehouse(spark))]
-
-
-def _alarms(deployment: Deployment, spark: SparkSession) -> list:
-    return [decode_messages(deployment.alarm_feed(spark)).select(*ALARM_COLUMNS)]
-
-
-# Each job's start function, and what it takes ahead of the lakehouse.
-LIVE_JOBS = {
-    "ingestion": (start_alarm_ingestion, _messages),
-    "enrichment": (start_enrichment, _messages_and_tables),
-    "health-alerts": (start_health_alerts, _messages_and_tables),
-    "deduplication": (start_deduplication, _alarms),
-    "hourly-counts": (start_hourly_counts, _alarms),
-    "open-alarms": (start_open_alarms, _alarms),
-    "bursts": (start_burst_detection, _alarms),
+# Start functions by what they read: messages, messages and standing tables, or decoded alarms.
+_ON_MESSAGES = {"ingestion": start_alarm_ingestion}
+_ON_MESSAGES_AND_TABLES = {"enrichment": start_enrichment, "health-alerts": start_health_alerts}
+_ON_ALARMS = {
+    "deduplication": start_deduplication,
+    "hourly-counts": start_hourly_counts,
+    "open-alarms": start_open_alarms,
+    "bursts": start_burst_detection,
 }
-
-
-def start_live_jobs(
-    spark: SparkSession, deployment: Deployment, names: Iterable[str], interval: str | None
-) -> list[StreamingQuery]:
-    """Start the named jobs. They look elements up in the bronze snapshots, which spares the source database."""
-    lake = deployment.lakehouse(spark)
-    chosen = (LIVE_JOBS[name] for name in names)
-    return [start(*inputs(deployment, spark), lake, interval) for start, inputs in chosen]
+LIVE_JOBS = (*_ON_MESSAGES, *_ON_MESSAGES_AND_TABLES, *_ON_ALARMS)
+
+
+def start_live_job(spark: SparkSession, deployment: Deployment, name: str, interval: str | None) -> StreamingQuery:
+    """Start one job. Elements are looked up in the bronze snapshots, which spares the source database."""
+    lake, messages = deployment.lakehouse(spark), deployment.alarm_feed(spark)
+    if name in _ON_MESSAGES:
+        return _ON_MESSAGES[name](messages, lake, interval)
+    if name in _ON_MESSAGES_AND_TABLES:
+        return _ON_MESSAGES_AND_TABLES[name](messages, StoredSnapshots(lake), lake, interval)
+    return _ON_ALARMS[name](decode_messages(messages).select(*ALARM_COLUMNS), lake, interval)
+
+
+def serve(spark: SparkSession, deployment: Deployment, names: Iterable[str], interval: str | None) -> None:
+    """Run the named jobs until all have ended. If one fails, the others are stopped and its error is raised."""
+    queries = []
+    try:
+        for name in names:
+            queries.append(start_live_job(spark, deployment, name, interval))
+        _await_all(queries)
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def _await_all(queries: Sequence[StreamingQuery]) -> None:
+    while queries:
+        queries = [query for query in queries if not query.awaitTermination(timeout=1)]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trunkline.storage import control_files
-from trunkline.storage.scratch import shared_root
+from trunkline.storage.scratch import scratch_folder
 
 LAYERS = ("bronze", "silver", "gold", "metrics")
 BATCH_ID = "batch_id"
@@ -60,9 +60,8 @@ class Lakehouse:
 
     @classmethod
     def sandbox(cls, spark: SparkSession) -> Self:
-        """An empty lakehouse with schemas of its own, for runs that must not touch the live tables."""
-        name = f"sandbox_{uuid.uuid4().hex[:12]}"
-        return cls(spark, f"{shared_root(spark)}/{name}", prefix=f"{name}_")
+        """An empty lakehouse in scratch space with schemas of its own, for runs that must not touch live tables."""
+        return cls(spark, scratch_folder(spark, "sandbox"), prefix=f"sandbox_{uuid.uuid4().hex[:12]}_")
 
     def create_schema(self, layer: str) -> None:
         """Create a layer's schema unless it exists."""
