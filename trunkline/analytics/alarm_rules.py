@@ -30,7 +30,8 @@ def mine_rules(
     The limits are fractions so that a rule exactly on a limit is judged without rounding.
     """
     raised = placed_alarms(alarms).where(F.isnotnull("alarm_type") & ~is_clear())
-    items = materialize(raised.withColumn("hour_start", utc_hour("event_time")).select(*_BASKET, "alarm_type").distinct())
+    by_hour = raised.withColumn("hour_start", utc_hour("event_time"))
+    items = materialize(by_hour.select(*_BASKET, "alarm_type").distinct())
     all_baskets = items.select(*_BASKET).distinct().count()
     type_sets = materialize(_frequent_type_sets(items, math.ceil(min_support * all_baskets)))
 

@@ -73,7 +73,8 @@ def recurring_revenue(services: DataFrame, months: Period) -> DataFrame:
 def services_at_risk(services: DataFrame, circuits: DataFrame, metrics: DataFrame) -> DataFrame:
     """Per customer, the active services whose circuit has an unhealthy element at either end."""
     unhealthy = metrics.where(F.col("network_health_score") <= UNHEALTHY_SCORE)
-    ends = circuits.select("circuit_id", F.explode(F.array("source_element_id", "target_element_id")).alias("element_id"))
+    both_ends = F.array("source_element_id", "target_element_id")
+    ends = circuits.select("circuit_id", F.explode(both_ends).alias("element_id"))
     risky_circuits = (
         lookup(ends, unhealthy, "element_id", spread_by="circuit_id", how="inner")
         .groupBy("circuit_id")

@@ -39,7 +39,7 @@ def transfer_to_archive(alarms: DataFrame, folder: str, rows_per_commit: int = R
     if control_files.exists(alarms.sparkSession, f"{folder}/chunks"):
         pending = expected.join(_inspect(source, folder, expected).where("verified"), CHUNK, "left_anti")
     for days in _commit_groups(pending, rows_per_commit):
-        _copy(source, days, folder)
+        copy_chunks(source, days, folder)
 
     manifest = materialize(_inspect(source, folder, expected))
     manifest.coalesce(1).write.mode("overwrite").options(**EXACT_TIME_OPTIONS).json(f"{folder}/manifest")
@@ -60,7 +60,8 @@ def _commit_groups(pending: DataFrame, rows_per_commit: int) -> list[list[date]]
     return groups
 
 
-def _copy(source: DataFrame, days: list[date], folder: str) -> None:
+def copy_chunks(source: DataFrame, days: list[date], folder: str) -> None:
+    """Write the chunks of the given ascending days in one commit, replacing what the archive holds for them."""
     chunks = source.where(F.col(CHUNK).isin(days))
     if days:
         # Unlike the derived day, a range of the stored column lets the scan skip row groups.

@@ -30,7 +30,8 @@ def compact_table(lake: Lakehouse, table: Table, target_bytes: int = TARGET_FILE
         before.selectExpr(partition, "files AS files_before"),
         _layout(lake, table).selectExpr(partition, "files AS files_after"),
     ]
-    return union_all(counts).groupBy(partition).agg(*(F.max(name).alias(name) for name in ("files_before", "files_after")))
+    side_by_side = (F.max(name).alias(name) for name in ("files_before", "files_after"))
+    return union_all(counts).groupBy(partition).agg(*side_by_side)
 
 
 def stage_compaction(lake: Lakehouse, table: Table, layout: DataFrame, target_bytes: int) -> None:
@@ -38,17 +39,16 @@ def stage_compaction(lake: Lakehouse, table: Table, layout: DataFrame, target_by
     (partition,) = table.partition_by
     sized = layout.withColumn("wanted", F.ceil(F.col("stored_bytes") / target_bytes))
     # One small row per partition, as in the listing that Spark itself holds to plan the scan.
-    fragmented = sized.where(F.col("files") > F.col("wanted")).select(partition, "wanted").dropna().collect()
+    fragmented = sized.where(F.col("files") > F.col("wanted")).select(partition, "wanted").collect()
     if not fragmented:
         return
     first_numbers = [0, *accumulate(wanted for _, wanted in fragmented)]
-    values = [value for value, _ in fragmented]
-    index = F.array_position(F.lit(values), F.col(partition)).cast("int")
+    # Wrapped in arrays, null partition values compare as equal too.
+    index = F.array_position(F.lit([[value] for value, _ in fragmented]), F.array(partition)).cast("int")
     first, end = F.get(F.lit(first_numbers), index - 1), F.get(F.lit(first_numbers), index)
     # Rows are dealt out by where they lie, so that even identical rows fill the files evenly.
     origin = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    rows = lake.read(table).where(F.col(partition).isin(values))
-    numbered = rows.withColumn(_FILE_NO, (first + F.pmod(origin, end - first)).cast("int"))
+    numbered = lake.read(table).where(index > 0).withColumn(_FILE_NO, (first + F.pmod(origin, end - first)).cast("int"))
     lake.overwrite(_staging(table), numbered, pending_files=first_numbers[-1])
 
 

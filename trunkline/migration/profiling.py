@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trunkline.bronze.device_files import describe_files
-from trunkline.operators.rows import union_all
+from trunkline.operators.rows import literal_rows, union_all
 from trunkline.sources.database import SOURCE_TABLES
 from trunkline.sources.exports import read_table
 
@@ -33,31 +33,52 @@ FOREIGN_KEYS = (
 )
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """Nulls and exact distinct values of each column in one scan; for text also empties, padding and length."""
-
-    def profile(name: str, is_text: bool) -> Column:
-        value = F.col(name)
-        counts = {
-            "row_count": F.count("*"),
-            "null_count": F.count_if(value.isNull()),
-            "distinct_count": F.count_distinct(_short_form(value) if is_text else value),
-        }
-        text_figures = {
-            "empty_count": F.count_if(value == ""),
-            "padded_count": F.count_if(value.startswith(" ") | value.endswith(" ")),
-            "max_length": F.max(F.length(value)),
-        }
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            *(figure.alias(label) for label, figure in counts.items()),
-            *((figure if is_text else F.lit(None)).alias(label) for label, figure in text_figures.items()),
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Nulls and exact distinct values of every column of the tables; for text also empties, padding and length.
+
+    Each table is read once and turned into one narrow row per cell. Several distinct counts in one
+    aggregation would instead shuffle a copy of the whole row for each of them.
+    """
+    value, rows = F.col("value"), F.col("count")
+    text = F.when(F.col("is_text"), value)
+    column = ("table_name", "column_name", "is_text")
+    values = (
+        union_all(_cells(name, table) for name, table in tables.items())
+        .groupBy(
+            *column,
+            _short_form(value).alias("value"),
+            F.length(text).alias("length"),
+            (text.startswith(" ") | text.endswith(" ")).alias("padded"),
         )
+        .count()
+    )
+    # An empty table has no cells, but its columns are reported all the same.
+    declared = [(name, field, kind == "string", 0) for name, table in tables.items() for field, kind in table.dtypes]
+    unused = literal_rows(values.sparkSession, declared, values.select(*column, rows).schema.toDDL())
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, rows).otherwise(0))
+
+    by_column = union_all([values, unused]).groupBy(*column)
+    return by_column.agg(
+        F.sum(rows).alias("row_count"),
+        rows_where(value.isNull()).alias("null_count"),
+        F.count(value).alias("distinct_count"),
+        F.when(F.col("is_text"), rows_where(F.col("length") == 0)).alias("empty_count"),
+        F.when(F.col("is_text"), rows_where(F.col("padded"))).alias("padded_count"),
+        F.max("length").alias("max_length"),
+    ).drop("is_text")
 
-    profiles = F.array(*(profile(name, data_type == "string") for name, data_type in rows.dtypes))
-    text_types = {"empty_count": "long", "padded_count": "long", "max_length": "int"}
-    stacked = rows.agg(profiles.alias("profiles")).select(F.inline("profiles"))
-    return stacked.withColumns({name: F.col(name).cast(kind) for name, kind in text_types.items()})
+
+def _cells(table_name: str, rows: DataFrame) -> DataFrame:
+    def cell(name: str, data_type: str) -> Column:
+        # Printed in a zone with daylight saving, two different instants could look the same.
+        value = F.unix_micros(name) if data_type == "timestamp" else F.col(name)
+        is_text = F.lit(data_type == "string")
+        return F.struct(F.lit(name).alias("column_name"), is_text.alias("is_text"), value.cast("string").alias("value"))
+
+    cells = F.array(*(cell(name, data_type) for name, data_type in rows.dtypes))
+    return rows.select(F.lit(table_name).alias("table_name"), F.inline(cells))
 
 
 def _short_form(text: Column) -> Column:
@@ -118,10 +139,7 @@ def size_documents(documents: DataFrame) -> DataFrame:
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the five source tables."""
-    return union_all(
-        profile_columns(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
-        for name in SOURCE_TABLES
-    )
+    return profile_columns({name: read_table(spark, data_dir, name) for name in SOURCE_TABLES})
 
 
 def referential_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,8 +57,8 @@ def rank_suspects(incidents: Incidents, elements: DataFrame, changes: DataFrame,
         "was_reconfigured": F.pow(0.5, F.col("hours_since_change") / CHANGE_HALF_LIFE_HOURS),
     }
     score = sum(weight * F.coalesce(signs[name], F.lit(0.0)) for name, weight in WEIGHTS.items())
-    ranked = top_per_key(evidence.withColumn("score", score), ["component"], [F.desc("score"), F.asc("element_id")], count)
-    return ranked.select(
+    scored = evidence.withColumn("score", score)
+    return top_per_key(scored, ["component"], [F.desc("score"), F.asc("element_id")], count).select(
         "first_element_id",
         "started_at",
         "element_count",
