@@ -9,6 +9,7 @@ from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -57,6 +58,8 @@ SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
 }
 
+_MAX_RESTARTS = 10
+
 Record = dict[str, Any]
 
 
@@ -96,13 +99,14 @@ class CrashingLakehouse(Lakehouse):
 
     def until_done(self, attempt: Callable[[], Any]) -> Any:
         """Restart `attempt` after every crash."""
-        while True:
+        for _ in range(_MAX_RESTARTS):
             crashes = len(self.crashes)
             try:
                 return attempt()
             except Exception as error:
                 if len(self.crashes) == crashes or "simulated crash" not in str(error):
                     raise
+        raise AssertionError("every restart finds new work to do")
 
     def _crash_once(self, *write: Hashable) -> None:
         if write not in self.crashes:
@@ -124,23 +128,24 @@ def write_files(folder: Path, contents: Mapping[str, str | bytes]) -> str:
     return str(folder)
 
 
-def groups_of(nodes: Iterable[Hashable], pairs: Iterable[tuple]) -> dict[Hashable, set]:
-    """For each node, all nodes that it reaches over the pairs, by plain merging of sets."""
-    groups = {node: {node} for node in nodes}
-    for a, b in pairs:
-        if groups[a] is not groups[b]:
-            smaller, larger = sorted((groups[a], groups[b]), key=len)
-            larger |= smaller
-            groups.update(dict.fromkeys(smaller, larger))
-    return groups
-
-
 def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping[str, Any] | tuple]) -> DataFrame:
     """A frame with a DDL schema or that of a named source table. Values left out are null."""
     struct = StructType.fromDDL(SCHEMAS.get(schema, schema))
-    named = [row if isinstance(row, Mapping) else dict(zip(struct.names, row, strict=False)) for row in rows]
-    assert all(row.keys() <= set(struct.names) for row in named)
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(_arrow_table(struct, rows), struct)
+
+
+def write_exports(folder: Path, **tables: Iterable[Mapping[str, Any] | tuple]) -> str:
+    """Write the given rows, and no rows for all other source tables, as a folder of exports."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, schema in SCHEMAS.items():
+        pq.write_table(_arrow_table(StructType.fromDDL(schema), tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def _arrow_table(struct: StructType, rows: Iterable[Mapping[str, Any] | tuple]) -> pa.Table:
+    by_name = [row if isinstance(row, Mapping) else dict(zip(struct.names, row, strict=False)) for row in rows]
+    assert all(row.keys() <= set(struct.names) for row in by_name)
+    return pa.Table.from_pylist(by_name, to_arrow_schema(struct))
 
 
 def records(rows: DataFrame | pa.Table | Iterable[Record]) -> list[Record]:
@@ -156,6 +161,12 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in records(selected)), key=_sort_key)
 
 
+def named(rows: Iterable[tuple], like: DataFrame) -> list[Record]:
+    """Tuples under the column names of a frame."""
+    columns = like.columns
+    return [dict(zip(columns, row, strict=True)) for row in rows]
+
+
 def by_key(rows: DataFrame, key: str, column: str) -> dict:
     """One column by a key that must be unique."""
     pairs = tuples(rows, key, column)
@@ -176,6 +187,9 @@ def sql_result(statement: str, data_dir: str) -> pa.Table:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[Record]) -> None:
     """Both hold the same rows equally often, in any order. Doubles may differ in their last digits."""
+    actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
+    if isinstance(expected, pa.Table) and _identical(actual, expected):
+        return
     actual_rows, expected_rows = records(actual), records(expected)
     assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows instead of {len(expected_rows)}"
     if not actual_rows:
@@ -186,6 +200,20 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(map(_same_value, found.values(), wanted.values())), f"{found} instead of {wanted}"
 
 
+def _identical(actual: pa.Table, expected: pa.Table) -> bool:
+    """Compare flat tables column by column, which spares large ones the conversion to Python rows."""
+    if actual.shape != expected.shape or actual.column_names != expected.column_names:
+        return False
+    if any(pa.types.is_nested(field.type) for field in actual.schema):
+        return False
+    doubles_last = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in doubles_last]
+    return all(
+        found.equals(wanted) or all(map(_same_value, found.to_pylist(), wanted.to_pylist()))
+        for found, wanted in zip(actual.sort_by(order).columns, expected.sort_by(order).columns, strict=True)
+    )
+
+
 def _sort_key(values: Iterable) -> list:
     """Exact values decide first, so that the last digits of doubles cannot reorder rows."""
     values = list(values)
