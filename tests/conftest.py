@@ -9,8 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.datasets import write_empty, write_skewed
-from tests.support import session_settings
-from trunkline.operators.skew import HOT_KEY_ROWS_SETTING
+from tests.support import AS_IF_LARGE, session_settings
 from trunkline.session import build_session
 from trunkline.storage.lakehouse import Lakehouse
 
@@ -48,13 +47,7 @@ def jdbc_url() -> str:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of large ones: nothing is broadcast, and a few rows make a key hot."""
-    settings = {
-        HOT_KEY_ROWS_SETTING: "12",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

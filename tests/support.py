@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from trunkline.operators.skew import HOT_KEY_ROWS_SETTING
 from trunkline.storage.lakehouse import Lakehouse, Table
 
 _SERVICE_VALUES = (
@@ -58,6 +59,13 @@ SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
 }
 
+# Settings under which small tables take the paths of large ones: nothing is broadcast, and a few rows make a key hot.
+AS_IF_LARGE = {
+    HOT_KEY_ROWS_SETTING: "12",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _MAX_RESTARTS = 10
 
 Record = dict[str, Any]

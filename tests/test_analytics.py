@@ -6,13 +6,16 @@ from datetime import date
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, at, frame, records, sql_result, tuples, write_exports
+from tests.support import assert_same_rows, at, by_key, frame, records, sql_result, tuples, write_exports
 from trunkline.analytics.alarm_sequences import gaps, rolling_counts, storms
 from trunkline.analytics.alarm_sources import alarming_equipment, approx_alarming_equipment, daily_sketches
+from trunkline.analytics.alarm_summaries import arrival_delays
 from trunkline.analytics.configurations import compare_backups
 from trunkline.analytics.customer_outages import customer_outage_time
-from trunkline.analytics.outages import find_outages
+from trunkline.analytics.orders import billing_mismatches, provisioned_statuses
+from trunkline.analytics.outages import down_spells, find_outages, reliability
 from trunkline.analytics.utilization import QUANTILES, approx_performance_quantiles, find_outliers
+from trunkline.defaults import Period
 from trunkline.definitions import definition, with_dependencies
 
 
@@ -60,6 +63,43 @@ def test_outages_pair_raises_with_the_next_clear(spark):
     ]
 
 
+def test_reliability_counts_only_time_inside_the_period(spark):
+    signals = {-5: "MAJOR", 2: "CLEARED", 10: "MAJOR", 11: "CLEARED", 21: "MAJOR"}
+    alarms = alarms_at(spark, *((None, severity, at(hours=hour)) for hour, severity in signals.items()))
+    day = Period(at().date(), at().date())
+    figures = reliability(frame(spark, "network_elements", [(7,), (8,)]), down_spells(alarms, day), day)
+    assert tuples(figures.drop("region_id", "element_type")) == [
+        (7, 3, 6 * 3600.0, 0.75, 2 * 3600.0, 6 * 3600.0),
+        (8, 0, 0.0, 1.0, None, None),
+    ]
+
+
+def test_delay_bands_include_their_upper_end(spark):
+    times = [at(microseconds=1), at(), at(minutes=-1), at(minutes=-1, microseconds=-1), at(days=-8), None]
+    delays = arrival_delays(frame(spark, "event_time timestamp, ingestion_time timestamp", [(t, at()) for t in times]))
+    expected = {"CLOCK_AHEAD": 1, "WITHIN_MINUTE": 2, "WITHIN_HOUR": 1, "LATER": 1, "UNDATED": 1}
+    assert by_key(delays, "delay_band", "alarm_rows") == expected
+
+
+def test_billing_is_held_against_the_last_completed_change_of_status(spark):
+    orders = {
+        1: [("DISCONNECT", "COMPLETED"), ("ACTIVATE", "COMPLETED")],
+        2: [("DISCONNECT", "COMPLETED"), ("ACTIVATE", "FAILED"), ("MODIFY", "COMPLETED")],
+        3: [("ACTIVATE", "COMPLETED")],
+        4: [("SUSPEND", "COMPLETED")],
+        5: [("ACTIVATE", "COMPLETED")],
+    }
+    events = frame(
+        spark,
+        "service_id long, order_id long, event_time timestamp, order_type string, stage string",
+        [(service, day, at(days=day), *order) for service, own in orders.items() for day, order in enumerate(own)],
+    )
+    billed = {1: "ACTIVE", 2: "ACTIVE", 3: None, 4: "TERMINATED", 6: "ACTIVE"}
+    services = frame(spark, "services", [(number, None, None, None, status) for number, status in billed.items()])
+    findings = by_key(billing_mismatches(provisioned_statuses(events), services), "service_id", "finding")
+    assert findings == {2: "BILLED_WHILE_OFF", 3: "NOT_BILLED", 4: "WRONG_STATUS", 5: "UNKNOWN_SERVICE"}
+
+
 def test_outlier_must_exceed_five_deviations(spark):
     values = [0.29] * 4 + [0.30] * 2 + [0.31] * 4 + [0.35, 0.24]
     readings = [(None, None, "CPU_UTILIZATION", "7", None, f'{{"alarm_value": {value}}}') for value in values]

@@ -1,8 +1,10 @@
 """Every job that has a SQL definition returns exactly what the definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_same_rows, sql_result
+from tests.support import AS_IF_LARGE, assert_same_rows, session_settings, sql_result
 from trunkline.definitions import definition, definition_files
 from trunkline.jobs import find_jobs
 
@@ -11,16 +13,43 @@ DEFINED = [name for name in JOBS if name in definition_files()]
 UNDEFINED = [name for name in JOBS if name not in DEFINED]
 
 
+def run_side_by_side(request, spark, folder):
+    """Run the jobs of all selected tests that use the requesting fixture. One small job leaves most cores idle."""
+
+    def run(name):
+        return JOBS[name](spark, folder).toArrow()
+
+    users = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in (test.callspec.params["name"] for test in users)}
+
+
+@pytest.fixture(scope="module")
+def sample_runs(request, spark, data_dir):
+    return run_side_by_side(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def skewed_runs(request, spark, skewed_dir):
+    with session_settings(spark, AS_IF_LARGE):
+        return run_side_by_side(request, spark, skewed_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_dir):
+    return run_side_by_side(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, data_dir, name):
+def test_job_matches_its_definition(sample_runs, data_dir, name):
     expected = sql_result(definition(name), data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+    assert_same_rows(sample_runs[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition_with_hot_keys_and_nulls(spark, skewed_dir, as_if_large, name):
-    assert_same_rows(JOBS[name](spark, skewed_dir), sql_result(definition(name), skewed_dir))
+def test_job_matches_its_definition_with_hot_keys_and_nulls(skewed_runs, skewed_dir, name):
+    assert_same_rows(skewed_runs[name].result(), sql_result(definition(name), skewed_dir))
 
 
 @pytest.mark.parametrize("name", ["ingest_structured_tables", "source_column_profile", "bi_extracts"])
@@ -29,5 +58,5 @@ def test_report_with_fixed_rows_keeps_them_on_empty_tables(spark, empty_dir, nam
 
 
 @pytest.mark.parametrize("name", UNDEFINED)
-def test_job_without_definition_returns_nothing_on_empty_tables(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+def test_job_without_definition_returns_nothing_on_empty_tables(empty_runs, name):
+    assert empty_runs[name].result().num_rows == 0

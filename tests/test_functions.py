@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import at, frame, records
 from trunkline.defaults import Period
 from trunkline.functions import alarms, scores
-from trunkline.functions.json import parse_object
+from trunkline.functions.json import member_text, parse_object
 from trunkline.functions.numbers import floor_div
 from trunkline.functions.time import parse_iso_time, utc_day, utc_hour
 
@@ -148,3 +148,21 @@ def test_only_complete_json_objects_are_decoded(check, object_type):
 
     decoded = parse_object(F.col("text"), object_type).isNotNull()
     check("text string", decoded, {text: is_object(text) for text in texts})
+
+
+def test_member_of_a_flat_object_is_read_as_the_parser_would(check):
+    # Deliberately corrupted JSON, made up for the test.
+    whole = '{"unit":"°C","level":-60.25,"slot":0,"note":"level"}'
+    rng = random.Random(2)
+    texts = {whole, '{"level":1,"level":2}', '{"note":"\\",\\"level\\":1"}', '{"level":01}', '{"a":"\t","level":1}'}
+    for _ in range(3000):
+        spot = rng.randrange(len(whole) + 1)
+        texts.add(whole[:spot] + rng.choice([*'{},:"\\.-70 \n', ""]) + whole[spot + rng.randrange(2) :])
+
+    def level(text):
+        try:
+            return float(json.loads(text)["level"])
+        except (ValueError, KeyError):
+            return None
+
+    check("text string", member_text(F.col("text"), "level").cast("double"), {text: level(text) for text in texts})

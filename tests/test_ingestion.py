@@ -5,6 +5,7 @@ import os
 from datetime import date
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -33,7 +34,7 @@ from trunkline.bronze.snapshots import SNAPSHOTS, StoredSnapshots, load_snapshot
 from trunkline.definitions import definition
 from trunkline.sources.database import SOURCE_TABLES, Database, Slicing
 from trunkline.sources.exports import Exports, read_table
-from trunkline.sources.feeds import as_messages
+from trunkline.sources.feeds import TICKET_SCHEMA, as_messages, as_rows
 
 
 def messages(spark, *bodies):
@@ -75,6 +76,13 @@ def test_broker_columns_become_messages(spark):
     assert records(as_messages(from_kafka, "kafka")) == [{"sequence_number": 5, "enqueued_time": at(), "body": b"{}"}]
 
 
+def test_row_feed_skips_empty_messages_but_not_unreadable_ones(spark):
+    ticket = {"ticket_id": 1, "created_date": "2024-01-10T00:00:00", "colour": "red"}
+    assert tuples(as_rows(messages(spark, ticket, None), TICKET_SCHEMA)) == [(1, None, at())]
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        as_rows(messages(spark, {"ticket_id": "one"}), TICKET_SCHEMA).collect()
+
+
 def test_odd_members_do_not_spoil_a_message(spark):
     decoded = decode_messages(
         messages(

@@ -1,5 +1,6 @@
 """The relational building blocks against brute force, with and without hot keys."""
 
+import itertools
 import random
 from collections import Counter, defaultdict
 
@@ -8,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, by_key, frame, session_settings, tuples
+from trunkline.operators import similar_texts
 from trunkline.operators.intervals import count_within, merge_intervals
 from trunkline.operators.ordered import Running, as_of_join, previous, running
 from trunkline.operators.percentiles import exact_percentiles, value_counts
 from trunkline.operators.rows import repeat_rows, upsert
+from trunkline.operators.similar_texts import choose_segments, similar_pairs
 from trunkline.operators.skew import find_hot_keys, lookup
 
 ROWS = 300_000
@@ -59,6 +62,12 @@ def test_lookup_spreads_a_hot_key(spark, hub_rows):
     assert largest_task_share(lookup(hub_rows, dimension, "key", spread_by="id")) < 0.25
 
 
+def test_lookup_spreads_identical_copies(spark, hub_rows):
+    copies = hub_rows.repartition(64, "id").select("key")
+    dimension = spark.range(ROWS).selectExpr("id AS key", "id + 1 AS value")
+    assert largest_task_share(lookup(copies, dimension, "key", spread_by="key")) < 0.25
+
+
 @pytest.mark.parametrize("time", ["id", "id * id * id", "0L"], ids=["even", "bunched", "stuck"])
 def test_running_aggregates_spread_a_hot_key(hub_rows, time):
     timed = hub_rows.withColumn("time", F.expr(time))
@@ -190,3 +199,30 @@ def test_upsert_replaces_all_rows_of_a_key_and_keeps_null_keys(spark):
     target = frame(spark, "key long, value string", [(1, "old"), (1, "older"), (2, "kept"), (None, "no key")])
     updates = frame(spark, "key long, value string", [(1, "new"), (3, "added")])
     assert tuples(upsert(target, updates, ["key"])) == [(1, "new"), (2, "kept"), (3, "added"), (None, "no key")]
+
+
+def test_only_blocks_of_look_alike_texts_get_many_segments(spark):
+    kinds = "'varied', md5(string(id)), 'alike', concat('WHOLESALE ACCOUNT ', left(md5(string(id)), 9))"
+    texts = spark.range(20_000).selectExpr(f"stack(2, {kinds}) AS (block, text)")
+    uncrowded = frame(spark, "block string, text string", [("small", "a")])
+    chosen = by_key(choose_segments(texts.union(uncrowded), "block", "text"), "block", "segments")
+    assert chosen.keys() == {"varied", "alike"}
+    assert chosen["varied"] == 3 and chosen["alike"] >= 8
+
+
+@pytest.mark.parametrize("segments", [3, 5, 12])
+def test_similar_pairs_are_the_same_with_any_number_of_segments(spark, monkeypatch, segments):
+    monkeypatch.setattr(similar_texts, "SEGMENT_CHOICES", (segments,))
+    rng = random.Random(segments)
+    words = {"".join(rng.choices("ab", k=rng.randrange(1, 15))) for _ in range(240)}
+    every_pair = frame(spark, "one string, other string", itertools.combinations(sorted(words), 2))
+    expected = every_pair.withColumn("distance", F.levenshtein("one", "other")).where("distance <= 2")
+    found = similar_pairs(frame(spark, "block int, text string", [(1, word) for word in words]), "block", "text")
+    in_order = (pick("left.text", "right.text") for pick in (F.least, F.greatest))
+    assert tuples(found.select(*in_order, "distance")) == tuples(expected)
+
+
+def test_signatures_are_never_broadcast(spark, capsys):
+    similar_pairs(frame(spark, "block int, text string", [(1, "a")]), "block", "text").explain()
+    (join,) = (line for line in capsys.readouterr().out.splitlines() if "Join" in line and "signature" in line)
+    assert "SortMergeJoin" in join

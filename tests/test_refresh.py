@@ -12,12 +12,15 @@ from trunkline.definitions import definition
 from trunkline.gold.customers import CUSTOMER_INSIGHTS
 from trunkline.gold.network import NETWORK_METRICS
 from trunkline.jobs import find_jobs
+from trunkline.migration.protection import PROTECTED_CUSTOMERS, Secrets, restore_contacts
 from trunkline.plans.deployment import Deployment, DeploymentError
 from trunkline.plans.ledger import JOB_EXECUTIONS, latest_steps
+from trunkline.plans.live import LIVE_JOBS
 from trunkline.plans.refresh import STEPS, RefreshError, Step, run_refresh
 from trunkline.silver.alarms import ENRICHED_ALARMS
 from trunkline.sources.exports import read_table
 from trunkline.streaming.enrichment import LIVE_ALARMS
+from trunkline.streaming.replica import REPLICA
 
 EXAMPLE = Path(__file__).parents[1] / "deployment.example.toml"
 
@@ -29,12 +32,19 @@ def deployment(spark, lake, tiny_dir, tmp_path):
         write_files(tmp_path / table, by_key(read_table(spark, tiny_dir, table), "file_path", content))
         for table, content in (("provisioning_files", "file_text"), ("device_files", "file_bytes"))
     )
-    feed = write_files(tmp_path / "feed", {"0.parquet": Path(tiny_dir, "alarm_messages.parquet").read_bytes()})
+    alarms, tickets, changes = (
+        write_files(tmp_path / table, {"0.parquet": Path(tiny_dir, f"{table}.parquet").read_bytes()})
+        for table in ("alarm_messages", "trouble_tickets", "service_changes")
+    )
     path = tmp_path / "deployment.toml"
+    # The key and the salt are made up for the tests.
     path.write_text(f"""
         lakehouse = {{ root = "{lake.root}", prefix = "{lake.prefix}" }}
         database = {{ exports = "{tiny_dir}" }}
-        alarm_feed = {{ format = "parquet", options = {{ path = "{feed}" }} }}
+        alarm_feed = {{ format = "parquet", options = {{ path = "{alarms}" }} }}
+        ticket_feed = {{ format = "parquet", options = {{ path = "{tickets}" }} }}
+        change_feed = {{ format = "parquet", options = {{ path = "{changes}" }} }}
+        protection = {{ hex_key = "{bytes(16).hex()}", salt = "pepper" }}
         folders = {{ provisioning = "{provisioning}", devices = "{devices}", extracts = "{tmp_path}/extracts" }}
     """)
     return str(path)
@@ -55,7 +65,8 @@ def test_two_refreshes_leave_the_business_rows_of_one(spark, lake, deployment, t
     assert by_key(lake.read(JOB_EXECUTIONS), "attempt", "status") == {1: "SUCCESS", 2: "SUCCESS"}
     assert list(by_key(latest_steps(lake), "step_no", "job_name").values()) == [step.name for step in STEPS]
 
-    assert main(["serve", deployment, "ingestion", "enrichment", "--drain"]) == 0
+    assert main(["serve", deployment, *LIVE_JOBS, "--drain"]) == 0
+    assert_same_rows(spark.table(lake.name(REPLICA.view)), sql_result(definition("stream_service_replica"), tiny_dir))
     assert main(["compact", deployment]) == 0
     assert (lake.read(ALARMS).count(), lake.read(LIVE_ALARMS).count()) == (history + messages, messages)
 
@@ -92,11 +103,29 @@ def test_example_deployment_takes_its_secrets_from_the_environment(spark, lake,
     # The credentials are made up for the test.
     for name in ("SOURCE_USER", "SOURCE_PASSWORD", "CRM_USER", "CRM_PASSWORD", "CMDB_TOKEN"):
         monkeypatch.setenv(name, "made-up")
+    monkeypatch.setenv("CONTACT_KEY", bytes(32).hex())
+    monkeypatch.setenv("CONTACT_SALT", "made-up")
     example = Deployment.load(EXAMPLE)
     database, crm, cmdb = example.database(spark), example.crm(lake), example.cmdb()
     assert database.options == crm.options == {"user": "made-up", "password": "made-up"}
     assert cmdb.headers == {"Authorization": "Bearer made-up"}
-    assert "made-up" not in repr([example, database, crm, cmdb])
+    assert "made-up" not in repr([example, database, crm, cmdb, example.secrets()])
+
+
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [("[lakehouse", "cannot read"), ("", "no [lakehouse] section"), ("[lakehouse]", "lacks root")],
+)
+def test_faulty_deployment_is_explained(spark, tmp_path, capsys, text, complaint):
+    (tmp_path / "faulty.toml").write_text(text)
+    assert main(["compact", str(tmp_path / "faulty.toml")]) == 1
+    assert complaint in capsys.readouterr().err
+
+
+def test_contacts_are_protected_with_the_deployment_s_key(spark, lake, deployment, tiny_dir):
+    assert main(["run", "encrypt_customer_contacts", tiny_dir, "--deployment", deployment]) == 0
+    restored = restore_contacts(lake.read(PROTECTED_CUSTOMERS), Secrets(bytes(16), ""))
+    assert tuples(restored, "restored_name") == tuples(read_table(spark, tiny_dir, "customers"), "customer_name")
 
 
 def test_one_job_runs_with_settings(spark, tiny_dir, tmp_path):

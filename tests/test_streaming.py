@@ -23,7 +23,7 @@ from trunkline.streaming.hourly_counts import HOURLY_COUNTS, UNTIMELY_ALARMS, st
 from trunkline.streaming.live_table import LiveTable
 from trunkline.streaming.open_alarms import OPEN_ALARMS, start_open_alarms
 from trunkline.streaming.replay import History, Replay
-from trunkline.streaming.replica import REPLICA, seed_replica, start_replication
+from trunkline.streaming.replica import REPLICA, start_replication
 from trunkline.streaming.runner import STREAM_DEFAULTS
 
 
@@ -130,9 +130,8 @@ def test_open_alarms_with_the_oldest_rows_coming_last(spark, lake, borderline):
 
 
 def test_replica_with_the_oldest_changes_coming_last(lake, sample):
-    seed_replica(lake, sample.read("services"))
     backwards = sample.read("service_changes").selectExpr("*", "-change_id AS arrival")
-    run_with_crashes(start_replication, lake, History(backwards, "arrival"))
+    run_with_crashes(partial(start_replication, tables=sample), lake, History(backwards, "arrival"))
     assert_as_defined(REPLICA.read(lake), "stream_service_replica", sample)
 
 

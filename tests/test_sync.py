@@ -19,7 +19,7 @@ from trunkline.gold.network import NETWORK_METRICS
 from trunkline.sources.exports import read_table
 from trunkline.sync import crm_database
 from trunkline.sync.cmdb import DELIVERY_LOG, HttpReceiver, Pacing, dry_run_receiver, sync_items
-from trunkline.sync.crm import ACCOUNT_KEY, LakehouseAccounts, mark_synced, sync_accounts
+from trunkline.sync.crm import ACCOUNT_KEY, LakehouseAccounts, mark_synced, preview_merge, sync_accounts
 from trunkline.sync.crm_database import DatabaseAccounts
 from trunkline.sync.extracts import read_extract, write_extract
 
@@ -47,6 +47,13 @@ def test_upsert_updates_inserts_and_leaves_the_rest(spark, lake, jdbc_url, targe
     ]
 
 
+def test_preview_tells_changed_filled_and_erased_fields_apart(spark):
+    schema = f"{ACCOUNT_KEY} long, name string"
+    accounts = frame(spark, schema, [(1, "a"), (1, ""), (1, None), (2, "b"), (2, None), (9, "c"), (None, "d")])
+    updates = frame(spark, schema, [(1, "a"), (2, None), (3, "new")])
+    assert tuples(preview_merge(accounts, updates)) == [("name", 2, 1, 1, 1, 1)]
+
+
 def test_doubly_staged_rows_are_not_merged(spark, jdbc_url):
     store = database_copy(frame(spark, "crm_accounts", []), jdbc_url)
     with pytest.raises(RuntimeError, match="staged twice"):

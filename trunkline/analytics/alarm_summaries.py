@@ -1,13 +1,22 @@
-"""Exact alarm totals for trend charts, drill-down and inventory clean-up."""
+"""Exact alarm totals for trend charts, drill-down, feed monitoring and inventory clean-up."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trunkline.functions.alarms import event_category, is_critical
-from trunkline.functions.time import utc_hour
+from trunkline.functions.time import DAY, HOUR, MINUTE, SECOND, micros_between, utc_day, utc_hour
 from trunkline.silver.inventory import known_elements
 from trunkline.sources.exports import read_table, read_tables
 
+# The longest delay from event to arrival in each band. Longer ones are LATER.
+DELAY_BANDS = {
+    "CLOCK_AHEAD": -1,
+    "WITHIN_MINUTE": MINUTE,
+    "WITHIN_HOUR": HOUR,
+    "WITHIN_DAY": DAY,
+    "WITHIN_WEEK": 7 * DAY,
+}
+
 
 def hourly_counts(alarms: DataFrame) -> DataFrame:
     """Alarms, critical alarms and affected equipment per hour of the device's clock and category."""
@@ -22,23 +31,47 @@ def hourly_counts(alarms: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delays(alarms: DataFrame) -> DataFrame:
+    """Alarms per day of arrival and band of delay, with their share of that day. Those without a time are UNDATED."""
+    delay, rows = micros_between("event_time", "ingestion_time"), F.col("alarm_rows")
+    within = (F.when(delay <= longest, name) for name, longest in DELAY_BANDS.items())
+    band = F.coalesce(*within, F.when(delay.isNull(), "UNDATED").otherwise("LATER"))
+    return (
+        alarms.groupBy(utc_day("ingestion_time").alias("ingestion_date"), band.alias("delay_band"))
+        .agg(
+            F.count("*").alias("alarm_rows"),
+            (F.min(delay) / SECOND).alias("least_seconds"),
+            (F.max(delay) / SECOND).alias("greatest_seconds"),
+        )
+        .withColumn("share_of_day", rows / F.sum(rows).over(Window.partitionBy("ingestion_date")))
+    )
+
+
 def summary_cube(alarms: DataFrame, register: DataFrame) -> DataFrame:
     """Totals for every subset of region, category and severity.
 
     `rolled_up` adds 4, 2 and 1 for each of the three that is left out. Alarms are counted per piece of
-    equipment first, so the join and the eightfold expansion see counts instead of alarms.
+    equipment first, so the join and the expansion see counts instead of alarms. Equipment lies in just one
+    region, so even the distinct counts of all regions together are sums of the regional ones.
     """
+    kind = ("event_category", "severity")
     counts = alarms.groupBy("equipment_id", event_category().alias("event_category"), "severity").count()
-    dimensions = ("region_id", "event_category", "severity")
-    return (
+    within_region = [("region_id", *kept) for kept in (kind, kind[:1], kind[1:], ())]
+    regional = (
         counts.join(_equipment_regions(register), "equipment_id", "left")
-        .cube(*dimensions)
+        .groupingSets(within_region, "region_id", *kind)
         .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
+            F.grouping_id().alias("level"),
             F.sum("count").alias("alarm_rows"),
             F.count_distinct("equipment_id").alias("equipment_count"),
         )
-        .select("rolled_up", *dimensions, "alarm_rows", "equipment_count")
+    )
+    figures = ("alarm_rows", "equipment_count")
+    rolled_up = (4 * F.grouping("region_id") + F.col("level")).cast("int")
+    return (
+        regional.groupingSets([("region_id", "level", *kind), ("level", *kind)], "region_id", "level", *kind)
+        .agg(rolled_up.alias("rolled_up"), *(F.sum(name).alias(name) for name in figures))
+        .select("rolled_up", "region_id", *kind, *figures)
     )
 
 
@@ -72,6 +105,11 @@ def alarm_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_counts(read_table(spark, data_dir, "network_events"))
 
 
+def alarm_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show day by day how late alarms arrive, to watch the feed and to choose how long live jobs wait."""
+    return arrival_delays(read_table(spark, data_dir, "network_events"))
+
+
 def alarm_summary_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute alarm totals and subtotals by region, category and severity."""
     return summary_cube(*read_tables(spark, data_dir, "network_events", "network_elements"))

@@ -1,13 +1,23 @@
-"""Provisioning orders, followed through both feeds to their outcome."""
+"""Provisioning orders, followed through both feeds to their outcome and held against billing."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trunkline.bronze.provisioning_json import decode_lines, json_lines
 from trunkline.bronze.provisioning_xml import decode_documents
+from trunkline.functions.services import is_active
 from trunkline.functions.time import SECOND, micros_between
-from trunkline.operators.rows import union_all
-from trunkline.sources.exports import read_table
+from trunkline.operators.rows import first_per_key, union_all
+from trunkline.sources.exports import read_table, read_tables
+
+# The status in which a completed order leaves its service. Other types of order do not change it.
+STATUS_AFTER_ORDER = {"ACTIVATE": "ACTIVE", "SUSPEND": "SUSPENDED", "DISCONNECT": "TERMINATED"}
+
+
+def order_events(files: DataFrame) -> DataFrame:
+    """The readable events of the JSON and the XML feed together."""
+    events = union_all([decode_lines(json_lines(files)), decode_documents(files)])
+    return events.where(~F.col("quarantined"))
 
 
 def order_outcomes(events: DataFrame) -> DataFrame:
@@ -34,8 +44,47 @@ def order_outcomes(events: DataFrame) -> DataFrame:
     )
 
 
+def provisioned_statuses(events: DataFrame) -> DataFrame:
+    """The `provisioned_status` of each service after the last completed order that set one."""
+    status = F.coalesce(*(F.when(F.col("order_type") == kind, after) for kind, after in STATUS_AFTER_ORDER.items()))
+    completions = events.where(F.col("stage") == "COMPLETED").select(
+        "service_id", status.alias("provisioned_status"), "order_id", F.col("event_time").alias("completed_at")
+    )
+    latest_first = [F.desc("completed_at"), F.desc("order_id"), F.asc("provisioned_status")]
+    return first_per_key(completions.dropna(), ["service_id"], latest_first)
+
+
+def billing_mismatches(provisioned: DataFrame, services: DataFrame) -> DataFrame:
+    """The provisioned services that billing lacks or holds with another status, and what that means."""
+    billed = services.select("service_id", "customer_id", "service_status", "service_price", F.lit(True).alias("known"))
+    finding = (
+        F.when(F.isnull("known"), "UNKNOWN_SERVICE")
+        .when(F.col("provisioned_status") == "ACTIVE", "NOT_BILLED")
+        .when(is_active(), "BILLED_WHILE_OFF")
+        .otherwise("WRONG_STATUS")
+    )
+    return (
+        provisioned.join(billed, "service_id", "left")
+        .where(~F.col("service_status").eqNullSafe(F.col("provisioned_status")))
+        .select(
+            "service_id",
+            "customer_id",
+            finding.alias("finding"),
+            "service_status",
+            "provisioned_status",
+            "order_id",
+            "completed_at",
+            "service_price",
+        )
+    )
+
+
 def provisioning_order_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each provisioning order's outcome and lead time from the JSON and XML feeds together."""
-    files = read_table(spark, data_dir, "provisioning_files")
-    events = union_all([decode_lines(json_lines(files)), decode_documents(files)])
-    return order_outcomes(events.where(~F.col("quarantined")))
+    return order_outcomes(order_events(read_table(spark, data_dir, "provisioning_files")))
+
+
+def provisioning_billing_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find services that run without being billed, or are billed although they were switched off."""
+    files, services = read_tables(spark, data_dir, "provisioning_files", "services")
+    return billing_mismatches(provisioned_statuses(order_events(files)), services)

@@ -9,6 +9,7 @@ from trunkline.functions.alarms import in_category, is_clear, named_element
 from trunkline.functions.time import DAY, SECOND, days_of
 from trunkline.operators.intervals import clip_to_period, merge_intervals, split_by_day
 from trunkline.operators.ordered import Running, running
+from trunkline.operators.skew import unbroadcast
 from trunkline.silver.inventory import inventoried_elements
 from trunkline.sources.exports import read_table, read_tables
 from trunkline.storage.scratch import materialize
@@ -55,7 +56,7 @@ def daily_availability(inventory: DataFrame, spells: DataFrame, period: Period)
         split_by_day(spells, "report_date")
         .groupBy("element_id", "report_date")
         .agg(F.sum(F.col("end") - F.col("start")).alias("down"))
-        .join(regions, "element_id")
+        .join(unbroadcast(regions), "element_id")
         .groupBy("region_id", "report_date")
         .agg(F.count("*").alias("elements_down"), F.sum(F.col("down").cast("decimal(18,0)")).alias("down"))
     )
@@ -76,6 +77,29 @@ def daily_availability(inventory: DataFrame, spells: DataFrame, period: Period)
     )
 
 
+def reliability(inventory: DataFrame, spells: DataFrame, period: Period) -> DataFrame:
+    """Each element's failures in the period, which are its spells. Without any, the two means are null."""
+    totals = spells.groupBy("element_id").agg(
+        F.count("*").alias("failure_count"), F.sum(F.col("end") - F.col("start")).alias("down")
+    )
+    observed = period.day_count() * DAY
+    down, up = F.col("down"), observed - F.col("down")
+    return (
+        inventory.select("element_id", "region_id", "element_type")
+        .join(totals, "element_id", "left")
+        .fillna(0, ["failure_count", "down"])
+        .withColumns(
+            {
+                "down_seconds": down / SECOND,
+                "availability": up / observed,
+                "mean_seconds_to_repair": F.try_divide(down / SECOND, "failure_count"),
+                "mean_seconds_between_failures": F.try_divide(up / SECOND, "failure_count"),
+            }
+        )
+        .drop("down")
+    )
+
+
 def outage_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair connectivity alarms with their clears to get each outage's start and end."""
     return find_outages(read_table(spark, data_dir, "network_events"))
@@ -85,3 +109,9 @@ def region_daily_availability(spark: SparkSession, data_dir: str, period: Period
     """Report each region's network availability day by day."""
     register, alarms = read_tables(spark, data_dir, "network_elements", "network_events")
     return daily_availability(inventoried_elements(register), down_spells(alarms, period), period)
+
+
+def element_reliability(spark: SparkSession, data_dir: str, period: Period = ALARM_PERIOD) -> DataFrame:
+    """Give each element its availability, mean time to repair and mean time between failures."""
+    register, alarms = read_tables(spark, data_dir, "network_elements", "network_events")
+    return reliability(inventoried_elements(register), down_spells(alarms, period), period)

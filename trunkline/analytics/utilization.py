@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trunkline.functions.alarms import alarm_value, in_category
-from trunkline.functions.json import evaluated_once
+from trunkline.functions.evaluation import evaluated_once
 from trunkline.operators.percentiles import exact_percentiles, value_counts
 from trunkline.operators.skew import lookup
 from trunkline.silver.alarms import attach_elements

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trunkline.functions.json import evaluated_once, json_integer, parse_object
+from trunkline.functions.evaluation import evaluated_once
+from trunkline.functions.json import json_integer, parse_object
 from trunkline.functions.text import null_if_empty
 from trunkline.functions.time import from_epoch_seconds, parse_iso_time, utc_day
 from trunkline.sources.exports import Exports, read_table

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trunkline.bronze.file_drop import load_new_files
-from trunkline.functions.json import evaluated_once, json_integer, json_type, parse_object
+from trunkline.functions.evaluation import evaluated_once
+from trunkline.functions.json import json_integer, json_type, parse_object
 from trunkline.functions.text import decode_utf8, split_lines
 from trunkline.functions.time import parse_iso_time
 from trunkline.operators.rows import union_all

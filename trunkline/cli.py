@@ -14,6 +14,7 @@ from trunkline.plans.deployment import Deployment, DeploymentError
 from trunkline.plans.live import LIVE_JOBS, serve
 from trunkline.plans.refresh import RefreshError, run_refresh
 from trunkline.session import build_session
+from trunkline.storage.lakehouse import Lakehouse, MissingTableError
 from trunkline.streaming.runner import SERVICE_INTERVAL
 
 
@@ -24,31 +25,32 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("trunkline").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (DeploymentError, RefreshError, jobs.SettingError) as error:
+    except (DeploymentError, MissingTableError, RefreshError, jobs.SettingError) as error:
         print(f"FAILURE: {error}", file=sys.stderr)
         return 1
     return 0
 
 
 def _refresh(arguments: argparse.Namespace) -> None:
-    refresh = Deployment.load(arguments.deployment).refresh(build_session(), arguments.run_time)
+    deployment = Deployment.load(arguments.deployment)
+    refresh = deployment.refresh(deployment.session(), arguments.run_time)
     result = run_refresh(refresh, resume=not arguments.from_start)
     print(f"{result.status}: {result.message}")
 
 
 def _serve(arguments: argparse.Namespace) -> None:
     deployment = Deployment.load(arguments.deployment)
-    serve(build_session(), deployment, arguments.jobs, None if arguments.drain else arguments.interval)
+    serve(deployment.session(), deployment, arguments.jobs, None if arguments.drain else arguments.interval)
 
 
 def _load_history(arguments: argparse.Namespace) -> None:
-    lake = Deployment.load(arguments.deployment).lakehouse(build_session())
+    lake = _lakehouse(arguments)
     load_alarm_history(lake, lake.spark.read.parquet(arguments.alarms))
     print(f"{lake.name(ALARMS)}: {lake.read(ALARMS).count()} alarms")
 
 
 def _compact(arguments: argparse.Namespace) -> None:
-    lake = Deployment.load(arguments.deployment).lakehouse(build_session())
+    lake = _lakehouse(arguments)
     counts = compact_table(lake, ALARMS, arguments.target_bytes)
     before, after = counts.groupBy().sum("files_before", "files_after").first()
     print(f"{lake.name(ALARMS)}: {before or 0} files before, {after or 0} after")
@@ -58,9 +60,11 @@ def _run(arguments: argparse.Namespace) -> None:
     job = jobs.find_jobs()[arguments.job]
     settings = jobs.parse_settings(job, arguments.set)
     if arguments.deployment:
-        if not jobs.stores_tables(job):
+        if not jobs.takes(job, "lake"):
             raise jobs.SettingError(f"{arguments.job} keeps no tables; use --output to store its result")
-        settings["lake"] = Deployment.load(arguments.deployment).lakehouse(build_session())
+        settings["lake"] = _lakehouse(arguments)
+        if jobs.takes(job, "keys"):
+            settings["keys"] = Deployment.load(arguments.deployment).secrets()
     result = job(build_session(), arguments.data_dir, **settings)
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -74,6 +78,11 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:32} {jobs.summary(job)}{settings}")
 
 
+def _lakehouse(arguments: argparse.Namespace) -> Lakehouse:
+    deployment = Deployment.load(arguments.deployment)
+    return deployment.lakehouse(deployment.session())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trunkline", description="A telecom operations lakehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -86,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--from-start", action="store_true", help="do not resume a failed attempt")
     refresh.set_defaults(command=_refresh)
 
-    live = commands.add_parser("serve", parents=[deployed], help="run live jobs on the alarm feed")
+    live = commands.add_parser("serve", parents=[deployed], help="run live jobs on the feeds")
     live.add_argument("jobs", nargs="+", choices=LIVE_JOBS)
     live.add_argument("--interval", default=SERVICE_INTERVAL, help="default: %(default)s")
     live.add_argument("--drain", action="store_true", help="work off the backlog and stop")

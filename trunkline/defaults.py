@@ -14,6 +14,10 @@ class Period(NamedTuple):
     first: date
     last: date
 
+    def day_count(self) -> int:
+        """The number of days in the period."""
+        return (self.last - self.first).days + 1
+
     def month_starts(self) -> list[date]:
         """The first days of all months that the period touches."""
         first, last = (12 * day.year + day.month - 1 for day in self)

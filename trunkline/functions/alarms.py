@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trunkline.functions.json import parse_object
+from trunkline.functions.json import member_text
 from trunkline.functions.numbers import parse_decimal
 from trunkline.functions.time import DAY, micros_between
 
@@ -53,8 +53,4 @@ def named_element() -> Column:
 
 def alarm_value() -> Column:
     """The measurement in `details`: the top-level JSON member `alarm_value`, a number or numeric string."""
-    details = F.col("details")
-    # Most alarms measure nothing. They skip the parser, unless an escape might spell the member's name.
-    candidate = F.when(details.contains("alarm_value") | details.contains("\\u"), details)
-    member = parse_object(candidate, "struct<alarm_value: variant>")["alarm_value"]
-    return parse_decimal(member.try_cast("string"), "decimal(12,2)")
+    return parse_decimal(member_text(F.col("details"), "alarm_value"), "decimal(12,2)")

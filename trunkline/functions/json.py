@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_NUMBER = r"-?(?:0|[1-9]\d{0,17})(?:\.\d{1,18})?"
 
 
 def parse_object(text: Column, object_type: str) -> Column:
@@ -25,13 +27,18 @@ def parse_object(text: Column, object_type: str) -> Column:
     return F.transform(F.array(decoded), first_item)[0]
 
 
-def evaluated_once(value: Column) -> Column:
-    """Mark a costly column of a `select` or `withColumn` on which later steps filter.
+def member_text(text: Column, name: str) -> Column:
+    """A top-level member of a JSON object as text, without the quotes of a string. `name` is a plain word.
 
-    Spark pushes filters below projections and would then parse the text again for every mention of the
-    column. It does not push them below a generator.
+    Starting the parser costs several times as much as reading a short object, so two common cases skip it:
+    texts that cannot hold the member, and flat, compact objects in which it is a plain number.
     """
-    return F.explode(F.array(value))
+    other = rf'(?!"{name}"){_PLAIN_STRING}:(?:{_PLAIN_STRING}|{_PLAIN_NUMBER})'
+    flat_object = rf'^\{{(?:{other},)*+"{name}":({_PLAIN_NUMBER})(?:,{other})*+\}}\z'
+    plain = F.get(F.regexp_extract_all(text, F.lit(flat_object)), 0)
+    parsed = parse_object(text, f"struct<{name}: variant>")[name].try_cast("string")
+    # An escape sequence might spell the name.
+    return F.when(text.contains(name) | text.contains("\\u"), F.coalesce(plain, parsed))
 
 
 def json_type(value: Column) -> Column:

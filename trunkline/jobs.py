@@ -36,9 +36,9 @@ def summary(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
-def stores_tables(job: Job) -> bool:
-    """Whether the job can be given a lakehouse to write to."""
-    return "lake" in inspect.signature(job).parameters
+def takes(job: Job, parameter: str) -> bool:
+    """Whether the job has a parameter of that name."""
+    return parameter in inspect.signature(job).parameters
 
 
 def parse_time(text: str) -> datetime:

@@ -13,6 +13,7 @@ from trunkline.storage.scratch import cached
 CLEAN_SERVICES = Table("silver", "services_clean")
 QUARANTINED_SERVICES = Table("silver", "services_quarantine")
 _UPPER_CASE_FIELDS = ("customer_name", "account_type", "postal_code")
+TIDIED_FIELDS = (*_UPPER_CASE_FIELDS, "contact_email", "contact_phone")
 
 
 def tidy_customers(customers: DataFrame) -> DataFrame:
@@ -52,8 +53,7 @@ def split_services(lake: Lakehouse, services: DataFrame, customers: DataFrame) -
 
 def normalize_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the names and contact details of customer records from the legacy systems."""
-    tidy = tidy_customers(read_table(spark, data_dir, "customers"))
-    return tidy.select("customer_id", *_UPPER_CASE_FIELDS, "contact_email", "contact_phone")
+    return tidy_customers(read_table(spark, data_dir, "customers")).select("customer_id", *TIDIED_FIELDS)
 
 
 def service_rule_validation(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from trunkline.operators.skew import lookup, with_group_figures
 from trunkline.sources.exports import read_table
 from trunkline.storage.scratch import materialize
 
+CONTACT_DETAILS = ("contact_email", "contact_phone")
 # A contact detail shared by more customers than this is a placeholder, such as a shop's own number.
 PLACEHOLDER_LIMIT = 20
 
@@ -45,8 +46,7 @@ def cluster_identities(customers: DataFrame) -> DataFrame:
 
     Each holder of a contact detail is linked to its first holder only, which connects them all.
     """
-    details = ["contact_email", "contact_phone"]
-    contacts = materialize(tidy_customers(customers).unpivot("customer_id", details, "kind", "value").dropna())
+    contacts = materialize(tidy_customers(customers).unpivot("customer_id", CONTACT_DETAILS, "kind", "value").dropna())
     shared = (
         contacts.groupBy("kind", "value")
         .agg(F.count("*").alias("holders"), F.min("customer_id").alias("b"))

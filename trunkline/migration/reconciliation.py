@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from trunkline.functions.checksums import checksum
 from trunkline.functions.numbers import floor_div
 from trunkline.functions.text import null_if_empty
+from trunkline.operators.rows import row_per_aggregate
 from trunkline.operators.skew import lookup
 from trunkline.sources.exports import read_tables
 
@@ -49,17 +50,13 @@ def compare_columns(source: DataFrame, target: DataFrame, key: str) -> DataFrame
     def differing(name: str) -> Column:
         return F.count_if(original.isNotNull() & ~F.col(name).eqNullSafe(original[name])).alias("differing_rows")
 
-    of_source = _row_per_struct(source, [figures(name, "source") for name in source.columns])
-    of_target = _row_per_struct(paired, [figures(name, "target", differing(name)) for name in source.columns])
+    of_source = row_per_aggregate(source, [figures(name, "source") for name in source.columns])
+    of_target = row_per_aggregate(paired, [figures(name, "target", differing(name)) for name in source.columns])
     return of_source.join(of_target, "column_name").select(
         "column_name", "source_rows", "target_rows", "source_nulls", "target_nulls", "differing_rows"
     )
 
 
-def _row_per_struct(rows: DataFrame, aggregates: list[Column]) -> DataFrame:
-    return rows.agg(F.array(*aggregates).alias("figures")).select(F.inline("figures"))
-
-
 def compare_rows(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """One row per key that was not copied exactly once and unchanged: MISSING, EXTRA, DOUBLED or CHANGED.
 

@@ -92,7 +92,7 @@ def _parameter_positions(shapes: DataFrame) -> DataFrame:
         .select("shape_id", "position", F.col("whole").bitwiseXOR(F.col("hash")).alias("context"))
     )
     varied = words.groupBy("context").count().where(F.col("count") >= MIN_PARAMETER_VALUES)
-    variable = lookup(words, varied, "context", spread_by="shape_id", how="left_semi")
+    variable = lookup(words, materialize(varied), "context", spread_by="shape_id", how="left_semi")
     return variable.groupBy("shape_id").agg(F.collect_list("position").alias("parameters"))
 
 

@@ -13,14 +13,15 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
+from trunkline.functions.evaluation import evaluated_once
 from trunkline.functions.time import EXACT_TIME_OPTIONS
 from trunkline.operators.skew import find_hot_keys, shuffle_partitions
 
 MAX_CUTS = 16_384
 _CUTS_PER_TASK = 8
-_SLICE, _IS_DATA, _POSITION, _GROUP = "_slice", "_is_data", "_position", "_group"
+_SLICE, _IS_DATA, _POSITION, _PASSED, _GROUP = "_slice", "_is_data", "_position", "_passed", "_group"
 
 
 @dataclass(frozen=True)
@@ -97,29 +98,29 @@ class KeyOrder:
         summary = drawn.agg(F.to_json(distinct, EXACT_TIME_OPTIONS), F.size(distinct), F.count("*"))
         as_json, count, draws = summary.first()
         # As a literal, the cuts are the same for every branch of the plan and every retried task.
-        array_type = ArrayType(positions.schema[_POSITION].dataType)
-        literal = F.from_json(F.lit(as_json), array_type, EXACT_TIME_OPTIONS)
-        return _Cuts(F.sort_array(literal), count, has_ties=draws > count)
+        position_type = positions.schema[_POSITION].dataType.toNullable()
+        literal = F.from_json(F.lit(as_json), ArrayType(position_type), EXACT_TIME_OPTIONS)
+        return _Cuts(F.sort_array(literal), position_type, count, has_ties=draws > count)
 
     def _with_slice(self, rows: DataFrame, cuts: "_Cuts") -> DataFrame:
-        """Number slices in order by binary search: odd for rows on a cut, even for those between two."""
-        position = F.col(_POSITION)
-        steps = [2**power for power in reversed(range(cuts.count.bit_length() + 1))]
+        """Number slices in order by binary search: odd for rows on a cut, even for those between two.
 
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts.positions, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-        def number(passed: Column) -> Column:
-            return 2 * passed - F.get(cuts.positions, passed - 1).eqNullSafe(position).cast("int")
-
-        slice_number = F.when(position.isNull(), 0).otherwise(F.aggregate(F.lit(steps), F.lit(0), advance, number))
-        placed = rows.withColumn(_POSITION, F.when(self.hot.matches(), self._position()))
-        return placed.withColumn(_SLICE, slice_number).drop(_POSITION)
+        Each step of the search is a projection of its own. Unlike a lambda, that stays in generated code.
+        """
+        position, passed = F.col(_POSITION), F.col(_PASSED)
+        hot_position = F.when(self.hot.matches(), self._position().cast(cuts.position_type))
+        placed = rows.withColumns({_POSITION: hot_position, _PASSED: F.lit(0)})
+        for step in (2**power for power in reversed(range(cuts.count.bit_length()))):
+            reached = position >= F.get(cuts.positions, passed + (step - 1))
+            placed = placed.withColumn(_PASSED, passed + F.when(reached, step).otherwise(0))
+        on_cut = F.when(position == F.get(cuts.positions, passed - 1), 1).otherwise(0)
+        return placed.withColumn(_SLICE, evaluated_once(2 * passed - on_cut)).drop(_POSITION, _PASSED)
 
 
 @dataclass(frozen=True)
 class _Cuts:
     positions: Column
+    position_type: StructType
     count: int
     has_ties: bool
 

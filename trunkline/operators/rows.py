@@ -42,6 +42,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def row_per_aggregate(rows: DataFrame, structs: Iterable[Column]) -> DataFrame:
+    """Compute several like structs of aggregates over all rows in one pass, and return each as a row."""
+    return rows.agg(F.array(*structs).alias("structs")).select(F.inline("structs"))
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few constant rows. Unlike `createDataFrame`, reading them starts no Python workers."""
     records = F.array(*(F.struct(*map(F.lit, row)).cast(StructType.fromDDL(schema)) for row in rows))

@@ -3,19 +3,23 @@
 Cut the shorter text of a pair into segments. Two edits damage at most two of them, so the longer text
 keeps the start before the first, the end after the second, and the middle between them at most one place
 off. Texts are joined on a hash of those three parts, and only texts that meet there are compared. No pair
-is missed. This is the partition filter of Li, Deng, Wang and Feng (Pass-Join, VLDB 2012), with more
-segments in crowded blocks, so that a shared first name alone brings no texts together.
+is missed. This is the partition filter of Li, Deng, Wang and Feng (Pass-Join, VLDB 2012).
+
+More segments mean more signatures per text but fewer chance meetings, such as those of a shared first name.
+Each crowded block gets the number that is cheapest for its texts. The result is the same with any number.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trunkline.operators.skew import lookup, shuffle_partitions
+from trunkline.operators.skew import lookup, shuffle_partitions, unbroadcast
+from trunkline.storage.scratch import materialize
 
 MAX_DISTANCE = 2
-_FEWEST_SEGMENTS, _MOST_SEGMENTS = 3, 16
-# Blocks get one more segment for each doubling beyond this many rows.
+SEGMENT_CHOICES = (3, 4, 5, 6, 8, 12, 16, 24, 32, 48, 64, 128, 256)
 _UNCROWDED_BLOCK = 256
+# Shuffling one more signature with its probes takes about as long as comparing this many pairs.
+_SIGNATURE_COST = 6
 
 
 def similar_pairs(rows: DataFrame, block: str, text: str) -> DataFrame:
@@ -24,17 +28,13 @@ def similar_pairs(rows: DataFrame, block: str, text: str) -> DataFrame:
     `rows` must be distinct and free of nulls. Each pair is returned once, as the structs `left` and `right`
     with their `distance`.
     """
-    extra_segments = F.greatest(F.ceil(F.log2(F.count("*") / _UNCROWDED_BLOCK)), F.lit(0))
-    segments = F.least(_FEWEST_SEGMENTS + extra_segments, F.lit(_MOST_SEGMENTS)).cast("int")
-    sized = lookup(rows, rows.groupBy(block).agg(segments.alias("segments")), block, spread_by=text)
-    damaged = (
-        sized.select(F.struct(*rows.columns).alias("row"), "segments")
-        .repartition(shuffle_partitions(rows.sparkSession), "row")
-        .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("segments") - 2)))
-        .withColumn("second", F.explode(F.sequence(F.col("first") + 1, F.col("segments") - 1)))
-    )
+    sized = lookup(rows, materialize(choose_segments(rows, block, text)), block, spread_by=text)
+    segments = F.coalesce("segments", F.lit(SEGMENT_CHOICES[0])).alias("segments")
+    packed = sized.select(F.struct(*rows.columns).alias("row"), segments)
+    damaged = _with_damaged_segments(packed.repartition(shuffle_partitions(rows.sparkSession), "row"))
+
     row, growth, shift = F.col("row"), F.col("growth"), F.col("shift")
-    shorter = damaged.select(row.alias("left"), _signature(row[block], row[text], F.lit(0), F.lit(0)))
+    shorter = damaged.select(row.alias("left"), _signature(row[block], row[text]))
     has_middle = F.col("second") > F.col("first") + 1
     longer = (
         damaged.withColumn("growth", F.explode(F.sequence(F.lit(0), F.lit(MAX_DISTANCE))))
@@ -43,7 +43,7 @@ def similar_pairs(rows: DataFrame, block: str, text: str) -> DataFrame:
     )
     left, right = F.col("left"), F.col("right")
     return (
-        shorter.join(longer, "signature")
+        shorter.join(unbroadcast(longer), "signature")
         .where((left[block] == right[block]) & ((growth > 0) | (left < right)))
         .select(left, right, F.levenshtein(left[text], right[text], MAX_DISTANCE).alias("distance"))
         .where(F.col("distance") >= 0)
@@ -51,7 +51,41 @@ def similar_pairs(rows: DataFrame, block: str, text: str) -> DataFrame:
     )
 
 
-def _signature(block: Column, text: Column, growth: Column, shift: Column) -> Column:
+def choose_segments(rows: DataFrame, block: str, text: str) -> DataFrame:
+    """The cheapest number of `segments` for each crowded block, by trying the choices on a sample of it.
+
+    In a sample of the square root of a block's size, the number of meetings is about the number that one
+    text would have in the whole block.
+    """
+    one_in, segments, texts = F.col("one_in"), F.col("segments"), F.col("count")
+    crowded = rows.groupBy(block).count().where(texts > _UNCROWDED_BLOCK).select(block, F.sqrt(texts).alias("one_in"))
+    trials = (
+        lookup(rows, crowded, block, spread_by=text, how="inner")
+        .where(F.xxhash64(*rows.columns) % F.floor(one_in) == 0)
+        .withColumn("segments", F.explode(F.lit(list(SEGMENT_CHOICES))))
+        # This keeps all trials together to a few signatures per text of the block.
+        .where(segments * segments <= 8 * one_in)
+    )
+    cost = F.sum(texts * (_SIGNATURE_COST + (texts - 1) * one_in))
+    return (
+        _with_damaged_segments(trials)
+        .groupBy(block, segments, one_in, _signature(F.col(block), F.col(text)))
+        .count()
+        .groupBy(block, segments)
+        .agg(cost.alias("cost"))
+        .groupBy(block)
+        .agg(F.min_by(segments, "cost").alias("segments"))
+    )
+
+
+def _with_damaged_segments(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every choice of a `first` and a `second` among its `segments`."""
+    last = F.col("segments") - 1
+    with_first = rows.withColumn("first", F.explode(F.sequence(F.lit(0), last - 1)))
+    return with_first.withColumn("second", F.explode(F.sequence(F.col("first") + 1, last)))
+
+
+def _signature(block: Column, text: Column, growth: Column | int = 0, shift: Column | int = 0) -> Column:
     """Hash what is left of a text that is `growth` shorter once segments `first` and `second` are cut out."""
     first, second = F.col("first"), F.col("second")
     length = F.length(text) - growth

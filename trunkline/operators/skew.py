@@ -45,10 +45,15 @@ class HotKeys:
         return [*self.columns, SALT] if self else list(self.columns)
 
     def salt(self, facts: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-        """Scatter the rows of hot keys. The salt depends on the row alone, so a retried task repeats it."""
+        """Scatter the rows of hot keys.
+
+        The partition that a row comes from enters its salt, which parts even identical copies. Its place in
+        the partition does not, so a retried task gives every row the same salt again.
+        """
         if not self:
             return facts
-        return facts.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), self._salts(facts)).cast("int"))
+        scatter = F.xxhash64(F.spark_partition_id(), *spread_by)
+        return facts.withColumn(SALT, F.pmod(scatter, self._salts(facts)).cast("int"))
 
     def repeat(self, dimension: DataFrame) -> DataFrame:
         """Copy the rows of hot keys to every salt."""
@@ -98,6 +103,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
+def unbroadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join of `rows` a sort-merge join, so that neither side is broadcast.
+
+    The optimizer's size estimate does not grow with `explode`, so it can take a huge side for a small one.
+    """
+    return rows.hint("merge")
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -109,7 +122,8 @@ def lookup(
 
     A dimension that is small enough is left for Spark to broadcast. Beyond that size the facts of hot keys
     are salted by the hash of `spread_by`, which should vary within a key, and only the dimension rows of
-    those keys are repeated for each salt. Key columns need equal types on both sides.
+    those keys are repeated for each salt. Key columns need equal types on both sides. A dimension that
+    `explode` has multiplied must be materialized first, so that its true size is known.
     """
     keys = _names(on)
     if how not in ("inner", "left", "left_semi", "left_anti"):

@@ -14,10 +14,12 @@ from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trunkline.migration.protection import Secrets
 from trunkline.plans.refresh import Refresh
+from trunkline.session import build_session
 from trunkline.sources.database import Database, TableSource
 from trunkline.sources.exports import Exports
-from trunkline.sources.feeds import open_feed
+from trunkline.sources.feeds import CHANGE_SCHEMA, TICKET_SCHEMA, open_feed, open_row_feed
 from trunkline.storage.lakehouse import Lakehouse
 from trunkline.sync.cmdb import HttpReceiver, Pacing, Receiver, dry_run_receiver
 from trunkline.sync.crm import AccountStore, LakehouseAccounts
@@ -37,21 +39,44 @@ class Deployment:
     @classmethod
     def load(cls, path: Path) -> Self:
         """Read a TOML file and fill in its environment variables."""
-        return cls(_substitute(tomllib.loads(path.read_text(encoding="utf-8"))))
+        try:
+            return cls(_substitute(tomllib.loads(path.read_text(encoding="utf-8"))))
+        except (OSError, tomllib.TOMLDecodeError) as error:
+            raise DeploymentError(f"cannot read {path}: {error}") from error
+
+    def session(self) -> SparkSession:
+        """A Spark session with the deployment's settings."""
+        return build_session(settings={name: str(value) for name, value in self.sections.get("spark", {}).items()})
 
     def lakehouse(self, spark: SparkSession) -> Lakehouse:
         """The live tables."""
-        return Lakehouse(spark, **self._section("lakehouse"))
+        return Lakehouse(spark, **self._section("lakehouse", "root"))
 
     def database(self, spark: SparkSession) -> TableSource:
         """The operational database, or the folder of exports that stands in for it."""
-        section = self._section("database")
-        return Exports(spark, section["exports"]) if "exports" in section else Database(spark, **section)
+        if folder := self._section("database").get("exports"):
+            return Exports(spark, folder)
+        return Database(spark, **self._section("database", "url"))
 
     def alarm_feed(self, spark: SparkSession) -> DataFrame:
         """The stream of alarm messages."""
-        section = self._section("alarm_feed")
-        return open_feed(spark, section["format"], section.get("options", {}))
+        return open_feed(spark, *self._feed("alarm_feed"))
+
+    def ticket_feed(self, spark: SparkSession) -> DataFrame:
+        """The stream of new trouble tickets."""
+        return open_row_feed(spark, *self._feed("ticket_feed"), TICKET_SCHEMA)
+
+    def change_feed(self, spark: SparkSession) -> DataFrame:
+        """The stream of changes to the services."""
+        return open_row_feed(spark, *self._feed("change_feed"), CHANGE_SCHEMA)
+
+    def secrets(self) -> Secrets:
+        """The key and the salt that protect personal columns."""
+        section = self._section("protection", "hex_key", "salt")
+        try:
+            return Secrets(bytes.fromhex(section["hex_key"]), section["salt"])
+        except ValueError as error:
+            raise DeploymentError(f"hex_key in [protection] is unusable: {error}") from error
 
     def crm(self, lake: Lakehouse) -> AccountStore:
         """The CRM's database; without that section, an account table in the lakehouse."""
@@ -65,7 +90,7 @@ class Deployment:
 
     def refresh(self, spark: SparkSession, run_time: datetime) -> Refresh:
         """A full refresh of this deployment."""
-        lake, folders = self.lakehouse(spark), self._section("folders")
+        lake, folders = self.lakehouse(spark), self._section("folders", "provisioning", "devices", "extracts")
         return Refresh(
             lake=lake,
             run_time=run_time,
@@ -79,9 +104,15 @@ class Deployment:
             cmdb_pacing=Pacing(**self.sections.get("cmdb_pacing", {})),
         )
 
-    def _section(self, name: str) -> dict[str, Any]:
+    def _feed(self, name: str) -> tuple[str, dict[str, str]]:
+        section = self._section(name, "format")
+        return section["format"], section.get("options", {})
+
+    def _section(self, name: str, *required: str) -> dict[str, Any]:
         if name not in self.sections:
             raise DeploymentError(f"the deployment file has no [{name}] section")
+        if missing := [key for key in required if key not in self.sections[name]]:
+            raise DeploymentError(f"the [{name}] section lacks {', '.join(missing)}")
         return self.sections[name]
 
 

@@ -1,48 +1,60 @@
-"""The jobs that run around the clock on the alarm feed of a deployment."""
+"""The jobs that run around the clock on the feeds of a deployment."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trunkline.bronze.alarms import ALARM_COLUMNS, decode_messages, start_alarm_ingestion
 from trunkline.bronze.snapshots import StoredSnapshots
 from trunkline.plans.deployment import Deployment
+from trunkline.sources.database import TableSource
 from trunkline.streaming.bursts import start_burst_detection
 from trunkline.streaming.deduplication import start_deduplication
 from trunkline.streaming.enrichment import start_enrichment
 from trunkline.streaming.health_alerts import start_health_alerts
 from trunkline.streaming.hourly_counts import start_hourly_counts
 from trunkline.streaming.open_alarms import start_open_alarms
+from trunkline.streaming.replica import start_replication
+from trunkline.streaming.ticket_matches import start_ticket_matching
+
+
+class LiveJob(NamedTuple):
+    """A start function, and where the arguments come from that it takes before the lakehouse and the interval."""
+
+    start: Callable[..., StreamingQuery]
+    inputs: Sequence[Callable[[Deployment, SparkSession], DataFrame | TableSource]]
 
-# Start functions by what they read: messages, messages and standing tables, or decoded alarms.
-_ON_MESSAGES = {"ingestion": start_alarm_ingestion}
-_ON_MESSAGES_AND_TABLES = {"enrichment": start_enrichment, "health-alerts": start_health_alerts}
-_ON_ALARMS = {
-    "deduplication": start_deduplication,
-    "hourly-counts": start_hourly_counts,
-    "open-alarms": start_open_alarms,
-    "bursts": start_burst_detection,
-}
-LIVE_JOBS = (*_ON_MESSAGES, *_ON_MESSAGES_AND_TABLES, *_ON_ALARMS)
 
+def _alarms(deployment: Deployment, spark: SparkSession) -> DataFrame:
+    return decode_messages(deployment.alarm_feed(spark)).select(*ALARM_COLUMNS)
 
-def start_live_job(spark: SparkSession, deployment: Deployment, name: str, interval: str | None) -> StreamingQuery:
-    """Start one job. Elements are looked up in the bronze snapshots, which spares the source database."""
-    lake, messages = deployment.lakehouse(spark), deployment.alarm_feed(spark)
-    if name in _ON_MESSAGES:
-        return _ON_MESSAGES[name](messages, lake, interval)
-    if name in _ON_MESSAGES_AND_TABLES:
-        return _ON_MESSAGES_AND_TABLES[name](messages, StoredSnapshots(lake), lake, interval)
-    return _ON_ALARMS[name](decode_messages(messages).select(*ALARM_COLUMNS), lake, interval)
+
+def _standing_tables(deployment: Deployment, spark: SparkSession) -> TableSource:
+    """The bronze snapshots, which spares the source database a read for every batch."""
+    return StoredSnapshots(deployment.lakehouse(spark))
+
+
+LIVE_JOBS = {
+    "ingestion": LiveJob(start_alarm_ingestion, [Deployment.alarm_feed]),
+    "enrichment": LiveJob(start_enrichment, [Deployment.alarm_feed, _standing_tables]),
+    "health-alerts": LiveJob(start_health_alerts, [Deployment.alarm_feed, _standing_tables]),
+    "deduplication": LiveJob(start_deduplication, [_alarms]),
+    "hourly-counts": LiveJob(start_hourly_counts, [_alarms]),
+    "open-alarms": LiveJob(start_open_alarms, [_alarms]),
+    "bursts": LiveJob(start_burst_detection, [_alarms]),
+    "ticket-matches": LiveJob(start_ticket_matching, [Deployment.ticket_feed, _alarms, _standing_tables]),
+    "service-replica": LiveJob(start_replication, [Deployment.change_feed, _standing_tables]),
+}
 
 
 def serve(spark: SparkSession, deployment: Deployment, names: Iterable[str], interval: str | None) -> None:
     """Run the named jobs until all have ended. If one fails, the others are stopped and its error is raised."""
-    queries = []
+    lake, queries = deployment.lakehouse(spark), []
     try:
-        for name in names:
-            queries.append(start_live_job(spark, deployment, name, interval))
+        for job in (LIVE_JOBS[name] for name in names):
+            queries.append(job.start(*(source(deployment, spark) for source in job.inputs), lake, interval))
         _await_all(queries)
     finally:
         for query in queries:

@@ -28,8 +28,12 @@ MAX_CONCURRENT_JOBS = 8
 def build_session(
     app_name: str = "trunkline", settings: Mapping[str, str] | None = None, log_level: str = "WARN"
 ) -> SparkSession:
-    """Start a session. `settings` and the cluster's own configuration both win over `SQL_DEFAULTS`."""
-    context = SparkContext.getOrCreate(SparkConf().setAppName(app_name).setAll(list((settings or {}).items())))
+    """Start a session. `settings` and the cluster's own configuration both win over `SQL_DEFAULTS`.
+
+    Spark's web page stays off unless `settings` turn it on.
+    """
+    requested = {"spark.app.name": app_name, "spark.ui.enabled": "false", **(settings or {})}
+    context = SparkContext.getOrCreate(SparkConf().setAll(list(requested.items())))
     context.setLogLevel(log_level)
     unset = {name: value for name, value in SQL_DEFAULTS.items() if not context.getConf().contains(name)}
     return SparkSession.builder.config(map=unset).getOrCreate()

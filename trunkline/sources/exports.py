@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trunkline.session import run_concurrently
+
 
 @dataclass(frozen=True)
 class Exports:
@@ -28,5 +30,5 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
-    """Several exported tables, in the order named."""
-    return [read_table(spark, folder, table) for table in tables]
+    """Several exported tables, in the order named. Their files are listed side by side."""
+    return run_concurrently(spark, Exports(spark, folder).read, tables)

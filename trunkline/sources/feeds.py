@@ -1,11 +1,20 @@
-"""Message feeds as streams of `sequence_number`, `enqueued_time` and `body`."""
+"""Live feeds from a broker or a folder, as raw messages or as the rows of a table."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trunkline.functions.evaluation import evaluated_once
+
 MESSAGE_SCHEMA = "sequence_number long, enqueued_time timestamp, body binary"
+# What the live jobs read of a new ticket, and of an entry in the change log of the services.
+TICKET_SCHEMA = "ticket_id long, service_id long, created_date timestamp"
+CHANGE_SCHEMA = (
+    "change_id long, service_id long, change_type string, changed_at timestamp, customer_id long, circuit_id long,"
+    " product_code string, service_status string, service_price decimal(12,2), revenue decimal(12,2),"
+    " start_date date, end_date date"
+)
 
 # What each broker's Spark connector calls the position, arrival time and payload of a message.
 BROKER_COLUMNS = {
@@ -22,6 +31,19 @@ def open_feed(spark: SparkSession, source_format: str, options: Mapping[str, str
     return reader.schema(MESSAGE_SCHEMA).load()
 
 
+def open_row_feed(spark: SparkSession, source_format: str, options: Mapping[str, str], schema: str) -> DataFrame:
+    """Stream rows that come as JSON messages from a broker, or as files in any format."""
+    if source_format in BROKER_COLUMNS:
+        return as_rows(open_feed(spark, source_format, options), schema)
+    return spark.readStream.format(source_format).options(**options).schema(schema).load()
+
+
+def as_rows(messages: DataFrame, schema: str) -> DataFrame:
+    """Decode each message that has a body. One that is unreadable stops the stream, rather than be lost."""
+    row = F.from_json(F.col("body").cast("string"), schema, {"mode": "FAILFAST", "timeZone": "UTC"})
+    return messages.where(F.isnotnull("body")).select(evaluated_once(row).alias("row")).select("row.*")
+
+
 def as_messages(records: DataFrame, broker: str) -> DataFrame:
     """Rename a connector's columns. Positions are unique only within one partition of the broker."""
     position, arrival, payload = BROKER_COLUMNS[broker]

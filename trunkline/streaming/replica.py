@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trunkline.functions.services import SERVICE_VALUES, is_deletion
 from trunkline.migration.catch_up import deciding_changes
-from trunkline.sources.exports import read_tables
+from trunkline.sources.database import TableSource
+from trunkline.sources.exports import Exports
 from trunkline.storage.lakehouse import HISTORY_BATCH, Lakehouse, Table
 from trunkline.streaming.live_table import DELETED, LiveTable
 from trunkline.streaming.replay import History, replay
@@ -18,14 +19,16 @@ from trunkline.streaming.runner import start_stream
 REPLICA = LiveTable(Table("silver", "service_replica"), key=("service_id",), version="last_change_id")
 
 
-def seed_replica(lake: Lakehouse, services: DataFrame) -> None:
-    """Start the replica from a snapshot. Its rows have no log position, so any change supersedes them."""
-    snapshot = services.select("service_id", *SERVICE_VALUES, F.lit(None).cast("long").alias("last_change_id"))
-    REPLICA.apply(lake, snapshot, HISTORY_BATCH)
+def start_replication(
+    changes: DataFrame, tables: TableSource, lake: Lakehouse, interval: str | None = None
+) -> StreamingQuery:
+    """Apply each batch's upserts and deletions to the replica.
 
-
-def start_replication(changes: DataFrame, lake: Lakehouse, interval: str | None = None) -> StreamingQuery:
-    """Apply each batch's upserts and deletions to the replica."""
+    A new replica begins as the snapshot in `tables`. Those rows have no log position, so any change supersedes them.
+    """
+    if not lake.exists(REPLICA.versions):
+        unchanged = F.lit(None).cast("long").alias("last_change_id")
+        REPLICA.apply(lake, tables.read("services").select("service_id", *SERVICE_VALUES, unchanged), HISTORY_BATCH)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         versions = deciding_changes(batch).select(
@@ -38,8 +41,7 @@ def start_replication(changes: DataFrame, lake: Lakehouse, interval: str | None
 
 def stream_service_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the change log onto the services snapshot and return the replica."""
-    lake = Lakehouse.sandbox(spark)
-    services, log = read_tables(spark, data_dir, "services", "service_changes")
-    seed_replica(lake, services)
-    replay(partial(start_replication, lake=lake), History(log, "changed_at"))
+    lake, tables = Lakehouse.sandbox(spark), Exports(spark, data_dir)
+    log = History(tables.read("service_changes"), "changed_at")
+    replay(partial(start_replication, tables=tables, lake=lake), log)
     return REPLICA.read(lake)

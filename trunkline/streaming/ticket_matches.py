@@ -1,8 +1,8 @@
 """Matching live tickets with critical alarms around the same time on the equipment under their service.
 
 A join of the two streams would emit every pair of ticket and alarm, and a failing hub has floods of both.
-Instead, both are appended to a table that is pruned now and then. For the elements that a batch touches,
-the alarms around each ticket are counted again from running sums.
+Instead, both are appended to a table that is pruned now and then. For the elements and times that a batch
+touches, the alarms around each ticket are counted again from running sums.
 """
 
 from functools import partial
@@ -50,7 +50,7 @@ def start_ticket_matching(
         if batch_id > 0 and batch_id % BATCHES_PER_PRUNING == 0 and not lake.has_batch(WAITING, batch_id):
             lake.overwrite(WAITING, _still_needed(lake.read(WAITING)), last_batch=batch_id)
         lake.append_batch(WAITING, _place_on_elements(batch, tables), batch_id)
-        with cached(_on_touched_elements(lake.read(WAITING), batch_id)) as rows:
+        with cached(_touched_by_batch(lake.read(WAITING), batch_id)) as rows:
             MATCHES.apply(lake, _match(rows), batch_id)
 
     return start_stream(union_all([opened, critical]), lake, "ticket_matches", write_batch, interval)
@@ -83,9 +83,19 @@ def _still_needed(waiting: DataFrame) -> DataFrame:
     return waiting.where(F.col("time") >= oldest)
 
 
-def _on_touched_elements(waiting: DataFrame, batch_id: int) -> DataFrame:
-    touched = waiting.where(F.col(BATCH_ID) == batch_id).select("element_id").distinct()
-    return lookup(waiting, touched, "element_id", spread_by=["time", "ticket_id"], how="left_semi")
+def _touched_by_batch(waiting: DataFrame, batch_id: int) -> DataFrame:
+    """The tickets whose count the batch may change, and all alarms within reach of those tickets."""
+    spans = (
+        waiting.where(F.col(BATCH_ID) == batch_id)
+        .groupBy("element_id")
+        .agg((F.min("time") - AFTER_TICKET).alias("first_ticket"), (F.max("time") + BEFORE_TICKET).alias("last_ticket"))
+    )
+    time, first, last = F.col("time"), F.col("first_ticket"), F.col("last_ticket")
+    alarm_in_reach = ~_is_ticket() & time.between(first - BEFORE_TICKET, last + AFTER_TICKET)
+    on_touched_elements = lookup(waiting, spans, "element_id", spread_by=["time", "ticket_id"], how="inner")
+    return on_touched_elements.where(time.between(first, last) | alarm_in_reach).select(
+        "ticket_id", "element_id", "time", "weight"
+    )
 
 
 def _match(rows: DataFrame) -> DataFrame:

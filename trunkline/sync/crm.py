@@ -5,16 +5,17 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trunkline.defaults import RUN_TIME
 from trunkline.functions.numbers import MONEY_TOTAL
-from trunkline.gold.customers import CUSTOMER_INSIGHTS, customer_insights
-from trunkline.operators.rows import union_all
+from trunkline.gold.customers import CUSTOMER_INSIGHTS, customer_insights, read_insights
+from trunkline.operators.rows import row_per_aggregate, union_all
 from trunkline.operators.skew import lookup
 from trunkline.sources.exports import read_table
 from trunkline.storage.lakehouse import Lakehouse, Table
+from trunkline.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -79,15 +80,41 @@ def account_updates(insights: DataFrame, sync_time: datetime) -> DataFrame:
 
 def merge_accounts(accounts: DataFrame, updates: DataFrame) -> DataFrame:
     """The accounts after an upsert. Nulls overwrite too; fields that only the CRM keeps stay as they are."""
-    fields = [name for name in updates.columns if name != ACCOUNT_KEY]
     update = F.col("update")
-    packed = updates.select(ACCOUNT_KEY, F.struct(*fields).alias("update"))
-    matched = lookup(accounts, packed, ACCOUNT_KEY, spread_by=accounts.columns)
-    existing = matched.withColumns(
-        {name: F.when(update.isNull(), F.col(name)).otherwise(update[name]) for name in fields}
+    existing = _with_update(accounts, updates, "left").withColumns(
+        {name: F.when(update.isNull(), F.col(name)).otherwise(update[name]) for name in _updated_fields(updates)}
     )
-    added = updates.join(accounts.select(ACCOUNT_KEY).distinct(), ACCOUNT_KEY, "left_anti")
-    return union_all([existing.select(accounts.columns), added])
+    return union_all([existing.select(accounts.columns), _without_account(updates, accounts)])
+
+
+def preview_merge(accounts: DataFrame, updates: DataFrame) -> DataFrame:
+    """For each field, the matched accounts that an upsert would leave, change, fill or erase, and those it adds."""
+
+    def effects(name: str) -> Column:
+        old, new = F.col(name), F.col("update")[name]
+        return F.struct(
+            F.lit(name).alias("field_name"),
+            F.count_if(old.eqNullSafe(new)).alias("unchanged"),
+            F.count_if(old != new).alias("changed"),
+            F.count_if(old.isNull() & new.isNotNull()).alias("filled"),
+            F.count_if(old.isNotNull() & new.isNull()).alias("erased"),
+        )
+
+    by_field = row_per_aggregate(_with_update(accounts, updates, "inner"), map(effects, _updated_fields(updates)))
+    return by_field.withColumn("new_accounts", _without_account(updates, accounts).agg(F.count("*")).scalar())
+
+
+def _updated_fields(updates: DataFrame) -> list[str]:
+    return [name for name in updates.columns if name != ACCOUNT_KEY]
+
+
+def _with_update(accounts: DataFrame, updates: DataFrame, how: str) -> DataFrame:
+    packed = updates.select(ACCOUNT_KEY, F.struct(*_updated_fields(updates)).alias("update"))
+    return lookup(accounts, packed, ACCOUNT_KEY, spread_by=accounts.columns, how=how)
+
+
+def _without_account(updates: DataFrame, accounts: DataFrame) -> DataFrame:
+    return updates.join(accounts.select(ACCOUNT_KEY).distinct(), ACCOUNT_KEY, "left_anti")
 
 
 def mark_synced(lake: Lakehouse, acknowledged: DataFrame, sync_time: datetime) -> DataFrame:
@@ -130,3 +157,9 @@ def crm_sync_status(
     customer_insights(spark, data_dir, lake, run_time.date())
     stamped = mark_synced(lake, read_table(spark, data_dir, "crm_accounts"), run_time)
     return stamped.select("customer_id", "churn_risk_score", "total_monthly_revenue", "sync_status", "sync_date")
+
+
+def crm_sync_preview(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Show field by field what a sync would overwrite or erase in the CRM, without changing anything."""
+    updates = account_updates(read_insights(spark, data_dir, run_time.date()), run_time).drop(SYNC_TIME_FIELD)
+    return preview_merge(read_table(spark, data_dir, "crm_accounts"), materialize(updates))
