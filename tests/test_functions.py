@@ -85,6 +85,7 @@ def test_alarm_value(check):
         "9999999999.994": "9999999999.99",
     }
     unreadable = ["9999999999.995", "1e30", '"1e-999999999"', '"n/a"', '"1,5"', '""', "true", "null", "[1]"]
+    unreadable.append(f'"{"1" * 100_000}x"')
     cases = {f'{{"alarm_value": {text}}}': Decimal(value) for text, value in readable.items()}
     cases |= {f'{{"alarm_value": {text}}}': None for text in unreadable}
     cases['{"alarm\\u005fvalue": 3}'] = Decimal(3)

@@ -19,7 +19,7 @@ from tests.support import (
     tuples,
     write_files,
 )
-from trunkline.bronze import provisioning_json, provisioning_xml
+from trunkline.bronze import file_drop, provisioning_json, provisioning_xml
 from trunkline.bronze.alarms import (
     ACCEPTED_ALARMS,
     ALARMS,
@@ -154,6 +154,14 @@ def test_every_device_file_is_stored_byte_for_byte(lake, tmp_path):
     ]
 
 
+def test_backlog_of_files_is_loaded_whole_in_several_batches(lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_drop, "LISTING_BYTES_PER_BATCH", 3000)
+    files = {f"note/{number}/a": b"x" for number in range(50)}
+    loaded = load_device_files(write_files(tmp_path / "devices", files), lake)
+    assert by_key(loaded, "file_path", "size_bytes") == dict.fromkeys(files, 1)
+    assert lake.read(DEVICE_FILES).select("batch_id").distinct().count() > 1
+
+
 @pytest.mark.parametrize(
     ("load", "statement"),
     [
@@ -212,6 +220,12 @@ def test_member_written_twice_counts_by_its_last_value(spark):
     ]
 
 
+def test_every_member_of_a_very_wide_line_is_reported(spark):
+    line = json.dumps({f"member_{number}": number for number in range(50_000)})
+    files = frame(spark, "provisioning_files", [("a.json", at(), line)])
+    assert provisioning_json.schema_drift(files).count() == 50_000
+
+
 def test_xml_events_and_broken_files(lake, tmp_path):
     document = """<?xml version="1.0"?>
         <provisioning>

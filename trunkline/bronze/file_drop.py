@@ -16,6 +16,9 @@ from trunkline.storage.lakehouse import Lakehouse, Table
 from trunkline.storage.scratch import materialize
 from trunkline.streaming.runner import start_stream
 
+# So much of the table of arrivals, a few million paths, is loaded in one batch.
+LISTING_BYTES_PER_BATCH = 64 * 2**20
+
 
 def load_new_files(
     lake: Lakehouse, name: str, folder: str, write_batch: Callable[[DataFrame, int], None], suffix: str = ""
@@ -25,7 +28,8 @@ def load_new_files(
     arrivals = Table("bronze", f"{name}_arrivals")
     found = list_files(lake.spark, folder).where(F.col("file_path").endswith(suffix))
     _record_arrivals(lake, arrivals, found)
-    new_paths = lake.spark.readStream.schema(found.schema).parquet(lake.location(arrivals))
+    reader = lake.spark.readStream.schema(found.schema).option("maxBytesPerTrigger", LISTING_BYTES_PER_BATCH)
+    new_paths = reader.parquet(lake.location(arrivals))
     start_stream(read_files(new_paths, folder), lake, name, write_batch).awaitTermination()
 
 

@@ -83,16 +83,18 @@ def decode_lines(lines: DataFrame, inferred: Mapping[str, str] | None = None) ->
 
 def member_types(lines: DataFrame) -> DataFrame:
     """One row per line and top-level `member_name`, with the `json_type` of its last value."""
-    members = parse_object(F.col("line"), "map<string, variant>")
+    entries = F.map_entries(parse_object(F.col("line"), "map<string, variant>"))
 
-    def last_of(name: Column) -> Column:
-        value = F.get("values", F.array_position("names", name).cast("int") - 1)
-        return F.struct(name.alias("member_name"), json_type(value).alias("json_type"))
+    def describe(entry: Column, index: Column) -> Column:
+        return F.struct(entry["key"].alias("member_name"), index, json_type(entry["value"]).alias("json_type"))
+
+    def is_last_of_its_name(member: Column, index: Column) -> Column:
+        return ~F.get("members", index + 1)["member_name"].eqNullSafe(member["member_name"])
 
     return (
-        lines.withColumn("members", members)
-        .withColumns({"names": F.reverse(F.map_keys("members")), "values": F.reverse(F.map_values("members"))})
-        .select(*lines.columns, F.inline(F.transform(F.array_distinct("names"), last_of)))
+        lines.withColumn("members", evaluated_once(F.sort_array(F.transform(entries, describe))))
+        .withColumn("member", F.explode(F.filter("members", is_last_of_its_name)))
+        .select(*lines.columns, "member.member_name", "member.json_type")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 MONEY_TOTAL = "decimal(38,2)"
 
 # The exponent is kept short: rescaling a number such as 1e-999999999 would stall the task.
-_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,4})?\s*\z"
+_NUMBER = r"^\s*+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d{1,4})?\s*+\z"
 
 
 def floor_div(value: Column, divisor: int) -> Column:

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trunkline.session import run_concurrently
 
+# A backlog is worked off in batches of this size, which is the most that a stop can cost.
+BYTES_PER_BATCH = 256 * 2**30
+
 
 @dataclass(frozen=True)
 class Exports:
@@ -20,8 +23,9 @@ class Exports:
 
     def stream(self, table: str) -> DataFrame:
         """The table's files as a stream, which also picks up files added later."""
+        reader = self.spark.readStream.schema(self.read(table).schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
         # A stream needs a folder or a pattern. As a pattern, the path may be a single file too.
-        return self.spark.readStream.schema(self.read(table).schema).parquet(f"{self.folder}/{{{table}}}.parquet")
+        return reader.parquet(f"{self.folder}/{{{table}}}.parquet")
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

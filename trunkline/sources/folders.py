@@ -5,7 +5,8 @@ the whole listing in one process. A device archive has such files, and far too m
 Folders may be on any file system that Arrow opens by URI, or on a mount that all executors share.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -17,6 +18,7 @@ from trunkline.operators.skew import shuffle_partitions
 _ENTRY_SCHEMA = "file_path string, modified_at timestamp, is_folder boolean"
 # This many levels are listed one at a time and dealt out anew; below them a task walks whole subtrees.
 _FAN_OUT_LEVELS = 2
+_ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 32 * 2**20
 
 
@@ -67,17 +69,17 @@ def _spread(entries: DataFrame) -> DataFrame:
 def _open_subfolders(entries: DataFrame, folder: str, recursive: bool) -> DataFrame:
     """Replace each folder among the entries by its content."""
 
+    def content(file_system: fs.FileSystem, entry: dict) -> Iterable[dict]:
+        if not entry["is_folder"]:
+            return [entry]
+        return map(_entry, file_system.get_file_info(fs.FileSelector(entry["file_path"], recursive=recursive)))
+
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system = open_folder(folder)
         for batch in batches:
-            found = []
-            for entry in batch.to_pylist():
-                if entry["is_folder"]:
-                    selector = fs.FileSelector(entry["file_path"], recursive=recursive)
-                    found.extend(map(_entry, file_system.get_file_info(selector)))
-                else:
-                    found.append(entry)
-            yield from pa.Table.from_pylist(found, batch.schema).to_batches(max_chunksize=10_000)
+            found = chain.from_iterable(content(file_system, entry) for entry in batch.to_pylist())
+            while chunk := list(islice(found, _ENTRIES_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(chunk, batch.schema)
 
     return entries.mapInArrow(expand, _ENTRY_SCHEMA)
 

@@ -31,13 +31,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `rows` once and cut their lineage.
 
-    A Parquet table rather than `checkpoint()`: later steps read only the columns they need, and the
-    optimizer sees the true size when it chooses a join.
+    A Parquet table rather than `checkpoint()`: later steps read only the columns and partitions they need,
+    and the optimizer sees the true size when it chooses a join.
     """
-    return _write(rows, scratch_folder(rows.sparkSession, "step"))
+    return _write(rows, scratch_folder(rows.sparkSession, "step"), *partition_by)
 
 
 class IterationState:
@@ -67,6 +67,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _write(rows: DataFrame, empty_folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(empty_folder)
+def _write(rows: DataFrame, empty_folder: str, *partition_by: str) -> DataFrame:
+    rows.write.mode("append").partitionBy(*partition_by).parquet(empty_folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)

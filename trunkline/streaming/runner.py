@@ -1,7 +1,7 @@
 """Starting a checkpointed stream that writes to the lakehouse."""
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,12 @@ STREAM_DEFAULTS = {
     # No job here waits for the watermark to emit, so a batch without data would only rewrite tables.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+# On a mounted folder, the default way of committing a checkpoint file starts several `readlink` processes.
+MOUNTED_FOLDER_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 _SETTINGS_LOCK = threading.Lock()
 
 
@@ -47,17 +53,18 @@ def start_stream(
         .foreachBatch(write_batch)
     )
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _stream_defaults(stream.sparkSession):
+    defaults = STREAM_DEFAULTS | (MOUNTED_FOLDER_DEFAULTS if lake.root.startswith("file:") else {})
+    with _session_defaults(stream.sparkSession, defaults):
         return writer.start()
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so the caller's session can be restored."""
     with _SETTINGS_LOCK:
-        unset = [name for name in STREAM_DEFAULTS if spark.conf.get(name, None) is None]
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, STREAM_DEFAULTS[name])
+            spark.conf.set(name, defaults[name])
         try:
             yield
         finally:

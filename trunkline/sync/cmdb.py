@@ -95,10 +95,8 @@ def sync_items(lake: Lakehouse, receiver: Receiver, run_time: datetime, pacing:
         pending = materialize(items.subtract(answered.where("delivered").select(*ITEM_COLUMNS)))
         attempt += answered.agg(F.max("attempt")).first()[0] or 0
 
-    waves = max(1, math.ceil(pending.count() / pacing.items_per_wave))
-    for wave in range(waves):
-        in_wave = pending.where(F.pmod(F.xxhash64("cmdb_id"), F.lit(waves)) == wave)
-        lake.append(DELIVERY_LOG, _deliver(in_wave, receiver, pacing).withColumn("attempt", F.lit(attempt)))
+    for wave in _waves(pending, pacing.items_per_wave):
+        lake.append(DELIVERY_LOG, _deliver(wave, receiver, pacing).withColumn("attempt", F.lit(attempt)))
 
     answers = _latest_answers(lake, run_time).join(items, "cmdb_id", "left_semi")
     if refused := answers.where(~F.col("delivered")).count():
@@ -106,6 +104,16 @@ def sync_items(lake: Lakehouse, receiver: Receiver, run_time: datetime, pacing:
     return answers.select(*ITEM_COLUMNS, "response_status", "delivered")
 
 
+def _waves(items: DataFrame, size: int) -> list[DataFrame]:
+    """Divide items into waves of about `size`. They are stored apart, so that no wave reads the others."""
+    count = math.ceil(items.count() / size)
+    if count <= 1:
+        return [items]
+    numbered = items.withColumn("wave", F.pmod(F.xxhash64("cmdb_id"), F.lit(count)))
+    stored = materialize(numbered.hint("rebalance", "wave"), "wave")
+    return [stored.where(F.col("wave") == wave).drop("wave") for wave in range(count)]
+
+
 def _latest_answers(lake: Lakehouse, run_time: datetime) -> DataFrame:
     this_run = lake.read(DELIVERY_LOG).where(F.col("last_updated") == F.lit(run_time))
     return first_per_key(this_run, ["cmdb_id"], [F.desc("attempt")])
