@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.graphs import bridges_by_removal, dijkstra, groups_of, power_iteration
 from tests.support import assert_same_rows, by_key, frame, named, tuples
+from trunkline.operators.graph import paths
 from trunkline.operators.graph.bridges import find_bridges
 from trunkline.operators.graph.components import with_components
 from trunkline.operators.graph.pagerank import page_rank
@@ -53,6 +54,26 @@ def test_nearest_sources(spark, links, scattered):
     assert tuples(nearest) == sorted((node, *route) for node, route in expected.items())
 
 
+def test_long_trunk_with_branches_takes_few_iterations(spark, monkeypatch):
+    rng = random.Random(9)
+    trunk = itertools.pairwise(range(2000))
+    branches = [(node, -node) for node in range(1, 2000) if node % 7]
+    rings = [pair for node in range(5, 2000, 50) for pair in itertools.combinations(range(node, 6000, 2000), 2)]
+    ring_through_a_source = itertools.pairwise([-1500, *range(7000, 7500), -1500])
+    links = [(a, b, rng.randrange(9)) for a, b in itertools.chain(trunk, branches, rings, ring_through_a_source)]
+    weigh_offers, iterations = paths._weigh_offers, itertools.count(1)
+
+    def counted(*frames):
+        assert next(iterations) < 30
+        return weigh_offers(*frames)
+
+    monkeypatch.setattr(paths, "_weigh_offers", counted)
+    roots = [0, -1500, 7100]
+    sources = node_frame(spark, roots).withColumn("source", F.col("node"))
+    nearest = nearest_sources(frame(spark, "a long, b long, length int", links), sources)
+    assert tuples(nearest) == sorted((node, *route) for node, route in dijkstra(links, roots).items())
+
+
 def test_bridges(spark, links, scattered):
     expected = bridges_by_removal({number: (a, b) for number, a, b, _ in links}, ROOTS)
     assert max(lost for _, _, lost in expected) > 100

@@ -282,6 +282,15 @@ def test_compaction_that_stopped_while_replacing_files_is_completed(lake, fragme
     assert_same_rows(lake.read(FRAGMENTS), fragments)
 
 
+def test_rows_appended_after_a_compaction_stopped_are_kept(spark, lake, fragments):
+    with pytest.raises(RuntimeError, match="simulated crash"):
+        compact_table(CrashingLakehouse(lake), FRAGMENTS)
+    appended = frame(spark, "value long, day long", [(1, 0), (1, 0), (99, None), (99, 9), (99, 10)])
+    lake.append(FRAGMENTS, appended)
+    assert set(by_key(compact_table(lake, FRAGMENTS), "day", "files_after").values()) == {1}
+    assert_same_rows(lake.read(FRAGMENTS), records(fragments) + records(appended))
+
+
 @pytest.fixture
 def four_days(spark):
     times = [at(days=day, microseconds=micros) for day in (1, 3) for micros in (-1, 0, 0)]

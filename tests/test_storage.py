@@ -64,6 +64,15 @@ def test_half_landed_batch_is_completed_without_losing_true_copies(spark, lake):
     assert tuples(lake.read(PLAIN)) == [("a", 0), ("a", 1), ("a", 1), (None, 1)]
 
 
+def test_tasks_of_a_killed_append_do_not_land_with_the_retry(spark, lake):
+    lake.append_batch(PLAIN, spark.range(1), 0)
+    # Where a finished task's files wait if the whole application dies before the job is committed.
+    left_behind = f"{lake.location(PLAIN)}/_temporary/0/task_202401100000_0001_m_000000"
+    spark.sql("SELECT 5L AS id, 1L AS batch_id").write.parquet(left_behind)
+    lake.append_batch(PLAIN, spark.range(5, 7), 1)
+    assert tuples(lake.read(PLAIN)) == [(0, 0), (5, 1), (6, 1)]
+
+
 def test_keyed_batch_is_not_doubled_when_its_values_change(spark, lake):
     lake.append_batch(PLAIN, frame(spark, "id long, value string", [(1, "first")]), 0, key=["id"])
     lake.append_batch(PLAIN, frame(spark, "id long, value string", [(1, "retry"), (2, "retry")]), 0, key=["id"])

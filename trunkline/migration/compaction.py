@@ -2,7 +2,8 @@
 
 Only partitions with more files than their size calls for are rewritten. Their rows are first committed to a
 staging table, and the partitions are then replaced from it. If the job stops during the replacement, the
-next run repeats it from the staged rows before doing anything else. Pause other writers meanwhile.
+next run repeats it from the staged rows before doing anything else. Other writers must pause while the job
+runs, but may append between a stop and the next run.
 """
 
 from itertools import accumulate
@@ -22,7 +23,7 @@ _FILE_NO = "target_file_no"
 def compact_table(lake: Lakehouse, table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact a table with one partition column. Returns `files_before` and `files_after` per partition."""
     (partition,) = table.partition_by
-    finish_compaction(lake, table)
+    resume_compaction(lake, table)
     before = materialize(_layout(lake, table))
     stage_compaction(lake, table, before, target_bytes)
     finish_compaction(lake, table)
@@ -61,6 +62,20 @@ def finish_compaction(lake: Lakehouse, table: Table) -> None:
         lake.overwrite(staging, staged.limit(0))
 
 
+def resume_compaction(lake: Lakehouse, table: Table) -> None:
+    """Finish a compaction that stopped, if any. Rows that its partitions have gained since are staged as well."""
+    staging = _staging(table)
+    if not (files := lake.properties(staging).get("pending_files")):
+        return
+    staged, partition = lake.read(staging), F.col(table.partition_by[0])
+    first_files = materialize(staged.groupBy(partition.alias("_staged")).agg(F.min(_FILE_NO).alias(_FILE_NO)))
+    is_staged = partition.eqNullSafe(F.col("_staged"))
+    gained = lake.read(table).join(first_files, is_staged, "left_semi").exceptAll(staged.drop(_FILE_NO))
+    numbered = gained.join(first_files, is_staged).drop("_staged")
+    lake.overwrite(staging, staged.unionByName(numbered), pending_files=files)
+    finish_compaction(lake, table)
+
+
 def _staging(table: Table) -> Table:
     return Table(table.layer, f"{table.name}_compaction")
 

@@ -1,5 +1,7 @@
 """Shortest paths from a set of sources."""
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,32 +10,60 @@ from trunkline.operators.rows import union_all
 from trunkline.operators.skew import lookup
 from trunkline.storage.scratch import IterationState, materialize
 
+# The iterations before the search looks for more shortcuts. It then waits twice as long each time.
+_PATIENCE = 16
+
 
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """For each reachable `node`, the least `distance` to a source and the least `source` label at it.
 
     Links join different nodes and have a `length` of 0 or more. `sources` has `node` and its label `source`.
-    Only nodes that improved in one iteration make offers in the next.
+    Only nodes that improved in one iteration make offers in the next. Shortcuts let offers skip along chains,
+    and if the search still drags on, also along trunks that become chains once their branches are cut off.
     """
-    arcs = materialize(both_ways(links).groupBy("node", "neighbour").agg(F.min("length").cast("long").alias("length")))
+    arcs = skeleton = _shortest_arcs(both_ways(links))
     state = IterationState()
-    best = state.advance(
-        sources.select("node", F.lit(0).cast("long").alias("distance"), "source", F.lit(True).alias("improved"))
+    best = state.advance(sources.select("node", F.lit(0).cast("long").alias("distance"), "source"))
+    for level in itertools.count():
+        shortcuts = _chain_shortcuts(skeleton, sources)
+        arcs = arcs.unionByName(both_ways(shortcuts))
+        # No node has made its offers over the new shortcuts yet.
+        best = best.withColumn("improved", F.lit(True))
+        with messenger(arcs) as send:
+            for _ in range(_PATIENCE * 2**level):
+                best = state.advance(_weigh_offers(best, send(best.where("improved"))))
+                if best.where("improved").isEmpty():
+                    return best.drop("improved")
+        skeleton = _between_junctions(skeleton, shortcuts, sources)
+
+
+def _shortest_arcs(arcs: DataFrame) -> DataFrame:
+    return materialize(arcs.groupBy("node", "neighbour").agg(F.min("length").cast("long").alias("length")))
+
+
+def _weigh_offers(best: DataFrame, sent: DataFrame) -> DataFrame:
+    offers = sent.selectExpr("neighbour AS node", "distance + length AS distance", "source", "improved")
+    # False sorts first, so an offer that merely equals the standing route loses to it.
+    routes = union_all([best.withColumn("improved", F.lit(False)), offers])
+    shortest = F.min(F.struct("distance", "source", "improved")).alias("route")
+    return routes.groupBy("node").agg(shortest).select("node", "route.*")
+
+
+def _between_junctions(arcs: DataFrame, shortcuts: DataFrame, sources: DataFrame) -> DataFrame:
+    """The graph of the sources and the nodes with more than two neighbours. Each chain between them is one link."""
+    forks = arcs.groupBy("node").count().where(F.col("count") > 2)
+    junctions = materialize(union_all([forks, sources]).select("node").distinct())
+    chains = shortcuts.groupBy(F.col("a").alias("via")).agg(
+        F.min("b").alias("a"), F.max("b").alias("b"), F.sum("length").alias("length")
     )
-    with messenger(union_all([arcs, both_ways(_chain_shortcuts(arcs))])) as send:
-        while not best.where("improved").isEmpty():
-            offers = send(best.where("improved")).selectExpr(
-                "neighbour AS node", "distance + length AS distance", "source", "improved"
-            )
-            # False sorts first, so an offer that merely equals the standing route loses to it.
-            routes = union_all([best.withColumn("improved", F.lit(False)), offers])
-            shortest = F.min(F.struct("distance", "source", "improved")).alias("route")
-            best = state.advance(routes.groupBy("node").agg(shortest).select("node", "route.*"))
-    return best.drop("improved")
+    kept = _shortest_arcs(union_all([arcs, both_ways(chains.where(F.col("a") != F.col("b")))]))
+    for end, other_end in (("node", "neighbour"), ("neighbour", "node")):
+        kept = lookup(kept, junctions.select(F.col("node").alias(end)), end, spread_by=other_end, how="left_semi")
+    return materialize(kept)
 
 
-def _chain_shortcuts(arcs: DataFrame) -> DataFrame:
-    """Link each node with exactly two neighbours straight to both ends of its chain.
+def _chain_shortcuts(arcs: DataFrame, sources: DataFrame) -> DataFrame:
+    """Link each node `a` with exactly two neighbours straight to both ends `b` of its chain. Sources end chains.
 
     A chain then costs the search two iterations instead of one per node. Each walk starts at `node`, away
     from `behind`, and has got to `end` by way of `last`; joining walks doubles their reach.
@@ -43,6 +73,7 @@ def _chain_shortcuts(arcs: DataFrame) -> DataFrame:
         arcs.groupBy("node")
         .agg(F.count("*").alias("degree"), F.min(side).alias("one"), F.max(side).alias("other"))
         .where(F.col("degree") == 2)
+        .join(sources, "node", "left_anti")
     )
     first_steps = (
         F.struct(
@@ -71,6 +102,4 @@ def _chain_shortcuts(arcs: DataFrame) -> DataFrame:
         moving, moving_before = walks.where("moved").count(), moving
         # Some walk of every chain ends in each iteration. If none did, only closed rings are left.
         if moving in (0, moving_before):
-            return walks.where(~F.col("moved") & (F.col("last") != F.col("node"))).selectExpr(
-                "node AS a", "end AS b", "length"
-            )
+            return walks.where(~F.col("moved")).selectExpr("node AS a", "end AS b", "length")

@@ -6,6 +6,7 @@ a small commit file is written beside it. A stop at any point leaves the earlier
 A table has one writer at a time.
 """
 
+import secrets
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
@@ -194,4 +195,6 @@ class Lakehouse:
 
 
 def _writer(table: Table, rows: DataFrame, mode: str) -> DataFrameWriter:
-    return rows.write.mode(mode).partitionBy(*table.partition_by)
+    # Hadoop commits all finished tasks that it finds under an attempt number, even those of a killed earlier write.
+    own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    return rows.write.mode(mode).options(**own_attempt).partitionBy(*table.partition_by)
