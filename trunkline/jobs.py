@@ -1,4 +1,4 @@
-"""The standalone jobs: every public function of the package that begins with `(spark, data_dir)`."""
+"""The standalone jobs: every public function of the job packages that begins with `(spark, data_dir)`."""
 
 import importlib
 import inspect
@@ -9,11 +9,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-import trunkline
 from trunkline.defaults import Period
 
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = ("analytics", "bronze", "gold", "migration", "models", "silver", "streaming", "sync", "topology")
+
 
 class SettingError(ValueError):
     """A job has no such parameter, or the value does not fit it."""
@@ -22,7 +23,8 @@ class SettingError(ValueError):
 def find_jobs() -> dict[str, Job]:
     """The jobs by name, grouped by module. Functions called `read_...` are building blocks, not jobs."""
     jobs = {}
-    for found in pkgutil.walk_packages(trunkline.__path__, f"{trunkline.__name__}."):
+    packages = (importlib.import_module(f"{__package__}.{name}") for name in JOB_PACKAGES)
+    for found in (each for package in packages for each in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")):
         module = importlib.import_module(found.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
             takes_exports = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
