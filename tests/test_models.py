@@ -1,5 +1,6 @@
 """The models on held-out data, and the evidence that they may not use."""
 
+import math
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -12,7 +13,7 @@ from tests.support import assert_same_rows, at, by_key, frame, records, sql_resu
 from trunkline.defaults import FORECAST_DATE, HOLDINGS_DATE, RUN_TIME
 from trunkline.definitions import definition, with_dependencies
 from trunkline.functions.time import utc_day
-from trunkline.models.alarm_volume import alarm_volume_forecast, usual_week
+from trunkline.models.alarm_volume import alarm_volume_forecast, forecast_volume, usual_week
 from trunkline.models.churn import churn_probability_model, customer_evidence, predict_churn
 from trunkline.models.element_behaviour import SHARE_COLUMNS, cluster_mixes, element_behaviour_clusters
 from trunkline.models.element_failure import element_failure_model, predict_failures
@@ -115,10 +116,25 @@ def test_volume_forecast_beats_the_monthly_mean(spark, request, sample, allowed_
     assert errors.forecast_rows < allowed_share * errors.january_mean
 
 
-def test_usual_week_counts_quiet_days_and_fills_unseen_weekdays():
-    assert usual_week({-14: 10, -7: 20, -1: 4}) == [15, 0, 0, 0, 0, 0, 2]
-    assert usual_week({-2: 6}) == [3, 3, 3, 3, 3, 6, 0]
-    assert usual_week({}) == [0] * 7
+@pytest.mark.parametrize(
+    ("load", "week"),
+    [({-14: 10, -7: 20, -1: 4}, [15, 0, 0, 0, 0, 0, 2]), ({-2: 6}, [3, 3, 3, 3, 3, 6, 0]), ({}, [0] * 7)],
+)
+def test_usual_week_counts_quiet_days_and_fills_unseen_weekdays(spark, load, week):
+    assert tuples(usual_week(frame(spark, "day int, count long", load.items()), math.inf)) == list(enumerate(week))
+
+
+def test_alarms_from_long_ago_move_both_forecasts(spark):
+    long_ago = at(days=-70)
+    regions = frame(spark, "region_id int, ingestion_time timestamp", [(1, long_ago)] * 500 + [(2, at(days=20))])
+    assert forecast_volume(regions, FORECAST_DATE).where("region_id = 1").agg(F.sum("forecast_rows")).first()[0] > 1
+
+    inventory = spark.range(40).selectExpr("id AS element_id", "'' AS element_type", "'' AS network_status")
+    alarms = [("a", "MAJOR", None, str(element), None, None, long_ago) for element in range(21)]
+    alarms += [("a", "CRITICAL", None, str(element), None, None, at(days=20)) for element in range(20)]
+    predicted = predict_failures(inventory, frame(spark, "network_events", alarms), FORECAST_DATE)
+    probabilities = by_key(predicted, "element_id", "failure_probability")
+    assert probabilities[20] > 0.5 > probabilities[21]
 
 
 def test_recommendations_find_twice_the_buyers_that_popularity_does(spark, large_dir):
@@ -143,21 +159,33 @@ def test_recommendations_find_twice_the_buyers_that_popularity_does(spark, large
     assert buyers_found(offered) >= 2 * buyers_found(by_popularity) > 0
 
 
-@pytest.mark.parametrize("modelled_products", [4, 100])
-def test_products_are_offered_until_they_run_out(spark, modelled_products):
-    portfolios = {1: "abcdefgh", 2: "abcdefg", 3: "abcde", 4: "abcf", 5: "abcd"}
+def offers_for(spark, portfolios, candidates):
     holdings = [(customer, product) for customer, products in portfolios.items() for product in products]
     services = frame(
         spark,
         "service_id long, customer_id long, product_code string, start_date date",
         [(number, *holding, date(2020, 1, 1)) for number, holding in enumerate(holdings)],
     )
-    customers = frame(spark, "customer_id long, is_candidate boolean", [(number, number < 5) for number in portfolios])
-    offers = tuples(recommend_products(customers, services, HOLDINGS_DATE, modelled_products))
+    customers = frame(spark, "customer_id long, is_candidate boolean", [(n, n in candidates) for n in portfolios])
+    return tuples(recommend_products(customers, services, HOLDINGS_DATE))
+
+
+def test_products_are_offered_until_they_run_out(spark, as_if_large):
+    offers = offers_for(spark, {1: "abcdefgh", 2: "abcdefg", 3: "abcde", 4: "abcf", 5: "abcd"}, candidates=range(5))
     expected = {2: "h", 3: "fgh", 4: "deg"}
     assert offers == [(customer, *offer) for customer, products in expected.items() for offer in enumerate(products, 1)]
 
 
+def test_rarest_product_of_a_large_catalogue_is_offered_by_affinity(spark):
+    catalogue = [f"p{number:04}" for number in range(2_500)]
+    portfolios = {customer: [product] for customer, product in enumerate(catalogue * 3)}
+    portfolios |= {-1: ["x"], -2: ["x", "y"], -3: catalogue[-450:]}
+    assert offers_for(spark, portfolios, candidates=[-1, 2_499]) == [
+        *((-1, *offer) for offer in enumerate(["y", "p2050", "p2051"], 1)),
+        *((2_499, *offer) for offer in enumerate(["p2050", "p2051", "p2052"], 1)),
+    ]
+
+
 def test_templates_tell_parameters_from_words(spark):
     # The log messages and user names are made up for the test.
     logins = [f"login by {user} from 192.0.2.{host}" for user in ("ann", "bo", "cy", "di", "ed") for host in range(50)]

@@ -135,6 +135,7 @@ def test_root_cause_is_what_failed_first_or_was_just_changed(spark, spreading_ou
         (at(), 1, 2, 2, None),
         (at(), 2, 3, 0, None),
         (at(), 3, 4, 0, None),
+        (at(seconds=120.000001), 1, 5, 0, None),
         (at(days=5), 1, 3, 0, 24.0),
         (at(days=5), 2, 2, 0, None),
     ]

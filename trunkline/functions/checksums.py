@@ -21,3 +21,8 @@ def checksum(columns: Sequence[str]) -> Column:
     Unlike XOR, a sum notices doubled rows. Checksums of parts add up to the checksum of the whole.
     """
     return F.sum(row_fingerprint(columns).cast("decimal(28,0)"))
+
+
+def set_fingerprint(member: str) -> Column:
+    """Aggregate: a text of 128 hash bits that is the same for groups with the same distinct, non-null members."""
+    return F.concat_ws(":", *(F.hex(F.bit_xor(F.xxhash64(F.lit(half), member))) for half in ("high", "low")))

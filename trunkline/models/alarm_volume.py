@@ -1,10 +1,8 @@
 """Next week's daily alarm load per region."""
 
-from collections.abc import Mapping
 from datetime import date
-from statistics import fmean
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trunkline.defaults import FORECAST_DATE
@@ -13,47 +11,60 @@ from trunkline.silver.alarms import read_enriched_alarms
 from trunkline.storage.scratch import materialize
 
 WEEK = 7
-HISTORY_DAYS = 8 * WEEK
+HALF_LIFE_DAYS = 8 * WEEK
 
 
-def forecast_volume(alarms: DataFrame, forecast_date: date) -> DataFrame:
+def forecast_volume(alarms: DataFrame, forecast_date: date, half_life: float = HALF_LIFE_DAYS) -> DataFrame:
     """Forecast each region's arrivals on the seven days from `forecast_date`, beside the actual counts.
 
-    A forecast is the whole network's usual load on that weekday times the region's share of recent alarms.
-    Small regions have too few alarms to show a weekly rhythm of their own.
+    A forecast is the whole network's usual load on that weekday times the region's share of the alarms. Small
+    regions have too few alarms to show a weekly rhythm of their own. All earlier days count, with a weight that
+    halves every `half_life` days.
     """
-    day, rows = F.col("day"), F.col("count")
     daily = materialize(
         alarms.where(F.isnotnull("region_id"))
         .groupBy("region_id", F.datediff(utc_day("ingestion_time"), F.lit(forecast_date)).alias("day"))
         .count()
     )
-    recent = day.between(-HISTORY_DAYS, -1)
-    network_load = dict(daily.where(recent).groupBy("day").agg(F.sum(rows)).collect())
-    share = F.sum(F.when(recent, rows).otherwise(0)) / max(sum(network_load.values()), 1)
+    past, load = daily.where("day < 0"), F.sum(F.col("count") * _weight(half_life))
+    regions = past.groupBy("region_id").agg(load.alias("load"))
+    share = F.try_divide("load", past.agg(load).scalar())
     return (
-        daily.where(day < 0)
-        .groupBy("region_id")
-        .agg(share.alias("share"))
-        .select("*", F.posexplode(F.lit(usual_week(network_load))).alias("day", "usual_load"))
+        regions.select("region_id", share.alias("share"), _week_ahead().alias("day"))
+        .join(usual_week(past, half_life), "day")
         .join(daily, ["region_id", "day"], "left")
         .select(
             "region_id",
-            F.date_add(F.lit(forecast_date), day).alias("forecast_date"),
-            F.coalesce(rows, F.lit(0)).alias("actual_rows"),
-            (F.col("share") * F.col("usual_load")).alias("forecast_rows"),
+            F.date_add(F.lit(forecast_date), "day").alias("forecast_date"),
+            F.coalesce("count", F.lit(0)).alias("actual_rows"),
+            F.coalesce(F.col("share") * F.col("usual_load"), F.lit(0.0)).alias("forecast_rows"),
         )
     )
 
 
-def usual_week(load: Mapping[int, int]) -> list[float]:
-    """The mean load on the weekdays of days 0 to 6, from the load on days -1, -2 and so on.
+def usual_week(past: DataFrame, half_life: float) -> DataFrame:
+    """The `usual_load` on the weekday of each `day` from 0 to 6, from the `count` on days -1, -2 and so on.
 
     Quiet days since the first alarm count as 0. A weekday not seen yet gets the mean of all days.
     """
-    past_days = range(min(load, default=-1), 0)
-    same_weekday = ([past for past in past_days if past % WEEK == ahead] for ahead in range(WEEK))
-    return [fmean(load.get(past, 0) for past in days or past_days) for days in same_weekday]
+    calendar = past.agg(F.sequence(F.coalesce(F.min("day"), F.lit(-1)), F.lit(-1)).alias("days"))
+    loads = calendar.select(F.explode("days").alias("day"), F.lit(0).alias("count")).union(past.select("day", "count"))
+    loads = loads.groupBy("day").agg(F.sum("count").alias("load"))
+
+    def mean(weight: Column) -> Column:
+        return F.sum(weight * F.col("load")) / F.sum(weight)
+
+    same_weekday = F.when(F.pmod("day", F.lit(WEEK)) == F.col("ahead"), _weight(half_life))
+    week = loads.withColumn("ahead", _week_ahead()).groupBy("ahead")
+    return week.agg(F.coalesce(mean(same_weekday), mean(_weight(half_life)))).toDF("day", "usual_load")
+
+
+def _weight(half_life: float) -> Column:
+    return F.pow(2.0, F.col("day") / half_life)
+
+
+def _week_ahead() -> Column:
+    return F.explode(F.lit(list(range(WEEK))))
 
 
 def alarm_volume_forecast(spark: SparkSession, data_dir: str, forecast_date: date = FORECAST_DATE) -> DataFrame:

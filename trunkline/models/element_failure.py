@@ -14,8 +14,9 @@ from trunkline.sources.exports import read_tables
 from trunkline.storage.scratch import materialize
 
 HORIZON_DAYS = 7
-HISTORY_DAYS = 24
-_COUNTS = ("raised", "critical", "connectivity", "raised_lately", "critical_lately", "alarming_days")
+# These cover the whole history, which is a week longer at the forecast than in training, so they count as rates.
+_TOTALS = ("raised", "critical", "connectivity", "alarming_days")
+_RECENT_COUNTS = ("raised_lately", "critical_lately")
 
 
 def predict_failures(inventory: DataFrame, alarms: DataFrame, forecast_date: date) -> DataFrame:
@@ -25,40 +26,44 @@ def predict_failures(inventory: DataFrame, alarms: DataFrame, forecast_date: dat
     that of arrival, so nothing that came after the forecast date can leak into a probability.
     """
     day = F.datediff(utc_day("ingestion_time"), F.lit(forecast_date))
-    outlooks = (
-        alarms.withColumn("day", day)
-        .groupBy(named_element().alias("element_id"))
-        .agg(_outlook(F.col("day") + HORIZON_DAYS).alias("last_week"), _outlook(F.col("day")).alias("now"))
+    daily = alarms.where(~is_clear()).groupBy(named_element().alias("element_id"), day.alias("day"))
+    daily = daily.agg(
+        F.count("*").alias("raised"),
+        F.count_if(is_critical()).alias("critical"),
+        F.count_if(in_category("CONNECTIVITY")).alias("connectivity"),
+    )
+    outlooks = daily.groupBy("element_id").agg(
+        _outlook(F.col("day") + HORIZON_DAYS).alias("last_week"),
+        _outlook(F.col("day")).alias("now"),
+        F.min("day").alias("first_day"),
     )
     elements = materialize(
         inventory.select("element_id", "element_type", "network_status").join(outlooks, "element_id", "left")
     )
+    first_day = elements.agg(F.min("first_day")).first()[0] or 0
 
-    def as_of(moment: str) -> DataFrame:
-        return elements.select("*", f"{moment}.*").fillna({"failed": False, **dict.fromkeys(_COUNTS, 0)})
+    def as_of(moment: str, today: int) -> DataFrame:
+        known = elements.select("*", f"{moment}.*", F.lit(max(today - first_day, 1)).alias("observed_days"))
+        return known.fillna({"failed": False, **dict.fromkeys((*_TOTALS, *_RECENT_COUNTS), 0)})
 
     features = [
-        *map(F.log1p, _COUNTS),
+        *(F.sqrt(F.col(total) / F.col("observed_days")) for total in _TOTALS),
+        *map(F.log1p, _RECENT_COUNTS),
         *(F.col("element_type").eqNullSafe(name) for name in ("CORE", "AGGREGATION")),
         F.col("network_status") == "AVAILABLE",
     ]
-    probability = fit_probability(as_of("last_week"), features, "failed")
-    return as_of("now").select("element_id", "failed", probability.alias("failure_probability"))
+    probability = fit_probability(as_of("last_week", -HORIZON_DAYS), features, "failed")
+    return as_of("now", 0).select("element_id", "failed", probability.alias("failure_probability"))
 
 
 def _outlook(day: Column) -> Column:
-    """Aggregate: counts from the days before day 0, and whether a critical alarm came in the week from it."""
-    raised = day.between(-HISTORY_DAYS, -1) & ~is_clear()
-    lately = day >= -HORIZON_DAYS
-    day_bits = F.bit_or(F.when(raised, F.call_function("shiftleft", F.lit(1).cast("long"), -day)))
+    """Aggregate: counts from all days before day 0, and whether a critical alarm came in the week from it."""
+    past, lately = day < 0, day.between(-HORIZON_DAYS, -1)
     return F.struct(
-        F.count_if(raised).alias("raised"),
-        F.count_if(raised & is_critical()).alias("critical"),
-        F.count_if(raised & in_category("CONNECTIVITY")).alias("connectivity"),
-        F.count_if(raised & lately).alias("raised_lately"),
-        F.count_if(raised & lately & is_critical()).alias("critical_lately"),
-        F.bit_count(day_bits).alias("alarming_days"),
-        F.bool_or(day.between(0, HORIZON_DAYS - 1) & is_critical()).alias("failed"),
+        *(F.sum(F.when(past, F.col(name))).alias(name) for name in ("raised", "critical", "connectivity")),
+        *(F.sum(F.when(lately, F.col(name))).alias(f"{name}_lately") for name in ("raised", "critical")),
+        F.count_if(past).alias("alarming_days"),
+        F.bool_or(day.between(0, HORIZON_DAYS - 1) & (F.col("critical") > 0)).alias("failed"),
     )
 
 

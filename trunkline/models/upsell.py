@@ -1,37 +1,33 @@
 """Product recommendations from what customers with the same products also hold.
 
-The model is a square matrix over the catalogue: for the holders of each product, the average make-up of
-their portfolio. A customer's score for a product is the sum of its entries in the rows of what they hold.
-Should there be more products than the matrix can cover, the rarest follow all others by popularity alone.
+The model is a table of affinities: for the holders of each product, the average make-up of their portfolio. A
+customer's score for a product is the sum of its affinities to what they hold, and popularity breaks ties.
+Customers with equal portfolios are counted and scored together.
 """
 
-from collections.abc import Callable
 from datetime import date
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trunkline.defaults import HOLDINGS_DATE, RUN_TIME
+from trunkline.functions.checksums import set_fingerprint
 from trunkline.gold.customers import label_customers
 from trunkline.operators.ordered import Running, running
-from trunkline.operators.rows import top_per_key
-from trunkline.operators.skew import lookup
+from trunkline.operators.rows import top_per_key, union_all
+from trunkline.operators.skew import lookup, shuffle_partitions, unbroadcast
 from trunkline.silver.customers import CUSTOMER_TABLES, build_customer_360
 from trunkline.sources.exports import read_tables
 from trunkline.storage.scratch import materialize
 
 RECOMMENDATIONS = 3
-# This bounds a portfolio, and the matrix to 32 MB.
-MODELLED_PRODUCTS = 2_000
+# A large portfolio meets itself in tiles, each with this many of its products on one side.
+_PRODUCTS_PER_TILE = 100
+# Sums of decimals do not depend on the order of their terms, so ties stay ties.
+_WEIGHT = "decimal(28,15)"
 
 
-def recommend_products(
-    customers: DataFrame, services: DataFrame, as_of: date, modelled_products: int = MODELLED_PRODUCTS
-) -> DataFrame:
+def recommend_products(customers: DataFrame, services: DataFrame, as_of: date) -> DataFrame:
     """The best products that each customer with holdings and `is_candidate` does not hold yet, by `place`.
 
     Only the services of `customers` that started before `as_of` are used, whatever their status.
@@ -39,63 +35,60 @@ def recommend_products(
     started = services.where(F.isnotnull("product_code") & (F.col("start_date") < as_of))
     known = lookup(started, customers, "customer_id", spread_by="service_id", how="inner")
     holdings = materialize(known.select("customer_id", "is_candidate", "product_code").distinct())
-    popularity = holdings.groupBy("product_code").agg((-F.count("*")).alias("rarity"))
-    most_held = popularity.orderBy("rarity", "product_code").limit(modelled_products)
-    catalogue = [product.product_code for product in most_held.collect()]
-
-    in_catalogue = F.when(F.col("product_code").isin(catalogue), F.col("product_code"))
-    portfolios = holdings.groupBy("customer_id", "is_candidate").agg(F.collect_set(in_catalogue).alias("held"))
-    candidates = portfolios.where("is_candidate")
-    best = _recommender(customers.sparkSession, catalogue, _affinities(portfolios, catalogue))
-    offers = candidates.select("customer_id", F.posexplode(best("held")).alias("rank", "product_code"))
-    if len(catalogue) < modelled_products:
-        return offers.select("customer_id", (F.col("rank") + 1).alias("place"), "product_code")
-
-    short_of_offers = candidates.where(F.size("held") > len(catalogue) - RECOMMENDATIONS).select("customer_id")
-    theirs = lookup(holdings, short_of_offers, "customer_id", spread_by="product_code", how="left_semi")
-    further = _most_popular_unheld(theirs, popularity).where(F.col("rank") > len(catalogue))
-    placed = top_per_key(offers.unionByName(further), ["customer_id"], [F.asc("rank")], RECOMMENDATIONS)
-    return placed.select("customer_id", "place", "product_code")
-
-
-def _most_popular_unheld(holdings: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Unheld products with their `rank` in popularity. The first few all closely follow one that is held."""
-    products = materialize(popularity.withColumn("market", F.lit(0)))
-    ranked = running(products, ["market"], ["rarity", "product_code"], rank=Running(F.sum, F.lit(1)))
-    ranks = materialize(ranked.select("product_code", "rank"))
-    held = holdings.join(ranks, "product_code").select("customer_id", "rank")
-    following = held.withColumn("rank", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + RECOMMENDATIONS)))
-    return following.subtract(held).join(ranks, "rank")
-
-
-def _affinities(portfolios: DataFrame, catalogue: list[str]) -> np.ndarray:
-    """The mean portfolio of each product's holders. Whoever holds everything says little, and weighs little."""
-    if not catalogue:
-        return np.zeros((0, 0))
-    vectors = CountVectorizerModel.from_vocabulary(catalogue, "held", "portfolio").transform(portfolios)
-    means = dict(
-        vectors.withColumn("product_code", F.explode("held"))
-        .groupBy("product_code")
-        .agg(Summarizer.mean(F.col("portfolio"), 1 / F.size("held")))
-        .collect()
+    catalogue = _number_by_popularity(holdings)
+    owners = materialize(
+        holdings.groupBy("customer_id", "is_candidate").agg(
+            set_fingerprint("product_code").alias("portfolio"), F.count("*").alias("size")
+        )
     )
-    return np.array([means[product].toArray() for product in catalogue])
-
+    portfolios = owners.groupBy("portfolio", "size").agg(
+        F.min("customer_id").alias("customer_id"), F.count("*").alias("owners"), F.max("is_candidate").alias("wanted")
+    )
+    held = lookup(holdings, portfolios, "customer_id", spread_by="product_code", how="inner")
+    held = materialize(lookup(materialize(held), catalogue, "product_code", spread_by="portfolio"))
 
-def _recommender(spark: SparkSession, catalogue: list[str], affinities: np.ndarray) -> Callable[[str], Column]:
-    matrix = spark.sparkContext.broadcast(affinities)
+    offers = _best_unheld(held.where("wanted").select("portfolio", "product"), _affinities(held), catalogue)
+    placed = lookup(owners.where("is_candidate"), offers, "portfolio", spread_by="customer_id", how="inner")
+    return placed.select("customer_id", "place", "product_code")
 
-    def best(portfolios: pd.Series) -> pd.Series:
-        products = pd.Index(catalogue)
-        holdings = portfolios.reset_index(drop=True).explode().dropna()
-        holds = np.zeros((len(portfolios), len(products)), bool)
-        holds[holdings.index, products.get_indexer(holdings)] = True
-        costs = np.where(holds, np.inf, -(holds @ matrix.value))
-        # A stable sort leaves ties in catalogue order, which is that of popularity.
-        leaders = products.to_numpy()[np.argsort(costs, kind="stable")[:, :RECOMMENDATIONS]]
-        return pd.Series([row[:unheld] for row, unheld in zip(leaders, (~holds).sum(axis=1), strict=True)])
 
-    return F.pandas_udf(best, "array<string>")
+def _number_by_popularity(holdings: DataFrame) -> DataFrame:
+    """Each `product_code` with its number `product`, from 1 for the most widely held."""
+    products = holdings.groupBy("product_code").agg(F.lit(0).alias("market"), (-F.count("*")).alias("rarity"))
+    ranked = running(materialize(products), ["market"], ["rarity", "product_code"], product=Running(F.sum, F.lit(1)))
+    return materialize(ranked.select("product_code", "product"))
+
+
+def _affinities(held: DataFrame) -> DataFrame:
+    """The share of each `product`'s holders that have the `other`. Whoever holds much weighs little."""
+    weight = F.sum((F.col("owners") / F.col("size")).cast(_WEIGHT))
+    tiles = F.ceil(F.col("size") / _PRODUCTS_PER_TILE)
+    ones = held.withColumn("tile", F.pmod(F.xxhash64("product"), tiles))
+    ones = ones.repartition(shuffle_partitions(held.sparkSession), "portfolio", "tile")
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
+    others = held.select("portfolio", every_tile, F.col("product").alias("other"))
+    together = ones.join(unbroadcast(others), ["portfolio", "tile"]).where("product != other")
+    together = together.groupBy("product", "other").agg(weight.alias("together"))
+    shares = together.join(held.groupBy("product").agg(weight.alias("holders")), "product")
+    affinity = (F.col("together").cast("double") / F.col("holders")).cast(_WEIGHT)
+    return materialize(shares.select("product", "other", affinity.alias("affinity")))
+
+
+def _best_unheld(held: DataFrame, affinities: DataFrame, catalogue: DataFrame) -> DataFrame:
+    scattered = held.repartition(shuffle_partitions(held.sparkSession), *held.columns)
+    akin = lookup(scattered, affinities, "product", spread_by="portfolio", how="inner")
+    # The most popular products that a portfolio lacks are among the first, or closely follow one that it has.
+    next_few = (F.sequence(after + 1, after + RECOMMENDATIONS) for after in (F.lit(0), F.col("product")))
+    considered = [
+        akin.selectExpr("portfolio", "other AS product", "affinity"),
+        held.withColumn("product", F.explode(F.concat(*next_few))),
+        held.withColumn("is_held", F.lit(True)),
+    ]
+    scores = union_all(considered).groupBy("portfolio", "product")
+    scores = scores.agg(F.sum("affinity").alias("score"), F.count("is_held").alias("times_held"))
+    unheld = scores.where((F.col("times_held") == 0) & (F.col("product") <= catalogue.count()))
+    best = top_per_key(unheld, ["portfolio"], [F.desc_nulls_last("score"), F.asc("product")], RECOMMENDATIONS)
+    return lookup(materialize(best), catalogue, "product", spread_by="portfolio")
 
 
 def upsell_recommendations(

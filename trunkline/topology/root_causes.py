@@ -1,4 +1,4 @@
-"""The likely root cause of each incident that spans several elements.
+"""The likely root cause of each incident.
 
 There are no confirmed causes to learn from, so the score is a weighted sum of four signs that an engineer
 would look for. Each sign lies between 0 and 1, and the evidence for it is returned beside the score.
@@ -50,9 +50,10 @@ def rank_suspects(incidents: Incidents, elements: DataFrame, changes: DataFrame,
             "hours_since_change": (F.col("time") - F.col("changed_at")) / HOUR,
         }
     )
+    other_elements = F.greatest(F.col("element_count") - 1, F.lit(1))
     signs = {
         "failed_first": F.pow(0.5, F.col("delay_seconds") / DELAY_HALF_LIFE_SECONDS),
-        "dragged_neighbours": F.least(F.col("followers") / (F.col("element_count") - 1), F.lit(1.0)),
+        "dragged_neighbours": F.least(F.col("followers") / other_elements, F.lit(1.0)),
         "lies_upstream": F.coalesce(*(F.when(F.col("element_type") == name, tier) for name, tier in TIERS.items())),
         "was_reconfigured": F.pow(0.5, F.col("hours_since_change") / CHANGE_HALF_LIFE_HOURS),
     }
@@ -82,7 +83,7 @@ def _suspects(incidents: Incidents) -> DataFrame:
         .groupBy("component", "element_id")
         .agg(F.min("start").alias("time"), F.coalesce(F.sum("followers"), F.lit(0)).alias("followers"))
     )
-    shared = incidents.runs.groupBy("component").agg(*incident_figures()).where(F.col("element_count") > 1)
+    shared = incidents.runs.groupBy("component").agg(*incident_figures())
     return lookup(members, shared, "component", spread_by="element_id", how="inner")
 
 
