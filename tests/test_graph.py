@@ -48,32 +48,64 @@ def test_components(spark, at_any_size, links, scattered):
     assert all(label in found[node] for node, label in labels.items())
 
 
-def test_nearest_sources(spark, links, scattered):
-    nearest = nearest_sources(scattered, node_frame(spark, ROOTS).withColumn("source", F.col("node")))
+@pytest.fixture
+def few_iterations(monkeypatch):
+    weigh_offers, iterations = paths._weigh_offers, itertools.count(1)
+
+    def counted(*frames):
+        assert next(iterations) < 30
+        return weigh_offers(*frames)
+
+    monkeypatch.setattr(paths, "_weigh_offers", counted)
+
+
+@pytest.mark.parametrize("links_per_region", [100, 1_000])
+def test_nearest_sources(spark, links, scattered, links_per_region):
+    sources = node_frame(spark, ROOTS).withColumn("source", F.col("node"))
+    nearest = nearest_sources(scattered, sources, links_per_region)
     expected = dijkstra([link[1:] for link in links], ROOTS)
     assert tuples(nearest) == sorted((node, *route) for node, route in expected.items())
 
 
-def test_long_trunk_with_branches_takes_few_iterations(spark, monkeypatch):
+def test_long_trunk_with_branches_takes_few_iterations(spark, few_iterations):
     rng = random.Random(9)
     trunk = itertools.pairwise(range(2000))
     branches = [(node, -node) for node in range(1, 2000) if node % 7]
     rings = [pair for node in range(5, 2000, 50) for pair in itertools.combinations(range(node, 6000, 2000), 2)]
     ring_through_a_source = itertools.pairwise([-1500, *range(7000, 7500), -1500])
     links = [(a, b, rng.randrange(9)) for a, b in itertools.chain(trunk, branches, rings, ring_through_a_source)]
-    weigh_offers, iterations = paths._weigh_offers, itertools.count(1)
-
-    def counted(*frames):
-        assert next(iterations) < 30
-        return weigh_offers(*frames)
-
-    monkeypatch.setattr(paths, "_weigh_offers", counted)
     roots = [0, -1500, 7100]
     sources = node_frame(spark, roots).withColumn("source", F.col("node"))
     nearest = nearest_sources(frame(spark, "a long, b long, length int", links), sources)
     assert tuples(nearest) == sorted((node, *route) for node, route in dijkstra(links, roots).items())
 
 
+@pytest.fixture(scope="module")
+def meshes():
+    """A ladder of 1,000 rungs and a 50 by 50 grid with shuffled ids: their links, and a corner of each."""
+    rng = random.Random(3)
+    shapes = {"ladder": (2, 1_000), "grid": (50, 50)}
+    places = [(name, x, y) for name, shape in shapes.items() for x, y in itertools.product(*map(range, shape))]
+    ids = dict(zip(places, rng.sample(range(len(places)), len(places)), strict=True))
+    steps = (((name, x, y), (name, x + right, y + 1 - right)) for name, x, y in places for right in (0, 1))
+    links = [(ids[here], ids[there], rng.randrange(1, 9)) for here, there in steps if there in ids]
+    return links, [ids[name, 0, 0] for name in shapes]
+
+
+def test_long_meshes_across_several_regions_take_few_iterations(spark, few_iterations, meshes):
+    links, corners = meshes
+    sources = node_frame(spark, corners).withColumn("source", F.col("node"))
+    nearest = nearest_sources(frame(spark, "a long, b long, length int", links), sources, links_per_region=1_500)
+    assert tuples(nearest) == sorted((node, *route) for node, route in dijkstra(links, corners).items())
+
+
+def test_the_bridge_between_long_meshes_takes_few_iterations(spark, few_iterations, meshes):
+    links, (ladder, grid) = meshes
+    numbered = [(number, a, b) for number, (a, b, _) in enumerate([(ladder, grid, 0), *links])]
+    bridges = find_bridges(frame(spark, "link_id long, a long, b long", numbered), node_frame(spark, [ladder]))
+    assert tuples(bridges) == [(0, grid, 2_500)]
+
+
 def test_bridges(spark, links, scattered):
     expected = bridges_by_removal({number: (a, b) for number, a, b, _ in links}, ROOTS)
     assert max(lost for _, _, lost in expected) > 100

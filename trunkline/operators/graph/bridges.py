@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trunkline.operators.graph.adjacency import both_ways
-from trunkline.operators.graph.paths import nearest_sources
+from trunkline.operators.graph.paths import LINKS_PER_REGION, nearest_sources
 from trunkline.operators.rows import union_all
 from trunkline.operators.skew import lookup
 from trunkline.storage.scratch import IterationState
@@ -18,9 +18,10 @@ from trunkline.storage.scratch import IterationState
 _LABEL_HALVES = ("label_high", "label_low")
 
 
-def find_bridges(links: DataFrame, roots: DataFrame) -> DataFrame:
+def find_bridges(links: DataFrame, roots: DataFrame, links_per_region: int = LINKS_PER_REGION) -> DataFrame:
     """Each bridge's `link_id`, its far `node`, and the number of `nodes` behind it, that one included."""
-    depths = nearest_sources(links.withColumn("length", F.lit(1)), roots.withColumn("source", F.lit(0)))
+    hops = links.withColumn("length", F.lit(1))
+    depths = nearest_sources(hops, roots.withColumn("source", F.lit(0)), links_per_region)
     neighbour_depths = depths.selectExpr("node AS neighbour", "distance")
     forest = (
         lookup(both_ways(links), neighbour_depths, "neighbour", spread_by="link_id", how="inner")

@@ -32,9 +32,9 @@ def _label_linked_nodes(links: DataFrame) -> DataFrame:
     groupings = []
     stars = materialize(_combine(links, iteration=0))
     for iteration in itertools.count():
-        groups = materialize(_choose_groups(stars, iteration))
+        groups = materialize(choose_groups(stars, iteration))
         groupings.append(groups)
-        stars = materialize(_combine(_links_between(groups, stars), iteration + 1))
+        stars = materialize(_combine(links_between(groups, stars), iteration + 1))
         if stars.isEmpty():
             break
 
@@ -51,13 +51,15 @@ def _priority(node: str, iteration: int) -> Column:
     return F.xxhash64(F.lit(iteration), node)
 
 
-def _choose_groups(links: DataFrame, iteration: int) -> DataFrame:
+def choose_groups(links: DataFrame, iteration: int) -> DataFrame:
+    """The `group` of each linked `node`: whichever of it and its neighbours has the lowest priority."""
     own, other = _priority("node", iteration), _priority("neighbour", iteration)
     candidate = F.when(other < own, F.col("neighbour")).otherwise(F.col("node"))
     return both_ways(links).groupBy("node").agg(F.min_by(candidate, F.least(own, other)).alias("group"))
 
 
-def _links_between(groups: DataFrame, links: DataFrame) -> DataFrame:
+def links_between(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The links that join different groups, with those groups as their ends."""
     for end, other_end in ("ab", "ba"):
         renamed = groups.select(F.col("node").alias(end), F.col("group").alias(f"group_{end}"))
         links = lookup(links, renamed, end, spread_by=other_end)

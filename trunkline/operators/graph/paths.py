@@ -1,105 +1,74 @@
-"""Shortest paths from a set of sources."""
+"""Shortest paths from a set of sources.
 
-import itertools
+The graph is divided into regions. In each iteration, a task settles all routes within a region, and only the
+routes to nodes that several regions share are exchanged. So the iterations count how often a path changes its
+region, not how many hops it has.
+"""
 
+import heapq
+from collections import defaultdict
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trunkline.operators.graph.adjacency import both_ways, messenger
+from trunkline.operators.graph.adjacency import both_ways
+from trunkline.operators.graph.regions import with_regions
 from trunkline.operators.rows import union_all
-from trunkline.operators.skew import lookup
 from trunkline.storage.scratch import IterationState, materialize
 
-# The iterations before the search looks for more shortcuts. It then waits twice as long each time.
-_PATIENCE = 16
+LINKS_PER_REGION = 100_000
+_ROUTE = ("node", "distance", "source")
 
 
-def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
+def nearest_sources(links: DataFrame, sources: DataFrame, links_per_region: int = LINKS_PER_REGION) -> DataFrame:
     """For each reachable `node`, the least `distance` to a source and the least `source` label at it.
 
     Links join different nodes and have a `length` of 0 or more. `sources` has `node` and its label `source`.
-    Only nodes that improved in one iteration make offers in the next. Shortcuts let offers skip along chains,
-    and if the search still drags on, also along trunks that become chains once their branches are cut off.
+    `links_per_region` bounds a task's work and does not change the result.
     """
-    arcs = skeleton = _shortest_arcs(both_ways(links))
-    state = IterationState()
-    best = state.advance(sources.select("node", F.lit(0).cast("long").alias("distance"), "source"))
-    for level in itertools.count():
-        shortcuts = _chain_shortcuts(skeleton, sources)
-        arcs = arcs.unionByName(both_ways(shortcuts))
-        # No node has made its offers over the new shortcuts yet.
-        best = best.withColumn("improved", F.lit(True))
-        with messenger(arcs) as send:
-            for _ in range(_PATIENCE * 2**level):
-                best = state.advance(_weigh_offers(best, send(best.where("improved"))))
-                if best.where("improved").isEmpty():
-                    return best.drop("improved")
-        skeleton = _between_junctions(skeleton, shortcuts, sources)
-
+    pairs = links.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    placed = with_regions(pairs.agg(F.min("length").alias("length")), links_per_region)
+    members = both_ways(placed).select("node", "region").distinct()
+    shared = union_all([members, sources.select("node")]).groupBy("node").count().where("count > 1")
+    gates = materialize(members.join(shared, "node", "left_semi"))
 
-def _shortest_arcs(arcs: DataFrame) -> DataFrame:
-    return materialize(arcs.groupBy("node", "neighbour").agg(F.min("length").cast("long").alias("length")))
+    state = IterationState()
+    best = state.advance(sources.selectExpr("node", "0L AS distance", "bigint(source) AS source", "true AS improved"))
+    while not (improved := best.where("improved")).isEmpty():
+        stirred = gates.join(improved, "node", "left_semi").select("region").distinct()
+        parts = (rows.join(stirred, "region", "left_semi") for rows in (placed, gates.join(best, "node", "left")))
+        best = state.advance(_weigh_offers(best, _search_regions(*parts, gates_only=True)))
+    inside = _search_regions(placed, gates.join(best, "node"), gates_only=False)
+    return materialize(_weigh_offers(best, inside).drop("improved"))
 
 
-def _weigh_offers(best: DataFrame, sent: DataFrame) -> DataFrame:
-    offers = sent.selectExpr("neighbour AS node", "distance + length AS distance", "source", "improved")
+def _weigh_offers(best: DataFrame, offers: DataFrame) -> DataFrame:
     # False sorts first, so an offer that merely equals the standing route loses to it.
-    routes = union_all([best.withColumn("improved", F.lit(False)), offers])
+    routes = union_all([best.withColumn("improved", F.lit(False)), offers.withColumn("improved", F.lit(True))])
     shortest = F.min(F.struct("distance", "source", "improved")).alias("route")
     return routes.groupBy("node").agg(shortest).select("node", "route.*")
 
 
-def _between_junctions(arcs: DataFrame, shortcuts: DataFrame, sources: DataFrame) -> DataFrame:
-    """The graph of the sources and the nodes with more than two neighbours. Each chain between them is one link."""
-    forks = arcs.groupBy("node").count().where(F.col("count") > 2)
-    junctions = materialize(union_all([forks, sources]).select("node").distinct())
-    chains = shortcuts.groupBy(F.col("a").alias("via")).agg(
-        F.min("b").alias("a"), F.max("b").alias("b"), F.sum("length").alias("length")
-    )
-    kept = _shortest_arcs(union_all([arcs, both_ways(chains.where(F.col("a") != F.col("b")))]))
-    for end, other_end in (("node", "neighbour"), ("neighbour", "node")):
-        kept = lookup(kept, junctions.select(F.col("node").alias(end)), end, spread_by=other_end, how="left_semi")
-    return materialize(kept)
-
-
-def _chain_shortcuts(arcs: DataFrame, sources: DataFrame) -> DataFrame:
-    """Link each node `a` with exactly two neighbours straight to both ends `b` of its chain. Sources end chains.
-
-    A chain then costs the search two iterations instead of one per node. Each walk starts at `node`, away
-    from `behind`, and has got to `end` by way of `last`; joining walks doubles their reach.
-    """
-    side = F.struct("neighbour", "length")
-    inner_nodes = (
-        arcs.groupBy("node")
-        .agg(F.count("*").alias("degree"), F.min(side).alias("one"), F.max(side).alias("other"))
-        .where(F.col("degree") == 2)
-        .join(sources, "node", "left_anti")
-    )
-    first_steps = (
-        F.struct(
-            F.col(f"{back}.neighbour").alias("behind"),
-            F.col("node").alias("last"),
-            F.col(f"{ahead}.neighbour").alias("end"),
-            F.col(f"{ahead}.length").alias("length"),
-        )
-        for back, ahead in (("one", "other"), ("other", "one"))
-    )
-    state = IterationState()
-    walks = state.advance(inner_nodes.select("node", F.inline(F.array(*first_steps))))
-    moving = None
-    while True:
-        onward = walks.selectExpr("node AS end", "behind AS last", "struct(last, end, length) AS onward")
-        walks = state.advance(
-            lookup(walks, onward, ["end", "last"], spread_by="node").selectExpr(
-                "node",
-                "behind",
-                "coalesce(onward.last, last) AS last",
-                "coalesce(onward.end, end) AS end",
-                "length + coalesce(onward.length, 0) AS length",
-                "onward IS NOT NULL AS moved",
-            )
-        )
-        moving, moving_before = walks.where("moved").count(), moving
-        # Some walk of every chain ends in each iteration. If none did, only closed rings are left.
-        if moving in (0, moving_before):
-            return walks.where(~F.col("moved")).selectExpr("node AS a", "end AS b", "length")
+def _search_regions(links: DataFrame, gates: DataFrame, gates_only: bool) -> DataFrame:
+    """The best routes that lead on from each region's gates without leaving it, by Dijkstra's algorithm."""
+
+    def search(own_links: pa.Table, own_gates: pa.Table) -> pa.Table:
+        neighbours = defaultdict(list)
+        for a, b, length in zip(*own_links.select(["a", "b", "length"]).to_pydict().values()):
+            neighbours[a].append((b, length))
+            neighbours[b].append((a, length))
+        waiting = sorted(zip(*own_gates.select(["distance", "source", "node"]).drop_null().to_pydict().values()))
+        routes = {}
+        while waiting:
+            distance, source, node = heapq.heappop(waiting)
+            if node not in routes:
+                routes[node] = dict(zip(_ROUTE, (node, distance, source)))
+                for neighbour, length in neighbours[node]:
+                    if neighbour not in routes:
+                        heapq.heappush(waiting, (distance + length, source, neighbour))
+        wanted = routes.keys() & own_gates["node"].to_pylist() if gates_only else routes
+        return pa.Table.from_pylist([routes[node] for node in wanted], pa.schema(dict.fromkeys(_ROUTE, pa.int64())))
+
+    regions = links.groupBy("region").cogroup(gates.groupBy("region"))
+    return regions.applyInArrow(search, "node long, distance long, source long")
