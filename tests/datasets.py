@@ -14,6 +14,8 @@ FILLED = {
     "trouble_tickets": ["ticket_id"],
     "network_events": ["ingestion_time"],
     "alarm_messages": ["sequence_number", "enqueued_time"],
+    "alarm_corrections": ["correction_id"],
+    "broker_deliveries": ["delivery_id", "partition_id", "sequence_number", "enqueued_time"],
     "provisioning_files": ["file_path", "arrived_at", "file_text"],
     "device_files": ["file_path", "modified_at", "file_bytes"],
     "service_changes": ["change_id", "service_id", "change_type", "changed_at"],
@@ -37,6 +39,7 @@ HOT_VALUES = {
     "service_changes": {"service_id": _SERVICE},
     "trouble_tickets": {"customer_id": _CUSTOMER, "service_id": _SERVICE, "created_date": _STUCK_CLOCK},
     "network_events": {"equipment_id": f"{_HUB}::VARCHAR", "event_time": _STUCK_CLOCK, "alarm_id": "'AL-1'"},
+    "broker_deliveries": {"partition_id": "3"},
     "device_files": {"modified_at": _STUCK_CLOCK},
     "crm_accounts": {"oss_customer_id__c": _CUSTOMER},
     "documents": {"text": "'the same text'"},

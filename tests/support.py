@@ -5,17 +5,20 @@ from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from types import ModuleType
 from typing import Any
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trunkline.operators.skew import HOT_KEY_ROWS_SETTING
 from trunkline.storage.lakehouse import Lakehouse, Table
+from trunkline.storage.scratch import materialize
 
 _SERVICE_VALUES = (
     "customer_id long, circuit_id long, product_code string, service_status string,"
@@ -48,6 +51,10 @@ SCHEMAS = {
         " details string, ingestion_time timestamp"
     ),
     "alarm_messages": "sequence_number long, enqueued_time timestamp, body binary",
+    "alarm_corrections": "correction_id long, sequence_number long, submitted_at timestamp, body binary",
+    "broker_deliveries": (
+        "delivery_id long, partition_id int, sequence_number long, enqueued_time timestamp, body binary"
+    ),
     "provisioning_files": "file_path string, arrived_at timestamp, file_text string",
     "device_files": "file_path string, modified_at timestamp, file_bytes binary",
     "crm_accounts": (
@@ -122,6 +129,19 @@ class CrashingLakehouse(Lakehouse):
             raise RuntimeError("simulated crash")
 
 
+def watch_materialized(monkeypatch: pytest.MonkeyPatch, *modules: ModuleType) -> list[DataFrame]:
+    """A list that fills with the intermediate results which these modules store."""
+    stored = []
+
+    def watched(rows: DataFrame, *partition_by: str) -> DataFrame:
+        stored.append(materialize(rows, *partition_by))
+        return stored[-1]
+
+    for module in modules:
+        monkeypatch.setattr(module, "materialize", watched)
+    return stored
+
+
 def local_path(uri: str) -> Path:
     """The path behind one of Spark's `file:` addresses."""
     return Path("/" + uri.removeprefix("file:").lstrip("/"))

@@ -6,7 +6,18 @@ from datetime import date
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, at, by_key, frame, records, sql_result, tuples, write_exports
+from tests.support import (
+    assert_same_rows,
+    at,
+    by_key,
+    frame,
+    records,
+    sql_result,
+    tuples,
+    watch_materialized,
+    write_exports,
+)
+from trunkline.analytics import customer_outages
 from trunkline.analytics.alarm_sequences import gaps, rolling_counts, storms
 from trunkline.analytics.alarm_sources import alarming_equipment, approx_alarming_equipment, daily_sketches
 from trunkline.analytics.alarm_summaries import arrival_delays
@@ -17,6 +28,7 @@ from trunkline.analytics.outages import down_spells, find_outages, reliability
 from trunkline.analytics.utilization import QUANTILES, approx_performance_quantiles, find_outliers
 from trunkline.defaults import Period
 from trunkline.definitions import definition, with_dependencies
+from trunkline.sources.exports import read_table
 
 
 def alarms_at(spark, *alarms):
@@ -53,6 +65,11 @@ def test_storm_survives_midnight_and_a_pause_of_exactly_five_minutes(spark):
     assert tuples(found) == [("7", steady[0], steady[-1], 10, 0, 1)]
 
 
+def test_storms_are_found_without_going_back_to_the_alarms(spark, as_if_large, skewed_dir):
+    found = storms(read_table(spark, skewed_dir, "network_events"))
+    assert not any("network_events" in path for path in found.inputFiles())
+
+
 def test_outages_pair_raises_with_the_next_clear(spark):
     signals = {0: ["CLEARED"], 1: [None], 2: ["cleared", "CLEARED", "CLEARED"], 3: ["CLEARED", "MAJOR"], 4: ["MINOR"]}
     alarms = alarms_at(spark, *((None, each, at(hours=hour)) for hour, sent in signals.items() for each in sent))
@@ -130,6 +147,44 @@ def test_customer_outages_that_touch_overlap_and_cross_a_month_start(spark, tmp_
     assert_same_rows(customer_outage_time(spark, folder), sql_result(definition("customer_outage_time"), folder))
 
 
+def test_three_flapping_hubs_are_not_copied_to_each_of_their_customers(spark, tmp_path, monkeypatch):
+    customers, spells = range(10, 210), 100
+    down = [(hub, 60 * spell + 7 * hub) for hub in range(3) for spell in range(spells)]
+    down += [(own_element, 23 * own_element) for own_element in customers]
+    served = [(customer, element) for customer in customers for element in (0, 1, 2, customer)]
+    folder = write_exports(
+        tmp_path,
+        customers=[(number,) for number in customers],
+        circuits=[(number, number) for number in range(customers.stop)],
+        services=[(number, *pair, None, "ACTIVE") for number, pair in enumerate(served)],
+        network_events=[
+            (None, state, "LINK_DOWN", str(element), at(minutes=minute + later))
+            for element, minute in down
+            for state, later in (("MAJOR", 0), ("CLEARED", 6 + element % 3))
+        ],
+    )
+    intermediate = watch_materialized(monkeypatch, customer_outages)
+    assert_same_rows(customer_outage_time(spark, folder), sql_result(definition("customer_outage_time"), folder))
+    assert max(rows.count() for rows in intermediate) <= len(served) + len(down)
+
+
+def test_repeated_and_reordered_rows_change_no_equipment_estimate(spark, large_dir):
+    alarms = read_table(spark, large_dir, "network_events")
+    once, twice = (alarming_equipment(daily_sketches(rows)) for rows in (alarms, alarms.union(alarms).repartition(4)))
+    assert tuples(once.drop("alarm_rows")) == tuples(twice.drop("alarm_rows"))
+
+
+def test_estimates_hold_for_far_more_equipment_than_registers(spark):
+    sizes = [40_000, 60_000, 500_000]
+    alarms = spark.range(sum(sizes)).selectExpr(
+        "string(id) AS equipment_id",
+        "'' AS alarm_type",
+        "timestamp_seconds(86400 * (int(id >= 40000) + int(id >= 100000))) AS ingestion_time",
+    )
+    estimates = tuples(alarming_equipment(daily_sketches(alarms)), "equipment_day", "equipment_week")
+    assert np.array(estimates) == pytest.approx(np.column_stack([sizes, np.cumsum(sizes)]), rel=0.04)
+
+
 def test_distinct_equipment_estimates_are_close(spark, large_dir):
     statement = """-- uses: network_events_enriched
         SELECT ingestion_time::DATE + age::INT AS ingestion_date, event_category,

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trunkline.functions.alarms import is_critical
+from trunkline.functions.numbers import floor_div
 from trunkline.functions.time import DAY, MINUTE, SECOND, micros_between
 from trunkline.operators.intervals import merge_intervals
 from trunkline.operators.ordered import KeyOrder, Running, previous, running
 from trunkline.operators.rows import repeat_rows, union_all
 from trunkline.sources.exports import read_table
+from trunkline.storage.scratch import materialize
 
 STORM_GAP = 5 * MINUTE
 STORM_MIN_ALARMS = 10
@@ -73,14 +75,19 @@ def gaps(alarms: DataFrame) -> DataFrame:
 def storms(alarms: DataFrame, max_gap: int = STORM_GAP, min_alarms: int = STORM_MIN_ALARMS) -> DataFrame:
     """Runs of at least `min_alarms` alarms from one piece of equipment, at most `max_gap` apart."""
     time = F.unix_micros("event_time")
-    instants = placed_alarms(alarms).select(
-        "equipment_id", "alarm_type", is_critical().alias("critical"), time.alias("start"), time.alias("end")
+    # The alarms of a bucket no wider than the gap belong to one run, so the table is read and reduced only once.
+    buckets = placed_alarms(alarms).groupBy("equipment_id", "alarm_type", floor_div(time, max_gap + 1).alias("bucket"))
+    buckets = buckets.agg(
+        F.min(time).alias("start"),
+        F.max(time).alias("end"),
+        F.count("*").alias("alarms"),
+        F.count_if(is_critical()).alias("critical"),
     )
     runs = merge_intervals(
-        instants,
+        materialize(buckets.drop("bucket")),
         ["equipment_id"],
-        F.count("*").alias("alarm_rows"),
-        F.count_if("critical").alias("critical_alarms"),
+        F.sum("alarms").alias("alarm_rows"),
+        F.sum("critical").alias("critical_alarms"),
         F.count_distinct("alarm_type").alias("type_count"),
         gap=max_gap,
     )

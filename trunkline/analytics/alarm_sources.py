@@ -1,24 +1,33 @@
 """How many devices raise alarms, and which raise the most."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trunkline.functions.alarms import event_category
 from trunkline.functions.time import utc_day
 from trunkline.sources.exports import read_table
 
-# 2**14 registers give a standard error below 1% in at most 16 KB per sketch.
-SKETCH_PRECISION = 14
+# 2**14 registers give a standard error below 1%. The rest of a hash yields ranks up to 48.
+_REGISTER_BITS, _MAX_RANK = 14, 48
+_REGISTERS = 2**_REGISTER_BITS
+# HyperLogLog's bias correction, and the load below which counting empty registers is more accurate.
+_ALPHA, _SPARSE_LOAD = 0.7213 / (1 + 1.079 / _REGISTERS), 2.5
 TRAILING_DAYS = 7
 
 
 def daily_sketches(alarms: DataFrame) -> DataFrame:
-    """Per day of arrival and category, the number of alarms and a HyperLogLog sketch of their equipment."""
-    # Sketches skip empty strings, but an empty id is a value like any other.
-    equipment = F.concat(F.lit("#"), "equipment_id")
+    """Per day of arrival and category, a HyperLogLog sketch of the equipment: one row per `register` in use.
+
+    Only the highest `rank` of each register is kept. Unlike with Spark's own sketches, neither the order of rows
+    and merges nor repeated rows can then change an estimate.
+    """
+    hashed = F.when(F.isnotnull("equipment_id"), F.xxhash64("equipment_id"))
+    rest = F.shiftrightunsigned(hashed, _REGISTER_BITS).bitwiseOR(2 ** (_MAX_RANK - 1))
     return alarms.groupBy(
-        utc_day("ingestion_time").alias("ingestion_date"), event_category().alias("event_category")
-    ).agg(F.count("*").alias("alarm_rows"), F.hll_sketch_agg(equipment, SKETCH_PRECISION).alias("sketch"))
+        utc_day("ingestion_time").alias("ingestion_date"),
+        event_category().alias("event_category"),
+        hashed.bitwiseAND(_REGISTERS - 1).alias("register"),
+    ).agg(F.count("*").alias("alarm_rows"), F.max(F.bit_count(rest.bitwiseXOR(rest - 1))).alias("rank"))
 
 
 def alarming_equipment(sketches: DataFrame) -> DataFrame:
@@ -26,16 +35,31 @@ def alarming_equipment(sketches: DataFrame) -> DataFrame:
     same_day = F.col("age") == 0
     return (
         sketches.withColumn("age", F.explode(F.lit(list(range(TRAILING_DAYS)))))
-        .groupBy(F.date_add("ingestion_date", "age").alias("ingestion_date"), "event_category")
+        .groupBy(F.date_add("ingestion_date", "age").alias("ingestion_date"), "event_category", "register")
         .agg(
             F.max(F.when(same_day, F.col("alarm_rows"))).alias("alarm_rows"),
-            F.max(F.when(same_day, F.hll_sketch_estimate("sketch"))).alias("equipment_day"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("equipment_week"),
+            F.max(F.when(same_day, F.col("rank"))).alias("day_rank"),
+            F.max("rank").alias("week_rank"),
+        )
+        .groupBy("ingestion_date", "event_category")
+        .agg(
+            F.sum("alarm_rows").alias("alarm_rows"),
+            _estimate("day_rank").alias("equipment_day"),
+            _estimate("week_rank").alias("equipment_week"),
         )
         .where(F.isnotnull("alarm_rows"))
     )
 
 
+def _estimate(rank: str) -> Column:
+    """Aggregate: the distinct count that the registers suggest (Flajolet et al., 2007), summed in whole numbers."""
+    empty = _REGISTERS - F.count(rank)
+    in_use = F.coalesce(F.sum(F.expr(f"shiftleft(1L, {_MAX_RANK} - {rank})")), F.lit(0)) / 2**_MAX_RANK
+    harmonic = _ALPHA * _REGISTERS**2 / (empty + in_use)
+    sparse = (harmonic <= _SPARSE_LOAD * _REGISTERS) & (empty > 0)
+    return F.round(F.when(sparse, -_REGISTERS * F.log(empty / _REGISTERS)).otherwise(harmonic)).cast("long")
+
+
 def noisiest_equipment(alarms: DataFrame, count: int) -> DataFrame:
     """The `count` pieces of equipment with the most alarms, numbered by `place`.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trunkline.functions.text import decode_utf8
 from trunkline.operators.ordered import previous, running
 from trunkline.sources.exports import read_table
+from trunkline.storage.scratch import materialize
 
 _BACKUP_PATH = r"^config/[^/]+/[^/]+\z"
 _COMMENT_MARK = "!"
@@ -26,7 +27,7 @@ def compare_backups(files: DataFrame) -> DataFrame:
         settings_of(F.col("file_bytes")).alias("settings"),
     )
     order = ["modified_at", "file_path"]
-    paired = running(backups, ["equipment_id"], order, before=previous(*order, "settings"))
+    paired = running(materialize(backups), ["equipment_id"], order, before=previous(*order, "settings"))
     return paired.where(F.isnotnull("before")).select(
         "file_path",
         "equipment_id",

@@ -1,20 +1,22 @@
 """Each customer's time under outage per billing month, for service-level credits.
 
-A flapping hub that serves a million customers must not hand each of them all of its spells. So a customer
-starts from the ready totals of one element, the one with the most spells that month. Only the spells of
-their other elements are looked at one by one, to see what they add to those totals.
+Flapping hubs that serve a million customers must not hand each of them all of their spells. So a customer starts
+from the ready totals of a base: their element with the most spells that month, together with those of their other
+elements that enough customers combine with it. Each distinct base is merged once. Only the spells of the remaining
+elements are looked at one by one, to see what they add to the base's totals.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trunkline.analytics.outages import down_spells
 from trunkline.defaults import ALARM_PERIOD, Period
+from trunkline.functions.checksums import set_fingerprint
 from trunkline.functions.services import is_active
 from trunkline.functions.time import SECOND
 from trunkline.operators.intervals import merge_intervals, split_by_month
 from trunkline.operators.ordered import Running, as_of_join, running
-from trunkline.operators.rows import first_per_key, union_all
+from trunkline.operators.rows import union_all
 from trunkline.operators.skew import lookup
 from trunkline.silver.services import with_serving_element
 from trunkline.sources.exports import read_tables
@@ -22,6 +24,7 @@ from trunkline.storage.scratch import materialize
 
 _BILL = ["customer_id", "billing_month"]
 _ELEMENT_MONTH = ["element_id", "billing_month"]
+_BASE_MONTH = ["base", "billing_month"]
 
 
 def customer_elements(customers: DataFrame, services: DataFrame, circuits: DataFrame) -> DataFrame:
@@ -35,20 +38,20 @@ def outage_time(served: DataFrame, spells: DataFrame) -> DataFrame:
     """Count and measure each customer's spells per month. Time shared by several elements counts once."""
     length = F.col("end") - F.col("start")
     monthly = materialize(split_by_month(spells, "billing_month"))
-    element_totals = monthly.groupBy(*_ELEMENT_MONTH).agg(
+    activity = materialize(monthly.groupBy(*_ELEMENT_MONTH).agg(F.count("*").alias("spells")))
+    exposures = _choose_bases(materialize(lookup(served, activity, "element_id", spread_by="customer_id", how="inner")))
+
+    members = exposures.where("in_base").select(*_BASE_MONTH, "element_id").distinct()
+    member_spells = materialize(lookup(members, monthly, _ELEMENT_MONTH, spread_by="base", how="inner"))
+    base_spells = materialize(merge_intervals(member_spells, _BASE_MONTH))
+    base_totals = base_spells.groupBy(*_BASE_MONTH).agg(
         F.count("*").alias("spells"), F.sum(length).alias("down"), F.max(length).alias("longest")
     )
-    exposures = materialize(lookup(served, element_totals, "element_id", spread_by="customer_id", how="inner"))
-    main = first_per_key(exposures, _BILL, [F.desc("spells"), F.asc("element_id")])
-
-    other_spells = (
-        lookup(exposures, main.selectExpr(*_BILL, "element_id AS main_id"), _BILL, spread_by="element_id")
-        .where(F.col("element_id") != F.col("main_id"))
-        .join(monthly, _ELEMENT_MONTH)
-        .selectExpr(*_BILL, "main_id AS element_id", "start", "end")
-    )
+    bills = exposures.where("element_id = main_id").select(*_BILL, "base")
+    others = lookup(exposures.where("NOT in_base"), monthly, _ELEMENT_MONTH, spread_by="customer_id", how="inner")
+    additions = _additions(materialize(others.select(*_BILL, "base", "start", "end")), base_spells)
     return (
-        union_all([main, _additions(materialize(other_spells), monthly)])
+        union_all([lookup(bills, base_totals, _BASE_MONTH, spread_by="customer_id"), additions])
         .groupBy(*_BILL)
         .agg(
             F.sum("spells").alias("spell_count"),
@@ -58,21 +61,49 @@ def outage_time(served: DataFrame, spells: DataFrame) -> DataFrame:
     )
 
 
-def _additions(other_spells: DataFrame, monthly: DataFrame) -> DataFrame:
-    """What the other spells add to the totals of the main element, which is their `element_id`.
+def _choose_bases(exposures: DataFrame) -> DataFrame:
+    """Add to each element of a bill the bill's `main_id` and `base`, and whether the element is `in_base`.
+
+    Merging costs a copy of the main element's spells too. So an element joins the base, and a base of several
+    elements is built, only if that is less than copying the other spells to each customer who shares them.
+    """
+
+    def with_figures(rows: DataFrame, keys: list[str], *figures: Column) -> DataFrame:
+        return materialize(lookup(rows, rows.groupBy(keys).agg(*figures), keys, ["customer_id", "element_id"]))
+
+    def pays(other_spells: Column, sharers: str) -> Column:
+        return (F.col(sharers) - 1) * other_spells.cast("double") > F.col("main_spells")
+
+    busiest, is_main = F.max(F.struct("spells", "element_id")), F.col("element_id") == F.col("main_id")
+    rows = with_figures(exposures, _BILL, busiest["element_id"].alias("main_id"), F.max("spells").alias("main_spells"))
+    rows = with_figures(rows, ["main_id", *_ELEMENT_MONTH], F.count("*").alias("pair_sharers"))
+
+    proposed = is_main | pays(F.col("spells"), "pair_sharers")
+    proposals = rows.where(proposed).groupBy(_BILL)
+    proposals = materialize(proposals.agg(set_fingerprint("element_id").alias("base"), F.sum("spells").alias("size")))
+    sharers = proposals.groupBy(_BASE_MONTH).agg(F.count("*").alias("sharers"))
+    rows = lookup(rows, lookup(proposals, sharers, _BASE_MONTH, "customer_id"), _BILL, spread_by="element_id")
+    built = pays(F.col("size") - F.col("main_spells"), "sharers")
+    base = F.when(built, F.col("base")).otherwise(F.col("main_id").cast("string"))
+    in_base = is_main | (built & proposed)
+    return materialize(rows.select(*_BILL, "element_id", "main_id", base.alias("base"), in_base.alias("in_base")))
+
+
+def _additions(other_spells: DataFrame, base_spells: DataFrame) -> DataFrame:
+    """What the other spells add to the totals of their `base`.
 
-    Each is widened by the main spells that its two ends fall in, and then they are merged. A merged spell
-    replaces the main spells inside it, which are the difference of the running totals at its ends.
+    Each is widened by the base's spells that its two ends fall in, and then they are merged. A merged spell
+    replaces the base's spells inside it, which are the difference of the running totals at its ends.
     """
     length = F.col("end") - F.col("start")
-    totals = running(monthly, _ELEMENT_MONTH, ["start"], spells=Running(F.sum, F.lit(1)), down=Running(F.sum, length))
-    main_spells = totals.selectExpr(*_ELEMENT_MONTH, "start AS time", "struct(start, end, spells, down) AS main")
+    totals = running(base_spells, _BASE_MONTH, ["start"], spells=Running(F.sum, F.lit(1)), down=Running(F.sum, length))
+    main_spells = totals.selectExpr(*_BASE_MONTH, "start AS time", "struct(start, end, spells, down) AS main")
     ends = other_spells.withColumn("time", F.explode(F.array("start", "end")))
 
     main = F.col("main")
     inside = main["end"] >= F.col("time")
     spells_through, down_through = (F.coalesce(main[total], F.lit(0)) for total in ("spells", "down"))
-    widened = as_of_join(ends, main_spells, _ELEMENT_MONTH, "main").select(
+    widened = as_of_join(ends, materialize(main_spells), _BASE_MONTH, "main").select(
         *_BILL,
         F.least("start", F.when(inside, main["start"])).alias("start"),
         F.greatest("end", F.when(inside, main["end"])).alias("end"),

@@ -12,6 +12,7 @@ from trunkline.defaults import Period
 from trunkline.functions.time import DAY, day_of_micros, midnight_micros
 from trunkline.operators.ordered import KeyOrder, Running, running
 from trunkline.operators.rows import union_all
+from trunkline.storage.scratch import materialize
 
 
 def merge_intervals(intervals: DataFrame, keys: Sequence[str], *figures: Column, gap: int = 0) -> DataFrame:
@@ -22,6 +23,9 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str], *figures: Column,
     """
     order = KeyOrder(intervals, keys, ["start"])
     reached = order.running(intervals, _reach=Running(F.max, F.col("end"), exclusive=True))
+    if order.hot:
+        # With hot keys each pass reads its input several times, and two passes would multiply those reads.
+        reached = materialize(reached)
     opens = F.isnull("_reach") | (F.col("start") > F.col("_reach") + gap)
     labelled = order.running(reached, _opened=Running(F.max, F.when(opens, F.col("start"))))
     merged = labelled.groupBy(*keys, "_opened").agg(F.max("end").alias("end"), *figures)

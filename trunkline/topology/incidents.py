@@ -61,10 +61,10 @@ def _contacts(runs: DataFrame, links: DataFrame, tolerance: int) -> DataFrame:
         width = _TOLERANCES_PER_SLOT * tolerance
         return F.explode(F.sequence(floor_div(first, width), floor_div(last, width))).alias("slot")
 
-    visitors = runs.join(_quieter_to_busier(runs, links), "element_id").select(
-        F.col("host_id").alias("element_id"), slots(tolerance), F.struct("run_id", "start", "end").alias("visitor")
-    )
-    hosts = runs.select("element_id", slots(0), F.struct("run_id", "start", "end").alias("host"))
+    run = F.struct("run_id", "start", "end")
+    visits = lookup(runs, materialize(_quieter_to_busier(runs, links)), "element_id", spread_by="run_id", how="inner")
+    visitors = materialize(visits.select(F.col("host_id").alias("element_id"), slots(tolerance), run.alias("visitor")))
+    hosts = materialize(runs.select("element_id", slots(0), run.alias("host")))
     apart = F.greatest("visitor.start", "host.start") - F.least("visitor.end", "host.end")
     met = lookup(visitors, hosts, ["element_id", "slot"], spread_by="visitor", how="inner")
     return met.where(apart <= tolerance).selectExpr(
