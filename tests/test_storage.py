@@ -1,5 +1,7 @@
 """Lakehouse tables and scratch space."""
 
+import os
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, local_path, tuples
 from trunkline.storage.lakehouse import Lakehouse, MissingTableError, Table
+from trunkline.storage.leases import lease
 from trunkline.storage.scratch import IterationState, materialize, shared_root
 
 PLAIN = Table("silver", "plain")
@@ -94,6 +97,27 @@ def test_view_follows_its_table(spark, lake):
     assert tuples(spark.table(lake.name(view))) == [(5,)]
 
 
+def test_readers_see_a_whole_table_throughout_overwrites(spark, lake):
+    table, days = Table("gold", "busy", ("day",), folders=7), spark.range(6).selectExpr("id", "int(id % 3) AS day")
+    lake.overwrite(table, days)
+    with ThreadPoolExecutor(1) as pool:
+        writing = pool.submit(lambda: [lake.overwrite(table, days) for _ in range(5)])
+        while not writing.done():
+            files = spark.table(lake.name(table)).inputFiles()
+            assert {path.split("/")[-2] for path in files} == {"day=0", "day=1", "day=2"}
+    assert set(spark.table(lake.name(table)).inputFiles()) == set(writing.result()[-1].inputFiles())
+
+
+def test_lease_has_one_holder_and_outlives_no_crash(spark, tmp_path):
+    (tmp_path / "0").touch()
+    with lease(spark, str(tmp_path), wait=False) as taken:
+        assert not taken
+    os.utime(tmp_path / "0", (0, 0))
+    for _ in range(2):
+        with lease(spark, str(tmp_path)) as first, lease(spark, str(tmp_path), wait=False) as second:
+            assert (first, second) == (True, False)
+
+
 def test_materialized_rows_lie_in_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert all(local_path(file).is_relative_to(local_path(shared_root(spark))) for file in stored.inputFiles())

@@ -11,7 +11,8 @@ from trunkline.silver.inventory import inventoried_elements
 from trunkline.sources.exports import read_tables
 from trunkline.storage.lakehouse import Lakehouse, Table
 
-NETWORK_METRICS = Table("gold", "network_performance_metrics")
+# The live job replaces the metrics every five minutes, which leaves a reader half an hour.
+NETWORK_METRICS = Table("gold", "network_performance_metrics", folders=7)
 DASHBOARD = Table("gold", "network_performance_dashboard")
 ELEMENT_COLUMNS = ("element_id", "hostname", "network_status", "region_id")
 

@@ -53,3 +53,14 @@ def create_marker(spark: SparkSession, path: str) -> bool:
     """Create an empty file. Returns False if it was there already."""
     file_system, location = hadoop_path(spark, path)
     return file_system.createNewFile(location)
+
+
+def write_progress(spark: SparkSession, folder: str, batch_id: int, value: Any = None) -> None:
+    """Note that a stream has got through a batch. Two files take turns, so a stop cannot spoil the note before."""
+    write_json(spark, f"{folder}/{batch_id % 2}", {"batch_id": batch_id, "value": value})
+
+
+def read_progress(spark: SparkSession, folder: str) -> dict[int, Any]:
+    """The values noted for the last two batches, by batch."""
+    notes = (read_json(spark, f"{folder}/{turn}") for turn in range(2))
+    return {note["batch_id"]: note["value"] for note in notes if note}

@@ -1,7 +1,7 @@
 """Parquet tables in the bronze, silver, gold and metrics schemas.
 
 Spark cannot overwrite a Parquet table that it is reading, and a failed overwrite leaves nothing behind.
-So each table alternates between two folders: new content goes to the idle one, and becomes current when
+So each table rotates through a few folders: new content goes to the oldest one, and becomes current when
 a small commit file is written beside it. A stop at any point leaves the earlier content in place.
 A table has one writer at a time.
 """
@@ -23,17 +23,19 @@ LAYERS = ("bronze", "silver", "gold", "metrics")
 BATCH_ID = "batch_id"
 # Streams number their batches from 0, so rows from before a stream began cannot collide with them.
 HISTORY_BATCH = -1
-_FOLDERS = ("blue", "green")
+_FOLDER_NAMES = {0: "blue", 1: "green"}
 _COMMIT_FILE = "_commit.json"
 
 
 @dataclass(frozen=True)
 class Table:
-    """The name and layout of a table or view."""
+    """The name and layout of a table or view. A reader outlasts one overwrite less than it has `folders`."""
 
     layer: str
     name: str
     partition_by: tuple[str, ...] = ()
+    folders: int = 2
+    compression: str | None = None
 
     def sibling(self, suffix: str) -> Self:
         """A table with the same layout whose name ends in `suffix`."""
@@ -46,6 +48,9 @@ class _Commit:
     schema: dict[str, Any]
     properties: dict[str, Any]
 
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema).toNullable()
+
 
 class MissingTableError(LookupError):
     """The table has never been written."""
@@ -66,8 +71,7 @@ class Lakehouse:
 
     def create_schema(self, layer: str) -> None:
         """Create a layer's schema unless it exists."""
-        location = f"{self.root}/{layer}".replace("'", "\\'")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{layer} LOCATION '{location}'")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{layer} {_located(f'{self.root}/{layer}')}")
 
     def name(self, table: Table) -> str:
         """The name under which SQL users find the table."""
@@ -115,7 +119,7 @@ class Lakehouse:
         folder = self._folder(table, commit.version)
         _writer(table, rows, "overwrite").option("partitionOverwriteMode", "static").parquet(folder)
         control_files.write_json(self.spark, f"{folder}/{_COMMIT_FILE}", asdict(commit))
-        self._publish(table, commit, moved=True)
+        self._move(table, previous, commit)
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -144,7 +148,7 @@ class Lakehouse:
     def create_view(self, view: Table, query: str, **tables: Table) -> DataFrame:
         """Create or replace a catalog view. `query` names each of `tables` as `{placeholder}`."""
         for table in tables.values():
-            self._publish(table, self._require(table), moved=False)
+            self._publish(table, self._require(table))
         self.create_schema(view.layer)
         names = {placeholder: self.name(table) for placeholder, table in tables.items()}
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {query.format(**names)}")
@@ -160,30 +164,44 @@ class Lakehouse:
             raise ValueError(f"{self.name(table)} has the columns {stored}, not {dict(rows.dtypes)}")
         writer = _writer(table, rows.select(*stored), mode).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._folder(table, commit.version))
-        self._publish(table, commit, moved=False)
+        self._publish(table, commit)
+
+    def _move(self, table: Table, previous: _Commit | None, commit: _Commit) -> None:
+        """Point the catalog at new files: in one step, unless the columns have changed.
 
-    def _publish(self, table: Table, commit: _Commit, moved: bool) -> None:
-        """Point the catalog at the current files. The entry is external, so dropping it removes no data."""
-        catalog, name = self.spark.catalog, self.name(table)
-        listed = catalog.tableExists(name)
-        if listed and moved:
+        The entry is external, so dropping it removes no data.
+        """
+        name = self.name(table)
+        if self.spark.catalog.tableExists(name):
+            if previous and previous.columns().simpleString() == commit.columns().simpleString():
+                self.spark.sql(f"ALTER TABLE {name} SET {_located(self._folder(table, commit.version))}")
+                return
             self.spark.sql(f"DROP TABLE {name}")
-        if moved or not listed:
-            self.create_schema(table.layer)
-            columns = StructType.fromJson(commit.schema).toNullable().toDDL()
-            layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
-            location = self._folder(table, commit.version).replace("'", "\\'")
-            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION '{location}'")
+        self._create(table, commit)
+
+    def _publish(self, table: Table, commit: _Commit) -> None:
+        """Let the catalog see the files that the current folder holds now."""
+        if self.spark.catalog.tableExists(self.name(table)):
+            self.spark.catalog.refreshTable(self.name(table))
+        else:
+            self._create(table, commit)
+
+    def _create(self, table: Table, commit: _Commit) -> None:
+        self.create_schema(table.layer)
+        session, layout = self.spark._jsparkSession, ""
         if table.partition_by:
-            catalog.recoverPartitions(name)
-        elif not moved:
-            catalog.refreshTable(name)
+            # Partitions listed in the catalog would have to be moved one by one, so they are found in the folder.
+            session, layout = session.newSession(), f"PARTITIONED BY ({', '.join(table.partition_by)})"
+            session.conf().set("spark.sql.hive.manageFilesourcePartitions", "false")
+        location = _located(self._folder(table, commit.version))
+        session.sql(f"CREATE TABLE {self.name(table)} ({commit.columns().toDDL()}) USING parquet {layout} {location}")
 
     def _folder(self, table: Table, version: int) -> str:
-        return f"{self.root}/{table.layer}/{table.name}/{_FOLDERS[version % len(_FOLDERS)]}"
+        slot = version % table.folders
+        return f"{self.root}/{table.layer}/{table.name}/{_FOLDER_NAMES.get(slot, f'spare-{slot}')}"
 
     def _current(self, table: Table) -> _Commit | None:
-        files = (f"{self._folder(table, slot)}/{_COMMIT_FILE}" for slot in range(len(_FOLDERS)))
+        files = (f"{self._folder(table, slot)}/{_COMMIT_FILE}" for slot in range(table.folders))
         commits = [_Commit(**found) for file in files if (found := control_files.read_json(self.spark, file))]
         return max(commits, key=lambda commit: commit.version, default=None)
 
@@ -194,7 +212,12 @@ class Lakehouse:
         return commit
 
 
+def _located(folder: str) -> str:
+    return "LOCATION '" + folder.replace("'", "\\'") + "'"
+
+
 def _writer(table: Table, rows: DataFrame, mode: str) -> DataFrameWriter:
     # Hadoop commits all finished tasks that it finds under an attempt number, even those of a killed earlier write.
     own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-    return rows.write.mode(mode).options(**own_attempt).partitionBy(*table.partition_by)
+    codec = {"compression": table.compression} if table.compression else {}
+    return rows.write.mode(mode).options(**own_attempt, **codec).partitionBy(*table.partition_by)
