@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import at, frame, records
 from trunkline.defaults import Period
 from trunkline.functions import alarms, scores
-from trunkline.functions.json import member_text, parse_object
+from trunkline.functions.json import json_text, member_text, object_members, parse_object
 from trunkline.functions.numbers import floor_div
 from trunkline.functions.time import parse_iso_time, utc_day, utc_hour
 
@@ -88,6 +88,7 @@ def test_alarm_value(check):
     unreadable.append(f'"{"1" * 100_000}x"')
     cases = {f'{{"alarm_value": {text}}}': Decimal(value) for text, value in readable.items()}
     cases |= {f'{{"alarm_value": {text}}}': None for text in unreadable}
+    cases['{"more": {"alarm": 1, "alarm": 2}, "alarm_value": 1.00499999999999999999}'] = Decimal(1)
     cases['{"alarm\\u005fvalue": 3}'] = Decimal(3)
     # Broken details, made up for the test.
     cases |= dict.fromkeys(['{"last": {"alarm_value": 1}}', '{"alarm_value": 1, "x', '[{"alarm_value": 1}]', None])
@@ -108,8 +109,15 @@ def test_iso_times(check):
         "2024-01-09T18:30-0530": at(),
         "2024-01-10 01:00:00,5+01": at(milliseconds=500),
         "2024-01-10": at(),
+        "20240110T101500Z": at(hours=10, minutes=15),
+        "20240110T1015+0100": at(hours=9, minutes=15),
+        "2024-01-10T10Z": at(hours=10),
+        "2024-010T00:00": at(),
+        "2024-W02-3": at(),
+        "2020W535": datetime(2021, 1, 1, tzinfo=UTC),
     }
     unreadable = ["2024", "10:30", "2024-02-30T00:00:00Z", "2024-01-10T25:00", "now", "", None]
+    unreadable += ["2023-366", "2024-W53-1"]
     check("text string", parse_iso_time(F.col("text")), cases | dict.fromkeys(unreadable))
 
 
@@ -130,8 +138,8 @@ def test_month_starts_cross_the_year():
     assert months == [date(2023, 11, 1), date(2023, 12, 1), date(2024, 1, 1)]
 
 
-@pytest.mark.parametrize("object_type", ["struct<a: string, b: variant>", "map<string, variant>"])
-def test_only_complete_json_objects_are_decoded(check, object_type):
+@pytest.mark.parametrize("parse", [lambda text: parse_object(text, ["a", "b"]), object_members], ids=["struct", "map"])
+def test_only_complete_json_objects_are_decoded(check, parse):
     # Deliberately corrupted JSON, made up for the test.
     whole = '{"a": "x\\n", "b": [1, {"c": null}], "d": {"e": -1.5e3}, "f": true}'
     rng = random.Random(1)
@@ -139,7 +147,8 @@ def test_only_complete_json_objects_are_decoded(check, object_type):
     for _ in range(3000):
         spot = rng.randrange(len(whole) + 1)
         texts.add(whole[:spot] + rng.choice([*"{}[],:\"'x0 \t", ""]) + whole[spot + rng.randrange(2) :])
-    texts |= {"{}", "null", "[{}]", "{}{}", "{},{}", "{} x", '{"a": NaN}'}
+    texts |= {"{}", "null", "[{}]", "{}{}", "{},{}", "{} x", '{"a": NaN}', "{1: 2}", '{"a": 1 : 2}', '""', "7"}
+    texts |= {whole + tail for tail in (",{}]} garbage", ',{"end":"here"}]} garbage', '],"items":[{}', '],"x":[1')}
 
     def is_object(text):
         try:
@@ -147,7 +156,7 @@ def test_only_complete_json_objects_are_decoded(check, object_type):
         except ValueError:
             return False
 
-    decoded = parse_object(F.col("text"), object_type).isNotNull()
+    decoded = parse(F.col("text")).isNotNull()
     check("text string", decoded, {text: is_object(text) for text in texts})
 
 
@@ -167,3 +176,10 @@ def test_member_of_a_flat_object_is_read_as_the_parser_would(check):
             return None
 
     check("text string", member_text(F.col("text"), "level").cast("double"), {text: level(text) for text in texts})
+
+
+def test_values_that_are_not_strings_keep_their_source_text(check):
+    values = ["12345678901234567890.12", "1e3", "1e400", "-0.0", "true", "[1.10,[],null]", "{}"]
+    values += ['{"k":1.00499999999999999999,"k":"1.0","\'":"\'","":"","q":"a\\"b\\\\"}']
+    cases = {f'{{"member": {value}}}': value for value in values} | {'{"member": "\'1e3\\u00b0"}': "'1e3°"}
+    check("text string", json_text(parse_object(F.col("text"), ["member"])["member"]), cases)

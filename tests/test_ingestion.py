@@ -2,7 +2,7 @@
 
 import json
 import os
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -17,6 +17,7 @@ from tests.support import (
     records,
     sql_result,
     tuples,
+    write_exports,
     write_files,
 )
 from trunkline.bronze import file_drop, provisioning_json, provisioning_xml
@@ -29,6 +30,7 @@ from trunkline.bronze.alarms import (
     load_alarm_history,
     quarantine_messages,
 )
+from trunkline.bronze.corrections import quarantine_replay
 from trunkline.bronze.device_files import DEVICE_FILES, load_device_files
 from trunkline.bronze.snapshots import SNAPSHOTS, StoredSnapshots, load_snapshots
 from trunkline.definitions import definition
@@ -68,12 +70,14 @@ def test_snapshots_from_a_database_replace_earlier_ones(spark, lake, tiny_dir, j
     for name in SOURCE_TABLES:
         source = exports.read(name)
         assert_same_rows(StoredSnapshots(lake).read(name).toDF(*source.columns), source)
-        assert tuples(spark.sql(f"SHOW PARTITIONS {lake.name(SNAPSHOTS[name])}")) == [("ingestion_date=2024-02-15",)]
+        folders = {path.split("/")[-2] for path in spark.table(lake.name(SNAPSHOTS[name])).inputFiles()}
+        assert folders == {"ingestion_date=2024-02-15"}
 
 
 def test_broker_columns_become_messages(spark):
-    from_kafka = frame(spark, "value binary, offset long, timestamp timestamp", [(b"{}", 5, at())])
-    assert records(as_messages(from_kafka, "kafka")) == [{"sequence_number": 5, "enqueued_time": at(), "body": b"{}"}]
+    from_kafka = frame(spark, "value binary, partition int, offset long, timestamp timestamp", [(b"{}", 2, 5, at())])
+    message = {"partition_id": 2, "sequence_number": 5, "enqueued_time": at(), "body": b"{}"}
+    assert records(as_messages(from_kafka, "kafka")) == [message]
 
 
 def test_row_feed_skips_empty_messages_but_not_unreadable_ones(spark):
@@ -91,6 +95,8 @@ def test_odd_members_do_not_spoil_a_message(spark):
             {"alarm_id": True, "Equipment_ID": "7", "timestamp": "clock not set"},
             {"alarm_id": "b", "timestamp": 10**18},
             {"alarm_id": "c", "timestamp": {"seconds": 1}},
+            b'{"alarm_id": 1e3, "details": {"alarm_value": 1e400}, "timestamp": "20240110T000000Z"}',
+            {"alarm_id": "d", "timestamp": 20240110},
         )
     )
     assert tuples(decoded, "sequence_number", "alarm_id", "equipment_id", "details", "event_time") == [
@@ -98,6 +104,8 @@ def test_odd_members_do_not_spoil_a_message(spark):
         (1, "true", None, None, None),
         (2, "b", None, None, None),
         (3, "c", None, None, None),
+        (4, "1e3", None, '{"alarm_value":1e400}', at()),
+        (5, "d", None, None, datetime.fromtimestamp(20240110, UTC)),
     ]
 
 
@@ -110,6 +118,7 @@ def test_every_message_is_accepted_or_quarantined_with_its_bytes(spark, lake):
         (b" ", "MALFORMED"),
         (b'{"alarm_id": "\xff"}', "MALFORMED"),
         (json.dumps(good).encode() + b" tail", "MALFORMED"),
+        (json.dumps(good).encode() + b",{}]} garbage", "MALFORMED"),
         (json.dumps([good]).encode(), "MALFORMED"),
         ({}, "NO_ALARM_ID"),
         (good | {"equipment_id": ""}, "NO_EQUIPMENT"),
@@ -123,6 +132,31 @@ def test_every_message_is_accepted_or_quarantined_with_its_bytes(spark, lake):
     assert tuples(lake.read(ACCEPTED_ALARMS), "sequence_number", "event_time") == [(len(reasons), at())]
 
 
+def test_first_sound_correction_lands_once_even_if_the_replay_stops(spark, lake, tmp_path, monkeypatch):
+    def sound(alarm_id):
+        return json.dumps({"alarm_id": alarm_id, "equipment_id": "7", "timestamp": 0}).encode()
+
+    # Corrupted bodies, made up for the test.
+    feed = [(1, at(), sound("kept")), (2, at(), b"{"), (3, at(), None), (4, at(), b"")]
+    offers = [(1, sound("ignored")), (2, b"{}"), (2, sound("mended")), (2, sound("later")), (3, b"{"), (3, b"{}")]
+    offers += [(9, sound("unknown")), (None, sound("lost"))]
+    corrections = [(number, message, at(days=-number), body) for number, (message, body) in enumerate(offers)]
+    folder = write_exports(tmp_path / "exports", alarm_messages=feed, alarm_corrections=corrections * 2)
+    quarantine_messages(frame(spark, "alarm_messages", feed), lake)
+    with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):
+        stopping.setattr(lake, "overwrite", lambda *_: 1 / 0)
+        quarantine_replay(spark, folder, lake)
+    for _ in range(2):
+        report = quarantine_replay(spark, folder, lake)
+        assert tuples(report, *report.columns[:6]) == [
+            (1, "ACCEPTED", None, None, None, "kept"),
+            (2, "REPLAYED", 2, "MALFORMED", None, "mended"),
+            (3, "QUARANTINED", 5, "EMPTY", "NO_ALARM_ID", None),
+            (4, "QUARANTINED", None, "EMPTY", "EMPTY", None),
+        ]
+    assert by_key(lake.read(QUARANTINED_MESSAGES), "sequence_number", "body") == {3: None, 4: b""}
+
+
 def test_history_and_feed_land_once_however_often_they_are_loaded(spark, lake, tiny_dir):
     history = read_table(spark, tiny_dir, "network_events")
     for _ in range(2):
@@ -185,12 +219,14 @@ def test_provisioning_files_load_once_across_arrivals_and_crashes(spark, lake, d
 def test_bad_json_lines_are_kept_verbatim(lake, tmp_path):
     # Corrupted lines, made up for the test.
     bad = ['{"order_id": "x"}', '{"service_id": 1.5}', '{"event_time": "soon"}', '{"resources": "[]"}', ' {"cut', "[]"]
+    bad += ['{"order_id": {"k": 1, "k": 2}}', '{"order_id": "5"}']
     good = ["{}", '{"order_id": null, "resources": [1, {"a": 2}, null], "stage": " a ", "priority": []}']
+    good.append('{"resources": [{"k": 1, "k": 2}, 3], "event_time": "20240110T101500Z"}')
     folder = write_files(tmp_path / "drop", {"a.json": "\r\n".join([*bad, "", " \t", *good]), "b.json": ""})
     provisioning_json.load_provisioning_json(folder, lake)
     assert list(by_key(lake.read(provisioning_json.QUARANTINE), "line_no", "line").values()) == bad
     events = lake.read(provisioning_json.EVENTS)
-    assert tuples(events, "line_no", "stage", "resource_count") == [(9, None, 0), (10, " a ", 3)]
+    assert tuples(events, "line_no", "stage", "resource_count") == [(11, None, 0), (12, " a ", 3), (13, None, 2)]
 
 
 def test_json_schema_is_inferred_once_from_the_first_events(lake, tmp_path):
@@ -201,22 +237,33 @@ def test_json_schema_is_inferred_once_from_the_first_events(lake, tmp_path):
     ]
     for files in arrivals:
         provisioning_json.load_provisioning_json(write_files(tmp_path / "drop", files), lake)
-    events = lake.read(provisioning_json.EVENTS)
-    assert tuples(events, "file_path", "weight", "urgent", "site") == [
-        ("1.json", 2.5, True, '{"floor":1}'),
-        ("2.json", None, False, None),
+    members = ["weight", "urgent", "site", "colour"]
+    assert tuples(provisioning_json.typed_events(lake, members), "file_path", *members) == [
+        ("1.json", 2.5, True, '{"floor":1}', None),
+        ("2.json", None, False, None, "red"),
     ]
-    assert "colour" not in events.columns
-    assert events.where(F.col("line").contains("colour")).count() == 1
+    assert tuples(lake.read(provisioning_json.SCHEMA), "member_name") == [("site",), ("urgent",), ("weight",)]
+
+
+def test_every_member_can_be_queried_whichever_batch_brings_it(lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_drop, "LISTING_BYTES_PER_BATCH", 2000)
+    members = ["siteId", "rack-no", *(f"member_{number}" for number in range(250))]
+    files = {f"{name}.json": json.dumps({name: 1}) for name in members}
+    provisioning_json.load_provisioning_json(write_files(tmp_path / "drop", files), lake)
+    assert lake.read(provisioning_json.EVENTS).select("batch_id").distinct().count() > 1
+    events = records(provisioning_json.typed_events(lake, members))
+    assert [event[event["file_path"].removesuffix(".json")] for event in events] == [1.0] * len(members)
 
 
 def test_member_written_twice_counts_by_its_last_value(spark):
-    files = frame(spark, "provisioning_files", [("a.json", at(), '{"a": 1, "a": "x", "A": null}\n{"a": null}')])
+    nested = '{"a": null, "site": {"k": 1, "k": 2}}'
+    files = frame(spark, "provisioning_files", [("a.json", at(), '{"a": 1, "a": "x", "A": null}\n' + nested)])
     drift = provisioning_json.schema_drift(files)
     assert tuples(drift, "member_name", "json_type", "record_count", "type_conflict") == [
         ("A", "null", 1, False),
         ("a", "null", 1, False),
         ("a", "string", 1, False),
+        ("site", "object", 1, False),
     ]
 
 
@@ -248,3 +295,15 @@ def test_xml_events_and_broken_files(lake, tmp_path):
     rejected = by_key(lake.read(provisioning_xml.QUARANTINE), "file_path", "rejected_text")
     assert "unknown" in rejected.pop("good.xml")
     assert rejected == broken
+
+
+def test_xml_names_are_exact_and_only_a_file_s_own_entities_are_expanded(spark, tmp_path):
+    outside = write_files(tmp_path, {"outside.txt": "must not be read"})
+    document = f"""<!DOCTYPE provisioning [<!ENTITY who "field team"><!ENTITY far SYSTEM "{outside}/outside.txt">]>
+        <provisioning><event Event_ID="x" order_type="&who;">
+          <Stage>X</Stage><ORDER_ID>x</ORDER_ID><remark>by &who;&far;</remark><event_time>20240110T00Z</event_time>
+        </event><Event/></provisioning>"""
+    events = provisioning_xml.decode_documents(frame(spark, "provisioning_files", [("a.xml", at(), document)]))
+    assert tuples(events, *provisioning_xml.EVENT_COLUMNS, "quarantined") == [
+        (None, None, None, "field team", None, at(), "by field team", 0, False)
+    ]

@@ -1,5 +1,6 @@
 """The alarm feed: decoding messages, landing them once each, and setting unusable ones aside."""
 
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,30 +8,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trunkline.functions.evaluation import evaluated_once
-from trunkline.functions.json import json_integer, parse_object
+from trunkline.functions.json import json_integer, json_string, json_text, parse_object
 from trunkline.functions.text import null_if_empty
 from trunkline.functions.time import from_epoch_seconds, parse_iso_time, utc_day
 from trunkline.sources.exports import Exports, read_table
-from trunkline.storage.lakehouse import HISTORY_BATCH, Lakehouse, Table
+from trunkline.storage.control_files import read_progress, write_progress
+from trunkline.storage.lakehouse import BATCH_ID, HISTORY_BATCH, Lakehouse, Table
+from trunkline.storage.leases import lease
 from trunkline.storage.scratch import cached
 from trunkline.streaming.runner import start_stream
 
 ALARMS = Table("bronze", "network_events", ("ingestion_date",))
 ACCEPTED_ALARMS = Table("bronze", "accepted_alarms")
 QUARANTINED_MESSAGES = Table("bronze", "alarm_message_quarantine")
+INGESTION = "alarm_ingestion"
 
-# The members of a message. The time comes as ISO 8601 text or as an integer of epoch seconds.
-MESSAGE_TYPE = """struct<
-    alarm_id: string, severity: string, alarm_type: string, equipment_id: string,
-    timestamp: variant, details: string
->"""
+# A message has these members, and a `timestamp` in ISO 8601 or as an integer of epoch seconds.
+TEXT_MEMBERS = ("alarm_id", "severity", "alarm_type", "equipment_id", "details")
 ALARM_COLUMNS = ("alarm_id", "severity", "alarm_type", "equipment_id", "event_time", "details", "ingestion_time")
-LANDED_COLUMNS = ("sequence_number", *ALARM_COLUMNS, "ingestion_date")
+LANDED_COLUMNS = ("partition_id", "sequence_number", *ALARM_COLUMNS, "ingestion_date")
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """One alarm per message, in a batch or a stream. A body that is no UTF-8 JSON object gives nulls."""
-    return _with_alarm(messages).select(*LANDED_COLUMNS)
+def decode_messages(messages: DataFrame, *kept: str) -> DataFrame:
+    """One alarm per message, in a batch or a stream. A body that is no UTF-8 JSON object gives nulls.
+
+    A feed without a `partition_id` is partition 0. The columns named in `kept` are passed on.
+    """
+    return _with_alarm(messages).select(*LANDED_COLUMNS, *kept)
 
 
 def judge_messages(messages: DataFrame) -> DataFrame:
@@ -47,47 +51,62 @@ def judge_messages(messages: DataFrame) -> DataFrame:
 
 def _with_alarm(messages: DataFrame) -> DataFrame:
     text = F.try_validate_utf8(F.col("body").cast("string"))
-    parsed = messages.withColumn("alarm", evaluated_once(parse_object(text, MESSAGE_TYPE)))
-    flat = parsed.select(
-        *messages.columns,
-        "alarm.*",
-        F.col("alarm").isNotNull().alias("is_object"),
-        F.col("alarm.timestamp").try_cast("string").alias("time_text"),
-    )
-    epoch_time = from_epoch_seconds(json_integer(F.col("timestamp")))
-    return flat.withColumns(
+    alarm, time = F.col("alarm"), F.col("alarm.timestamp")
+    partition = F.col("partition_id") if "partition_id" in messages.columns else F.lit(None)
+    parsed = messages.withColumn("alarm", evaluated_once(parse_object(text, [*TEXT_MEMBERS, "timestamp"])))
+    return parsed.withColumns(
         {
-            "event_time": F.coalesce(parse_iso_time(F.col("time_text")), epoch_time),
+            "partition_id": F.coalesce(partition, F.lit(0)),
+            **{name: json_text(alarm[name]) for name in TEXT_MEMBERS},
+            "is_object": alarm.isNotNull(),
+            "event_time": F.coalesce(parse_iso_time(json_string(time)), from_epoch_seconds(json_integer(time))),
             "ingestion_time": F.col("enqueued_time"),
             "ingestion_date": utc_day("enqueued_time"),
         }
-    ).drop("timestamp", "time_text")
+    ).drop("alarm")
 
 
 def append_alarms(lake: Lakehouse, alarms: DataFrame, batch_id: int) -> None:
     """Land one batch of decoded alarms, in as few files per day as their size allows."""
     lake.append_batch(ALARMS, alarms.hint("rebalance", "ingestion_date"), batch_id)
+    if batch_id != HISTORY_BATCH:
+        write_progress(lake.spark, f"{lake.checkpoint_folder(INGESTION)}_landed", batch_id)
+
+
+def last_landed_batch(lake: Lakehouse) -> int:
+    """The last batch of the feed that is complete in bronze. A later one may be half written."""
+    return max(read_progress(lake.spark, f"{lake.checkpoint_folder(INGESTION)}_landed"), default=HISTORY_BATCH)
+
+
+def landed_batches(lake: Lakehouse, first: int, last: int) -> DataFrame:
+    """The bronze alarms of a range of batches."""
+    return lake.read(ALARMS).where(F.col(BATCH_ID).between(first, last)).select(*ALARM_COLUMNS)
+
+
+def feed_lease(lake: Lakehouse, wait: bool = True) -> AbstractContextManager[bool]:
+    """The right to drain the feed and to write the bronze alarms."""
+    return lease(lake.spark, f"{lake.checkpoint_folder(INGESTION)}_lease", wait)
 
 
 def load_alarm_history(lake: Lakehouse, events: DataFrame) -> None:
     """Land the alarms from before the feed was connected. Loading them again adds nothing."""
-    history = events.withColumns(
-        {"sequence_number": F.lit(None).cast("long"), "ingestion_date": utc_day("ingestion_time")}
-    )
+    unnumbered = {"partition_id": F.lit(None).cast("int"), "sequence_number": F.lit(None).cast("long")}
+    history = events.withColumns({**unnumbered, "ingestion_date": utc_day("ingestion_time")})
     append_alarms(lake, history.select(*LANDED_COLUMNS), HISTORY_BATCH)
 
 
 def start_alarm_ingestion(messages: DataFrame, lake: Lakehouse, interval: str | None = None) -> StreamingQuery:
     """Append every message of the feed to the bronze alarm table exactly once."""
     alarms = decode_messages(messages)
-    return start_stream(alarms, lake, "alarm_ingestion", partial(append_alarms, lake), interval)
+    return start_stream(alarms, lake, INGESTION, partial(append_alarms, lake), interval)
 
 
 def quarantine_messages(messages: DataFrame, lake: Lakehouse) -> None:
     """Split messages into accepted alarms and rejects. Rejects keep their bytes, so they can be replayed."""
     with cached(judge_messages(messages)) as judged:
         rejected = F.col("reason").isNotNull()
-        lake.overwrite(ACCEPTED_ALARMS, judged.where(~rejected).select(*LANDED_COLUMNS))
+        uncorrected = "bigint(NULL) AS correction_id", "string(NULL) AS first_reason"
+        lake.overwrite(ACCEPTED_ALARMS, judged.where(~rejected).selectExpr(*LANDED_COLUMNS, *uncorrected))
         lake.overwrite(QUARANTINED_MESSAGES, judged.where(rejected).select(*messages.columns, "reason"))
 
 
@@ -95,7 +114,7 @@ def ingest_alarm_stream(spark: SparkSession, data_dir: str, lake: Lakehouse | No
     """Drain the captured alarm feed into bronze and return the landed messages. A rerun adds only new ones."""
     lake = lake or Lakehouse.sandbox(spark)
     start_alarm_ingestion(Exports(spark, data_dir).stream("alarm_messages"), lake).awaitTermination()
-    return lake.read(ALARMS).where(F.col("sequence_number").isNotNull()).select(*LANDED_COLUMNS)
+    return lake.read(ALARMS).where(F.col("sequence_number").isNotNull()).select(*LANDED_COLUMNS).drop("partition_id")
 
 
 def alarm_message_quarantine(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:

@@ -1,43 +1,42 @@
-"""The provisioning system's JSON feed: files with one order event per line."""
+"""The provisioning system's JSON feed: files with one order event per line.
 
-from collections.abc import Mapping
+The members that every version of the feed has are columns of the events table. All others are kept in one map,
+however many they are. Their types are inferred once and stored as a table, by which `typed_events` reads them.
+"""
+
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trunkline.bronze.file_drop import load_new_files
 from trunkline.functions.evaluation import evaluated_once
-from trunkline.functions.json import json_integer, json_type, parse_object
+from trunkline.functions.json import json_integer, json_length, json_string, json_text, json_type, object_members
 from trunkline.functions.text import decode_utf8, split_lines
 from trunkline.functions.time import parse_iso_time
 from trunkline.operators.rows import union_all
 from trunkline.sources.exports import read_table
-from trunkline.storage.lakehouse import BATCH_ID, Lakehouse, Table
+from trunkline.storage.lakehouse import Lakehouse, Table
 from trunkline.storage.scratch import cached
 
 EVENTS = Table("bronze", "provisioning_events")
 QUARANTINE = Table("bronze", "provisioning_quarantine")
+SCHEMA = Table("bronze", "provisioning_schema")
 
-# The members that every version of the feed has. Those read as variants are checked for their type.
+# The declared members, and how each is read. Null from a member that is not null means that it is unreadable.
 DECLARED_MEMBERS = {
-    "event_id": "string",
-    "order_id": "variant",
-    "service_id": "variant",
-    "order_type": "string",
-    "stage": "string",
-    "event_time": "variant",
-    "resources": "variant",
+    "event_id": json_text,
+    "order_id": json_integer,
+    "service_id": json_integer,
+    "order_type": json_text,
+    "stage": json_text,
+    "event_time": lambda value: parse_iso_time(json_string(value)),
+    "resources": json_length,
 }
 EVENT_COLUMNS = ("event_id", "order_id", "service_id", "order_type", "stage", "event_time", "resource_count")
 LINE_KEY = ("file_path", "line_no")
 
-# The most common further members become columns. All of them remain in the stored `line`.
-MAX_INFERRED_COLUMNS = 200
-_INFERRED = "inferred_members"
-_COLUMN_TYPES = {("number",): "double", ("boolean",): "boolean"}
-_TAKEN_NAMES = (*DECLARED_MEMBERS, *EVENT_COLUMNS, *LINE_KEY, "line", "quarantined", BATCH_ID)
-
 
 def json_lines(files: DataFrame) -> DataFrame:
     """Turn the `file_text` of `.json` files into one numbered `line` per line that is not blank."""
@@ -50,97 +49,73 @@ def json_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def decode_lines(lines: DataFrame, inferred: Mapping[str, str] | None = None) -> DataFrame:
-    """Decode each line into an event, with a column for each `inferred` member and type.
+def decode_lines(lines: DataFrame) -> DataFrame:
+    """Decode each line into an event, with the undeclared members as texts in the map `other_members`.
 
-    A line is `quarantined` if it is no complete JSON object or a declared member is unreadable. An inferred
-    member that does not fit its type is merely null.
+    A line is `quarantined` if it is no complete JSON object or a declared member is unreadable.
     """
-    inferred = inferred or {}
-    members = {**DECLARED_MEMBERS, **dict.fromkeys(inferred, "string")}
-    record_type = f"struct<{', '.join(f'`{name}`: {kind}' for name, kind in members.items())}>"
-    record = F.col("record")
-    checked = {
-        "order_id": json_integer(record["order_id"]),
-        "service_id": json_integer(record["service_id"]),
-        "event_time": parse_iso_time(record["event_time"].try_cast("string")),
-        "resources": F.array_size(record["resources"].try_cast("array<variant>")),
-    }
-    unreadable = [(json_type(record[name]) != "null") & F.isnull(name) for name in checked]
+    members = F.col("members")
+    unreadable = (members[name].isNotNull() & F.isnull(name) for name in DECLARED_MEMBERS)
+    undeclared = F.map_filter(members, lambda name, _: ~name.isin(*DECLARED_MEMBERS))
     return (
-        lines.withColumn("record", evaluated_once(parse_object(F.col("line"), record_type)))
-        .withColumns({name: checked.get(name, record[name]) for name in DECLARED_MEMBERS})
+        lines.withColumn("members", evaluated_once(object_members(F.col("line"))))
+        .withColumns({name: read(members[name]) for name, read in DECLARED_MEMBERS.items()})
         .withColumn("resource_count", F.coalesce("resources", F.lit(0)))
         .select(
             *LINE_KEY,
             *EVENT_COLUMNS,
-            *(record[name].try_cast(kind).alias(name) for name, kind in inferred.items()),
+            F.transform_values(undeclared, lambda _, value: json_text(value)).alias("other_members"),
             "line",
-            F.greatest(record.isNull(), *unreadable).alias("quarantined"),
+            F.greatest(members.isNull(), *unreadable).alias("quarantined"),
         )
     )
 
 
 def member_types(lines: DataFrame) -> DataFrame:
     """One row per line and top-level `member_name`, with the `json_type` of its last value."""
-    entries = F.map_entries(parse_object(F.col("line"), "map<string, variant>"))
-
-    def describe(entry: Column, index: Column) -> Column:
-        return F.struct(entry["key"].alias("member_name"), index, json_type(entry["value"]).alias("json_type"))
-
-    def is_last_of_its_name(member: Column, index: Column) -> Column:
-        return ~F.get("members", index + 1)["member_name"].eqNullSafe(member["member_name"])
+    members = lines.select("*", F.explode(object_members(F.col("line"))).alias("member_name", "json_type"))
+    return members.withColumn("json_type", json_type(F.col("json_type")))
 
-    return (
-        lines.withColumn("members", evaluated_once(F.sort_array(F.transform(entries, describe))))
-        .withColumn("member", F.explode(F.filter("members", is_last_of_its_name)))
-        .select(*lines.columns, "member.member_name", "member.json_type")
-    )
 
-
-def infer_members(lines: DataFrame) -> dict[str, str]:
-    """Column types for the undeclared members with plain names. Mixed and nested values stay JSON text."""
-    name = F.col("member_name")
-    common = (
-        member_types(lines)
-        .where(name.rlike(r"^[a-z][a-z0-9_]*\z") & ~name.isin(*_TAKEN_NAMES) & (F.col("json_type") != "null"))
-        .groupBy(name)
-        .agg(F.collect_set("json_type").alias("json_types"), F.count("*").alias("uses"))
-        .orderBy(F.desc("uses"), name)
-        .limit(MAX_INFERRED_COLUMNS)
-        .collect()
-    )
-    return {member.member_name: _COLUMN_TYPES.get(tuple(member.json_types), "string") for member in common}
+def infer_schema(lines: DataFrame) -> DataFrame:
+    """The `column_type` of every undeclared `member_name`. Mixed and nested values stay text."""
+    seen = F.collect_set(F.nullif("json_type", F.lit("null")))
+    column_type = F.when(seen == F.lit(["number"]), "double").when(seen == F.lit(["boolean"]), "boolean")
+    undeclared = member_types(lines).where(~F.col("member_name").isin(*DECLARED_MEMBERS))
+    return undeclared.groupBy("member_name").agg(column_type.otherwise("string").alias("column_type"))
 
 
 def load_provisioning_json(folder: str, lake: Lakehouse) -> DataFrame:
-    """Load the new `.json` files under `folder`, and return the outcome of every line loaded so far."""
+    """Load the new `.json` files under `folder`, and return the outcome of every line loaded so far.
+
+    The first run that lands events infers the schema from all of them, whatever its batches were.
+    """
     load_new_files(lake, "provisioning_json", folder, partial(_write_batch, lake), suffix=".json")
-    good = lake.read(EVENTS).select("file_path", *EVENT_COLUMNS, F.lit(False).alias("quarantined"))
+    events = lake.read(EVENTS)
+    if not lake.exists(SCHEMA) and not events.isEmpty():
+        lake.overwrite(SCHEMA, infer_schema(events.select("line")))
+    good = events.select("file_path", *EVENT_COLUMNS, F.lit(False).alias("quarantined"))
     return union_all([good, lake.read(QUARANTINE).select("file_path", F.lit(True).alias("quarantined"))])
 
 
+def typed_events(lake: Lakehouse, members: Sequence[str]) -> DataFrame:
+    """The events with a further column for each of the named members, typed by the stored schema.
+
+    A value that does not fit its type is null. A member that appeared only after the first run is text.
+    """
+    types = dict(lake.read(SCHEMA).where(F.col("member_name").isin(*members)).collect()) if lake.exists(SCHEMA) else {}
+    columns = (F.col("other_members")[name].try_cast(types.get(name, "string")).alias(name) for name in members)
+    return lake.read(EVENTS).select(*LINE_KEY, *EVENT_COLUMNS, *columns)
+
+
 def _write_batch(lake: Lakehouse, files: DataFrame, batch_id: int) -> None:
     texts = files.select("file_path", decode_utf8(F.col("file_bytes")).alias("file_text"))
-    with cached(json_lines(texts)) as lines, cached(decode_lines(lines, _stored_schema(lake, lines))) as events:
+    with cached(decode_lines(json_lines(texts))) as events:
         quarantined = F.col("quarantined")
         lake.append_batch(EVENTS, events.where(~quarantined).drop(quarantined), batch_id, LINE_KEY)
         lake.append_batch(QUARANTINE, events.where(quarantined).select(*LINE_KEY, "line"), batch_id, LINE_KEY)
 
 
-def _stored_schema(lake: Lakehouse, lines: DataFrame) -> dict[str, str]:
-    """The inferred members kept with the events table. The first batch with a good event settles them."""
-    stored = lake.properties(EVENTS)
-    if _INFERRED in stored:
-        return stored[_INFERRED]
-    if decode_lines(lines).where(~F.col("quarantined")).isEmpty():
-        return {}
-    inferred = infer_members(lines)
-    layout = decode_lines(lines, inferred).drop("quarantined").withColumn(BATCH_ID, F.lit(0).cast("long"))
-    lake.overwrite(EVENTS, layout.limit(0), **{_INFERRED: inferred})
-    return inferred
-
-
 def schema_drift(files: DataFrame) -> DataFrame:
     """Which members and JSON types the feed has used, how often and since when."""
     seen = (

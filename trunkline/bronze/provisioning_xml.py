@@ -1,11 +1,15 @@
 """The provisioning system's XML exports: documents with `event` elements under one root."""
 
+from collections.abc import Iterator
 from functools import partial
+from itertools import chain, islice
+from xml.etree import ElementTree
 from xml.parsers import expat
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from trunkline.bronze.file_drop import load_new_files
 from trunkline.functions.numbers import parse_integer
@@ -18,11 +22,9 @@ from trunkline.storage.scratch import cached
 EVENTS = Table("bronze", "provisioning_xml_events")
 QUARANTINE = Table("bronze", "provisioning_xml_quarantine")
 
-# Attributes begin with an underscore. Everything is read as text, so a bad value spoils only its own event.
-DOCUMENT_SCHEMA = """event array<struct<
-    _event_id: string, _order_type: string, order_id: string, service_id: string,
-    stage: string, event_time: string, remark: string, resource: array<string>
->>, _corrupt_record string"""
+# The declared schema. Values are read as text, so a bad one spoils only its own event.
+ATTRIBUTES = ("event_id", "order_type")
+CHILDREN = ("order_id", "service_id", "stage", "event_time", "remark")
 EVENT_COLUMNS = (
     "event_id",
     "order_id",
@@ -35,6 +37,12 @@ EVENT_COLUMNS = (
 )
 EVENT_KEY = ("file_path", "event_no")
 _CHECKED = {"order_id": parse_integer, "service_id": parse_integer, "event_time": parse_iso_time}
+_RAW_EVENTS = pa.schema(
+    dict.fromkeys(("file_path", *ATTRIBUTES, *CHILDREN, "source_text"), pa.string())
+    | dict.fromkeys(("event_no", "resource_count"), pa.int32())
+)
+_EVENTS_PER_BATCH = 10_000
+_WHITE_SPACE = " \t\r\n"
 
 
 def decode_documents(files: DataFrame) -> DataFrame:
@@ -43,34 +51,13 @@ def decode_documents(files: DataFrame) -> DataFrame:
     An event with an unreadable id or time is `quarantined`. A file that is not well formed gives a single
     quarantined row with number 0. `rejected_text` holds that event or file.
     """
-    text, event = F.col("file_text"), F.col("event")
-    # Spark's parser stops at the end of the root element, so it cannot vouch for the whole file.
-    well_formed = F.pandas_udf(_are_well_formed, "boolean")(text)
-    documents = files.where(F.col("file_path").endswith(".xml")).withColumns(
-        {"document": F.from_xml(F.ltrim(text, F.lit("\ufeff")), DOCUMENT_SCHEMA), "well_formed": well_formed}
-    )
-    broken = ~F.col("well_formed") | F.col("document._corrupt_record").isNotNull()
-    events = documents.select(
-        "file_path",
-        F.when(broken, text).alias("broken_text"),
-        F.posexplode(F.when(broken, F.array(F.lit(None))).otherwise(F.col("document.event"))).alias("at", "event"),
-    )
-    decoded = events.withColumns(
-        {
-            "event_no": F.when(F.isnull("broken_text"), F.col("at") + 1).otherwise(0),
-            "event_id": event["_event_id"],
-            "order_type": event["_order_type"],
-            "stage": event["stage"],
-            "remark": event["remark"],
-            "resource_count": F.coalesce(F.array_size(event["resource"]), F.lit(0)),
-            **{name: parse(event[name]) for name, parse in _CHECKED.items()},
-        }
-    )
-    unreadable = F.greatest(*(event[name].isNotNull() & F.isnull(name) for name in _CHECKED))
-    rejected_text = F.coalesce("broken_text", F.when(unreadable, F.to_xml(event, {"rowTag": "event"})))
-    return decoded.select(*EVENT_KEY, *EVENT_COLUMNS, rejected_text.alias("rejected_text")).withColumn(
-        "quarantined", F.isnotnull("rejected_text")
-    )
+    documents = files.where(F.col("file_path").endswith(".xml")).select("file_path", "file_text").fillna("")
+    events = documents.mapInArrow(_read_documents, from_arrow_schema(_RAW_EVENTS))
+    typed = {name: parse(F.col(name)) for name, parse in _CHECKED.items()}
+    unreadable = F.greatest(F.col("event_no") == 0, *(F.isnotnull(name) & typed[name].isNull() for name in typed))
+    judged = events.withColumns({**typed, "quarantined": unreadable})
+    rejected_text = F.when(F.col("quarantined"), F.col("source_text"))
+    return judged.select(*EVENT_KEY, *EVENT_COLUMNS, rejected_text.alias("rejected_text"), "quarantined")
 
 
 def load_provisioning_xml(folder: str, lake: Lakehouse) -> DataFrame:
@@ -88,12 +75,30 @@ def _write_batch(lake: Lakehouse, files: DataFrame, batch_id: int) -> None:
         lake.append_batch(QUARANTINE, rejected.select(*EVENT_KEY, "rejected_text"), batch_id, EVENT_KEY)
 
 
-def _are_well_formed(texts: pd.Series) -> pd.Series:
-    def is_well_formed(text: str) -> bool:
-        try:
-            expat.ParserCreate().Parse(text, True)
-        except expat.ExpatError:
-            return False
-        return True
+def _read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    events = chain.from_iterable(_raw_events(**file) for batch in batches for file in batch.to_pylist())
+    while some := list(islice(events, _EVENTS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, _RAW_EVENTS)
+
 
-    return texts.fillna("").map(is_well_formed)
+def _raw_events(file_path: str, file_text: str) -> Iterator[dict]:
+    """One parser decides both form and content. It expands the file's own entities and never fetches others.
+
+    Spark's XML reader would not do: it stops at the end of the root, ignores case and knows no declared entities.
+    """
+    tree, parser = ElementTree.TreeBuilder(), expat.ParserCreate()
+    parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = tree.start, tree.end, tree.data
+    try:
+        parser.Parse(file_text, True)
+    except expat.ExpatError:
+        yield {"file_path": file_path, "event_no": 0, "source_text": file_text}
+        return
+    for number, event in enumerate(tree.close().findall("event"), start=1):
+        values = {name: event.attrib[name] for name in ATTRIBUTES if name in event.attrib}
+        values |= {child.tag: "".join(child.itertext()) for child in event if child.tag in CHILDREN}
+        yield {name: value.strip(_WHITE_SPACE) for name, value in values.items()} | {
+            "file_path": file_path,
+            "event_no": number,
+            "resource_count": len(event.findall("resource")),
+            "source_text": ElementTree.tostring(event, "unicode"),
+        }

@@ -1,5 +1,7 @@
 """Control over how often Spark evaluates an expression."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def evaluated_once(value: Column) -> Column:
     column. It does not push them below a generator.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed only once however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]

@@ -1,56 +1,107 @@
-"""Strict JSON decoding with Spark's own parser."""
+"""Strict JSON decoding with Spark's own parser, which loses neither a member's type nor its digits.
+
+Read as strings, `"7"` and `7` would look alike, and `1e3` would pass through a double. So the text is marked
+before it is parsed: every string gets an apostrophe in front, and every number is put in quotes. A member then
+comes out as a marked value, whose first character tells its type. The `json_...` functions read such values.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trunkline.functions.evaluation import let
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
-_PLAIN_NUMBER = r"-?(?:0|[1-9]\d{0,17})(?:\.\d{1,18})?"
+_TYPE_BY_FIRST_CHARACTER = {"'": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
-def parse_object(text: Column, object_type: str) -> Column:
-    """Decode `text` as the given struct or map type; null unless it is exactly one complete JSON object.
+def parse_object(text: Column, names: Sequence[str]) -> Column:
+    """A struct of the named members' marked values; null unless `text` is exactly one complete JSON object."""
+    fields = "".join(f"`'{name}`: string, " for name in names)
 
-    `from_json` stops at the end of the first value and ignores whatever follows. Reading the text as the
-    first item of a two-item array makes the parser go through all of it. Declare members as `string` or
-    `variant`, which accept any value, so that one odd member cannot void the others.
-    """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",{}]}"))
-    decoded = F.from_json(wrapped, f"items array<{object_type}>, fault string", _STRICT)
-    # The parser carries on after a fault inside a member. A pass that converts nothing tells if it was bad syntax.
-    well_formed = F.from_json(wrapped, "fault string", _STRICT)["fault"].isNull()
+    def renamed(item: Column) -> Column:
+        return F.struct(*(item[f"'{name}"].alias(name) for name in names))
 
-    def first_item(result: Column) -> Column:
-        return F.when((F.size(result["items"]) == 2) & (result["fault"].isNull() | well_formed), result["items"][0])
+    return _parse(text, f"struct<{fields}end: string>", renamed)
+
+
+def object_members(text: Column) -> Column:
+    """Like `parse_object`, but a map of all members. One that is written twice has its last value."""
 
-    # Inside a lambda the result can be mentioned several times without being parsed again.
-    return F.transform(F.array(decoded), first_item)[0]
+    def last_of_each_name(members: Column) -> Column:
+        last = F.filter(members, lambda member, at: ~F.get(members, at + 1)["name"].eqNullSafe(member["name"]))
+        return F.map_from_entries(F.transform(last, lambda member: member.dropFields("at")))
+
+    def numbered(entry: Column, at: Column) -> Column:
+        return F.struct(_unmarked(entry["key"]).alias("name"), at.alias("at"), entry["value"].alias("value"))
+
+    def as_map(item: Column) -> Column:
+        return let(F.sort_array(F.transform(F.map_entries(item), numbered)), last_of_each_name)
+
+    return _parse(text, "map<string, string>", as_map)
 
 
 def member_text(text: Column, name: str) -> Column:
-    """A top-level member of a JSON object as text, without the quotes of a string. `name` is a plain word.
+    """The `json_text` of a top-level member of a JSON object. `name` is a plain word.
 
     Starting the parser costs several times as much as reading a short object, so two common cases skip it:
-    texts that cannot hold the member, and flat, compact objects in which it is a plain number.
+    texts that cannot hold the member, and flat, compact objects in which it is a number.
     """
-    other = rf'(?!"{name}"){_PLAIN_STRING}:(?:{_PLAIN_STRING}|{_PLAIN_NUMBER})'
-    flat_object = rf'^\{{(?:{other},)*+"{name}":({_PLAIN_NUMBER})(?:,{other})*+\}}\z'
+    other = rf'(?!"{name}"){_PLAIN_STRING}:(?:{_PLAIN_STRING}|{_NUMBER})'
+    flat_object = rf'^\{{(?:{other},)*+"{name}":({_NUMBER})(?:,{other})*+\}}\z'
     plain = F.get(F.regexp_extract_all(text, F.lit(flat_object)), 0)
-    parsed = parse_object(text, f"struct<{name}: variant>")[name].try_cast("string")
+    parsed = let(parse_object(text, [name])[name], json_text)
     # An escape sequence might spell the name.
     return F.when(text.contains(name) | text.contains("\\u"), F.coalesce(plain, parsed))
 
 
 def json_type(value: Column) -> Column:
-    """A variant's JSON type: string, number, boolean, object, array, or "null" if it is null or absent."""
-    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return (
-        F.when(value.isNull() | F.is_variant_null(value), "null")
-        .when(spark_type.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(spark_type))
-        .otherwise("number")
-    )
+    """String, number, boolean, object, array, or "null" if the value is null or absent."""
+    others = (F.when(value.startswith(first), kind) for first, kind in _TYPE_BY_FIRST_CHARACTER.items())
+    return F.coalesce(F.when(value.isNull(), "null"), *others, F.lit("number"))
+
+
+def json_string(value: Column) -> Column:
+    """The content of a string; null for any other value."""
+    return F.when(value.startswith("'"), _unmarked(value))
+
+
+def json_text(value: Column) -> Column:
+    """The content of a string, or any other value as compact JSON with its numbers as they were written."""
+    string_or_number = rf""""(?:'({_CHARACTERS})(")|([^"]*+)")"""
+    return F.coalesce(json_string(value), F.regexp_replace(value, string_or_number, "$2$1$2$3"))
 
 
 def json_integer(value: Column) -> Column:
-    """A variant that is a JSON integer of at most 64 bits; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+    """An integer of at most 64 bits; null for any other value."""
+    return F.when(value.rlike(r"^-?\d+\z"), value.try_cast("long"))
+
+
+def json_length(value: Column) -> Column:
+    """The length of an array; null for any other value."""
+    return F.when(value.startswith("["), F.json_array_length(value))
+
+
+def _unmarked(string: Column) -> Column:
+    return F.substr(string, F.lit(2))
+
+
+def _parse(text: Column, item_type: str, convert: Callable[[Column], Column]) -> Column:
+    """Parse `text` as the first of two items of an array.
+
+    `from_json` ignores whatever follows the first value, so the second item proves that the parser went through
+    all of the text. The text cannot supply that item itself, since its name is not marked.
+    """
+    marked = F.regexp_replace(text, rf'"({_CHARACTERS}"?)', "\"'$1")
+    marked = F.regexp_replace(marked, rf'\G((?:[^"\d-]++|"{_CHARACTERS}")*+)({_NUMBER})(?!\s*+:)', '$1"$2"')
+    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":"here"}]}'))
+
+    def first_item(result: Column) -> Column:
+        first, second = (F.get(result["items"], at) for at in (0, 1))
+        return F.when(result["fault"].isNull() & first.isNotNull() & second["end"].isNotNull(), convert(first))
+
+    return let(F.from_json(wrapped, f"items array<{item_type}>, fault string", _STRICT), first_item)

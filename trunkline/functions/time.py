@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from trunkline.defaults import Period
+from trunkline.functions.evaluation import let
 from trunkline.functions.numbers import floor_div
 
 # Durations in microseconds, the resolution of Spark timestamps.
@@ -17,11 +18,13 @@ DAY = 24 * HOUR
 # Options under which timestamps pass through JSON and CSV unchanged. By default they lose their microseconds.
 EXACT_TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+# The basic and the extended form of ISO 8601.
 _ISO_TIME = (
-    r"^(\d{4}-\d\d-\d\d)"  # day
-    r"(?:[T ](\d\d:\d\d)(:\d\d(?:[.,]\d+)?)?"  # hour and minute, then seconds
+    r"^(\d{4})-?(?:(\d\d)-?(\d\d)|(\d{3})|W(\d\d)-?([1-7]))"  # year; month and day, ordinal day, or week and weekday
+    r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d(?:[.,]\d+)?))?)?"  # hour, minute, second
     r"(Z|[+-]\d\d(?::?\d\d)?)?)?\z"  # offset
 )
+_ISO_PARTS = 10
 _COMPLETE_ISO_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 _FIRST_EPOCH_SECOND = -62_135_596_800  # 0001-01-01T00:00:00Z
 _LAST_EPOCH_SECOND = 253_402_300_799  # 9999-12-31T23:59:59Z
@@ -69,15 +72,24 @@ def parse_iso_time(text: Column) -> Column:
     A bare cast would also accept "2024" or "10:30", and would read times in the session's zone.
     """
 
-    def part(group: int, default: str) -> Column:
-        found = F.regexp_extract(text, _ISO_TIME, group)
-        return F.when(found != "", found).otherwise(default)
-
-    completed = F.concat(
-        part(1, ""), F.lit("T"), part(2, "00:00"), F.translate(part(3, ":00"), ",", "."), part(4, "Z")
-    )
-    spelled_out = F.when(text.rlike(_COMPLETE_ISO_TIME), text).when(text.rlike(_ISO_TIME), completed)
-    return spelled_out.try_cast("timestamp")
+    def completed(parts: Column) -> Column:
+        year, month, day, ordinal, week, weekday, *clock, offset = (
+            F.nullif(parts[number], F.lit("")) for number in range(_ISO_PARTS)
+        )
+        new_year = F.make_date(year, F.lit(1), F.lit(1))
+        by_ordinal = F.date_add(new_year, ordinal.cast("int") - 1)
+        first_monday = F.next_day(F.date_sub(new_year, 4), "Monday")
+        by_week = F.date_add(first_monday, 7 * week.cast("int") + weekday.cast("int") - 8)
+        calendar_day = F.coalesce(
+            F.concat(year, F.lit("-"), month, F.lit("-"), day),
+            F.when(F.year(by_ordinal) == year, by_ordinal).when(F.weekofyear(by_week) == week, by_week).cast("string"),
+        )
+        time = F.concat_ws(":", *(F.coalesce(part, F.lit("00")) for part in clock))
+        return F.concat(calendar_day, F.lit("T"), F.translate(time, ",", "."), F.coalesce(offset, F.lit("Z")))
+
+    groups = " ".join(f"${number + 1}" for number in range(_ISO_PARTS))
+    spelled_out = let(F.split(F.regexp_replace(text, _ISO_TIME, groups), " "), completed)
+    return F.when(text.rlike(_COMPLETE_ISO_TIME), text).when(text.rlike(_ISO_TIME), spelled_out).try_cast("timestamp")
 
 
 def from_epoch_seconds(seconds: Column) -> Column:

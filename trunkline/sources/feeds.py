@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trunkline.functions.evaluation import evaluated_once
 
-MESSAGE_SCHEMA = "sequence_number long, enqueued_time timestamp, body binary"
+MESSAGE_SCHEMA = "partition_id int, sequence_number long, enqueued_time timestamp, body binary"
 # What the live jobs read of a new ticket, and of an entry in the change log of the services.
 TICKET_SCHEMA = "ticket_id long, service_id long, created_date timestamp"
 CHANGE_SCHEMA = (
@@ -48,6 +48,7 @@ def as_messages(records: DataFrame, broker: str) -> DataFrame:
     """Rename a connector's columns. Positions are unique only within one partition of the broker."""
     position, arrival, payload = BROKER_COLUMNS[broker]
     return records.select(
+        F.col("partition").cast("int").alias("partition_id"),
         F.col(position).cast("long").alias("sequence_number"),
         F.col(arrival).alias("enqueued_time"),
         F.col(payload).alias("body"),

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trunkline.operators.skew import shuffle_partitions
+from trunkline.storage.scratch import materialize
 
 _ENTRY_SCHEMA = "file_path string, modified_at timestamp, is_folder boolean"
-# This many levels are listed one at a time and dealt out anew; below them a task walks whole subtrees.
-_FAN_OUT_LEVELS = 2
+# One job lists this many levels, before it is checked whether there are deeper ones.
+_LEVELS_PER_JOB = 3
 _ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 32 * 2**20
 
@@ -31,15 +32,22 @@ def open_folder(folder: str) -> fs.FileSystem:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative `file_path` and `modified_at` of every file at any depth under an absolute folder."""
+    """The relative `file_path` and `modified_at` of every file at any depth under an absolute folder.
+
+    The subfolders of every level are dealt out anew, so no task walks a whole subtree.
+    """
     entries = spark.range(1, numPartitions=1).select(
         F.lit("").alias("file_path"),
         F.lit(None).cast("timestamp").alias("modified_at"),
         F.lit(True).alias("is_folder"),
     )
-    for _ in range(_FAN_OUT_LEVELS):
-        entries = _spread(_open_subfolders(entries, folder, recursive=False))
-    return _open_subfolders(entries, folder, recursive=True).where(~F.col("is_folder")).drop("is_folder")
+    while True:
+        for _ in range(_LEVELS_PER_JOB - 1):
+            entries = _spread(_open_subfolders(entries, folder))
+        entries = materialize(_open_subfolders(entries, folder))
+        if entries.where("is_folder").isEmpty():
+            return entries.drop("is_folder")
+        entries = _spread(entries)
 
 
 def read_files(files: DataFrame, folder: str) -> DataFrame:
@@ -66,13 +74,13 @@ def _spread(entries: DataFrame) -> DataFrame:
     return entries.repartition(shuffle_partitions(entries.sparkSession), "file_path")
 
 
-def _open_subfolders(entries: DataFrame, folder: str, recursive: bool) -> DataFrame:
+def _open_subfolders(entries: DataFrame, folder: str) -> DataFrame:
     """Replace each folder among the entries by its content."""
 
     def content(file_system: fs.FileSystem, entry: dict) -> Iterable[dict]:
         if not entry["is_folder"]:
             return [entry]
-        return map(_entry, file_system.get_file_info(fs.FileSelector(entry["file_path"], recursive=recursive)))
+        return map(_entry, file_system.get_file_info(fs.FileSelector(entry["file_path"])))
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system = open_folder(folder)
