@@ -5,26 +5,44 @@ from functools import partial
 
 import pytest
 
-from tests.support import CrashingLakehouse, assert_same_rows, at, frame, sql_result, tuples, write_exports
-from trunkline.bronze.alarms import ALARMS, start_alarm_ingestion
+from tests.support import (
+    CrashingLakehouse,
+    assert_same_rows,
+    at,
+    frame,
+    session_settings,
+    sql_result,
+    tuples,
+    write_exports,
+)
+from trunkline.bronze.alarms import ALARMS, decode_messages, start_alarm_ingestion
 from trunkline.definitions import definition
 from trunkline.functions.alarms import is_timely
 from trunkline.gold.incremental import seed_metrics, start_metric_updates
 from trunkline.gold.network import NETWORK_METRICS
+from trunkline.silver.alarms import enrich_alarms
 from trunkline.silver.inventory import inventoried_elements
 from trunkline.sources.exports import Exports
 from trunkline.storage.lakehouse import Table
 from trunkline.streaming import ticket_matches
 from trunkline.streaming.bursts import BURSTS, start_burst_detection
-from trunkline.streaming.deduplication import PASSED_ALARMS, start_deduplication
+from trunkline.streaming.deduplication import passed_alarms, start_deduplication
 from trunkline.streaming.enrichment import LIVE_ALARMS, start_enrichment
 from trunkline.streaming.health_alerts import HEALTH_ALERTS, start_health_alerts
 from trunkline.streaming.hourly_counts import HOURLY_COUNTS, UNTIMELY_ALARMS, start_hourly_counts
+from trunkline.streaming.lateness import late_table
 from trunkline.streaming.live_table import LiveTable
 from trunkline.streaming.open_alarms import OPEN_ALARMS, start_open_alarms
+from trunkline.streaming.partitioned_feed import (
+    ENRICHED_BROKER_ALARMS,
+    find_gaps,
+    land_deliveries,
+    start_partitioned_ingestion,
+)
 from trunkline.streaming.replay import History, Replay
 from trunkline.streaming.replica import REPLICA, start_replication
 from trunkline.streaming.runner import STREAM_DEFAULTS
+from trunkline.streaming.state import DISORDER_SETTING
 
 
 @pytest.fixture(scope="module")
@@ -94,6 +112,36 @@ def test_enrichment(lake, sample):
     assert_as_defined(lake.read(LIVE_ALARMS), "stream_alarm_enrichment", sample)
 
 
+def test_equal_positions_in_two_partitions_survive_a_half_landed_batch(spark, lake, sample):
+    schema = "partition_id int, sequence_number long, enqueued_time timestamp, body binary"
+    messages = frame(spark, schema, [(0, 5, at(), b"{}"), (1, 5, at(), b"{}")])
+    half = enrich_alarms(decode_messages(messages.where("partition_id = 0")), sample.read("network_elements"))
+    lake.append_batch(LIVE_ALARMS, half, 0)
+    feed = Replay([History(messages, "sequence_number")], cuts=[5])
+    feed.release(0)
+    start_enrichment(*feed.streams, sample, lake).awaitTermination()
+    assert tuples(lake.read(LIVE_ALARMS), "partition_id", "sequence_number") == [(0, 5), (1, 5)]
+
+
+def test_partitioned_feed(lake, sample):
+    deliveries = History(sample.read("broker_deliveries"), "delivery_id")
+    run_with_crashes(partial(start_partitioned_ingestion, tables=sample), lake, deliveries)
+    assert_as_defined(lake.read(ENRICHED_BROKER_ALARMS), "ingest_partitioned_feed", sample)
+
+
+def test_first_delivery_decides_and_only_numbers_never_received_are_gaps(spark, lake, sample):
+    places = [(0, 5), (1, 5), (0, 5), (0, 2**40), (0, 1), (1, 5), (1, 6), (0, 3)]
+    deliveries = frame(spark, "broker_deliveries", [(n, *place, at(days=n), None) for n, place in enumerate(places)])
+    for batch_id, part in ((0, "delivery_id = 0"), (0, "delivery_id < 4"), (1, "delivery_id >= 4")):
+        land_deliveries(lake, sample, deliveries.where(part), batch_id)
+    assert tuples(lake.read(ENRICHED_BROKER_ALARMS), "delivery_id") == [(0,), (1,), (3,), (4,), (6,), (7,)]
+    assert tuples(find_gaps(deliveries)) == [
+        (0, 2, 2, 1, at(days=4), at(days=7)),
+        (0, 4, 4, 1, at(days=7), at()),
+        (0, 6, 2**40 - 1, 2**40 - 6, at(), at(days=3)),
+    ]
+
+
 def test_health_alerts(lake, sample):
     run_with_crashes(partial(start_health_alerts, tables=sample), lake, message_history(sample))
     assert_as_defined(lake.read(HEALTH_ALERTS), "stream_health_alerts", sample)
@@ -108,7 +156,31 @@ def test_metric_updates(lake, sample):
 
 def test_deduplication(lake, borderline):
     run_with_crashes(start_deduplication, lake, alarm_history(borderline), batches=3)
-    assert_as_defined(lake.read(PASSED_ALARMS), "stream_alarm_dedup", borderline)
+    assert_as_defined(passed_alarms(lake), "stream_alarm_dedup", borderline)
+
+
+def drain_batches(spark, lake, start, *batches):
+    """Drain lists of (alarm id, severity, hour of arrival) one after the other."""
+    schema = "alarm_id string, severity string, event_time timestamp, ingestion_time timestamp, batch int"
+    rows = [(*alarm, at(hours=hour), at(hours=hour), n) for n, batch in enumerate(batches) for *alarm, hour in batch]
+    alarms = frame(spark, schema, rows).selectExpr("*", "'LINK_DOWN' AS alarm_type", "'1' AS equipment_id")
+    feed = Replay([History(alarms, "batch")], cuts=range(len(batches) - 1))
+    for instalment in feed.instalments:
+        feed.release(instalment)
+        start(*feed.streams, lake).awaitTermination()
+
+
+def test_tie_across_batches_is_settled_by_the_values(spark, lake):
+    batches = [("a", "MINOR", 0), ("b", "MAJOR", 0)], [("a", "CRITICAL", 0), ("b", None, 0), ("c", "MINOR", 1)]
+    drain_batches(spark, lake, start_deduplication, *batches)
+    assert tuples(passed_alarms(lake), "alarm_id", "severity") == [("a", "CRITICAL"), ("b", "MAJOR"), ("c", "MINOR")]
+
+
+def test_rows_beyond_the_configured_disorder_are_kept_in_a_table(spark, lake):
+    batches = [("newest", "MINOR", 500)], [("in time", "MINOR", 490), ("late", "MINOR", 489), ("lost", "MINOR", 0)]
+    with session_settings(spark, {DISORDER_SETTING: "10"}):
+        drain_batches(spark, lake, start_burst_detection, *batches)
+    assert tuples(lake.read(late_table("alarm_bursts")), "alarm_id") == [("late",), ("lost",)]
 
 
 def test_hourly_counts(lake, borderline):

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from trunkline.functions.alarms import is_critical, is_timely
 from trunkline.sources.exports import read_table
 from trunkline.storage.lakehouse import Lakehouse, Table
+from trunkline.streaming.lateness import Batch, start_aggregation
 from trunkline.streaming.live_table import LiveTable
 from trunkline.streaming.replay import History, replay
-from trunkline.streaming.runner import start_stream
 from trunkline.streaming.state import with_event_watermark
 
 BURSTS = LiveTable(Table("gold", "alarm_bursts"), key=("equipment_id", "window_start"))
@@ -32,7 +32,11 @@ def burst_windows(alarms: DataFrame) -> DataFrame:
 
 def start_burst_detection(alarms: DataFrame, lake: Lakehouse, interval: str | None = None) -> StreamingQuery:
     """Publish a burst as soon as it reaches the limit, and keep its counts current while it grows."""
-    return start_stream(burst_windows(alarms), lake, "alarm_bursts", partial(BURSTS.apply, lake), interval, "update")
+    return start_aggregation(alarms, burst_windows(alarms), lake, "alarm_bursts", _write_batch, interval)
+
+
+def _write_batch(lake: Lakehouse, batch: Batch) -> None:
+    BURSTS.apply(lake, batch.updates, batch.number)
 
 
 def stream_alarm_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,23 +7,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trunkline.functions.time import DAY, micros_between
+from trunkline.operators.rows import first_per_key, union_all
 from trunkline.sources.exports import read_table
-from trunkline.storage.lakehouse import Lakehouse, Table
+from trunkline.storage.lakehouse import BATCH_ID, Lakehouse, Table
+from trunkline.streaming.lateness import Batch, start_aggregation
 from trunkline.streaming.replay import History, replay
-from trunkline.streaming.runner import start_stream
 from trunkline.streaming.state import first_seen_now, with_arrival_watermark, with_batch_time
 
 PASSED_ALARMS = Table("silver", "deduplicated_alarms")
+# The passing alarms of the newest instant, which a copy with the same arrival in the next batch can still displace.
+HELD_ALARMS = PASSED_ALARMS.sibling("held")
 PASSED_COLUMNS = ("alarm_id", "severity", "alarm_type", "equipment_id", "event_time", "ingestion_time")
+_TIE = ["alarm_id", "ingestion_time"]
 _TIE_BREAKERS = ("event_time", "severity", "alarm_type", "equipment_id")
 
 
 def passing_alarms(alarms: DataFrame) -> DataFrame:
-    """Pass an alarm at once unless its id arrived, passed or not, in the 24 hours before.
+    """The alarms whose id did not arrive, passed or not, in the 24 hours before, and whether each `is_new`.
 
     `dropDuplicatesWithinWatermark` would not do: it counts from the first copy, and here every copy renews
     the memory. Only an id's first row of a day can pass, so the state of each pair of days is that row and
-    the last arrival of the day before. Alarms without an id all pass.
+    the last arrival of the day before.
     """
     arrival = F.col("ingestion_time")
     second_day = micros_between("days.start", arrival) >= DAY
@@ -40,14 +44,33 @@ def passing_alarms(alarms: DataFrame) -> DataFrame:
         )
     )
     forgotten = F.isnull("last_arrival") | (micros_between("last_arrival", "first.ingestion_time") > DAY)
-    passing = openers.where(F.col("is_new") & forgotten).select("alarm_id", "first.*")
-    return passing.select(*PASSED_COLUMNS).unionByName(alarms.where(F.isnull("alarm_id")).select(*PASSED_COLUMNS))
+    passing = openers.where(F.isnotnull("first") & forgotten).select("alarm_id", "first.*", "is_new")
+    return passing.select(*PASSED_COLUMNS, "is_new")
 
 
 def start_deduplication(alarms: DataFrame, lake: Lakehouse, interval: str | None = None) -> StreamingQuery:
-    """Append the passing alarms of a stream that is in order of arrival."""
-    write_batch = partial(lake.append_batch, PASSED_ALARMS)
-    return start_stream(passing_alarms(alarms), lake, "alarm_deduplication", write_batch, interval, "update")
+    """Append the passing alarms of a stream that is in order of arrival. Alarms without an id all pass."""
+    return start_aggregation(alarms, passing_alarms(alarms), lake, "alarm_deduplication", _write_batch, interval)
+
+
+def passed_alarms(lake: Lakehouse) -> DataFrame:
+    """All alarms that have passed so far, those still held included."""
+    settled = lake.read(PASSED_ALARMS).where(F.col(BATCH_ID) <= lake.properties(HELD_ALARMS)["last_batch"])
+    return settled.select(*PASSED_COLUMNS).unionByName(lake.read(HELD_ALARMS))
+
+
+def _write_batch(lake: Lakehouse, batch: Batch) -> None:
+    if lake.has_batch(HELD_ALARMS, batch.number):
+        return
+    passing = batch.updates.where("is_new")
+    if lake.exists(HELD_ALARMS):
+        held = lake.read(HELD_ALARMS)
+        rivals = union_all([held, batch.updates.join(held, _TIE, "left_semi")])
+        passing = union_all([passing, first_per_key(rivals, _TIE, [*map(F.asc_nulls_last, _TIE_BREAKERS)])])
+    settled = F.unix_micros("ingestion_time") < F.lit(batch.newest_arrival)
+    final = union_all([passing.where(settled), batch.alarms.where(F.isnull("alarm_id"))])
+    lake.append_batch(PASSED_ALARMS, final.select(*PASSED_COLUMNS), batch.number)
+    lake.overwrite(HELD_ALARMS, passing.where(~settled).select(*PASSED_COLUMNS), last_batch=batch.number)
 
 
 def stream_alarm_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,4 +78,4 @@ def stream_alarm_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.sandbox(spark)
     history = History(read_table(spark, data_dir, "network_events").drop("details"), "ingestion_time")
     replay(partial(start_deduplication, lake=lake), history)
-    return lake.read(PASSED_ALARMS).select(*PASSED_COLUMNS)
+    return passed_alarms(lake)

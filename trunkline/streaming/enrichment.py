@@ -26,7 +26,7 @@ def start_enrichment(
 
     def write_batch(alarms: DataFrame, batch_id: int) -> None:
         enriched = enrich_alarms(alarms, tables.read("network_elements"))
-        lake.append_batch(LIVE_ALARMS, enriched, batch_id, key=["sequence_number", "ingestion_time"])
+        lake.append_batch(LIVE_ALARMS, enriched, batch_id, key=["partition_id", "sequence_number", "ingestion_time"])
 
     return start_stream(decode_messages(messages), lake, "alarm_enrichment", write_batch, interval)
 

@@ -10,9 +10,8 @@ from trunkline.functions.alarms import event_category, is_critical, is_timely
 from trunkline.operators.rows import union_all
 from trunkline.sources.exports import read_table
 from trunkline.storage.lakehouse import Lakehouse, Table
-from trunkline.storage.scratch import cached
+from trunkline.streaming.lateness import Batch, start_aggregation
 from trunkline.streaming.replay import History, replay
-from trunkline.streaming.runner import start_stream
 from trunkline.streaming.state import first_seen_now, with_batch_time, with_event_watermark
 
 HOURLY_COUNTS = Table("gold", "live_hourly_counts")
@@ -40,21 +39,17 @@ def start_hourly_counts(alarms: DataFrame, lake: Lakehouse, interval: str | None
 
     Both come from one stream with one checkpoint, so every alarm is accounted for in exactly one of them.
     """
-    untimely = alarms.where(~is_timely()).select(F.struct("*").alias("untimely"))
-    both = union_all([sightings(alarms.where(is_timely())), untimely])
-    return start_stream(both, lake, "hourly_counts", partial(_write_batch, lake), interval, "update")
+    counted = sightings(alarms.where(is_timely()))
+    return start_aggregation(alarms, counted, lake, "hourly_counts", _write_batch, interval)
 
 
-def _write_batch(lake: Lakehouse, batch: DataFrame, batch_id: int) -> None:
-    with cached(batch):
-        lake.append_batch(UNTIMELY_ALARMS, batch.where(F.isnotnull("untimely")).select("untimely.*"), batch_id)
-        if lake.has_batch(HOURLY_COUNTS, batch_id):
-            return
-        parts = [batch.where(F.isnull("untimely"))]
-        if lake.exists(HOURLY_COUNTS):
-            parts.append(lake.read(HOURLY_COUNTS))
-        totals = union_all(parts).groupBy(*_GROUP).agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        lake.overwrite(HOURLY_COUNTS, totals, last_batch=batch_id)
+def _write_batch(lake: Lakehouse, batch: Batch) -> None:
+    lake.append_batch(UNTIMELY_ALARMS, batch.alarms.where(~is_timely()), batch.number)
+    if lake.has_batch(HOURLY_COUNTS, batch.number):
+        return
+    parts = [batch.updates, lake.read(HOURLY_COUNTS)] if lake.exists(HOURLY_COUNTS) else [batch.updates]
+    totals = union_all(parts).groupBy(*_GROUP).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    lake.overwrite(HOURLY_COUNTS, totals, last_batch=batch.number)
 
 
 def stream_hourly_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:

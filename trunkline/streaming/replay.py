@@ -27,12 +27,15 @@ class History(NamedTuple):
 
 
 class Replay:
-    """Releases histories as streams in consecutive instalments, all cut at the same points of arrival."""
+    """Releases histories as streams in consecutive instalments, all cut at the same points of arrival.
 
-    def __init__(self, histories: Sequence[History], batches: int = DEFAULT_BATCHES):
+    An instalment ends with each of `cuts`. Without them there are `batches` instalments of like size.
+    """
+
+    def __init__(self, histories: Sequence[History], batches: int = DEFAULT_BATCHES, cuts: Sequence[float] = ()):
         self.spark = histories[0].rows.sparkSession
         positions = union_all(history.rows.select(history.position().alias("at")) for history in histories)
-        cuts = positions.approxQuantile("at", [step / batches for step in range(1, batches)], 0.01)
+        cuts = cuts or positions.approxQuantile("at", [step / batches for step in range(1, batches)], 0.01)
         self.instalments = range(len(cuts) + 1)
         self._folders = [self._stage(history, cuts) for history in histories]
         self.streams = [

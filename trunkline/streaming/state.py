@@ -1,19 +1,24 @@
 """Watermarks and emit-once flags for streaming aggregations."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trunkline.functions.alarms import CLOCK_TOLERANCE
 from trunkline.functions.time import HOUR
 
-# How far the partitions of a broker may drift apart before rows count as too late.
-ARRIVAL_DISORDER = 6 * HOUR
+DISORDER_SETTING = "spark.trunkline.arrivalDisorderHours"
+DEFAULT_DISORDER_HOURS = 6
 _BATCH_TIME = "_batch_time"
 
 
+def arrival_disorder(spark: SparkSession) -> int:
+    """How many microseconds the partitions of a broker may drift apart before rows count as too late."""
+    return round(float(spark.conf.get(DISORDER_SETTING, None) or DEFAULT_DISORDER_HOURS) * HOUR)
+
+
 def with_arrival_watermark(alarms: DataFrame) -> DataFrame:
     """Let state that is keyed by a window of `ingestion_time` expire."""
-    return alarms.withWatermark("ingestion_time", f"{ARRIVAL_DISORDER} microseconds")
+    return alarms.withWatermark("ingestion_time", f"{arrival_disorder(alarms.sparkSession)} microseconds")
 
 
 def with_event_watermark(timely_alarms: DataFrame) -> DataFrame:
@@ -22,7 +27,8 @@ def with_event_watermark(timely_alarms: DataFrame) -> DataFrame:
     One clock may be a whole tolerance ahead and the next a whole tolerance behind, so the delay is twice
     that. Untimely alarms must be filtered out first, or a single wild clock would expire everything.
     """
-    return timely_alarms.withWatermark("event_time", f"{2 * CLOCK_TOLERANCE + ARRIVAL_DISORDER} microseconds")
+    delay = 2 * CLOCK_TOLERANCE + arrival_disorder(timely_alarms.sparkSession)
+    return timely_alarms.withWatermark("event_time", f"{delay} microseconds")
 
 
 def with_batch_time(stream: DataFrame) -> DataFrame:

@@ -21,10 +21,11 @@ from trunkline.sources.database import TableSource
 from trunkline.sources.exports import Exports
 from trunkline.storage.lakehouse import BATCH_ID, Lakehouse, Table
 from trunkline.storage.scratch import cached
+from trunkline.streaming.lateness import keep_late_rows
 from trunkline.streaming.live_table import LiveTable
 from trunkline.streaming.replay import History, replay
 from trunkline.streaming.runner import start_stream
-from trunkline.streaming.state import ARRIVAL_DISORDER
+from trunkline.streaming.state import arrival_disorder
 
 MATCHES = LiveTable(Table("gold", "ticket_alarm_matches"), key=("ticket_id",))
 WAITING = Table("silver", "ticket_match_state")
@@ -49,7 +50,10 @@ def start_ticket_matching(
         # Pruning comes first and is not repeated: it may only go by arrivals that have been matched.
         if batch_id > 0 and batch_id % BATCHES_PER_PRUNING == 0 and not lake.has_batch(WAITING, batch_id):
             lake.overwrite(WAITING, _still_needed(lake.read(WAITING)), last_batch=batch_id)
-        lake.append_batch(WAITING, _place_on_elements(batch, tables), batch_id)
+        with cached(batch):
+            for name, side in {"matched_tickets": _is_ticket(), "matched_alarms": ~_is_ticket()}.items():
+                keep_late_rows(lake, name, batch.where(side), F.col("arrival"), batch_id)
+            lake.append_batch(WAITING, _place_on_elements(batch, tables), batch_id)
         with cached(_touched_by_batch(lake.read(WAITING), batch_id)) as rows:
             MATCHES.apply(lake, _match(rows), batch_id)
 
@@ -78,7 +82,8 @@ def _still_needed(waiting: DataFrame) -> DataFrame:
     ).first()
     if newest_ticket is None or newest_alarm is None:
         return waiting
-    oldest_ticket = min(newest_ticket, newest_alarm - CLOCK_TOLERANCE - AFTER_TICKET) - ARRIVAL_DISORDER
+    oldest_ticket = min(newest_ticket, newest_alarm - CLOCK_TOLERANCE - AFTER_TICKET)
+    oldest_ticket -= arrival_disorder(waiting.sparkSession)
     oldest = F.when(_is_ticket(), oldest_ticket).otherwise(oldest_ticket - BEFORE_TICKET)
     return waiting.where(F.col("time") >= oldest)
 
