@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 
 from tests.support import assert_same_rows, at, by_key, records, sql_result, tuples, write_files
-from trunkline.bronze.alarms import ALARMS
+from trunkline.bronze.alarms import ALARMS, feed_lease
 from trunkline.cli import main
 from trunkline.definitions import definition
 from trunkline.gold.customers import CUSTOMER_INSIGHTS
+from trunkline.gold.incremental import start_metric_updates
 from trunkline.gold.network import NETWORK_METRICS
 from trunkline.jobs import find_jobs
 from trunkline.migration.protection import PROTECTED_CUSTOMERS, Secrets, restore_contacts
@@ -20,6 +21,7 @@ from trunkline.plans.refresh import STEPS, RefreshError, Step, run_refresh
 from trunkline.silver.alarms import ENRICHED_ALARMS
 from trunkline.sources.exports import read_table
 from trunkline.streaming.enrichment import LIVE_ALARMS
+from trunkline.streaming.replay import History, Replay
 from trunkline.streaming.replica import REPLICA
 
 EXAMPLE = Path(__file__).parents[1] / "deployment.example.toml"
@@ -71,6 +73,26 @@ def test_two_refreshes_leave_the_business_rows_of_one(spark, lake, deployment, t
     assert (lake.read(ALARMS).count(), lake.read(LIVE_ALARMS).count()) == (history + messages, messages)
 
 
+def test_messages_that_land_during_and_after_a_refresh_count_once(spark, lake, deployment, tiny_dir):
+    assert main(["load-history", deployment, f"{tiny_dir}/network_events.parquet"]) == 0
+    feed = Replay([History(read_table(spark, tiny_dir, "alarm_messages"), "sequence_number")], batches=3)
+
+    def arrive(instalment):
+        feed.release(instalment)
+        start_metric_updates(*feed.streams, lake).awaitTermination()
+        return lake.read(ALARMS)
+
+    snapshots, feeds, _, inventory, _, enrichment, scoring = STEPS[:7]
+    with feed_lease(lake):
+        arrive(0)
+        steps = [snapshots, feeds, inventory, enrichment, Step("meanwhile", lambda _: arrive(1)), scoring]
+        run_refresh(Deployment.load(Path(deployment)).refresh(spark, at()), steps)
+        arrive(2)
+        assert main(["compact", deployment]) == 1
+    metrics = sql_result(definition("incremental_network_metrics"), tiny_dir).drop_columns("previous_health_score")
+    assert_same_rows(spark.table(lake.name(NETWORK_METRICS)), metrics)
+
+
 def test_failure_is_recorded_raised_and_resumed_for_the_same_run_time_only(spark, lake, deployment):
     calls, outcomes = [], iter([False, True, False, True])
 

@@ -1,11 +1,8 @@
 """Delivery to the CRM, the configuration database and dashboard tools."""
 
 import csv
-import io
+import http.client
 import json
-import urllib.error
-import urllib.request
-from contextlib import nullcontext
 from decimal import Decimal
 from types import SimpleNamespace
 
@@ -18,10 +15,11 @@ from trunkline.gold.customers import CUSTOMER_INSIGHTS, customer_insights
 from trunkline.gold.network import NETWORK_METRICS
 from trunkline.sources.exports import read_table
 from trunkline.sync import crm_database
-from trunkline.sync.cmdb import DELIVERY_LOG, HttpReceiver, Pacing, dry_run_receiver, sync_items
+from trunkline.sync.cmdb import DELIVERY_LOG, Delivery, Pacing, sync_items
 from trunkline.sync.crm import ACCOUNT_KEY, LakehouseAccounts, mark_synced, preview_merge, sync_accounts
 from trunkline.sync.crm_database import DatabaseAccounts
 from trunkline.sync.extracts import read_extract, write_extract
+from trunkline.sync.receivers import HttpReceiver, dry_run_receiver, identity
 
 
 def database_copy(accounts, jdbc_url):
@@ -109,12 +107,12 @@ def elements(spark, lake):
 def recorder(path, fail_on=None):
     """A receiver that notes every item in a file, and breaks down when it meets the id `fail_on`."""
 
-    def receive(items):
+    def receive(items, attempts):
         if any(json.loads(item)["cmdb_id"] == fail_on for item in items):
             raise ConnectionError("simulated outage")
         with open(path, "ab", buffering=0) as notes:
             notes.write("".join(f"{item}\n" for item in items).encode())
-        return dry_run_receiver(items)
+        return dry_run_receiver(items, attempts)
 
     return receive
 
@@ -137,45 +135,84 @@ def test_every_item_is_sent_once_and_refusals_are_logged(lake, elements, tmp_pat
         "health_score": 75,
         "last_updated": "2024-01-10T00:00:00.000Z",
     }
-    refusals = lake.read(DELIVERY_LOG).where("NOT delivered")
+    refusals = lake.read(DELIVERY_LOG).where("state = 'REFUSED'")
     assert by_key(refusals, "cmdb_id", "response_text") == {0: "name is required", 1: "name is required"}
 
 
-def test_restart_sends_only_what_was_not_delivered(spark, lake, elements, tmp_path):
+def test_restart_sends_only_what_was_not_settled(spark, lake, elements, tmp_path):
     pacing = Pacing(items_per_wave=400)
     in_last_wave = spark.range(len(elements)).where("pmod(xxhash64(id), 3) = 2").first().id
     with pytest.raises(PySparkException, match="simulated outage"):
         sync_items(lake, recorder(tmp_path / "first", fail_on=in_last_wave), at(), pacing)
-    delivered = set(by_key(lake.read(DELIVERY_LOG).where("delivered"), "cmdb_id", "delivered"))
-    assert len(delivered) > len(elements) / 2
+    settled = set(by_key(lake.read(DELIVERY_LOG), "cmdb_id", "state"))
+    assert len(settled) > len(elements) / 2
 
     answers = sync_items(lake, recorder(tmp_path / "second"), at(), pacing)
-    assert [item["cmdb_id"] for item in received(tmp_path / "second")] == sorted(elements - delivered)
+    assert [item["cmdb_id"] for item in received(tmp_path / "second")] == sorted(elements - settled)
     assert by_key(answers, "cmdb_id", "delivered") == {number: number > 1 for number in elements}
 
 
 def test_changed_items_and_new_runs_are_sent_again(lake, elements, tmp_path):
-    sync_items(lake, dry_run_receiver, at())
+    sync_items(lake, recorder(tmp_path / "first"), at())
     worse = F.when(F.col("element_id") == 5, 0).otherwise(F.col("network_health_score"))
     lake.overwrite(NETWORK_METRICS, lake.read(NETWORK_METRICS).withColumn("network_health_score", worse))
     sync_items(lake, recorder(tmp_path / "changed"), at())
     sync_items(lake, recorder(tmp_path / "next day"), at(days=1))
-    assert [item["cmdb_id"] for item in received(tmp_path / "changed")] == [0, 1, 5]
+    assert [item["cmdb_id"] for item in received(tmp_path / "changed")] == [5]
     assert len(received(tmp_path / "next day")) == len(elements)
 
 
-def test_http_receiver_turns_refusals_into_answers(monkeypatch):
-    def urlopen(request, timeout):
-        assert (request.get_method(), request.get_header("Authorization")) == ("POST", "Bearer made-up")
-        if request.data == b"{}":
-            raise urllib.error.HTTPError(request.full_url, 400, "Bad Request", {}, io.BytesIO(b"no name"))
-        return nullcontext(SimpleNamespace(status=201, reason="Created"))
-
-    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    # The token is made up for the test.
-    receiver = HttpReceiver("https://cmdb.example/items", {"Authorization": "Bearer made-up"})
-    assert receiver(["{}", '{"name": "a"}']) == [(400, "no name"), (201, "Created")]
-    assert "made-up" not in repr(receiver)
+def test_dry_run_settles_nothing_for_a_real_receiver(lake, elements, tmp_path):
+    sync_items(lake, dry_run_receiver, at())
+    sync_items(lake, recorder(tmp_path / "sent"), at())
+    assert len(received(tmp_path / "sent")) == len(elements)
+
+
+def test_passing_faults_are_retried_and_then_drained_from_the_backlog(lake, elements):
+    def unsteady(items, attempts):
+        faults = {2: [None], 3: [500, None, 503, 599], 4: [503] * 9, 5: [499]}
+        scripts = (faults.get(json.loads(item)["cmdb_id"], []) + [200] for item in items)
+        return [(script[attempt - 1], "") for script, attempt in zip(scripts, attempts, strict=True)]
+
+    delivery = Delivery(lake, unsteady, at(), Pacing(first_pause_seconds=0))
+    delivery.send(lake.read(NETWORK_METRICS))
+    delivery.drain_backlog()
+    latest = delivery.latest_answers().where("cmdb_id BETWEEN 2 AND 6")
+    assert tuples(latest, "cmdb_id", "run_no", "attempt", "state") == [
+        (2, 1, 2, "DELIVERED"),
+        (3, 2, 5, "DELIVERED"),
+        (4, 2, 6, "PENDING"),
+        (5, 1, 1, "REFUSED"),
+        (6, 1, 1, "DELIVERED"),
+    ]
+    assert delivery.answers().count() == len(elements) + 1 + 4 + 5
+
+
+def test_http_receiver_turns_refusals_and_timeouts_into_answers(monkeypatch):
+    opened = []
+
+    class Connection(http.client.HTTPConnection):
+        def __init__(self, host, timeout):
+            super().__init__(host)
+            opened.append(host)
+
+        def request(self, method, target, body, headers):
+            assert (method, target, headers["Authorization"]) == ("POST", "/items?key=made-up", "Bearer made-up")
+            self.body = body
+
+        def getresponse(self):
+            if self.body == b"[]":
+                raise TimeoutError
+            return SimpleNamespace(status=400 if self.body == b"{}" else 201, reason="Created", read=lambda: b"no name")
+
+    monkeypatch.setattr(http.client, "HTTPSConnection", Connection)
+    # The key and the token are made up for the test.
+    receiver = HttpReceiver("https://cmdb.example/items?key=made-up", {"Authorization": "Bearer made-up"})
+    answers = receiver(["{}", "[]", '{"name": "a"}'], [1, 1, 1])
+    assert answers == [(400, "no name"), (None, "TimeoutError"), (201, "Created")]
+    assert opened == ["cmdb.example"]
+    assert identity(receiver) == "https://cmdb.example/items"
+    assert "Bearer" not in repr(receiver)
 
 
 def test_awkward_values_survive_both_extract_formats_in_key_order(spark, tmp_path):

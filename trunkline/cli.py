@@ -8,7 +8,7 @@ from datetime import UTC, datetime, time
 from pathlib import Path
 
 from trunkline import jobs
-from trunkline.bronze.alarms import ALARMS, load_alarm_history
+from trunkline.bronze.alarms import ALARMS, feed_lease, load_alarm_history
 from trunkline.migration.compaction import TARGET_FILE_BYTES, compact_table
 from trunkline.plans.deployment import Deployment, DeploymentError
 from trunkline.plans.live import LIVE_JOBS, serve
@@ -51,7 +51,10 @@ def _load_history(arguments: argparse.Namespace) -> None:
 
 def _compact(arguments: argparse.Namespace) -> None:
     lake = _lakehouse(arguments)
-    counts = compact_table(lake, ALARMS, arguments.target_bytes)
+    with feed_lease(lake, wait=False) as idle:
+        if not idle:
+            raise DeploymentError("the alarm feed is being drained; pause the ingestion job to compact its table")
+        counts = compact_table(lake, ALARMS, arguments.target_bytes)
     before, after = counts.groupBy().sum("files_before", "files_after").first()
     print(f"{lake.name(ALARMS)}: {before or 0} files before, {after or 0} after")
 

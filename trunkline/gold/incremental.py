@@ -1,18 +1,21 @@
 """Keeping the network metrics current from new alarms alone."""
 
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trunkline.bronze.alarms import decode_messages
+from trunkline.bronze.alarms import INGESTION, append_alarms, decode_messages, landed_batches, last_landed_batch
 from trunkline.gold.network import NETWORK_METRICS, alarm_figures, combined_figures, score_elements
 from trunkline.operators.rows import union_all, upsert
 from trunkline.silver.alarms import classify_alarms
 from trunkline.silver.inventory import inventoried_elements
 from trunkline.sources.exports import read_tables
 from trunkline.storage.lakehouse import HISTORY_BATCH, Lakehouse, Table
+from trunkline.storage.leases import lease
+from trunkline.storage.scratch import cached, materialize
 from trunkline.streaming.runner import start_stream
 
 FIGURES = Table("gold", "network_alarm_figures")
@@ -20,9 +23,29 @@ FIGURES = Table("gold", "network_alarm_figures")
 
 def seed_metrics(lake: Lakehouse, inventory: DataFrame, history: DataFrame) -> DataFrame:
     """Read the alarm history one last time, and store the metrics with the figures behind them."""
-    figures = alarm_figures(classify_alarms(history)).withColumn("changed_in", F.lit(HISTORY_BATCH))
-    stored = lake.overwrite(FIGURES, figures, last_batch=HISTORY_BATCH)
-    return lake.overwrite(NETWORK_METRICS, score_elements(inventory, stored), last_batch=HISTORY_BATCH)
+    return _store(lake, inventory, alarm_figures(classify_alarms(history)), HISTORY_BATCH)
+
+
+def rebuild_metrics(lake: Lakehouse, inventory: DataFrame, classified: DataFrame, last_batch: int) -> DataFrame:
+    """Seed the metrics anew from the alarms up to `last_batch` of the feed, while the live job may be running.
+
+    That job waits only while the tables are replaced. The batches that it has landed meanwhile are added.
+    """
+    figures = materialize(alarm_figures(classified))
+    with _metrics_lease(lake):
+        if (landed := last_landed_batch(lake)) > last_batch:
+            newer = alarm_figures(classify_alarms(landed_batches(lake, last_batch + 1, landed)))
+            figures = union_all([figures, newer]).groupBy("element_id").agg(*combined_figures())
+        return _store(lake, inventory, figures, max(landed, last_batch))
+
+
+def _store(lake: Lakehouse, inventory: DataFrame, figures: DataFrame, last_batch: int) -> DataFrame:
+    stored = lake.overwrite(FIGURES, figures.withColumn("changed_in", F.lit(last_batch)), last_batch=last_batch)
+    return lake.overwrite(NETWORK_METRICS, score_elements(inventory, stored), last_batch=last_batch)
+
+
+def _metrics_lease(lake: Lakehouse) -> AbstractContextManager[bool]:
+    return lease(lake.spark, lake.checkpoint_folder("metrics_lease"))
 
 
 def fold_alarms(lake: Lakehouse, alarms: DataFrame, batch_id: int) -> None:
@@ -48,8 +71,21 @@ def fold_alarms(lake: Lakehouse, alarms: DataFrame, batch_id: int) -> None:
 
 
 def start_metric_updates(messages: DataFrame, lake: Lakehouse, interval: str | None = None) -> StreamingQuery:
-    """Fold the live feed into metrics that `seed_metrics` has prepared."""
-    return start_stream(decode_messages(messages), lake, "metric_updates", partial(fold_alarms, lake), interval)
+    """Land the feed in bronze, in place of `start_alarm_ingestion`, and fold each batch into seeded metrics.
+
+    Both share one checkpoint, so a message has the same batch number whichever of them meets it.
+    """
+    return start_stream(decode_messages(messages), lake, INGESTION, partial(_land_and_fold, lake), interval)
+
+
+def _land_and_fold(lake: Lakehouse, alarms: DataFrame, batch_id: int) -> None:
+    with cached(alarms):
+        append_alarms(lake, alarms, batch_id)
+        with _metrics_lease(lake):
+            if "last_batch" in lake.properties(NETWORK_METRICS):
+                next_batch = lake.properties(FIGURES)["last_batch"] + 1
+                unfolded = alarms if next_batch >= batch_id else landed_batches(lake, next_batch, batch_id)
+                fold_alarms(lake, unfolded, batch_id)
 
 
 def incremental_network_metrics(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:

@@ -21,9 +21,10 @@ from trunkline.sources.database import Database, TableSource
 from trunkline.sources.exports import Exports
 from trunkline.sources.feeds import CHANGE_SCHEMA, TICKET_SCHEMA, open_feed, open_row_feed
 from trunkline.storage.lakehouse import Lakehouse
-from trunkline.sync.cmdb import HttpReceiver, Pacing, Receiver, dry_run_receiver
+from trunkline.sync.cmdb import Pacing
 from trunkline.sync.crm import AccountStore, LakehouseAccounts
 from trunkline.sync.crm_database import DatabaseAccounts
+from trunkline.sync.receivers import HttpReceiver, Receiver, dry_run_receiver
 
 
 class DeploymentError(ValueError):

@@ -1,13 +1,15 @@
 """The jobs that run around the clock on the feeds of a deployment."""
 
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import ExitStack
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from trunkline.bronze.alarms import ALARM_COLUMNS, decode_messages, start_alarm_ingestion
+from trunkline.bronze.alarms import ALARM_COLUMNS, decode_messages, feed_lease
 from trunkline.bronze.snapshots import StoredSnapshots
+from trunkline.gold.incremental import start_metric_updates
 from trunkline.plans.deployment import Deployment
 from trunkline.sources.database import TableSource
 from trunkline.streaming.bursts import start_burst_detection
@@ -37,7 +39,7 @@ def _standing_tables(deployment: Deployment, spark: SparkSession) -> TableSource
 
 
 LIVE_JOBS = {
-    "ingestion": LiveJob(start_alarm_ingestion, [Deployment.alarm_feed]),
+    "ingestion": LiveJob(start_metric_updates, [Deployment.alarm_feed]),
     "enrichment": LiveJob(start_enrichment, [Deployment.alarm_feed, _standing_tables]),
     "health-alerts": LiveJob(start_health_alerts, [Deployment.alarm_feed, _standing_tables]),
     "deduplication": LiveJob(start_deduplication, [_alarms]),
@@ -52,13 +54,14 @@ LIVE_JOBS = {
 def serve(spark: SparkSession, deployment: Deployment, names: Iterable[str], interval: str | None) -> None:
     """Run the named jobs until all have ended. If one fails, the others are stopped and its error is raised."""
     lake, queries = deployment.lakehouse(spark), []
-    try:
-        for job in (LIVE_JOBS[name] for name in names):
-            queries.append(job.start(*(source(deployment, spark) for source in job.inputs), lake, interval))
+    with ExitStack() as running:
+        for name in names:
+            if name == "ingestion":
+                running.enter_context(feed_lease(lake))
+            start, inputs = LIVE_JOBS[name]
+            queries.append(start(*(source(deployment, spark) for source in inputs), lake, interval))
+            running.callback(queries[-1].stop)
         _await_all(queries)
-    finally:
-        for query in queries:
-            query.stop()
 
 
 def _await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -1,6 +1,7 @@
 """The full refresh: twelve steps from the source systems, through the three layers, to outside systems.
 
 Each step reads what earlier steps have stored, and each can be repeated without losing or doubling rows.
+The live ingestion job may keep running meanwhile.
 """
 
 import logging
@@ -13,24 +14,33 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trunkline.bronze.alarms import ALARM_COLUMNS, ALARMS, start_alarm_ingestion
+from trunkline.bronze.alarms import (
+    ALARMS,
+    INGESTION,
+    feed_lease,
+    landed_batches,
+    last_landed_batch,
+    start_alarm_ingestion,
+)
 from trunkline.bronze.device_files import load_device_files
 from trunkline.bronze.provisioning_json import load_provisioning_json
 from trunkline.bronze.provisioning_xml import load_provisioning_xml
 from trunkline.bronze.snapshots import StoredSnapshots, describe_snapshots, load_snapshots
 from trunkline.gold.customers import CUSTOMER_INSIGHTS, build_insights
-from trunkline.gold.network import NETWORK_METRICS, build_metrics, publish_dashboard
+from trunkline.gold.incremental import rebuild_metrics
+from trunkline.gold.network import publish_dashboard
 from trunkline.gold.operations import REGION_DAY, TICKET_DAY, count_region_days, count_ticket_days
 from trunkline.plans.ledger import FAILURE, SUCCESS, RunResult, StepResult, failed_step, record_run
 from trunkline.session import run_concurrently
-from trunkline.silver.alarms import ENRICHED_ALARMS, enrich_alarms
+from trunkline.silver.alarms import ENRICHED_ALARMS, enrich_alarms, store_enriched_alarms
 from trunkline.silver.customers import CUSTOMER_360, CUSTOMER_TABLES, build_customer_360
 from trunkline.silver.inventory import INVENTORY, build_inventory, store_inventory
 from trunkline.sources.database import TableSource
-from trunkline.storage.lakehouse import LAYERS, Lakehouse
-from trunkline.sync.cmdb import Pacing, Receiver, sync_items
+from trunkline.storage.lakehouse import HISTORY_BATCH, LAYERS, Lakehouse
+from trunkline.sync.cmdb import Pacing, sync_items
 from trunkline.sync.crm import AccountStore, sync_accounts
 from trunkline.sync.extracts import export_gold_tables
+from trunkline.sync.receivers import Receiver
 
 log = logging.getLogger(__name__)
 
@@ -83,7 +93,7 @@ def _snapshot_tables(refresh: Refresh) -> DataFrame:
 def _drain_feeds(refresh: Refresh) -> DataFrame:
     lake = refresh.lake
     loads = (
-        lambda: start_alarm_ingestion(refresh.alarm_feed, lake).awaitTermination(),
+        lambda: _drain_alarms(refresh.alarm_feed, lake),
         lambda: load_provisioning_json(refresh.provisioning_folder, lake),
         lambda: load_provisioning_xml(refresh.provisioning_folder, lake),
     )
@@ -91,6 +101,15 @@ def _drain_feeds(refresh: Refresh) -> DataFrame:
     return lake.read(ALARMS).where(F.isnotnull("sequence_number"))
 
 
+def _drain_alarms(feed: DataFrame, lake: Lakehouse) -> None:
+    served_here = any(query.name == lake.prefix + INGESTION for query in lake.spark.streams.active)
+    with feed_lease(lake, wait=False) as unserved:
+        if unserved and not served_here:
+            start_alarm_ingestion(feed, lake).awaitTermination()
+        else:
+            log.info("The alarm feed is left to the live job")
+
+
 def _load_device_files(refresh: Refresh) -> DataFrame:
     return load_device_files(refresh.device_folder, refresh.lake)
 
@@ -105,20 +124,25 @@ def _build_customers(refresh: Refresh) -> DataFrame:
 
 
 def _enrich_alarms(refresh: Refresh) -> DataFrame:
-    alarms = refresh.lake.read(ALARMS).select(*ALARM_COLUMNS)
-    return refresh.lake.overwrite(ENRICHED_ALARMS, enrich_alarms(alarms, refresh.snapshot("network_elements")))
+    last_batch = last_landed_batch(refresh.lake)
+    alarms = landed_batches(refresh.lake, HISTORY_BATCH, last_batch)
+    enriched = enrich_alarms(alarms, refresh.snapshot("network_elements"))
+    return store_enriched_alarms(refresh.lake, enriched, last_batch=last_batch)
 
 
 def _score_network(refresh: Refresh) -> DataFrame:
     lake = refresh.lake
-    metrics = lake.overwrite(NETWORK_METRICS, build_metrics(lake.read(INVENTORY), lake.read(ENRICHED_ALARMS)))
+    last_batch = lake.properties(ENRICHED_ALARMS).get("last_batch", HISTORY_BATCH)
+    metrics = rebuild_metrics(lake, lake.read(INVENTORY), lake.read(ENRICHED_ALARMS), last_batch)
     publish_dashboard(lake)
     return metrics
 
 
 def _score_customers(refresh: Refresh) -> DataFrame:
     insights = build_insights(refresh.lake.read(CUSTOMER_360), refresh.snapshot("services"), refresh.run_date)
-    return refresh.lake.overwrite(CUSTOMER_INSIGHTS, insights)
+    # With the columns that the CRM step fills, the table keeps its schema and never leaves the catalog.
+    unsynced = insights.selectExpr("*", "string(NULL) AS sync_status", "timestamp(NULL) AS sync_date")
+    return refresh.lake.overwrite(CUSTOMER_INSIGHTS, unsynced)
 
 
 def _count_days(refresh: Refresh) -> DataFrame:

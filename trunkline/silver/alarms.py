@@ -1,14 +1,17 @@
 """Alarms with their element, category and measured value."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trunkline.functions.alarms import alarm_value, event_category, named_element
+from trunkline.functions.time import utc_day
 from trunkline.operators.skew import lookup
 from trunkline.silver.inventory import known_elements
 from trunkline.sources.exports import read_tables
 from trunkline.storage.lakehouse import Lakehouse, Table
 
-ENRICHED_ALARMS = Table("silver", "network_events_enriched")
+ENRICHED_ALARMS = Table("silver", "network_events_enriched", ("ingestion_date",))
 ELEMENT_COLUMNS = ("element_id", "region_id", "hostname", "operational_status")
 
 
@@ -35,7 +38,13 @@ def read_enriched_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_alarms(*read_tables(spark, data_dir, "network_events", "network_elements"))
 
 
+def store_enriched_alarms(lake: Lakehouse, enriched: DataFrame, **properties: Any) -> DataFrame:
+    """Replace the silver alarms. They come in order of arrival, so dividing them by day needs no shuffle."""
+    dated = enriched.withColumn("ingestion_date", utc_day("ingestion_time"))
+    return lake.overwrite(ENRICHED_ALARMS, dated, **properties)
+
+
 def network_events_enriched(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Build and store the silver alarm table. The bulky `details` are stored but not returned."""
     lake = lake or Lakehouse.sandbox(spark)
-    return lake.overwrite(ENRICHED_ALARMS, read_enriched_alarms(spark, data_dir)).drop("details")
+    return store_enriched_alarms(lake, read_enriched_alarms(spark, data_dir)).drop("details", "ingestion_date")

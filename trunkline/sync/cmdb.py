@@ -1,69 +1,48 @@
-"""Delivery of every network element to the configuration database, from the executors."""
+"""Delivery of every network element to the configuration database, from the executors.
+
+Every attempt is logged with its receiver. An item is DELIVERED or REFUSED for good by an answer, and stays PENDING
+after a timeout or a server error. The pending items of the log are the backlog.
+"""
 
-import json
 import logging
 import math
-import urllib.error
-import urllib.request
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+import time
+from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trunkline.defaults import RUN_TIME
-from trunkline.gold.network import NETWORK_METRICS, network_performance_metrics
+from trunkline.functions.time import utc_day
+from trunkline.gold.network import NETWORK_METRICS, read_metrics
 from trunkline.operators.rows import first_per_key
 from trunkline.storage.lakehouse import Lakehouse, Table
 from trunkline.storage.scratch import materialize
+from trunkline.sync.receivers import Receiver, dry_run_receiver, identity
 
 log = logging.getLogger(__name__)
 
-DELIVERY_LOG = Table("metrics", "cmdb_deliveries")
+DELIVERY_LOG = Table("metrics", "cmdb_deliveries", ("run_date",))
+DELIVERED, PENDING, REFUSED = "DELIVERED", "PENDING", "REFUSED"
 ITEM_CLASS = "Network Device"
 ACCEPTED_STATUSES = (200, 201)
 ITEM_COLUMNS = ("cmdb_id", "name", "class", "operational_status", "location", "health_score", "last_updated")
 
-# Takes JSON items and returns a status and a message for each, in the same order. It runs on executors.
-# An item can arrive twice if a task is retried, so the receiving system should key items by `cmdb_id`.
-Receiver = Callable[[Sequence[str]], Sequence[tuple[int, str]]]
-
-
-def dry_run_receiver(items: Sequence[str]) -> list[tuple[int, str]]:
-    """Answer as the configuration database would, which insists on a name, without contacting it."""
-    return [(201, "created") if json.loads(item)["name"] else (400, "name is required") for item in items]
-
-
-@dataclass(frozen=True)
-class HttpReceiver:
-    """Posts each item to a REST endpoint. A refusal is an answer; an unreachable endpoint is an error."""
-
-    url: str
-    headers: Mapping[str, str] = field(default_factory=dict, repr=False)
-    timeout_seconds: float = 30.0
-
-    def __call__(self, items: Sequence[str]) -> list[tuple[int, str]]:
-        return [self._post(item) for item in items]
-
-    def _post(self, item: str) -> tuple[int, str]:
-        headers = {"Content-Type": "application/json", **self.headers}
-        request = urllib.request.Request(self.url, item.encode(), headers)
-        try:
-            with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-                return response.status, response.reason
-        except urllib.error.HTTPError as refusal:
-            return refusal.code, refusal.read().decode(errors="replace")
-
 
 @dataclass(frozen=True)
 class Pacing:
-    """How hard the receiver is driven, and how much work a stop can cost."""
+    """How hard the receiver is driven. A wave is the most that a stop can send twice; pauses double."""
 
     connections: int = 8
     items_per_call: int = 500
-    items_per_wave: int = 1_000_000
+    items_per_wave: int = 20_000
+    attempts_per_run: int = 3
+    first_pause_seconds: float = 1.0
 
 
 def build_items(metrics: DataFrame, run_time: datetime) -> DataFrame:
@@ -81,27 +60,65 @@ def build_items(metrics: DataFrame, run_time: datetime) -> DataFrame:
     return stamped.select(*ITEM_COLUMNS)
 
 
-def sync_items(lake: Lakehouse, receiver: Receiver, run_time: datetime, pacing: Pacing | None = None) -> DataFrame:
-    """Send all gold elements and return each with its answer. Every answer is kept in the delivery log.
-
-    Items go out in waves, and a wave's answers are logged before the next begins. A restart with the same
-    run time therefore sends only the items that were refused, have changed or are not yet logged.
-    """
-    pacing = pacing or Pacing()
-    items = build_items(lake.read(NETWORK_METRICS), run_time)
-    pending, attempt = items, 1
-    if lake.exists(DELIVERY_LOG):
-        answered = _latest_answers(lake, run_time)
-        pending = materialize(items.subtract(answered.where("delivered").select(*ITEM_COLUMNS)))
-        attempt += answered.agg(F.max("attempt")).first()[0] or 0
+@dataclass(frozen=True)
+class Delivery:
+    """The items of one run time on their way to one receiver. Other receivers' answers settle none of them."""
+
+    lake: Lakehouse
+    receiver: Receiver
+    run_time: datetime
+    pacing: Pacing = Pacing()
+
+    def send(self, metrics: DataFrame) -> DataFrame:
+        """Send the elements that are not settled as they now stand, and return each with its last answer."""
+        items = materialize(build_items(metrics, self.run_time))
+        if self.lake.exists(DELIVERY_LOG):
+            known = materialize(self.latest_answers())
+            unsettled = items.subtract(known.where(F.col("state") != PENDING).select(*ITEM_COLUMNS))
+            self._run(materialize(unsettled.join(known.select("cmdb_id", "attempt"), "cmdb_id", "left")))
+            answers = self.latest_answers().join(items, "cmdb_id", "left_semi")
+        else:
+            self._run(items.withColumn("attempt", F.lit(0)))
+            answers = self.latest_answers()
+        return answers.select(*ITEM_COLUMNS, "response_status", (F.col("state") == DELIVERED).alias("delivered"))
+
+    def drain_backlog(self) -> None:
+        """Try the pending items again, as the log has them."""
+        self._run(materialize(self.latest_answers().where(F.col("state") == PENDING).select(*ITEM_COLUMNS, "attempt")))
+
+    def answers(self) -> DataFrame:
+        """Every logged `attempt`, with the `run_no` that made it and the `state` that it left the item in."""
+        run_time = F.lit(self.run_time)
+        of_this_time = (F.col("run_date") == utc_day(run_time)) & (F.col("last_updated") == run_time)
+        return self.lake.read(DELIVERY_LOG).where(of_this_time & (F.col("receiver") == identity(self.receiver)))
+
+    def latest_answers(self) -> DataFrame:
+        """The last of the `answers` for each item."""
+        return first_per_key(self.answers(), ["cmdb_id"], [F.desc("attempt")])
+
+    def _run(self, items: DataFrame) -> None:
+        """Send in waves, logging the answers to each before the next begins."""
+        earlier_runs = self.lake.exists(DELIVERY_LOG) and self.answers().agg(F.max("run_no")).first()[0] or 0
+        labels = {
+            "receiver": F.lit(identity(self.receiver)),
+            "run_no": F.lit(earlier_runs + 1),
+            "run_date": utc_day("last_updated"),
+        }
+        payload = F.to_json(F.struct(*ITEM_COLUMNS), {"ignoreNullFields": "false", "timeZone": "UTC"})
+        send = partial(_attempts, receiver=self.receiver, pacing=self.pacing)
+        schema = f"{items.schema.toNullable().toDDL()}, response_status int, response_text string, state string"
+        for wave in _waves(items.fillna(0, ["attempt"]), self.pacing.items_per_wave):
+            outgoing, seen = wave.repartition(self.pacing.connections, "cmdb_id"), Observation()
+            answers = outgoing.withColumn("payload", payload).mapInArrow(send, schema).withColumns(labels)
+            failures = F.count_if(F.col("state") != DELIVERED).alias("failures")
+            self.lake.append(DELIVERY_LOG, answers.observe(seen, failures))
+            if failed := seen.get["failures"]:
+                log.warning("%d attempts failed or were refused; see %s", failed, self.lake.name(DELIVERY_LOG))
 
-    for wave in _waves(pending, pacing.items_per_wave):
-        lake.append(DELIVERY_LOG, _deliver(wave, receiver, pacing).withColumn("attempt", F.lit(attempt)))
 
-    answers = _latest_answers(lake, run_time).join(items, "cmdb_id", "left_semi")
-    if refused := answers.where(~F.col("delivered")).count():
-        log.warning("%d items were refused; their answers are in %s", refused, lake.name(DELIVERY_LOG))
-    return answers.select(*ITEM_COLUMNS, "response_status", "delivered")
+def sync_items(lake: Lakehouse, receiver: Receiver, run_time: datetime, pacing: Pacing | None = None) -> DataFrame:
+    """Deliver the stored gold elements. See `Delivery.send`."""
+    return Delivery(lake, receiver, run_time, pacing or Pacing()).send(lake.read(NETWORK_METRICS))
 
 
 def _waves(items: DataFrame, size: int) -> list[DataFrame]:
@@ -114,30 +131,31 @@ def _waves(items: DataFrame, size: int) -> list[DataFrame]:
     return [stored.where(F.col("wave") == wave).drop("wave") for wave in range(count)]
 
 
-def _latest_answers(lake: Lakehouse, run_time: datetime) -> DataFrame:
-    this_run = lake.read(DELIVERY_LOG).where(F.col("last_updated") == F.lit(run_time))
-    return first_per_key(this_run, ["cmdb_id"], [F.desc("attempt")])
-
-
-def _deliver(items: DataFrame, receiver: Receiver, pacing: Pacing) -> DataFrame:
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), pacing.items_per_call):
-                call = batch.slice(start, pacing.items_per_call)
-                statuses, messages = zip(*receiver(call["payload"].to_pylist()), strict=True)
-                yield (
-                    call.drop_columns("payload")
-                    .append_column("response_status", pa.array(statuses, pa.int32()))
-                    .append_column("response_text", pa.array(messages, pa.string()))
-                )
-
-    payload = F.to_json(F.struct(*ITEM_COLUMNS), {"ignoreNullFields": "false", "timeZone": "UTC"})
-    answers = (
-        items.repartition(pacing.connections, "cmdb_id")
-        .withColumn("payload", payload)
-        .mapInArrow(send, f"{items.schema.toDDL()}, response_status int, response_text string")
-    )
-    return answers.withColumn("delivered", F.col("response_status").isin(*ACCEPTED_STATUSES).eqNullSafe(True))
+def _state(status: int | None) -> str:
+    if status is None or status >= 500:
+        return PENDING
+    return DELIVERED if status in ACCEPTED_STATUSES else REFUSED
+
+
+def _attempts(batches: Iterator[pa.RecordBatch], receiver: Receiver, pacing: Pacing) -> Iterator[pa.RecordBatch]:
+    """One row per attempt. Only the items of a call that stay pending are sent again."""
+    size = pacing.items_per_call
+    for call in (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size)):
+        for tries in range(1, pacing.attempts_per_run + 1):
+            attempts = pc.add(call["attempt"], pa.scalar(1, pa.int32()))
+            call = call.set_column(call.schema.get_field_index("attempt"), "attempt", attempts)
+            statuses, messages = zip(*receiver(call["payload"].to_pylist(), attempts.to_pylist()), strict=True)
+            states = pa.array(map(_state, statuses))
+            yield (
+                call.drop_columns("payload")
+                .append_column("response_status", pa.array(statuses, pa.int32()))
+                .append_column("response_text", pa.array(messages, pa.string()))
+                .append_column("state", states)
+            )
+            call = call.filter(pc.equal(states, PENDING))
+            if not len(call) or tries == pacing.attempts_per_run:
+                break
+            time.sleep(pacing.first_pause_seconds * 2 ** (tries - 1))
 
 
 def cmdb_item_sync(
@@ -148,6 +166,4 @@ def cmdb_item_sync(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Hand every element and its health score to a receiver, by default as a dry run."""
-    lake = lake or Lakehouse.sandbox(spark)
-    network_performance_metrics(spark, data_dir, lake)
-    return sync_items(lake, receiver, run_time)
+    return Delivery(lake or Lakehouse.sandbox(spark), receiver, run_time).send(read_metrics(spark, data_dir))

@@ -54,22 +54,21 @@ class LakehouseAccounts:
 
     lake: Lakehouse
     table: Table = ACCOUNTS
+    export: DataFrame | None = None
 
     @classmethod
     def copy_of(cls, accounts: DataFrame, lake: Lakehouse) -> Self:
-        """Start from an export of the accounts, with money fields wide enough for any total."""
-        widened = accounts.withColumns({name: F.col(name).cast(MONEY_TOTAL) for name in MONEY_FIELDS})
-        lake.overwrite(ACCOUNTS, widened)
-        return cls(lake)
+        """Start from an export, with money fields wide enough for any total. The first upsert stores the copy."""
+        return cls(lake, export=accounts.withColumns({name: F.col(name).cast(MONEY_TOTAL) for name in MONEY_FIELDS}))
 
     def read(self) -> DataFrame:
         """All accounts."""
-        return self.lake.read(self.table)
+        return self.lake.read(self.table) if self.export is None or self.lake.exists(self.table) else self.export
 
     def upsert(self, updates: DataFrame) -> None:
         """Merge the updates in one step."""
-        merged = merge_accounts(self.read(), updates) if self.lake.exists(self.table) else updates
-        self.lake.overwrite(self.table, merged)
+        is_new = self.export is None and not self.lake.exists(self.table)
+        self.lake.overwrite(self.table, updates if is_new else merge_accounts(self.read(), updates))
 
 
 def account_updates(insights: DataFrame, sync_time: datetime) -> DataFrame:
