@@ -27,7 +27,8 @@ from tests.support import (
     write_exports,
 )
 from trunkline.defaults import FIRST_HIGH_WATER_MARK
-from trunkline.migration import archive
+from trunkline.definitions import definition
+from trunkline.migration import archive, online
 from trunkline.migration.audit import draw_sample, migration_audit_sample
 from trunkline.migration.catch_up import (
     MIGRATED_SERVICES,
@@ -274,6 +275,35 @@ def test_compaction_splits_partitions_above_the_target_size(lake, fragments):
     assert_same_rows(lake.read(FRAGMENTS), fragments)
 
 
+def test_compaction_stages_a_group_at_a_time_and_leaves_no_copy(spark, lake, fragments):
+    assert set(by_key(compact_table(lake, FRAGMENTS, group_bytes=1), "day", "files_after").values()) == {1}
+    assert_same_rows(lake.read(FRAGMENTS), fragments)
+    stored_anywhere = spark.read.option("recursiveFileLookup", "true").parquet(lake.root)
+    assert stored_anywhere.count() == len(records(fragments))
+
+
+def test_online_migration_skips_verified_tables_and_repairs_damaged_ones(spark, lake, tiny_dir):
+    report = tuples(online.online_migration_run(spark, tiny_dir, lake, KEYS))
+    assert all(row[-1] and row[-2] > 0 for row in report)
+    caught_up = definition("apply_service_changes")
+    statements = ["FROM services", caught_up, f"({caught_up}) EXCEPT ALL FROM services"]
+    statements.append(f"FROM services EXCEPT ALL ({caught_up})")
+    figures = {row[0]: row[1:5] for row in report}
+    assert figures["services"] == tuple(sql_result(statement, tiny_dir).num_rows for statement in statements)
+    assert figures["network_elements"][2:] == (0, 0) and figures["customers"][2] == figures["customers"][3] > 0
+    customers = dict(lake.read(online.TARGETS["customers"]).dtypes)
+    assert {customers[name] for name in online.PERSONAL_COLUMNS} == {"binary"}
+
+    locations = {name: lake.location(table) for name, table in online.TARGETS.items()}
+    next(local_path(locations["circuits"]).glob("*.zstd.parquet")).write_bytes(b"damaged for the test")
+    next(local_path(locations["services"]).glob("*.zstd.parquet")).unlink()
+    again = tuples(online.online_migration_run(spark, tiny_dir, lake, KEYS))
+    assert [row[:6] for row in again] == [row[:6] for row in report]
+    moved = {name for name, table in online.TARGETS.items() if lake.location(table) != locations[name]}
+    assert moved <= {"circuits", "services"}
+    assert lake.read(online.VALIDATIONS).where("verified").count() == 10
+
+
 def test_compaction_that_stopped_while_replacing_files_is_completed(lake, fragments):
     with pytest.raises(RuntimeError, match="simulated crash"):
         compact_table(CrashingLakehouse(lake), FRAGMENTS)

@@ -1,32 +1,38 @@
 """Merging the many small files that streams leave behind.
 
-Only partitions with more files than their size calls for are rewritten. Their rows are first committed to a
-staging table, and the partitions are then replaced from it. If the job stops during the replacement, the
-next run repeats it from the staged rows before doing anything else. Other writers must pause while the job
-runs, but may append between a stop and the next run.
+Only partitions with more files than their size calls for are rewritten, a group at a time. Its rows are
+committed to a staging table, the partitions are replaced from it, and the staged copy is removed. If the job
+stops during a replacement, the next run repeats it from the staged rows before doing anything else. Other
+writers must pause while the job runs, but may append between a stop and the next run.
 """
 
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from trunkline.operators.rows import union_all
+from trunkline.storage.control_files import hadoop_path
 from trunkline.storage.lakehouse import Lakehouse, Table
 from trunkline.storage.layout import partition_files
 from trunkline.storage.scratch import materialize
 
 TARGET_FILE_BYTES = 2**30
+# About the most that is stored twice at any time.
+BYTES_PER_GROUP = 2**40
 _FILE_NO = "target_file_no"
 
 
-def compact_table(lake: Lakehouse, table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def compact_table(
+    lake: Lakehouse, table: Table, target_bytes: int = TARGET_FILE_BYTES, group_bytes: int = BYTES_PER_GROUP
+) -> DataFrame:
     """Compact a table with one partition column. Returns `files_before` and `files_after` per partition."""
     (partition,) = table.partition_by
     resume_compaction(lake, table)
     before = materialize(_layout(lake, table))
-    stage_compaction(lake, table, before, target_bytes)
-    finish_compaction(lake, table)
+    for group in _fragmented_groups(before, partition, target_bytes, group_bytes):
+        _compact_group(lake, table, group)
     counts = [
         before.selectExpr(partition, "files AS files_before"),
         _layout(lake, table).selectExpr(partition, "files AS files_after"),
@@ -35,14 +41,24 @@ def compact_table(lake: Lakehouse, table: Table, target_bytes: int = TARGET_FILE
     return union_all(counts).groupBy(partition).agg(*side_by_side)
 
 
-def stage_compaction(lake: Lakehouse, table: Table, layout: DataFrame, target_bytes: int) -> None:
-    """Copy the fragmented partitions to the staging table, with the number of the file each row will go to."""
-    (partition,) = table.partition_by
+def _fragmented_groups(layout: DataFrame, partition: str, target_bytes: int, group_bytes: int) -> Iterator[list[Row]]:
+    """Groups of the partitions that have too many files, each partition with the number of files it should have."""
     sized = layout.withColumn("wanted", F.ceil(F.col("stored_bytes") / target_bytes))
+    group, size = [], 0
     # One small row per partition, as in the listing that Spark itself holds to plan the scan.
-    fragmented = sized.where(F.col("files") > F.col("wanted")).select(partition, "wanted").collect()
-    if not fragmented:
-        return
+    for row in sized.where(F.col("files") > F.col("wanted")).collect():
+        if group and size + row.stored_bytes > group_bytes:
+            yield group
+            group, size = [], 0
+        group.append(Row(row[partition], row.wanted))
+        size += row.stored_bytes
+    if group:
+        yield group
+
+
+def _compact_group(lake: Lakehouse, table: Table, fragmented: Sequence[Row]) -> None:
+    """Give each row of the partitions the number of the file that it will go to, and replace them."""
+    (partition,) = table.partition_by
     first_numbers = [0, *accumulate(wanted for _, wanted in fragmented)]
     # Wrapped in arrays, null partition values compare as equal too.
     index = F.array_position(F.lit([[value] for value, _ in fragmented]), F.array(partition)).cast("int")
@@ -50,16 +66,17 @@ def stage_compaction(lake: Lakehouse, table: Table, layout: DataFrame, target_by
     # Rows are dealt out by where they lie, so that even identical rows fill the files evenly.
     origin = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     numbered = lake.read(table).where(index > 0).withColumn(_FILE_NO, (first + F.pmod(origin, end - first)).cast("int"))
-    lake.overwrite(_staging(table), numbered, pending_files=first_numbers[-1])
+    _replace_through_staging(lake, table, numbered, first_numbers[-1])
 
 
-def finish_compaction(lake: Lakehouse, table: Table) -> None:
-    """Replace the staged partitions, if any, with one task per file. Repeating this is harmless."""
+def _replace_through_staging(lake: Lakehouse, table: Table, numbered: DataFrame, files: int) -> None:
+    """Stage the rows, replace their partitions with one task per file, and remove the copy just made."""
     staging = _staging(table)
-    if files := lake.properties(staging).get("pending_files"):
-        staged = lake.read(staging)
-        lake.replace_partitions(table, staged.repartitionById(files, _FILE_NO).drop(_FILE_NO))
-        lake.overwrite(staging, staged.limit(0))
+    staged = lake.overwrite(staging, numbered, pending_files=files)
+    file_system, own_copy = hadoop_path(lake.spark, lake.location(staging))
+    lake.replace_partitions(table, staged.repartitionById(files, _FILE_NO).drop(_FILE_NO))
+    lake.overwrite(staging, staged.limit(0))
+    file_system.delete(own_copy, True)
 
 
 def resume_compaction(lake: Lakehouse, table: Table) -> None:
@@ -72,8 +89,7 @@ def resume_compaction(lake: Lakehouse, table: Table) -> None:
     is_staged = partition.eqNullSafe(F.col("_staged"))
     gained = lake.read(table).join(first_files, is_staged, "left_semi").exceptAll(staged.drop(_FILE_NO))
     numbered = gained.join(first_files, is_staged).drop("_staged")
-    lake.overwrite(staging, staged.unionByName(numbered), pending_files=files)
-    finish_compaction(lake, table)
+    _replace_through_staging(lake, table, staged.unionByName(numbered), files)
 
 
 def _staging(table: Table) -> Table:

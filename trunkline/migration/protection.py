@@ -1,6 +1,7 @@
 """Protecting personal columns before customer records leave their source."""
 
 import secrets
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -54,6 +55,19 @@ def restore_contacts(protected: DataFrame, keys: Secrets) -> DataFrame:
     return protected.withColumns({f"restored_{name}": decrypt(name) for name in ENCRYPTED_FIELDS})
 
 
+def encrypt_columns(customers: DataFrame, columns: Sequence[str], keys: Secrets) -> DataFrame:
+    """Encrypt text columns in place, in the same way. Null stays null."""
+    key = _unlogged(customers.sparkSession, keys.key)
+    return customers.withColumns({name: F.aes_encrypt(name, key, F.lit("GCM"), aad=_context(name)) for name in columns})
+
+
+def decrypt_columns(customers: DataFrame, columns: Sequence[str], keys: Secrets) -> DataFrame:
+    """The reverse of `encrypt_columns`. A wrong key or a changed ciphertext fails the job."""
+    key = _unlogged(customers.sparkSession, keys.key)
+    clear = {name: F.aes_decrypt(name, key, F.lit("GCM"), aad=_context(name)).cast("string") for name in columns}
+    return customers.withColumns(clear)
+
+
 def _context(field_name: str) -> Column:
     return F.concat_ws(":", F.lit(field_name), "customer_id")
 
