@@ -3,8 +3,9 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, date, datetime
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -23,16 +24,21 @@ class SettingError(ValueError):
 def find_jobs() -> dict[str, Job]:
     """The jobs by name, grouped by module. Functions called `read_...` are building blocks, not jobs."""
     jobs = {}
-    packages = (importlib.import_module(f"{__package__}.{name}") for name in JOB_PACKAGES)
-    for found in (each for package in packages for each in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")):
-        module = importlib.import_module(found.name)
+    for module in _job_modules():
         for name, function in inspect.getmembers(module, inspect.isfunction):
             takes_exports = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-            if takes_exports and function.__module__ == found.name and not name.startswith(("_", "read_")):
+            if takes_exports and function.__module__ == module.__name__ and not name.startswith(("_", "read_")):
                 jobs[name] = function
     return jobs
 
 
+def _job_modules() -> Iterator[ModuleType]:
+    for name in JOB_PACKAGES:
+        package = importlib.import_module(f"{__package__}.{name}")
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield importlib.import_module(found.name)
+
+
 def summary(job: Job) -> str:
     """The first line of a job's docstring."""
     return inspect.getdoc(job).splitlines()[0]
