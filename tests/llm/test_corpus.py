@@ -44,4 +44,5 @@ def test_words_have_equal_hashes_only_if_they_are_equal(words):
 
 
 def test_long_words_are_cut_without_loss():
-    assert spelled(spaced_words(pa.array(["abcdefg hi", "", "jkl"])).cut(3)) == [[b"abc", b"def", b"g", b"hi"], [], [b"jkl"]]
+    words = spaced_words(pa.array(["abcdefg hi", "", "jkl"]))
+    assert spelled(words.cut(3)) == [[b"abc", b"def", b"g", b"hi"], [], [b"jkl"]]

@@ -84,4 +84,5 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 
 def test_empty_tables(spark):
     assert tuples(find_contamination(documents(spark, {}), frame(spark, ITEMS, [(1, prose(1, 20))]))) == []
-    assert tuples(find_contamination(documents(spark, {1: prose(1, 20)}), frame(spark, ITEMS, []))) == [(1, False, 0, [])]
+    without_items = find_contamination(documents(spark, {1: prose(1, 20)}), frame(spark, ITEMS, []))
+    assert tuples(without_items) == [(1, False, 0, [])]

@@ -38,7 +38,8 @@ def vocabulary(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def model(spark, vocabulary):
-    rows = [(1, "abab aba ab " * 9, "ab"), (2, "été et té " * 9, "et"), (3, "zz", None), (4, None, "xx"), (None, "", "yy")]
+    rows = [(1, "abab aba ab " * 9, "ab"), (2, "été et té " * 9, "et")]
+    rows += [(3, "zz", None), (4, None, "xx"), (None, "", "yy")]
     return fit_language_model(frame(spark, LABELLED, rows), vocabulary)
 
 
@@ -71,8 +72,9 @@ def test_held_out_documents_are_identified(spark, data_dir):
 
 
 def test_odd_texts(spark, model):
-    texts = {1: "ABAB!", 2: "Été", 3: None, 4: "", 5: "12 + 3 😀", 6: "ab" * 100_000, 7: "abab " * 999 + "été " * 50_000}
-    rows = tuples(identify_languages(documents(spark, texts | {8: "字" * 5_000}), model))
+    texts = {1: "ABAB!", 2: "Été", 3: None, 4: "", 5: "12 + 3 😀", 6: "ab" * 100_000}
+    texts |= {7: "abab " * 999 + "été " * 50_000, 8: "字" * 5_000}
+    rows = tuples(identify_languages(documents(spark, texts), model))
     assert [row[1] for row in rows[:7]] == ["ab", "et", "und", "und", "und", "ab", "et"]
     assert all(score == 0 if language == "und" else 0.5 <= score <= 1 for _, language, score in rows)
 

@@ -35,7 +35,8 @@ def test_report_matches_its_definition(spark, data_dir):
 @pytest.mark.parametrize("min_documents", [1, 5])
 def test_hashes_that_span_batches_and_ranges_are_judged_whole(spark, as_if_large, min_documents):
     draw = random.Random(min_documents)
-    pool = ["Common", " common\r", "\tCOMMON", "Éclair", "éclair", "four", "ééééé", "", *(f"line {n}" for n in range(90))]
+    pool = ["Common", " common\r", "\tCOMMON", "Éclair", "éclair", "four", "ééééé", ""]
+    pool += [f"line {number}" for number in range(90)]
     weights = [20] * 3 + [3] * 5 + [1] * 90
     texts = {doc_id: "\n".join(draw.choices(pool, weights, k=draw.randrange(12))) for doc_id in range(-5, 120)}
     texts |= {200: None, 201: "", -9: "\n".join(["common", "own line"] * 150)}

@@ -42,7 +42,8 @@ def test_sample_has_the_target_shares_in_every_dimension(spark):
         source = draw.choices(["web", "books", "forum", None], [6, 2, 1, 1])[0]
         lang = draw.choices(["en", "de"], [9, 1] if source == "web" else [1, 1])[0]
         rows.append((doc_id, source, lang, draw.randrange(2), draw.choice([None, -4, 50, 100, 300])))
-    profiles = with_clashing_columns(frame(spark, "doc_id long, source string, lang string, topic int, tokens long", rows))
+    schema = "doc_id long, source string, lang string, topic int, tokens long"
+    profiles = with_clashing_columns(frame(spark, schema, rows))
     targets = {"source": {"web": 2, "books": 2, None: 1}, "lang": {"en": 1, "de": 1}, "topic": {"0": 0.3, "1": 0.7}}
     mixed = mix(profiles, targets, token_share=0.2)
     assert sorted(mixed.columns) == sorted(profiles.columns)

@@ -56,7 +56,7 @@ def test_report_matches_brute_force(spark, data_dir):
 @pytest.mark.parametrize(("window", "segments_per_array"), [(30, 3), (8, 32)])
 def test_crowded_anchors_and_odd_texts_match_brute_force(spark, window, segments_per_array):
     draw, passage = random.Random(window), prose(1, 12)
-    texts = {doc_id: f"{prose(doc_id, 3)}{passage[draw.randrange(9) :]}{prose(-doc_id, 3)}" for doc_id in range(100, 180)}
+    texts = {n: f"{prose(n, 3)}{passage[draw.randrange(9) :]}{prose(-n, 3)}" for n in range(100, 180)}
     texts |= {doc_id: "".join(draw.choices(["ab", "aab", "é"], k=60)) for doc_id in range(200, 230)}
     texts |= dict.fromkeys(range(300, 340), prose(2, 20))
     own = prose(3, 20)

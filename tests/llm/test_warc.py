@@ -32,8 +32,9 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, gzip_level):
     assert sum(count for _, count in tuples(files)) == 11
 
     read = resolve_revisits(read_archives(spark, str(tmp_path), range_bytes=500_000), "payload")
+    revisit, response = ("revisit", "urn:page:3"), ("response", None)
     assert tuples(read, "record_id", "record_type", "refers_to", "payload") == sorted(
-        (f"urn:page:{page_id}", *(("revisit", "urn:page:3") if page_id < 3 else ("response", None)), (html or "").encode())
+        (f"urn:page:{page_id}", *(revisit if page_id < 3 else response), (html or "").encode())
         for page_id, html in (htmls | {10: "a", 11: "b"}).items()
     )
     content = b"".join(path.read_bytes() for path in tmp_path.iterdir())
@@ -50,7 +51,8 @@ def test_records_inside_payloads_are_rejected_and_damage_is_marked(spark, tmp_pa
         files[name] = b"".join(parts)
         expected += [(name, len(b"".join(parts[:n])), "resource", f"true{n}", block) for n, block in enumerate(blocks)]
         files[f"cut/{name}"] = parts[0] + parts[1][:-20]
-        expected += [(f"cut/{name}", 0, "resource", "true0", b""), (f"cut/{name}", len(parts[0]), "damaged", None, None)]
+        expected += [(f"cut/{name}", 0, "resource", "true0", b"")]
+        expected += [(f"cut/{name}", len(parts[0]), "damaged", None, None)]
     files["junk.warc"] = b"junk" + files["plain.warc"]
     expected.append(("junk.warc", 0, "damaged", None, None))
 

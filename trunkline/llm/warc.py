@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from trunkline.llm import warc_format
 from trunkline.llm.arrays import CHUNK_BYTES, chunks, locate
 from trunkline.llm.corpus import one_row_per_id, stored
+from trunkline.llm.warc_format import Record
 from trunkline.operators.skew import lookup, shuffle_partitions
 from trunkline.sources.folders import list_files, open_folder
 from trunkline.storage.control_files import absolute, hadoop_path
@@ -64,9 +65,8 @@ def write_archives(
     if file_system.listStatusIterator(location).hasNext():
         raise FileExistsError(f"{folder} is not empty")
 
-    rows = one_row_per_id(pages.select(F.col("page_id").cast("long"), "url", "html"), "page_id", "html").select(
-        "page_id", F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).cast("binary").alias("payload")
-    )
+    rows = one_row_per_id(pages.select(F.col("page_id").cast("long"), "url", "html"), "page_id", "html")
+    rows = rows.selectExpr("page_id", "coalesce(url, '') AS url", "binary(coalesce(html, '')) AS payload")
     large = rows.where(F.length("payload") >= min_revisit_bytes)
     digests = stored(large.select("page_id", F.unhex(F.sha2("payload", 256)).alias("digest")))
     responses = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies"))
@@ -159,8 +159,8 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
 
 
 def _places(path: str, size: int, offsets: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
-    count = len(offsets)
-    return pa.record_batch({"file_path": pa.repeat(path, count), "size": np.full(count, size), "offset": offsets, **more})
+    file = {"file_path": pa.repeat(path, len(offsets)), "size": np.full(len(offsets), size)}
+    return pa.record_batch({**file, "offset": offsets, **more})
 
 
 def _list_ranges(batches: Iterator[pa.RecordBatch], folder: str, range_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -188,7 +188,8 @@ def _propose_records(batches: Iterator[pa.RecordBatch], folder: str, range_bytes
         end, compressed = min(start + range_bytes, size), path.endswith(".gz")
         magic = warc_format.GZIP_MAGIC if compressed else warc_format.PLAIN_MAGIC
         with _open(folder, path) as file:
-            links = [(at, warc_format.successor(file, at, size, compressed)) for at in _find_all(file, magic, start, end)]
+            candidates = list(_find_all(file, magic, start, end))
+            links = [(at, warc_format.successor(file, at, size, compressed)) for at in candidates]
         if links := [link for link in links if link[1]]:
             offsets, targets = np.array(links).T
             # The first jumps need no shuffle: they stay within the range.
@@ -198,7 +199,7 @@ def _propose_records(batches: Iterator[pa.RecordBatch], folder: str, range_bytes
 
 
 def _reachable_entries(file_starts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The offsets at which the true chain of a file enters a range. Each round doubles the length of all jumps."""
+    """The offsets at which the true chain of a file enters a range. Each iteration doubles all jumps."""
     place = file_starts.columns
     arrivals = candidates.select("file_path", "size", F.col("leaves_to").alias("offset")).where("offset < size")
     entries = file_starts.union(arrivals).distinct().join(candidates, place, "left")
@@ -208,11 +209,12 @@ def _reachable_entries(file_starts: DataFrame, candidates: DataFrame) -> DataFra
         landings = onward.select("file_path", "size", F.col("leaves_to").alias("offset"), F.lit(True).alias("landed"))
         second_jumps = entries.selectExpr("file_path", "offset AS leaves_to", "leaves_to AS then_to")
         jumped = entries.join(landings, place, "left").join(second_jumps, ["file_path", "leaves_to"], "left")
-        entries = state.advance(jumped.selectExpr(*place, "then_to AS leaves_to", "coalesce(landed, reached) AS reached"))
+        entries = jumped.selectExpr(*place, "then_to AS leaves_to", "coalesce(landed, reached) AS reached")
+        entries = state.advance(entries)
     return entries.where("reached").select(place)
 
 
-def _read_range(file: BinaryIO, size: int, end: int, compressed: bool) -> Iterator[tuple[int, warc_format.Record | None]]:
+def _read_range(file: BinaryIO, size: int, end: int, compressed: bool) -> Iterator[tuple[int, Record | None]]:
     """The records that begin between the file's position and `end`, or up to a None for a damaged one."""
     while (offset := file.tell()) < end:
         if not compressed:
