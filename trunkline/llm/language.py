@@ -13,7 +13,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +51,6 @@ def fit_language_model(
     `vocabulary` is the path of a rank file, by default one in the folder named by TOKENIZER_DIR. Rows without a
     language or without a letter teach nothing. If none is left, the model knows no language.
     """
-    spark = docs.sparkSession
     trie = PieceTrie(read_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)))
     labelled = docs.select("doc_id", "text", F.col("lang").cast("string"))
     labelled = labelled.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
@@ -72,10 +70,9 @@ def fit_language_model(
 
     priors = np.array(list(sizes.values())) / sum(sizes.values())
     for _ in range(iterations):
-        model = spark.sparkContext.broadcast(LanguageModel(trie, list(sizes), priors, probabilities))
+        model = LanguageModel(trie, list(sizes), priors, probabilities)
         uses = words.mapInArrow(partial(_expected_uses, model=model), "piece int, language int, uses double")
         piece, column, count = uses.groupBy("piece", "language").agg(F.sum("uses")).toArrow().columns
-        model.destroy()
         counts = np.zeros_like(probabilities)
         counts[piece.to_numpy(), column.to_numpy()] = count.to_numpy()
         probabilities = (1 - _SMOOTHING) * counts / np.maximum(counts.sum(axis=0), 1) + _SMOOTHING / len(counts)
@@ -90,7 +87,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     with score 0, as is every text for a model without languages. Ids are read as in `one_row_per_id`. Other
     columns are ignored, and no rows give no rows.
     """
-    predict = partial(_predict, model=docs.sparkSession.sparkContext.broadcast(model))
+    predict = partial(_predict, model=model)
     return document_texts(docs).mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
@@ -133,12 +130,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _expected_uses(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
+def _expected_uses(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
     for (language,), parts in grouped(batches, "language"):
-        probabilities, uses = model.value.probabilities[:, language].copy(), 0
+        probabilities, uses = model.probabilities[:, language].copy(), 0
         for part in parts:
             data, offsets = flat_bytes(part["word"])
-            lattice = Lattice(model.value.trie, data, offsets[:-1], np.diff(offsets))
+            lattice = Lattice(model.trie, data, offsets[:-1], np.diff(offsets))
             uses = uses + lattice.expected_counts(probabilities, part["occurrences"].to_numpy())
         used = np.flatnonzero(uses).astype(np.int32)
         yield pa.record_batch({"piece": used, "language": np.full(len(used), language), "uses": uses[used]})
@@ -154,14 +151,14 @@ def _log_likelihoods(texts: pa.Array, model: LanguageModel) -> Iterator[np.ndarr
             yield np.bincount(words.text, of_words[words.word], len(texts))
 
 
-def _predict(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
-    languages = model.value.languages
+def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
+    languages = model.languages
     names = pa.array([*languages, UNDETERMINED])
     for chunk in chunks(batches, limit=_CHUNK_BYTES):
         best, score = np.full(chunk.num_rows, len(languages)), np.zeros(chunk.num_rows)
         if languages:
             lettered = pc.match_substring_regex(chunk["text"], r"\p{L}").to_numpy(zero_copy_only=False)
-            evidence = np.column_stack(list(_log_likelihoods(chunk["text"], model.value))) + np.log(model.value.priors)
+            evidence = np.column_stack(list(_log_likelihoods(chunk["text"], model))) + np.log(model.priors)
             best[lettered] = evidence.argmax(axis=1)[lettered]
             score[lettered] = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)[lettered]
         yield pa.record_batch({"doc_id": chunk["doc_id"], "lang_pred": names.take(best), "score": score})
