@@ -55,6 +55,12 @@ def test_every_odd_row_gets_a_slot_whatever_the_partitioning(spark, as_if_large)
     assert rows == tuples(assign_shards(docs.repartition(5), 3), "shard", "slot", "doc_id", "text")
 
 
+def test_a_flood_of_identical_rows_is_numbered_by_several_tasks(spark, as_if_large):
+    placed = assign_shards(spark.range(3_000).select(F.lit(7).alias("doc_id")), 4)
+    assert_gapless(tuples(placed, "shard", "slot"))
+    assert max(Counter(task for task, _ in tuples(placed.select(F.spark_partition_id(), "slot"))).values()) < 1_500
+
+
 def test_written_shards_hold_all_rows(spark, tmp_path):
     placed = assign_shards(frame(spark, "url string", [(f"page{number}",) for number in range(40)]), 4, key="url")
     write_shards(placed, str(tmp_path / "shards"))

@@ -4,17 +4,16 @@ A key's shard follows from the key and the number of shards, so there is no ring
 a shard is appended, it takes an even share of the rows from the others, and no other row moves.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trunkline.llm.corpus import stored
-from trunkline.operators.skew import shuffle_partitions
+from trunkline.operators.ordered import Running, running
 
 # The multiplier of the algorithm's 64-bit linear congruential generator.
 _MULTIPLIER = 2862933555777941757
 # A key jumps about ln(shards) times. The chance of this many jumps is below 10^-50 for any number of shards.
 _MAX_JUMPS = 128
-_STRETCHES_PER_TASK = 8
 
 
 def jump_hash(key: Column, shards: int) -> Column:
@@ -54,28 +53,18 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     Every row is kept, whatever its text. Rows with equal or null keys share a shard and get a slot each, in
     the order of their other values. Columns called `shard` or `slot` are replaced. No rows give no rows.
 
-    A shard is never numbered by one task. It is cut into stretches of the hash range, and each stretch counts
-    on from the size of those before it.
+    A large shard is numbered in slices, side by side, even if all its rows are identical.
     """
-    kept = rows.drop(*({"shard", "slot"} - {key}))
-    stretch_bits = (_STRETCHES_PER_TASK * shuffle_partitions(rows.sparkSession) // shards + 1).bit_length()
-    # The keyless rows may be many, so their values spread them over the stretches.
-    values = F.xxhash64(F.to_json(F.struct("*")))
-    order = F.when(F.col(key).isNull(), values).otherwise(F.xxhash64(F.lit("slot"), key))
-    placed = kept.select(
-        F.struct("*").alias("row"),
+    whole_row = F.struct("*")
+    placed = rows.drop(*({"shard", "slot"} - {key})).select(
+        whole_row.alias("row"),
         shard_of(key, shards).alias("shard"),
-        F.shiftright(order, 64 - stretch_bits).alias("stretch"),
-        order.alias("order"),
+        F.xxhash64(F.lit("slot"), key).alias("by_key"),
+        F.xxhash64(F.to_json(whole_row)).alias("by_values"),
+        F.monotonically_increasing_id().alias("copy"),
     )
-    earlier = Window.partitionBy("shard").orderBy("stretch")
-    first_slots = placed.groupBy("shard", "stretch").count()
-    first_slots = first_slots.withColumn("first_slot", F.sum("count").over(earlier) - F.col("count"))
-
-    within = Window.partitionBy("shard", "stretch").orderBy("order", F.xxhash64(F.to_json("row")))
-    slot = F.col("first_slot") + F.row_number().over(within) - 1
-    numbered = placed.join(stored(first_slots), ["shard", "stretch"]).withColumn("slot", slot)
-    whole = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
+    numbered = running(stored(placed), ["shard"], ["by_key", "by_values", "copy"], slot=Running(F.sum, F.lit(1)))
+    whole = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot") - 1)
     return numbered.select(whole.alias("row")).select("row.*")
 
 
