@@ -1,9 +1,11 @@
-"""From raw documents to training shards.
+"""From raw documents to training shards: `spark-submit corpus_pipeline.py EXPORTS OUTPUT`.
 
 Each stage takes what the one before it kept. All read ids as `trunkline.llm.corpus.one_row_per_id` does, pass
 extra columns through, and turn no rows into no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trunkline.llm.corpus import one_row_per_id, stored
@@ -12,7 +14,8 @@ from trunkline.llm.jaccard import Similarity, drop_near_duplicates
 from trunkline.llm.language import fit_language_model, keep_identified
 from trunkline.llm.mixing import sample_mixture
 from trunkline.llm.queries import SHARDS
-from trunkline.llm.sharding import assign_shards
+from trunkline.llm.sharding import assign_shards, write_shards
+from trunkline.session import build_session
 from trunkline.sources.exports import read_table
 
 
@@ -59,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and store the shards."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("exports", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    arguments = parser.parse_args()
+    write_shards(run(build_session("corpus-pipeline"), arguments.exports), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
