@@ -8,8 +8,20 @@ from datetime import timedelta
 import pytest
 
 from tests.graphs import bridges_by_removal, dijkstra, groups_of, power_iteration
-from tests.support import Record, assert_same_rows, at, named, records, sql_result, tuples, write_exports
+from tests.support import (
+    Record,
+    assert_same_rows,
+    at,
+    frame,
+    named,
+    records,
+    sql_result,
+    tuples,
+    watch_materialized,
+    write_exports,
+)
 from trunkline.definitions import definition
+from trunkline.topology import incidents as incident_search
 from trunkline.topology.incidents import alarm_incident_groups
 from trunkline.topology.reachability import elements_cut_off, latency_to_core, network_islands
 from trunkline.topology.root_causes import alarm_root_cause_ranking
@@ -129,6 +141,16 @@ def test_incident_reaches_exactly_as_far_as_the_tolerance(spark, spreading_outag
     assert tuples(incidents, "first_element_id", "element_count") == [(2, 2), (2, 3), (5, 1)]
 
 
+def test_no_task_holds_most_runs_of_the_second_busiest_hub(spark, as_if_large, monkeypatch):
+    schema = "run_id long, element_id long, start long, end long"
+    runs = frame(spark, schema, [(number, int(number < 500), 9 * number, 9 * number) for number in range(900)])
+    intermediate = watch_materialized(monkeypatch, incident_search)
+    incident_search._contacts(runs, frame(spark, "circuit_id long, a long, b long", [(1, 0, 1)]), tolerance=1)
+    (visitors,) = (rows for rows in intermediate if "visitor" in rows.columns)
+    per_task = [count for (count,) in tuples(visitors.groupBy("_metadata.file_name").count(), "count")]
+    assert max(per_task) < sum(per_task) / 2
+
+
 def test_root_cause_is_what_failed_first_or_was_just_changed(spark, spreading_outages):
     ranking = alarm_root_cause_ranking(spark, spreading_outages)
     assert tuples(ranking, "started_at", "place", "element_id", "followers", "hours_since_change") == [

@@ -3,7 +3,8 @@
 import argparse
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, time
 from pathlib import Path
 
@@ -45,15 +46,14 @@ def _serve(arguments: argparse.Namespace) -> None:
 
 def _load_history(arguments: argparse.Namespace) -> None:
     lake = _lakehouse(arguments)
-    load_alarm_history(lake, lake.spark.read.parquet(arguments.alarms))
+    with _sole_alarm_writer(lake):
+        load_alarm_history(lake, lake.spark.read.parquet(arguments.alarms))
     print(f"{lake.name(ALARMS)}: {lake.read(ALARMS).count()} alarms")
 
 
 def _compact(arguments: argparse.Namespace) -> None:
     lake = _lakehouse(arguments)
-    with feed_lease(lake, wait=False) as idle:
-        if not idle:
-            raise DeploymentError("the alarm feed is being drained; pause the ingestion job to compact its table")
+    with _sole_alarm_writer(lake):
         counts = compact_table(lake, ALARMS, arguments.target_bytes)
     before, after = counts.groupBy().sum("files_before", "files_after").first()
     print(f"{lake.name(ALARMS)}: {before or 0} files before, {after or 0} after")
@@ -86,6 +86,14 @@ def _lakehouse(arguments: argparse.Namespace) -> Lakehouse:
     return deployment.lakehouse(deployment.session())
 
 
+@contextmanager
+def _sole_alarm_writer(lake: Lakehouse) -> Iterator[None]:
+    with feed_lease(lake, wait=False) as idle:
+        if not idle:
+            raise DeploymentError(f"{lake.name(ALARMS)} is being written; pause the ingestion job first")
+        yield
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trunkline", description="A telecom operations lakehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
