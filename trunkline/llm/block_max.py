@@ -9,12 +9,24 @@ are taken in waves, the most promising first, which raises the threshold early.
 
 import numpy as np
 
-from trunkline.llm.arrays import ranges
+from trunkline.llm.arrays import as_binaries
 
-BLOCK_DOCUMENTS = 8
-# A list is long if it has a posting per block on average. Stored by document, it then takes little more room.
-_LONG_LIST_SHARE = 1 / BLOCK_DOCUMENTS
-_WAVE_GROWTH = 8
+# A long query adds up the slack of many block maxima, so only small blocks prune well.
+BLOCK_DOCUMENTS = 4
+# A list is long from this share of the shard's documents. The limit keeps the unit of the maxima fine.
+_LONG_LIST_SHARE, _MAX_LONG_LISTS = 1 / 8, 2**12
+_WAVE_GROWTH = 4
+
+
+class _ListColumn:
+    """One value per posting, kept as a byte string per list, so that many lists are read by one copy."""
+
+    def __init__(self, values: np.ndarray, offsets: np.ndarray):
+        self._type = values.dtype
+        self._lists = as_binaries(values.view(np.uint8), offsets * values.itemsize).to_numpy(zero_copy_only=False)
+
+    def read(self, lists: np.ndarray) -> np.ndarray:
+        return np.frombuffer(b"".join(self._lists[lists].tolist()), self._type)
 
 
 class BlockMaxIndex:
@@ -22,51 +34,52 @@ class BlockMaxIndex:
 
     def __init__(self, doc_ids: np.ndarray, offsets: np.ndarray, documents: np.ndarray, scores: np.ndarray):
         """List `i` has the postings `offsets[i]` to `offsets[i + 1]`, whose `documents` index `doc_ids`."""
-        self._doc_ids, self._offsets, self._documents, self._scores = doc_ids, offsets, documents, scores
-        self._blocks = -(-len(doc_ids) // BLOCK_DOCUMENTS)
-        lengths = np.diff(offsets)
+        self._doc_ids = doc_ids
+        self._documents = _ListColumn(documents.astype(np.min_scalar_type(len(doc_ids)), copy=False), offsets)
+        self._scores = _ListColumn(scores.astype(np.float32, copy=False), offsets)
+        self.pivots_scored = 0
+
+        lengths, blocks = np.diff(offsets), -(-len(doc_ids) // BLOCK_DOCUMENTS)
         long = np.flatnonzero(lengths >= max(_LONG_LIST_SHARE * len(doc_ids), BLOCK_DOCUMENTS))
-        self._long_row = np.full(len(lengths), -1, np.int32)
+        long = long[np.argsort(-lengths[long])[:_MAX_LONG_LISTS]]
+        self._long_row = np.full(len(lengths), -1, np.int16)
         self._long_row[long] = np.arange(len(long))
+        self._long_scores = np.zeros((blocks * BLOCK_DOCUMENTS, len(long)), np.float32)
+        for row, postings in enumerate(map(slice, offsets[long], offsets[long + 1])):
+            self._long_scores[documents[postings], row] = scores[postings]
 
-        postings = ranges(offsets[long], lengths[long])
-        self._long_scores = np.zeros((self._blocks * BLOCK_DOCUMENTS, len(long)))
-        self._long_scores[documents[postings], np.repeat(np.arange(len(long)), lengths[long])] = scores[postings]
-        self._block_maxima = self._long_scores.reshape(self._blocks, BLOCK_DOCUMENTS, len(long)).max(axis=1).T.copy()
-        self.pivots_scored = 0
+        # The maxima are rounded up to a unit in which those of all lists add up within 16 bits.
+        maxima = self._long_scores.reshape(blocks, BLOCK_DOCUMENTS, len(long)).max(axis=1).astype(float)
+        self._unit = maxima.sum(axis=1).max() // (2**16 - 1 - len(long)) + 1
+        self._block_maxima = np.ceil(maxima / self._unit).astype(np.uint16).T.copy()
 
     def top(self, lists: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the `k` best documents on any of the lists. The lesser id wins a tie."""
+        """The ids and scores of the `k` best documents on any of the distinct lists. The lesser id wins a tie."""
         rows = self._long_row[lists]
-        partial, rows = self._read_short(lists[rows < 0]), rows[rows >= 0]
-        bounds = np.repeat(self._block_maxima[rows].sum(axis=0), BLOCK_DOCUMENTS) + partial
-        asked = np.bincount(rows, minlength=len(self._block_maxima)).astype(float)
+        short, rows = lists[rows < 0], rows[rows >= 0].astype(np.int64)
+        on_short_lists = np.bincount(self._documents.read(short), self._scores.read(short), len(self._doc_ids))
+        block_bounds = self._block_maxima.take(rows, axis=0).sum(axis=0, dtype=np.uint16) * self._unit
+        bounds = block_bounds.repeat(BLOCK_DOCUMENTS)[: len(self._doc_ids)]
+        bounds += on_short_lists
 
-        ids, scores = np.empty(0, np.int64), np.empty(0)
-        bounds, wave = bounds[: len(self._doc_ids)], k
-        pivots = np.flatnonzero(bounds >= self._first_cut(bounds, k))
+        ids, scores, wave = np.empty(0, np.int64), np.empty(0), k
+        (pivots,) = (bounds >= self._first_cut(bounds, k)).nonzero()
         while len(pivots):
             wave *= _WAVE_GROWTH
             if len(pivots) > wave:
-                pivots = pivots[np.argpartition(bounds[pivots], -wave)[-wave:]]
+                pivots = pivots[bounds[pivots].argpartition(-wave)[-wave:]]
             self.pivots_scored += len(pivots)
+            on_long_lists = self._long_scores.take(pivots[:, None] * len(self._block_maxima) + rows)
             ids = np.concatenate([ids, self._doc_ids[pivots]])
-            scores = np.concatenate([scores, partial[pivots] + self._long_scores[pivots] @ asked])
+            scores = np.concatenate([scores, on_short_lists[pivots] + on_long_lists.sum(axis=1, dtype=float)])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
             bounds[pivots] = 0
-            pivots = np.flatnonzero(bounds >= (max(scores[-1], 1) if len(ids) == k else 1))
+            (pivots,) = (bounds >= (max(scores[-1], 1) if len(ids) == k else 1)).nonzero()
         return ids[scores > 0], scores[scores > 0]
 
-    def _read_short(self, lists: np.ndarray) -> np.ndarray:
-        """What each document scores on the short lists."""
-        spans = list(map(slice, self._offsets[lists].tolist(), self._offsets[lists + 1].tolist())) or [slice(0)]
-        documents = np.concatenate([self._documents[span] for span in spans])
-        scores = np.concatenate([self._scores[span] for span in spans])
-        return np.bincount(documents, scores, self._blocks * BLOCK_DOCUMENTS)
-
     @staticmethod
     def _first_cut(bounds: np.ndarray, k: int) -> float:
         """A bound that a first wave of documents reaches. It only orders the work."""
-        some = bounds[:: _WAVE_GROWTH // 2]
+        some = bounds[:: 4 * _WAVE_GROWTH]
         return max(np.partition(some, -k)[-k], 1) if len(some) > k else 1

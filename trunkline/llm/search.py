@@ -8,6 +8,7 @@ The queries are not broadcast and the documents are not shuffled: tasks stream t
 shared checkpoint folder. The work grows with the number of queries times the number of documents.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -29,8 +30,9 @@ from trunkline.operators.skew import unbroadcast
 from trunkline.sources.folders import open_folder
 from trunkline.storage.scratch import scratch_folder
 
-# A term's share of a score is rounded to this many steps per point.
+# A term's share of a score is a whole number of these steps per point, kept in single precision.
 _SCORE_STEPS = 2**30
+_SHARD_FILL = 0.8
 _TASKS_PER_MERGE = 1_000
 _QUERIES_PER_BLOCK = 1_000
 _TERMS_PER_BLOCK = 500_000
@@ -68,7 +70,7 @@ class _Postings(NamedTuple):
 
 
 def top_k_search(
-    docs: DataFrame, queries: DataFrame, k: int = 10, scoring: Bm25 = Bm25(), postings_per_shard: int = 4_000_000
+    docs: DataFrame, queries: DataFrame, k: int = 10, scoring: Bm25 = Bm25(), postings_per_shard: int = 6_000_000
 ) -> DataFrame:
     """For each query (`query_id`, `text`), its `k` best documents: `query_id`, `rank` from 1, `doc_id`, `score`.
 
@@ -84,7 +86,8 @@ def top_k_search(
     spark, texts = docs.sparkSession, document_texts(docs)
     counts = texts.mapInArrow(_count_terms, "term long, documents long, occurrences long").groupBy("term")
     counts = stored(counts.agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("occurrences")))
-    documents, words = texts.count(), counts.agg(F.sum("occurrences")).first()[0]
+    postings, words = counts.agg(F.sum("documents"), F.sum("occurrences")).first()
+    documents = texts.count()
 
     folders = scratch_folder(spark, "queries"), scratch_folder(spark, "weights")
     search = _Search(*folders, words / documents if words else 1.0, scoring, k, postings_per_shard)
@@ -98,7 +101,9 @@ def top_k_search(
 
     # Negated scores let one ascending sort put the best first and break ties by id.
     schema = "query_id long, hits array<struct<negated_score: double, doc_id: long>>"
-    found = texts.mapInArrow(partial(_search_shards, search=search), schema)
+    # Every shard costs each query a fixed effort, so small input partitions are merged into nearly full shards.
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil((postings or 0) / (_SHARD_FILL * postings_per_shard)))
+    found = texts.coalesce(tasks).mapInArrow(partial(_search_shards, search=search), schema)
     found = found.withColumn("tasks", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
     merged = found.groupBy("query_id", "tasks").agg(_best(k)).groupBy("query_id").agg(_best(k))
     return merged.select("query_id", F.posexplode("hits").alias("place", "hit")).select(
@@ -121,7 +126,8 @@ def _postings(batches: Iterable[pa.RecordBatch]) -> Iterator[_Postings]:
         pairs = np.sort(owners(words.offsets) << 32 | encoded.indices.to_numpy())
         starts, frequency = runs(run_heads(pairs))
         columns = (column.astype(np.int32) for column in (pairs[starts] >> 32, pairs[starts], frequency))
-        yield _Postings(chunk["doc_id"].to_numpy().copy(), np.diff(words.offsets), encoded.dictionary.to_numpy(), *columns)
+        doc_ids = chunk["doc_id"].to_numpy().copy()
+        yield _Postings(doc_ids, np.diff(words.offsets), encoded.dictionary.to_numpy(), *columns)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +164,7 @@ def _shards(parts: Iterator[_Postings], limit: int) -> Iterator[list[_Postings]]
 
 
 def _index(parts: list[_Postings], search: _Search) -> tuple[np.ndarray, BlockMaxIndex]:
-    """A shard's terms in ascending order, and their lists."""
+    """A shard's terms in ascending order, and their lists. The parts are used up, to free their memory."""
     terms = np.sort(np.concatenate([part.terms for part in parts]))
     terms = terms[run_heads(terms)]
     weights = np.zeros(len(terms))
@@ -169,20 +175,20 @@ def _index(parts: list[_Postings], search: _Search) -> tuple[np.ndarray, BlockMa
     # Documents of like length score alike, so numbering them by length keeps the block maxima tight.
     lengths = np.concatenate([part.lengths for part in parts])
     by_length = np.argsort(lengths, kind="stable")
-    numbers = np.split(np.argsort(by_length), offsets_of([len(part.doc_ids) for part in parts])[1:-1])
+    doc_ids = np.concatenate([part.doc_ids for part in parts])[by_length]
+    numbers = np.argsort(by_length).astype(np.min_scalar_type(len(doc_ids)))
     k1, b = search.scoring.k1, search.scoring.b
     columns = []
-    for part, number in zip(parts, numbers):
-        term = np.searchsorted(terms, part.terms)[part.term]
+    for number in np.split(numbers, offsets_of([len(part.doc_ids) for part in parts])[1:-1]):
+        part = parts.pop(0)
+        term = np.searchsorted(terms, part.terms).astype(np.int32)[part.term]
         damping = k1 * (1 - b + b * part.lengths / search.mean_length)
         saturation = part.frequency * (k1 + 1) / (part.frequency + damping[part.document])
-        score = np.ceil(weights[term] * saturation * _SCORE_STEPS)
+        score = np.ceil(weights[term] * saturation * _SCORE_STEPS).astype(np.float32)
         columns.append([column[score > 0] for column in (term, number[part.document], score)])
     term, document, score = map(np.concatenate, zip(*columns))
     columns.clear()
-    order = np.sort(term << 32 | np.arange(len(term))).astype(np.uint32)
-    offsets = offsets_of(np.bincount(term, minlength=len(terms)))
-    doc_ids = np.concatenate([part.doc_ids for part in parts])[by_length]
+    order, offsets = np.argsort(term, kind="stable"), offsets_of(np.bincount(term, minlength=len(terms)))
     return terms, BlockMaxIndex(doc_ids, offsets, document[order], score[order])
 
 
@@ -195,7 +201,8 @@ def _search_shards(batches: Iterator[pa.RecordBatch], search: _Search) -> Iterat
             lists, present = (each[encoded.indices.to_numpy()] for each in locate(terms, encoded.dictionary.to_numpy()))
             own_lists = np.split(lists[present], offsets_of(present)[offsets[1:-1]])
             ids, scores = zip(*(index.top(lists, search.k) for lists in own_lists))
-            hits = pa.StructArray.from_arrays([-np.concatenate(scores), np.concatenate(ids)], ["negated_score", "doc_id"])
+            columns = [-np.concatenate(scores), np.concatenate(ids)]
+            hits = pa.StructArray.from_arrays(columns, ["negated_score", "doc_id"])
             found = np.array([len(each) for each in ids])
             result = pa.record_batch({"query_id": queries["query_id"], "hits": as_lists(hits, offsets_of(found))})
             yield result.filter(found > 0)
