@@ -4,13 +4,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import AS_IF_LARGE, assert_same_rows, session_settings, sql_result
+from tests.support import AS_IF_LARGE, assert_same_rows, session_settings, sql_result, tuples
 from trunkline.definitions import definition, definition_files
 from trunkline.jobs import find_jobs
 
 JOBS = find_jobs()
 DEFINED = [name for name in JOBS if name in definition_files()]
-UNDEFINED = [name for name in JOBS if name not in DEFINED]
+UNDEFINED = [name for name in JOBS if name not in (*DEFINED, "online_migration_run")]
 
 
 def run_side_by_side(request, spark, folder):
@@ -57,6 +57,10 @@ def test_report_with_fixed_rows_keeps_them_on_empty_tables(spark, empty_dir, nam
     assert_same_rows(JOBS[name](spark, empty_dir), sql_result(definition(name), empty_dir))
 
 
+def test_migration_of_empty_tables_verifies_all_five(spark, empty_dir):
+    assert tuples(JOBS["online_migration_run"](spark, empty_dir), "target_rows", "verified") == [(0, True)] * 5
+
+
 @pytest.mark.parametrize("name", UNDEFINED)
 def test_job_without_definition_returns_nothing_on_empty_tables(empty_runs, name):
     assert empty_runs[name].result().num_rows == 0
