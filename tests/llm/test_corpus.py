@@ -1,13 +1,15 @@
 """What counts as a document, and as a word."""
 
 import pyarrow as pa
+import pytest
 import regex
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import with_clashing_columns
 from tests.support import frame, tuples
-from trunkline.llm.corpus import one_row_per_id
+from trunkline.llm import corpus
+from trunkline.llm.corpus import join_decisions, one_row_per_id
 from trunkline.llm.words import Words, plain_words, spaced_words
 
 TEXTS = st.lists(st.text("aAbZ9 \t\n\x0b\x00.-éÉ—\xa0字😀", max_size=40), min_size=1, max_size=5)
@@ -26,6 +28,15 @@ def test_rows_that_share_an_id_are_one_document(spark):
     assert tuples(chosen, "doc_id", "text", "lang") == [(1, "b", "fr"), (2, None, None)]
 
 
+@pytest.mark.parametrize(("bound", "join"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
+def test_decisions_are_broadcast_only_up_to_their_bound(spark, as_if_large, monkeypatch, capsys, bound, join):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_DECISIONS", bound)
+    kept = join_decisions(spark.range(5), spark.range(3), "id", "left_anti")
+    kept.explain()
+    assert join in capsys.readouterr().out
+    assert tuples(kept) == [(3,), (4,)]
+
+
 @given(TEXTS)
 def test_spaced_words_split_at_ascii_white_space_only(texts):
     assert spelled(spaced_words(pa.array(["x", *texts])[1:])) == [text.encode().lower().split() for text in texts]

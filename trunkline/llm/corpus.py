@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trunkline.storage.scratch import materialize
 
+MAX_BROADCAST_DECISIONS = 2_000_000
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -42,3 +43,12 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
     finally:
         settings.set(_FREE_SHUFFLE_FILES, before)
+
+
+def join_decisions(rows: DataFrame, decisions: DataFrame, key: str, how: str) -> DataFrame:
+    """Join bulky rows to a table that has a few small values per id.
+
+    Up to `MAX_BROADCAST_DECISIONS` of those are broadcast, so that the bulk stays where it is. More are shuffled.
+    """
+    decisions = stored(decisions)
+    return rows.join(F.broadcast(decisions) if decisions.count() <= MAX_BROADCAST_DECISIONS else decisions, key, how)

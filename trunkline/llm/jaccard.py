@@ -32,7 +32,7 @@ from trunkline.llm.arrays import (
     run_heads,
     scramble,
 )
-from trunkline.llm.corpus import document_texts, one_row_per_id, stored
+from trunkline.llm.corpus import document_texts, join_decisions, one_row_per_id, stored
 from trunkline.llm.divide_skip import InvertedLists
 from trunkline.llm.words import spaced_words
 from trunkline.operators.graph.components import with_components
@@ -42,6 +42,8 @@ from trunkline.operators.skew import lookup, shuffle_partitions, with_group_figu
 Sizes = TypeVar("Sizes", int, np.ndarray)
 
 _POSTINGS_PER_SHARD = 1_000_000
+# Sets that are alike without linking must all be compared. A shard gets only this much of one family of them.
+_POSTINGS_PER_FAMILY = 150_000
 # What a set costs a shard besides its postings. It bounds the number of tiny sets in one.
 _POSTINGS_PER_SET = 100
 # The screening reads this much further into a set than the shortest prefix that two linked sets must meet in.
@@ -78,7 +80,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     texts = document_texts(docs)
     screened = _screen(texts, similarity)
-    suspects = texts.join(screened.where("suspect"), "doc_id", "left_semi")
+    suspects = join_decisions(texts, screened.where("suspect").select("doc_id"), "doc_id", "left_semi")
     sets = suspects.mapInArrow(partial(_whole_sets, similarity=similarity), "set_id long, shingles array<long>")
     sets = stored(
         sets.withColumns(
@@ -90,7 +92,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         )
     )
     distinct = stored(sets.groupBy("fingerprint", "size", "min_hash").agg(F.min("set_id").alias("set_id")))
-    groups = distinct.join(_connect(sets, _place(distinct), similarity), "set_id").select("fingerprint", "component")
+    groups = distinct.join(_connect(sets, distinct, similarity), "set_id").select("fingerprint", "component")
     members = lookup(sets.select(F.col("set_id").alias("doc_id"), "fingerprint"), groups, "fingerprint", "doc_id")
     return screened.join(members, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
@@ -100,7 +102,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the least id of each of the `near_duplicate_groups`, with all its columns."""
     later = near_duplicate_groups(docs, similarity).where("component_id < doc_id").select("doc_id")
-    return one_row_per_id(docs).join(stored(later), "doc_id", "left_anti")
+    return join_decisions(one_row_per_id(docs), later, "doc_id", "left_anti")
 
 
 def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -114,22 +116,24 @@ def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return stored(prefixes.join(private, "doc_id", "left").select("doc_id", "n_shingles", suspect.alias("suspect")))
 
 
-def _place(distinct: DataFrame) -> DataFrame:
-    """The `shard` of each set. Sets with the same least hash stay together, unless they would overfill one."""
+def _place(distinct: DataFrame) -> tuple[DataFrame, int]:
+    """The `shard` of each set, and their number. Sets with the same least hash are a family and stay together."""
     load = F.sum(F.col("size") + _POSTINGS_PER_SET)
     total = distinct.agg(load).first()[0] or 1
     shards = max(shuffle_partitions(distinct.sparkSession), math.ceil(total / _POSTINGS_PER_SHARD))
-    weighed = with_group_figures(distinct, "min_hash", F.ceil(load / total * shards).alias("parts"), spread_by="set_id")
+    parts = F.ceil(load / min(total / shards, _POSTINGS_PER_FAMILY))
+    weighed = with_group_figures(distinct, "min_hash", parts.alias("parts"), spread_by="set_id")
     shard = (F.pmod("min_hash", F.lit(shards)) + F.pmod(F.xxhash64("set_id"), "parts")) % shards
-    return stored(weighed.select("set_id", shard.cast("int").alias("shard")))
+    return weighed.select("set_id", shard.cast("int").alias("shard")), shards
 
 
-def _connect(sets: DataFrame, placed: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `component` of each placed set."""
-    residents = placed.join(sets, "set_id")
+def _connect(sets: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `component` of each distinct set."""
+    placed, shards = _place(distinct)
+    residents = join_decisions(sets, placed, "set_id", "inner")
     alone = residents.select("shard", F.lit(False).alias("visiting"), F.col("set_id").alias("component"), "shingles")
-    at_home = _search(alone, similarity, among_residents=True)
-    homes = stored(_relabel(placed.withColumn("component", F.col("set_id")), at_home))
+    at_home = _search(alone, shards, similarity, among_residents=True)
+    homes = stored(_relabel(residents.selectExpr("set_id", "shard", "set_id AS component"), at_home))
 
     rare, crossing = stored(_rare_shingles(residents, similarity).join(homes, "set_id")), []
     # One member of each component goes first. That joins the parts of a large group, whose members then stay home.
@@ -138,7 +142,8 @@ def _connect(sets: DataFrame, placed: DataFrame, similarity: Similarity) -> Data
         if lists.isEmpty():
             break
         rare = stored(lookup(rare, lists.select("shingle"), "shingle", "set_id", "left_semi"))
-        crossing.append(_search(_visits(rare, lists, goes).join(sets, "set_id"), similarity))
+        visits = join_decisions(sets, _visits(rare, lists, goes), "set_id", "inner")
+        crossing.append(_search(visits, shards, similarity))
         rare = _relabel(rare, crossing[-1].groupBy("component").agg(F.min("joins").alias("joins")))
     if not crossing:
         return homes
@@ -188,12 +193,11 @@ def _visits(rare: DataFrame, lists: DataFrame, goes: Column) -> DataFrame:
     return stops.withColumn("visiting", F.col("stop") > 0)
 
 
-def _search(rows: DataFrame, similarity: Similarity, among_residents: bool = False) -> DataFrame:
+def _search(rows: DataFrame, shards: int, similarity: Similarity, among_residents: bool = False) -> DataFrame:
     """Each `component` that some shard finds linked to a lesser one, and the least that it `joins` there."""
-    shards = rows.select("shard", "visiting", "component", "shingles")
-    shards = shards.repartition(shuffle_partitions(rows.sparkSession), "shard").sortWithinPartitions("shard", "visiting")
+    dealt = rows.select("shard", "visiting", "component", "shingles").repartitionById(shards, "shard")
     search = partial(_search_shards, similarity=similarity, among_residents=among_residents)
-    return stored(shards.mapInArrow(search, "component long, joins long"))
+    return stored(dealt.sortWithinPartitions("shard", "visiting").mapInArrow(search, "component long, joins long"))
 
 
 class _Shard:
