@@ -14,25 +14,30 @@ from tests.llm.corpora import defined_result, documents, edited, prose
 from tests.support import assert_same_rows, tuples
 from trunkline.llm.arrays import offsets_of
 from trunkline.llm.divide_skip import InvertedLists, merge_skip
-from trunkline.llm.jaccard import Similarity, near_duplicate_groups
+from trunkline.llm.jaccard import Similarity, near_duplicate_groups, similar_pairs
 from trunkline.llm.queries import near_duplicate_components
 
 SETS = st.sets(st.integers(-8, 8), min_size=1)
 
 
-def by_brute_force(texts, similarity):
+def sets_and_links(texts, similarity):
     def shingles(text):
         words = (text or "").encode().lower().split()
         starts = range(max(len(words) - similarity.words + 1, min(len(words), 1)))
         return {tuple(words[start : start + similarity.words]) for start in starts}
 
-    def alike(one, other):
-        shared = len(one & other)
-        return shared and 100 * shared >= similarity.percent * (len(one) + len(other) - shared)
+    sets, links = {doc_id: shingles(text) for doc_id, text in sorted(texts.items())}, {}
+    for one, other in combinations(sets, 2):
+        shared = len(sets[one] & sets[other])
+        if shared and 100 * shared >= similarity.percent * (either := len(sets[one]) + len(sets[other]) - shared):
+            links[one, other] = shared / either
+    return sets, links
+
 
-    sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
-    groups = groups_of(sets, (pair for pair in combinations(sets, 2) if alike(*map(sets.get, pair))))
-    return [(doc_id, len(sets[doc_id]), min(groups[doc_id])) for doc_id in sorted(sets)]
+def by_brute_force(texts, similarity):
+    sets, links = sets_and_links(texts, similarity)
+    groups = groups_of(sets, links)
+    return [(doc_id, len(sets[doc_id]), min(groups[doc_id])) for doc_id in sets]
 
 
 @given(st.lists(SETS.map(sorted)), st.integers(1, 6))
@@ -71,5 +76,14 @@ def test_large_groups_chains_and_odd_texts_match_brute_force(spark, similarity):
     assert tuples(near_duplicate_groups(documents(spark, by_id), similarity)) == by_brute_force(by_id, similarity)
 
 
+def test_pairs_hold_every_link_between_different_sets_once(spark):
+    draw, base = random.Random(3), prose(1, 200)
+    texts = {doc_id: edited(base, draw.sample(range(200), 1 + draw.randrange(4)), doc_id) for doc_id in range(60)}
+    texts |= {60: None, 61: prose(2, 30)}
+    pairs, members = similar_pairs(documents(spark, texts | {62: texts[7].upper()}))
+    assert tuples(pairs) == [(*pair, jaccard) for pair, jaccard in sets_and_links(texts, Similarity())[1].items()]
+    assert tuples(members) == [*zip(texts, texts), (62, 7)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert tuples(near_duplicate_groups(documents(spark, {}))) == []

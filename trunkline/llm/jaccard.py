@@ -10,64 +10,31 @@ costs a few searches per member instead of all its pairs.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import partial
-from typing import TypeVar
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trunkline.llm.arrays import (
-    as_lists,
-    chunks,
-    flat_lists,
-    grouped,
-    hash_patterns,
-    offsets_of,
-    owners,
-    ranges,
-    run_heads,
-    scramble,
-)
 from trunkline.llm.corpus import document_texts, join_decisions, one_row_per_id, stored
-from trunkline.llm.divide_skip import InvertedLists
-from trunkline.llm.words import spaced_words
+from trunkline.llm.jaccard_shard import list_links, merge_components
+from trunkline.llm.shingles import Similarity, set_prefixes, whole_sets
 from trunkline.operators.graph.components import with_components
 from trunkline.operators.rows import union_all
 from trunkline.operators.skew import lookup, shuffle_partitions, with_group_figures
 
-Sizes = TypeVar("Sizes", int, np.ndarray)
-
 _POSTINGS_PER_SHARD = 1_000_000
 # Sets that are alike without linking must all be compared. A shard gets only this much of one family of them.
 _POSTINGS_PER_FAMILY = 150_000
 # What a set costs a shard besides its postings. It bounds the number of tiny sets in one.
 _POSTINGS_PER_SET = 100
-# The screening reads this much further into a set than the shortest prefix that two linked sets must meet in.
-_PREFIX_EXTENSION = 8
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Two documents link if their sets of `words`-word shingles have a Jaccard similarity of `percent` or more."""
-
-    words: int = 5
-    percent: int = 80
 
-    def __post_init__(self) -> None:
-        if self.words < 1 or not 0 < self.percent <= 100:
-            raise ValueError("a shingle needs a word, and the similarity must be from 1 to 100 percent")
 
-    def least_partner(self, size: Sizes) -> Sizes:
-        """The size of the smallest set that can link with one of this size, and so the least overlap of a link."""
-        return -(-self.percent * size // 100)
+class Links(NamedTuple):
+    """`pairs` of a `set_id`, a greater `other_id` and their `jaccard`; and the `set_id` of each of the `members`."""
 
-    def required_overlap(self, size: int, other: Sizes) -> Sizes:
-        """How many shingles two sets of these sizes have to share."""
-        return -(-self.percent * (size + other) // (100 + self.percent))
+    pairs: DataFrame
+    members: DataFrame
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -80,18 +47,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     texts = document_texts(docs)
     screened = _screen(texts, similarity)
-    suspects = join_decisions(texts, screened.where("suspect").select("doc_id"), "doc_id", "left_semi")
-    sets = suspects.mapInArrow(partial(_whole_sets, similarity=similarity), "set_id long, shingles array<long>")
-    sets = stored(
-        sets.withColumns(
-            {
-                "size": F.size("shingles"),
-                "min_hash": F.col("shingles")[0],
-                "fingerprint": F.struct(*(F.xxhash64(F.lit(half), "shingles").alias(half) for half in ("high", "low"))),
-            }
-        )
-    )
-    distinct = stored(sets.groupBy("fingerprint", "size", "min_hash").agg(F.min("set_id").alias("set_id")))
+    sets, distinct = _suspect_sets(texts, screened, similarity)
     groups = distinct.join(_connect(sets, distinct, similarity), "set_id").select("fingerprint", "component")
     members = lookup(sets.select(F.col("set_id").alias("doc_id"), "fingerprint"), groups, "fingerprint", "doc_id")
     return screened.join(members, "doc_id", "left").select(
@@ -105,10 +61,27 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return join_decisions(one_row_per_id(docs), later, "doc_id", "left_anti")
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Links:
+    """The single links behind the `near_duplicate_groups`, for when the groups are not enough.
+
+    Documents with equal sets are members of one, named after the least id, and only different sets are paired.
+    """
+    texts = document_texts(docs)
+    sets, distinct = _suspect_sets(texts, _screen(texts, similarity), similarity)
+    residents, shards = _place(sets, distinct)
+    homes = residents.selectExpr("set_id", "shard", "set_id AS component")
+    rare = stored(_rare_shingles(residents, similarity).join(homes, "set_id"))
+    visits = _visits(sets, rare, stored(_lists_across_components(rare)), F.lit(True))
+    schema = "set_id long, other_id long, jaccard double"
+    pairs = _deal(visits, shards).mapInArrow(partial(list_links, similarity=similarity), schema)
+    copies = lookup(sets.select(F.col("set_id").alias("doc_id"), "fingerprint"), distinct, "fingerprint", "doc_id")
+    return Links(pairs, texts.join(copies, "doc_id", "left").selectExpr("doc_id", "coalesce(set_id, doc_id) AS set_id"))
+
+
 def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """`doc_id`, `n_shingles`, and whether enough of its first shingles in hash order recur to make it a `suspect`."""
     schema = "doc_id long, n_shingles long, most_private long, prefix array<long>"
-    prefixes = stored(texts.mapInArrow(partial(_prefixes, similarity=similarity), schema))
+    prefixes = stored(texts.mapInArrow(partial(set_prefixes, similarity=similarity), schema))
     holders = prefixes.select("doc_id", F.explode("prefix").alias("shingle")).groupBy("shingle")
     holders = holders.agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
     private = holders.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("private"))
@@ -116,24 +89,40 @@ def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return stored(prefixes.join(private, "doc_id", "left").select("doc_id", "n_shingles", suspect.alias("suspect")))
 
 
-def _place(distinct: DataFrame) -> tuple[DataFrame, int]:
-    """The `shard` of each set, and their number. Sets with the same least hash are a family and stay together."""
+def _suspect_sets(texts: DataFrame, screened: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The whole set of each suspect; and, without their shingles, the first of those with each `fingerprint`."""
+    suspects = join_decisions(texts, screened.where("suspect").select("doc_id"), "doc_id", "left_semi")
+    sets = suspects.mapInArrow(partial(whole_sets, similarity=similarity), "set_id long, shingles array<long>")
+    summary = {
+        "fingerprint": F.struct(*(F.xxhash64(F.lit(half), "shingles").alias(half) for half in ("high", "low"))),
+        "size": F.size("shingles"),
+        "min_hash": F.col("shingles")[0],
+    }
+    sets = stored(sets.withColumns(summary))
+    return sets, stored(sets.groupBy(*summary).agg(F.min("set_id").alias("set_id")))
+
+
+def _place(sets: DataFrame, distinct: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct sets with their `shard`, and the shard count. Sets with one least hash are a family."""
     load = F.sum(F.col("size") + _POSTINGS_PER_SET)
     total = distinct.agg(load).first()[0] or 1
     shards = max(shuffle_partitions(distinct.sparkSession), math.ceil(total / _POSTINGS_PER_SHARD))
     parts = F.ceil(load / min(total / shards, _POSTINGS_PER_FAMILY))
     weighed = with_group_figures(distinct, "min_hash", parts.alias("parts"), spread_by="set_id")
     shard = (F.pmod("min_hash", F.lit(shards)) + F.pmod(F.xxhash64("set_id"), "parts")) % shards
-    return weighed.select("set_id", shard.cast("int").alias("shard")), shards
+    return join_decisions(sets, weighed.select("set_id", shard.cast("int").alias("shard")), "set_id", "inner"), shards
 
 
 def _connect(sets: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
     """The `component` of each distinct set."""
-    placed, shards = _place(distinct)
-    residents = join_decisions(sets, placed, "set_id", "inner")
-    alone = residents.select("shard", F.lit(False).alias("visiting"), F.col("set_id").alias("component"), "shingles")
-    at_home = _search(alone, shards, similarity, among_residents=True)
-    homes = stored(_relabel(residents.selectExpr("set_id", "shard", "set_id AS component"), at_home))
+    residents, shards = _place(sets, distinct)
+
+    def search(rows: DataFrame, among_residents: bool) -> DataFrame:
+        merge = partial(merge_components, similarity=similarity, among_residents=among_residents)
+        return stored(_deal(rows, shards).mapInArrow(merge, "component long, joins long"))
+
+    alone = residents.withColumns({"visiting": F.lit(False), "component": F.col("set_id")})
+    homes = stored(_relabel(alone.select("set_id", "shard", "component"), search(alone, among_residents=True)))
 
     rare, crossing = stored(_rare_shingles(residents, similarity).join(homes, "set_id")), []
     # One member of each component goes first. That joins the parts of a large group, whose members then stay home.
@@ -142,8 +131,9 @@ def _connect(sets: DataFrame, distinct: DataFrame, similarity: Similarity) -> Da
         if lists.isEmpty():
             break
         rare = stored(lookup(rare, lists.select("shingle"), "shingle", "set_id", "left_semi"))
-        visits = join_decisions(sets, _visits(rare, lists, goes), "set_id", "inner")
-        crossing.append(_search(visits, shards, similarity))
+        # Of any two components on a list, one is not its leader.
+        visits = _visits(sets, rare, lists, goes & (F.col("component") != F.col("leader")))
+        crossing.append(search(visits, among_residents=False))
         rare = _relabel(rare, crossing[-1].groupBy("component").agg(F.min("joins").alias("joins")))
     if not crossing:
         return homes
@@ -184,120 +174,15 @@ def _lists_across_components(rare: DataFrame) -> DataFrame:
     return lists.where("across").drop("across")
 
 
-def _visits(rare: DataFrame, lists: DataFrame, goes: Column) -> DataFrame:
-    """Each set in its own shard, and in those that it is `visiting`. Of two components, one is not the leader."""
-    destinations = F.collect_set(F.when(goes & (F.col("component") != F.col("leader")), F.col("shards")))
+def _visits(sets: DataFrame, rare: DataFrame, lists: DataFrame, goes: Column) -> DataFrame:
+    """Each set of the lists in its own shard, and `visiting` the shards of every list on which it `goes`."""
+    destinations = F.array_distinct(F.flatten(F.collect_set(F.when(goes, F.col("shards")))))
     routes = lookup(rare, lists, "shingle", "set_id", "inner").groupBy("set_id", "component", "shard")
-    routes = routes.agg(F.concat(F.array("shard"), F.array_distinct(F.flatten(destinations))).alias("stops"))
+    routes = routes.agg(F.concat(F.array("shard"), destinations).alias("stops"))
     stops = routes.select("set_id", "component", F.posexplode("stops").alias("stop", "shard"))
-    return stops.withColumn("visiting", F.col("stop") > 0)
+    return join_decisions(sets, stops, "set_id", "inner").withColumn("visiting", F.col("stop") > 0)
 
 
-def _search(rows: DataFrame, shards: int, similarity: Similarity, among_residents: bool = False) -> DataFrame:
-    """Each `component` that some shard finds linked to a lesser one, and the least that it `joins` there."""
+def _deal(rows: DataFrame, shards: int) -> DataFrame:
     dealt = rows.select("shard", "visiting", "component", "shingles").repartitionById(shards, "shard")
-    search = partial(_search_shards, similarity=similarity, among_residents=among_residents)
-    return stored(dealt.sortWithinPartitions("shard", "visiting").mapInArrow(search, "component long, joins long"))
-
-
-class _Shard:
-    """The index of a shard's sets, and the components that the searches in it have merged so far."""
-
-    def __init__(self, residents: pa.Table, similarity: Similarity):
-        shingles, offsets = flat_lists(residents["shingles"])
-        self._index, self._sizes = InvertedLists(shingles, offsets), np.diff(offsets)
-        self._least_partners = similarity.least_partner(self._sizes)
-        self._similarity = similarity
-        self._components = residents["component"].to_numpy().copy()
-        self._merged_into: dict[int, int] = {}
-
-    def link(self, queries: pa.Table | pa.RecordBatch) -> None:
-        shingles, offsets = flat_lists(queries["shingles"])
-        for component, query in zip(queries["component"].to_pylist(), np.split(shingles, offsets[1:-1])):
-            own = self._root(component)
-            if partners := self._partners(query, own):
-                merged = sorted({own, *partners})
-                self._merged_into.update(dict.fromkeys(merged[1:], merged[0]))
-                self._components[np.isin(self._components, merged)] = merged[0]
-
-    def mergers(self) -> pa.RecordBatch:
-        merged = list(self._merged_into)
-        columns = {"component": merged, "joins": [self._root(component) for component in merged]}
-        return pa.record_batch({name: pa.array(values, pa.int64()) for name, values in columns.items()})
-
-    def _partners(self, query: np.ndarray, own: int) -> list[int]:
-        size, similarity = len(query), self._similarity
-        fitting = (self._sizes >= similarity.least_partner(size)) & (self._least_partners <= size)
-        eligible = fitting & (self._components != own)
-        if not eligible.any():
-            return []
-        threshold = similarity.required_overlap(size, int(self._sizes[eligible].min()))
-        found, overlaps = self._index.search(query, threshold, eligible)
-        return self._components[found[overlaps >= similarity.required_overlap(size, self._sizes[found])]].tolist()
-
-    def _root(self, component: int) -> int:
-        path = []
-        while component in self._merged_into:
-            path.append(component)
-            component = self._merged_into[component]
-        self._merged_into.update(dict.fromkeys(path, component))
-        return component
-
-
-def _search_shards(
-    batches: Iterator[pa.RecordBatch], similarity: Similarity, among_residents: bool
-) -> Iterator[pa.RecordBatch]:
-    """Index each shard's residents, which come first, and stream its visitors past them."""
-    shard = None
-    for (_, visiting), parts in grouped(batches, "shard", "visiting"):
-        if visiting:
-            for visitors in parts:
-                shard.link(visitors)
-            continue
-        if shard:
-            yield shard.mergers()
-        residents = pa.Table.from_batches(parts)
-        shard = _Shard(residents, similarity)
-        if among_residents:
-            shard.link(residents)
-    if shard:
-        yield shard.mergers()
-
-
-def _shingle_sets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Chunk by chunk: the ids, their distinct shingle hashes in ascending order, and the offsets between those."""
-    for chunk in chunks(batches):
-        words = spaced_words(chunk["text"])
-        lengths = np.diff(words.offsets)
-        # Zeros after each text complete the one shingle of a short text.
-        starts = words.offsets[:-1] + (width - 1) * np.arange(len(lengths))
-        padded = np.zeros(starts[-1] + lengths[-1], np.uint64)
-        padded[ranges(starts, lengths)] = words.hashes()
-        counts = np.maximum(lengths - width + 1, np.minimum(lengths, 1))
-        shingles = scramble(hash_patterns(padded, range(width))[ranges(starts, counts)]).view(np.int64)
-        offsets = offsets_of(counts)
-        for own in np.split(shingles, offsets[1:-1]):
-            own.sort()
-        distinct = run_heads(shingles, owners(offsets))
-        yield chunk["doc_id"], shingles[distinct], offsets_of(distinct)[offsets]
-
-
-def _whole_sets(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    for ids, shingles, offsets in _shingle_sets(batches, similarity.words):
-        yield pa.record_batch({"set_id": ids, "shingles": as_lists(shingles, offsets)})
-
-
-def _prefixes(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """If each of two linked sets gives `extra` shingles more than a link can miss, they meet in the lesser `extra`."""
-
-    def extra(sizes: np.ndarray) -> np.ndarray:
-        return np.minimum(-(-sizes // _PREFIX_EXTENSION), similarity.least_partner(sizes))
-
-    for ids, shingles, offsets in _shingle_sets(batches, similarity.words):
-        sizes = np.diff(offsets)
-        least = similarity.least_partner(sizes)
-        lengths = sizes - least + extra(sizes)
-        prefix = as_lists(shingles[ranges(offsets[:-1], lengths)], offsets_of(lengths))
-        yield pa.record_batch(
-            {"doc_id": ids, "n_shingles": sizes, "most_private": lengths - extra(least), "prefix": prefix}
-        )
+    return dealt.sortWithinPartitions("shard", "visiting")
