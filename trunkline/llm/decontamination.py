@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trunkline.llm.arrays import as_lists, chunks, hash_patterns
-from trunkline.llm.corpus import document_texts, one_row_per_id, stored
+from trunkline.llm.corpus import document_texts, join_decisions, one_row_per_id, stored
 from trunkline.llm.words import plain_words
 from trunkline.operators.skew import lookup
 
@@ -92,8 +92,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The documents that `find_contamination` finds clean, with all their columns."""
-    leaking = stored(find_contamination(docs, benchmark, overlap).where("contaminated").select("doc_id"))
-    return one_row_per_id(docs).join(leaking, "doc_id", "left_anti")
+    leaking = find_contamination(docs, benchmark, overlap).where("contaminated").select("doc_id")
+    return join_decisions(one_row_per_id(docs), leaking, "doc_id", "left_anti")
 
 
 def _seeds(batches: Iterator[pa.RecordBatch], overlap: Overlap, wanted: Broadcast | None) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trunkline.llm.arrays import as_binaries, chunks, flat_bytes, grouped, offsets_of, owners, ranges
-from trunkline.llm.corpus import document_texts, one_row_per_id, stored
+from trunkline.llm.corpus import document_texts, join_decisions, one_row_per_id, stored
 from trunkline.llm.lattice import Lattice, PieceTrie, read_vocabulary
 from trunkline.llm.words import plain_words
 
@@ -99,8 +99,9 @@ def keep_identified(
     All columns are kept. A null `lang` is filled with the prediction.
     """
     wanted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
-    accepted = stored(identify_languages(docs, model).where(wanted & (F.col("score") >= min_score)))
-    rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row")).join(accepted, "doc_id")
+    accepted = identify_languages(docs, model).where(wanted & (F.col("score") >= min_score)).drop("score")
+    rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
+    rows = join_decisions(rows, accepted, "doc_id", "inner")
     return rows.select(F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")).alias("row")).select("row.*")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trunkline.llm.arrays import chunks, owners
-from trunkline.llm.corpus import one_row_per_id, stored
+from trunkline.llm.corpus import join_decisions, one_row_per_id, stored
 from trunkline.llm.words import plain_words
 
 log = logging.getLogger(__name__)
@@ -106,7 +106,7 @@ def sample_mixture(docs: DataFrame, targets: Targets | None = None, token_share:
     """The documents that `mix` selects, with all their columns. The default targets are `tempered_targets`."""
     profiles = profile_documents(docs)
     selected = mix(profiles, targets or tempered_targets(profiles), token_share).where("selected")
-    return one_row_per_id(docs).join(selected.select("doc_id"), "doc_id", "left_semi")
+    return join_decisions(one_row_per_id(docs), selected.select("doc_id"), "doc_id", "left_semi")
 
 
 def rake(tokens: np.ndarray, weights: Sequence[np.ndarray], budget: float) -> np.ndarray:
