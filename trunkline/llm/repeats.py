@@ -41,6 +41,7 @@ from trunkline.operators.skew import lookup
 
 # A piece is a stretch of a document: `doc_id`, `start` and `bytes`.
 _PLACE = ["doc_id", "start"]
+_CUTS = "doc_id long, start int, anchor long, first int, length int"
 _SPANS = "array<struct<start: int, end: int>>"
 _HASHING_CHUNK_BYTES = 2**17
 
@@ -70,9 +71,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, segments_per_array: in
 def _repeated_spans(pieces: DataFrame, window: int, segments_per_array: int) -> Iterator[DataFrame]:
     """Tables of `doc_id`, `start` and `end` that together cover the repeated windows."""
     for anchor_bytes in sorted({max(window // 3, 8), max(4 * window // 5, 8), window}):
-        pieces, copies = _fold_copies(pieces)
-        yield copies
-        segments = _shared_segments(pieces, window, anchor_bytes)
+        cut = partial(_cut_by_anchors, window=window, anchor_bytes=anchor_bytes)
+        cuts = stored(_first_copies(pieces).mapInArrow(cut, _CUTS))
+        yield _spans_except(pieces, cuts.where("first = 0"))
+        segments = _shared_segments(pieces, cuts)
         crowded = F.col("segments") > segments_per_array
         # Arrays of like size finish together when they are built in lockstep.
         together = segments.where(~crowded).repartition("anchor").sortWithinPartitions("segments", "anchor", *_PLACE)
@@ -80,21 +82,20 @@ def _repeated_spans(pieces: DataFrame, window: int, segments_per_array: int) ->
         pieces = segments.where(crowded).select(*_PLACE, "bytes")
         if pieces.isEmpty():
             return
-    yield _fold_copies(pieces)[1]
+    yield _spans_except(pieces, _first_copies(pieces))
 
 
-def _fold_copies(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first of all identical pieces, and the spans of the others."""
-    digests = pieces.select(*_PLACE, F.unhex(F.sha2("bytes", 256)).alias("digest"))
-    firsts = stored(first_per_key(digests, ["digest"], _PLACE).select(_PLACE))
+def _first_copies(pieces: DataFrame) -> DataFrame:
+    return first_per_key(pieces, ["bytes"], _PLACE)
+
+
+def _spans_except(pieces: DataFrame, kept: DataFrame) -> DataFrame:
     spans = pieces.select(*_PLACE, (F.col("start") + F.length("bytes")).alias("end"))
-    return pieces.join(firsts, _PLACE, "left_semi"), spans.join(firsts, _PLACE, "left_anti")
+    return spans.join(kept.select(_PLACE), _PLACE, "left_anti")
 
 
-def _shared_segments(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+def _shared_segments(pieces: DataFrame, cuts: DataFrame) -> DataFrame:
     """The segments whose `anchor` has several `segments`. Only those are given their bytes."""
-    cut = partial(_cut_by_anchors, window=window, anchor_bytes=anchor_bytes)
-    cuts = stored(pieces.mapInArrow(cut, "doc_id long, start int, anchor long, first int, length int"))
     shared = stored(cuts.groupBy("anchor").agg(F.count("*").alias("segments")).where("segments > 1"))
     wanted = lookup(cuts, shared, "anchor", spread_by=["doc_id", "first"], how="inner").groupBy(_PLACE)
     wanted = stored(wanted.agg(F.sort_array(F.collect_list(F.struct("first", "length", *shared))).alias("cuts")))
