@@ -73,10 +73,11 @@ def suffix_arrays(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     sentinels = offsets + np.arange(len(offsets))
     if sentinels[-1] > MAX_BYTES:
         raise ValueError(f"at most {MAX_BYTES} bytes can be sorted at once")
-    positions, string = np.arange(sentinels[-1]), owners(sentinels)
-    symbols = np.insert(data.astype(np.int64) + 1, offsets[:-1], 0)
-    by_symbol = np.sort((257 * string + symbols) << _POSITION_BITS | positions)
-    groups = _Groups(by_symbol & (MAX_BYTES - 1), run_heads(by_symbol >> _POSITION_BITS))
+    string = owners(sentinels).astype(np.min_scalar_type(len(offsets)))
+    symbols = np.insert(data.astype(np.uint16) + 1, offsets[:-1], 0)
+    by_symbol = np.argsort(symbols, kind="stable")
+    by_symbol = by_symbol[np.argsort(string[by_symbol], kind="stable")]
+    groups = _Groups(by_symbol, run_heads(string, symbols[by_symbol]))
 
     slots = _order_within_groups(groups, _group_by_lyndon_prefix(groups, sentinels))
     real = symbols > 0
@@ -114,9 +115,9 @@ def _order_within_groups(groups: _Groups, steps: list[_Step]) -> np.ndarray:
     """Each suffix's slot. A member is its prefix, repeated, then a suffix of a lower group, which has its slot."""
     slots = np.zeros(len(groups.of) + 1, np.int32)
     for members, repeats, next_smaller in reversed(steps):
-        group = groups.of[members]
-        to_come = np.repeat(np.cumsum(repeats), repeats) - np.arange(len(members))
-        order = np.lexsort((to_come << _POSITION_BITS | np.repeat(slots[next_smaller], repeats), group))
-        starts, sizes = runs(run_heads(group))
-        slots[members[order]] = ranges(group[starts], sizes)
+        group, numbers = groups.of[members], np.arange(len(members))
+        # Fewer repeats follow a member than its group has members, so this sum keeps the groups apart.
+        group_and_repeats = group + np.repeat(np.cumsum(repeats) - 1, repeats) - numbers
+        order = np.argsort(group_and_repeats << _POSITION_BITS | np.repeat(slots[next_smaller], repeats), kind="stable")
+        slots[members[order]] = group + numbers - np.maximum.accumulate(numbers * run_heads(group))
     return slots[:-1]
