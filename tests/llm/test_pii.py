@@ -77,28 +77,31 @@ def test_base_spans_match_the_plain_patterns_on_odd_texts(spark):
 
 def test_terms_that_give_an_entity_away_are_removed_or_generalised(spark, as_if_large):
     texts = {doc_id: f"write to us at {prose(doc_id, 8)}" for doc_id in range(100, 200)}
-    texts |= {doc_id: f"Note{doc_id}: write to Quillon, Larkhollow, at q@example.com" for doc_id in range(4)}
-    texts |= {4: "😀 The road to LARKHOLLOW.", 5: "Onlyhere 10.0.0.1", 6: "Onlyhere 10.0.0.1", 7: "Has Grey Fever."}
+    texts |= {doc_id: f"Write to Quillon, Larkhollow, at q@example.com{'!' * doc_id}" for doc_id in range(4)}
+    texts |= {4: "😀 The road to LARKHOLLOW.", 5: "Onlyhere 10.0.0.1", 6: "Copied", 7: "To Grey Fever."}
+    texts |= dict.fromkeys(range(10, 19), "Copied 10.0.0.2")
     docs, policy = documents(spark, texts), Policy(generalise_from=0.9, protected_terms=("grey fever",))
 
     partly = 1 + math.log(4 / 5) / math.log(len(texts) / 4)
     assert tuples(revealing_terms(docs, policy)) == [
         ("larkhollow", pytest.approx(partly), "email"),
+        ("onlyhere", pytest.approx(1), "ip"),
         ("quillon", pytest.approx(1), "email"),
     ]
     cleaned = by_key(sanitise(docs, find_personal_data(docs, policy)), "doc_id", "text")
     assert cleaned == texts | {
-        **{doc_id: f"Note{doc_id}: write to , [email-related], at [email]" for doc_id in range(4)},
+        **{doc_id: f"Write to , [email-related], at [email]{'!' * doc_id}" for doc_id in range(4)},
         4: "😀 The road to [email-related].",
-        5: "Onlyhere [ip]",
-        6: "Onlyhere [ip]",
-        7: "Has [protected].",
+        5: " [ip]",
+        7: "To [protected].",
+        **dict.fromkeys(range(10, 19), "Copied [ip]"),
     }
 
 
 def test_overlapping_spans_give_one_mask(spark):
-    docs = documents(spark, {1: "Call +4111 1111 1117 or 1.2.3.4@example.com now", 2: None})
-    assert tuples(sanitise(docs, find_personal_data(docs))) == [(1, "Call [phone] or [email] now"), (2, "")]
+    docs = documents(spark, {1: "Call +4111 1111 1117 or 1.2.3.4@example.com now", 2: None, 3: "Call now or"})
+    cleaned = sanitise(docs, find_personal_data(docs))
+    assert tuples(cleaned) == [(1, "Call [phone] or [email] now"), (2, ""), (3, "Call now or")]
 
 
 def test_no_rows_give_no_rows(spark):

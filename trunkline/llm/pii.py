@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trunkline.llm.corpus import document_texts, stored
+from trunkline.llm.corpus import document_texts, join_decisions, stored
 from trunkline.operators.skew import lookup
 
 GENERALISED, REMOVED = "generalised", "removed"
@@ -28,9 +28,10 @@ _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 class Policy:
     """What counts as disclosure.
 
-    A term co-occurs with an entity in a document if it stands within `context_words` of a mention. A pair has
-    to be seen in `min_texts` different texts, so copies alone are no evidence. `protected_terms` are further
-    entities, such as diagnoses, which are matched as whole words in any case.
+    A term co-occurs with an entity in a document if it stands within `context_words` of a mention. One that also
+    occurs apart from the entity has to be seen beside it in `min_texts` different texts, so that copies alone
+    taint no other document. `protected_terms` are further entities, such as diagnoses, which are matched as whole
+    words in any case.
     """
 
     generalise_from: float = 0.95
@@ -187,13 +188,13 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> D
     )
     with_entity = mentions.groupBy(*entity).agg(F.count_distinct("doc_id").alias("with_entity"))
     with_term = _document_terms(texts).groupBy("term").agg(F.count("*").alias("with_term"))
-    supported = stored(pairs.where(F.col("texts") >= policy.min_texts))
-    counted = lookup(lookup(supported, stored(with_entity), entity, "term"), stored(with_term), "term", "entity")
+    counted = lookup(lookup(stored(pairs), stored(with_entity), entity, "term"), stored(with_term), "term", "entity")
+    supported = counted.where((F.col("texts") >= policy.min_texts) | (F.col("with_both") == F.col("with_term")))
 
     information = F.log(F.lit(texts.count()) / F.col("with_entity"))
     mutual_information = F.log(F.col("with_both") / F.col("with_term")) + information
     # An entity that every document names carries no information, and nothing can disclose it.
-    scored = counted.withColumn("disclosure", F.try_divide(mutual_information, information))
+    scored = supported.withColumn("disclosure", F.try_divide(mutual_information, information))
     worst = F.max(F.struct("disclosure", F.col("kind").alias("reveals")))
     risky = scored.where(F.col("disclosure") >= policy.generalise_from)
     return risky.groupBy("term").agg(worst.alias("worst")).select("term", "worst.*")
@@ -205,9 +206,11 @@ def _document_terms(texts: DataFrame) -> DataFrame:
 
 def _revealing_spans(texts: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
     """Where the revealing terms stand. Positions are worked out only for the documents that hold one."""
-    holders = stored(lookup(_document_terms(texts), revealing, "term", "doc_id", "left_semi").select("doc_id"))
-    words = _matches(texts.join(holders, "doc_id", "left_semi"), (_TERM,)).withColumn("term", F.lower("value"))
-    found = lookup(words, revealing, "term", ["doc_id", "place"], "inner")
+    term_hash = F.xxhash64("term").alias("term_hash")
+    uses = _document_terms(texts).select("doc_id", term_hash)
+    holders = join_decisions(uses, revealing.select(term_hash), "term_hash", "left_semi").select("doc_id").distinct()
+    words = _matches(join_decisions(texts, holders, "doc_id", "left_semi"), (_TERM,))
+    found = lookup(words.withColumn("term", F.lower("value")), revealing, "term", ["doc_id", "place"], "inner")
     removed = F.col("disclosure") >= policy.remove_from
     return found.withColumns(
         {
