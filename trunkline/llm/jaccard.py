@@ -1,9 +1,9 @@
 """An exact similarity join on word shingles, and the groups of near duplicates that its links form.
 
 1. Documents with too many shingles of their own can have no link, and are settled at once.
-2. The distinct sets of the others are placed in index shards of bounded size, similar ones together, and each
+2. The distinct sets of the others are placed in index shards of bounded size, by their rarest shingles, and each
    shard is searched with its own sets by DivideSkip.
-3. A set then visits the other shards that share one of its rarest shingles, and is searched there too.
+3. A set then visits the other shards that hold one of those shingles, and is searched there too.
 
 Sets that are already connected are not compared again. So a large group of near copies spans many shards, and
 costs a few searches per member instead of all its pairs.
@@ -25,9 +25,11 @@ from trunkline.operators.skew import lookup, shuffle_partitions, with_group_figu
 
 _POSTINGS_PER_SHARD = 1_000_000
 # Sets that are alike without linking must all be compared. A shard gets only this much of one family of them.
-_POSTINGS_PER_FAMILY = 150_000
+_POSTINGS_PER_FAMILY = 30_000
 # What a set costs a shard besides its postings. It bounds the number of tiny sets in one.
 _POSTINGS_PER_SET = 100
+# One set in this many is indexed in the parent part of its family too, which ties the parts together.
+_ENVOY_RATE = 8
 
 
 class Links(NamedTuple):
@@ -48,7 +50,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     texts = document_texts(docs)
     screened = _screen(texts, similarity)
     sets, distinct = _suspect_sets(texts, screened, similarity)
-    groups = distinct.join(_connect(sets, distinct, similarity), "set_id").select("fingerprint", "component")
+    groups = distinct.join(_connect(sets, _rare_shingles(sets, distinct, similarity), similarity), "set_id", "left")
+    groups = groups.selectExpr("fingerprint", "coalesce(component, set_id) AS component")
     members = lookup(sets.select(F.col("set_id").alias("doc_id"), "fingerprint"), groups, "fingerprint", "doc_id")
     return screened.join(members, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
@@ -68,9 +71,9 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Lin
     """
     texts = document_texts(docs)
     sets, distinct = _suspect_sets(texts, _screen(texts, similarity), similarity)
-    residents, shards = _place(sets, distinct)
-    homes = residents.selectExpr("set_id", "shard", "set_id AS component")
-    rare = stored(_rare_shingles(residents, similarity).join(homes, "set_id"))
+    rare = _rare_shingles(sets, distinct, similarity)
+    placed, shards = _place(rare)
+    rare = stored(rare.select("set_id", "shingle").join(placed, "set_id"))
     visits = _visits(sets, rare, stored(_lists_across_components(rare)), F.lit(True))
     schema = "set_id long, other_id long, jaccard double"
     pairs = _deal(visits, shards).mapInArrow(partial(list_links, similarity=similarity), schema)
@@ -96,36 +99,49 @@ def _suspect_sets(texts: DataFrame, screened: DataFrame, similarity: Similarity)
     summary = {
         "fingerprint": F.struct(*(F.xxhash64(F.lit(half), "shingles").alias(half) for half in ("high", "low"))),
         "size": F.size("shingles"),
-        "min_hash": F.col("shingles")[0],
     }
     sets = stored(sets.withColumns(summary))
     return sets, stored(sets.groupBy(*summary).agg(F.min("set_id").alias("set_id")))
 
 
-def _place(sets: DataFrame, distinct: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct sets with their `shard`, and the shard count. Sets with one least hash are a family."""
+def _place(rare: DataFrame) -> tuple[DataFrame, int]:
+    """Each set as a `component` of its own in some `shard`, and the number of shards.
+
+    Sets whose longest rare list is the same are a family. They would have to meet anyway, so they stay together.
+    A large family is divided into parts, which form a binary tree; `parent` is the shard of the part above.
+    """
+    longest_list = F.max(F.struct("count", "shingle"))["shingle"]
+    members = stored(rare.groupBy("set_id", "size").agg(longest_list.alias("family")))
     load = F.sum(F.col("size") + _POSTINGS_PER_SET)
-    total = distinct.agg(load).first()[0] or 1
-    shards = max(shuffle_partitions(distinct.sparkSession), math.ceil(total / _POSTINGS_PER_SHARD))
-    parts = F.ceil(load / min(total / shards, _POSTINGS_PER_FAMILY))
-    weighed = with_group_figures(distinct, "min_hash", parts.alias("parts"), spread_by="set_id")
-    shard = (F.pmod("min_hash", F.lit(shards)) + F.pmod(F.xxhash64("set_id"), "parts")) % shards
-    return join_decisions(sets, weighed.select("set_id", shard.cast("int").alias("shard")), "set_id", "inner"), shards
+    total = members.agg(load).first()[0] or 1
+    shards = max(shuffle_partitions(rare.sparkSession), math.ceil(total / _POSTINGS_PER_SHARD))
+    parts = F.ceil(load / _POSTINGS_PER_FAMILY).alias("parts")
+    part = F.pmod(F.xxhash64("set_id"), "parts")
+
+    def shard_of(number: Column) -> Column:
+        return ((F.pmod("family", F.lit(shards)) + number) % shards).cast("int")
 
+    places = {"component": F.col("set_id"), "shard": shard_of(part), "parent": shard_of(F.shiftright(part, 1))}
+    weighed = with_group_figures(members, "family", parts, spread_by="set_id")
+    return stored(weighed.withColumns(places).select("set_id", *places)), shards
 
-def _connect(sets: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `component` of each distinct set."""
-    residents, shards = _place(sets, distinct)
+
+def _connect(sets: DataFrame, rare: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `component` of each set that has rare shingles in common with others."""
+    placed, shards = _place(rare)
 
     def search(rows: DataFrame, among_residents: bool) -> DataFrame:
         merge = partial(merge_components, similarity=similarity, among_residents=among_residents)
         return stored(_deal(rows, shards).mapInArrow(merge, "component long, joins long"))
 
-    alone = residents.withColumns({"visiting": F.lit(False), "component": F.col("set_id")})
-    homes = stored(_relabel(alone.select("set_id", "shard", "component"), search(alone, among_residents=True)))
+    is_envoy = F.pmod(F.hash("set_id"), F.lit(_ENVOY_RATE)) == 0
+    own_shards = F.array_distinct(F.array("shard", F.when(is_envoy, F.col("parent")).otherwise(F.col("shard"))))
+    residents = placed.withColumns({"shard": F.explode(own_shards), "visiting": F.lit(False)})
+    at_home = search(join_decisions(sets, residents, "set_id", "inner"), among_residents=True)
+    homes = stored(_relabel(placed.drop("parent"), _least_reachable(at_home)))
 
-    rare, crossing = stored(_rare_shingles(residents, similarity).join(homes, "set_id")), []
-    # One member of each component goes first. That joins the parts of a large group, whose members then stay home.
+    rare, crossing = rare.select("set_id", "shingle").join(homes, "set_id"), []
+    # One member of each component goes first. That joins a large group's families, whose members then stay home.
     for goes in (F.col("set_id") == F.col("component"), F.lit(True)):
         lists = stored(_lists_across_components(rare))
         if lists.isEmpty():
@@ -135,13 +151,15 @@ def _connect(sets: DataFrame, distinct: DataFrame, similarity: Similarity) -> Da
         visits = _visits(sets, rare, lists, goes & (F.col("component") != F.col("leader")))
         crossing.append(search(visits, among_residents=False))
         rare = _relabel(rare, crossing[-1].groupBy("component").agg(F.min("joins").alias("joins")))
-    if not crossing:
-        return homes
+    return _relabel(homes, _least_reachable(union_all(crossing))) if crossing else homes
+
 
-    links = union_all(crossing).toDF("a", "b")
+def _least_reachable(mergers: DataFrame) -> DataFrame:
+    """Each merged `component`, and the least one that it `joins` through the mergers of all shards."""
+    links = mergers.toDF("a", "b")
     linked = with_components(links.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", links)
     least = with_group_figures(linked, "component", F.min("node").alias("joins"), spread_by="node")
-    return _relabel(homes, least.select(F.col("node").alias("component"), "joins"))
+    return least.select(F.col("node").alias("component"), "joins")
 
 
 def _relabel(rows: DataFrame, mergers: DataFrame) -> DataFrame:
@@ -149,18 +167,19 @@ def _relabel(rows: DataFrame, mergers: DataFrame) -> DataFrame:
     return merged.withColumn("component", F.coalesce("joins", "component")).drop("joins")
 
 
-def _rare_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """`set_id` and `shingle`, without as many of each set's most common shingles as a link can do without.
+def _rare_shingles(sets: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shared shingles of each distinct set, without as many of the most common as a link can do without.
 
-    Two linked sets both keep the rarest shingle that they share.
+    Two linked sets both keep the rarest shingle that they share. `count` is the number of sets that have it.
     """
-    postings = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
+    firsts = join_decisions(sets, distinct.select("set_id"), "set_id", "left_semi")
+    postings = firsts.select("set_id", "size", F.explode("shingles").alias("shingle"))
     shared = stored(postings.groupBy("shingle").count().where("count > 1"))
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "shingle")
     ranked = lookup(postings, shared, "shingle", "set_id", "inner")
     ranked = ranked.withColumn("rank", F.row_number().over(commonest_first).cast("long"))
     needed = 100 * F.col("rank") >= similarity.percent * F.col("size").cast("long")
-    return ranked.where(needed).select("set_id", "shingle")
+    return stored(ranked.where(needed).drop("rank"))
 
 
 def _lists_across_components(rare: DataFrame) -> DataFrame:
@@ -176,11 +195,11 @@ def _lists_across_components(rare: DataFrame) -> DataFrame:
 
 def _visits(sets: DataFrame, rare: DataFrame, lists: DataFrame, goes: Column) -> DataFrame:
     """Each set of the lists in its own shard, and `visiting` the shards of every list on which it `goes`."""
-    destinations = F.array_distinct(F.flatten(F.collect_set(F.when(goes, F.col("shards")))))
-    routes = lookup(rare, lists, "shingle", "set_id", "inner").groupBy("set_id", "component", "shard")
-    routes = routes.agg(F.concat(F.array("shard"), destinations).alias("stops"))
-    stops = routes.select("set_id", "component", F.posexplode("stops").alias("stop", "shard"))
-    return join_decisions(sets, stops, "set_id", "inner").withColumn("visiting", F.col("stop") > 0)
+    going = lookup(rare, lists, "shingle", "set_id", "inner").where(goes).groupBy("set_id", "component")
+    routes = going.agg(F.array_distinct(F.flatten(F.collect_set("shards"))).alias("shards"))
+    visitors = routes.select("set_id", "component", F.explode("shards").alias("shard"), F.lit(True).alias("visiting"))
+    residents = rare.select("set_id", "component", "shard", F.lit(False).alias("visiting")).distinct()
+    return join_decisions(sets, residents.union(visitors), "set_id", "inner")
 
 
 def _deal(rows: DataFrame, shards: int) -> DataFrame:
