@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from trunkline.storage.scratch import materialize
 
 MAX_BROADCAST_DECISIONS = 2_000_000
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Shuffle files are about as large as the corpus. Left to the garbage collector, they pile up step after step.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a megabyte of text at a time. Larger batches only hold memory outside the heap, on both sides.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
@@ -32,17 +37,16 @@ def document_texts(docs: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared checkpoint folder, and let Spark free the shuffle files behind them at once.
-
-    Those files are about as large as the corpus. Left to the garbage collector, they pile up step after step.
-    """
+    """Compute a step into the shared checkpoint folder, where it outlives any executor, and read it back."""
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
+    before = {name: settings.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            settings.set(name, value)
         return materialize(rows)
     finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def join_decisions(rows: DataFrame, decisions: DataFrame, key: str, how: str) -> DataFrame:

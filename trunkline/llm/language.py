@@ -29,7 +29,7 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 _SMOOTHING = 1e-3
 _PART_BYTES = 31
 # A word is scored once per chunk, so large chunks save work.
-_CHUNK_BYTES = 4 * 2**20
+_CHUNK_BYTES = 2 * 2**20
 _LANGUAGES_PER_PASS = 8
 
 
