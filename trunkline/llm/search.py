@@ -22,7 +22,7 @@ from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trunkline.llm.arrays import as_lists, chunks, flat_lists, locate, offsets_of, owners, run_heads, runs
+from trunkline.llm.arrays import as_lists, chunks, flat_lists, locate, offsets_of, owners, ranges, run_heads, runs
 from trunkline.llm.block_max import BlockMaxIndex
 from trunkline.llm.corpus import document_texts, stored
 from trunkline.llm.words import plain_words
@@ -105,7 +105,7 @@ def top_k_search(
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil((postings or 0) / (_SHARD_FILL * postings_per_shard)))
     found = texts.coalesce(tasks).mapInArrow(partial(_search_shards, search=search), schema)
     found = found.withColumn("tasks", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
-    merged = found.groupBy("query_id", "tasks").agg(_best(k)).groupBy("query_id").agg(_best(k))
+    merged = stored(found.groupBy("query_id", "tasks").agg(_best(k)).groupBy("query_id").agg(_best(k)))
     return merged.select("query_id", F.posexplode("hits").alias("place", "hit")).select(
         "query_id",
         (F.col("place") + 1).alias("rank"),
@@ -172,37 +172,49 @@ def _index(parts: list[_Postings], search: _Search) -> tuple[np.ndarray, BlockMa
         at, present = locate(terms, block["term"].to_numpy())
         weights[at[present]] = block["weight"].to_numpy()[present]
 
+    # Terms that no query has get empty lists.
+    sizes = np.zeros(len(terms), np.int64)
+    for part in parts:
+        sizes[np.searchsorted(terms, part.terms)] += np.bincount(part.term)
+    offsets = offsets_of(sizes * (weights > 0))
+
     # Documents of like length score alike, so numbering them by length keeps the block maxima tight.
-    lengths = np.concatenate([part.lengths for part in parts])
-    by_length = np.argsort(lengths, kind="stable")
+    by_length = np.argsort(np.concatenate([part.lengths for part in parts]), kind="stable")
     doc_ids = np.concatenate([part.doc_ids for part in parts])[by_length]
     numbers = np.argsort(by_length).astype(np.min_scalar_type(len(doc_ids)))
-    k1, b = search.scoring.k1, search.scoring.b
-    columns = []
+    documents, scores, ends = np.empty(offsets[-1], numbers.dtype), np.empty(offsets[-1], np.float32), offsets.copy()
     for number in np.split(numbers, offsets_of([len(part.doc_ids) for part in parts])[1:-1]):
         part = parts.pop(0)
-        term = np.searchsorted(terms, part.terms).astype(np.int32)[part.term]
-        damping = k1 * (1 - b + b * part.lengths / search.mean_length)
-        saturation = part.frequency * (k1 + 1) / (part.frequency + damping[part.document])
-        score = np.ceil(weights[term] * saturation * _SCORE_STEPS).astype(np.float32)
-        columns.append([column[score > 0] for column in (term, number[part.document], score)])
-    term, document, score = map(np.concatenate, zip(*columns))
-    columns.clear()
-    order, offsets = np.argsort(term, kind="stable"), offsets_of(np.bincount(term, minlength=len(terms)))
-    return terms, BlockMaxIndex(doc_ids, offsets, document[order], score[order])
+        lists = np.searchsorted(terms, part.terms)
+        asked = weights[lists] > 0
+        counts, by_term = np.bincount(part.term) * asked, np.argsort(part.term)
+        places, chosen = ranges(ends[lists], counts), by_term[asked[part.term[by_term]]]
+        documents[places] = number[part.document[chosen]]
+        scores[places] = _scores(part, weights[lists], search)[chosen]
+        ends[lists] += counts
+    return terms, BlockMaxIndex(doc_ids, offsets, documents, scores)
+
+
+def _scores(part: _Postings, weights: np.ndarray, search: _Search) -> np.ndarray:
+    k1, b = search.scoring.k1, search.scoring.b
+    damping = k1 * (1 - b + b * part.lengths / search.mean_length)
+    saturation = part.frequency * (k1 + 1) / (part.frequency + damping[part.document])
+    return np.ceil(weights[part.term] * saturation * _SCORE_STEPS)
 
 
 def _search_shards(batches: Iterator[pa.RecordBatch], search: _Search) -> Iterator[pa.RecordBatch]:
     for parts in _shards(_postings(batches), search.postings_per_shard):
-        terms, index = _index(parts, search)
-        for queries in _read_blocks(search.queries, _QUERIES_PER_BLOCK):
-            asked, offsets = flat_lists(queries["terms"])
-            encoded = pc.dictionary_encode(pa.array(asked))
-            lists, present = (each[encoded.indices.to_numpy()] for each in locate(terms, encoded.dictionary.to_numpy()))
-            own_lists = np.split(lists[present], offsets_of(present)[offsets[1:-1]])
-            ids, scores = zip(*(index.top(lists, search.k) for lists in own_lists))
-            columns = [-np.concatenate(scores), np.concatenate(ids)]
-            hits = pa.StructArray.from_arrays(columns, ["negated_score", "doc_id"])
-            found = np.array([len(each) for each in ids])
-            result = pa.record_batch({"query_id": queries["query_id"], "hits": as_lists(hits, offsets_of(found))})
-            yield result.filter(found > 0)
+        yield from _answer_queries(*_index(parts, search), search)
+
+
+def _answer_queries(terms: np.ndarray, index: BlockMaxIndex, search: _Search) -> Iterator[pa.RecordBatch]:
+    for queries in _read_blocks(search.queries, _QUERIES_PER_BLOCK):
+        asked, offsets = flat_lists(queries["terms"])
+        encoded = pc.dictionary_encode(pa.array(asked))
+        lists, present = (each[encoded.indices.to_numpy()] for each in locate(terms, encoded.dictionary.to_numpy()))
+        own_lists = np.split(lists[present], offsets_of(present)[offsets[1:-1]])
+        ids, scores = zip(*(index.top(own, search.k) for own in own_lists))
+        hits = pa.StructArray.from_arrays([-np.concatenate(scores), np.concatenate(ids)], ["negated_score", "doc_id"])
+        found = np.array([len(each) for each in ids])
+        result = pa.record_batch({"query_id": queries["query_id"], "hits": as_lists(hits, offsets_of(found))})
+        yield result.filter(found > 0)
