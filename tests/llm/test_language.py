@@ -76,7 +76,23 @@ def test_odd_texts(spark, model):
     texts |= {7: "abab " * 999 + "été " * 50_000, 8: "字" * 5_000}
     rows = tuples(identify_languages(documents(spark, texts), model))
     assert [row[1] for row in rows[:7]] == ["ab", "et", "und", "und", "und", "ab", "et"]
-    assert all(score == 0 if language == "und" else 0.5 <= score <= 1 for _, language, score in rows)
+    assert all(score == 0 if language == "und" else 0.5 <= score <= 1 for _, language, score in rows[:7])
+    assert rows[7][1:] in [(language, 0) for language in model.languages]
+
+
+def test_texts_in_no_known_language_are_rejected(spark, data_dir):
+    corpus, draw = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang"), random.Random(5)
+    # All made up for the test: Russian, Chinese, random letters and an encoded blob.
+    foreign = [
+        "Сегодня утром в нашем городе снова пошёл сильный дождь.",
+        "今天早上我们的城市又下起了大雨。",
+        "".join(draw.choices("abcdefghijklmnopqrstuvwxyz    ", k=600)),
+        base64.b64encode(draw.randbytes(600)).decode(),
+    ]
+    strangers = frame(spark, LABELLED, [(-number, text, "en") for number, text in enumerate(foreign, 1)])
+    kept = keep_identified(corpus.union(strangers), fit_language_model(corpus))
+    assert tuples(kept.where("doc_id < 0")) == []
+    assert kept.count() >= 0.995 * corpus.count()
 
 
 def test_only_wanted_languages_are_kept_and_null_labels_filled(spark, model):
@@ -89,7 +105,8 @@ def test_only_wanted_languages_are_kept_and_null_labels_filled(spark, model):
 def test_a_tie_goes_to_the_first_language(spark, vocabulary):
     docs = frame(spark, LABELLED, [(1, "abab", "b"), (2, "abab", "a")])
     model = fit_language_model(docs, vocabulary, iterations=1)
-    assert tuples(identify_languages(docs, model)) == [(1, "a", 0.5), (2, "a", 0.5)]
+    half = pytest.approx(0.5, abs=1e-8)
+    assert tuples(identify_languages(docs, model)) == [(1, "a", half), (2, "a", half)]
 
 
 def test_empty_tables(spark, model, vocabulary):

@@ -3,6 +3,9 @@
 Each language has its own probability for every piece. A text is not tokenized in any one way: the forward
 algorithm sums over all its segmentations, so each language spells it as suits it best. The probabilities are
 learned by expectation maximisation on the same lattices (Kudo, "Subword Regularization", 2018).
+
+Even gibberish is far likelier in one language than in the others. So the languages also compete with a background
+model, to which all pieces are alike, and a text that this spells better is scored near 0.
 """
 
 import os
@@ -28,6 +31,8 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # Every piece keeps this share of a uniform probability. With parts of 31 bytes, no likelihood then underflows.
 _SMOOTHING = 1e-3
 _PART_BYTES = 31
+# The odds, before a text is read, that it is in none of the languages. They are low, so one odd word condemns none.
+_BACKGROUND_ODDS = 1e-6
 # A word is scored once per chunk, so large chunks save work.
 _CHUNK_BYTES = 2 * 2**20
 _LANGUAGES_PER_PASS = 8
@@ -82,6 +87,8 @@ def fit_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """`doc_id`, `lang_pred` and its posterior probability `score` for every document, from its whole text alone.
 
+    A text in none of the model's languages gets the nearest one, with a score near 0.
+
     Case and punctuation are ignored. Pieces do not reach across words, nor across every 31st byte of a very long
     one. A tie goes to the first language in alphabetical order. A text that is null or has no letter is `und`
     with score 0, as is every text for a model without languages. Ids are read as in `one_row_per_id`. Other
@@ -142,12 +149,12 @@ def _expected_uses(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> I
         yield pa.record_batch({"piece": used, "language": np.full(len(used), language), "uses": uses[used]})
 
 
-def _log_likelihoods(texts: pa.Array, model: LanguageModel) -> Iterator[np.ndarray]:
-    """For each language in turn, the log likelihood of every text."""
+def _log_likelihoods(texts: pa.Array, trie: PieceTrie, columns: np.ndarray) -> Iterator[np.ndarray]:
+    """For each column of piece probabilities in turn, the log likelihood of every text."""
     words = _DistinctWords(texts)
-    lattice = Lattice(model.trie, *words.slices)
-    for first in range(0, len(model.languages), _LANGUAGES_PER_PASS):
-        probabilities = np.ascontiguousarray(model.probabilities[:, first : first + _LANGUAGES_PER_PASS])
+    lattice = Lattice(trie, *words.slices)
+    for first in range(0, columns.shape[1], _LANGUAGES_PER_PASS):
+        probabilities = np.ascontiguousarray(columns[:, first : first + _LANGUAGES_PER_PASS])
         for of_words in np.log(lattice.likelihoods(probabilities)).T:
             yield np.bincount(words.text, of_words[words.word], len(texts))
 
@@ -155,11 +162,15 @@ def _log_likelihoods(texts: pa.Array, model: LanguageModel) -> Iterator[np.ndarr
 def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
     languages = model.languages
     names = pa.array([*languages, UNDETERMINED])
+    pieces = len(model.trie.pieces)
+    with_background = np.column_stack([model.probabilities, np.full(pieces, 1 / pieces)])
+    log_priors = np.log([*model.priors, _BACKGROUND_ODDS])
     for chunk in chunks(batches, limit=_CHUNK_BYTES):
         best, score = np.full(chunk.num_rows, len(languages)), np.zeros(chunk.num_rows)
         if languages:
             lettered = pc.match_substring_regex(chunk["text"], r"\p{L}").to_numpy(zero_copy_only=False)
-            evidence = np.column_stack(list(_log_likelihoods(chunk["text"], model))) + np.log(model.priors)
-            best[lettered] = evidence.argmax(axis=1)[lettered]
-            score[lettered] = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)[lettered]
+            evidence = np.column_stack([*_log_likelihoods(chunk["text"], model.trie, with_background)]) + log_priors
+            odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
+            best[lettered] = evidence[:, :-1].argmax(axis=1)[lettered]
+            score[lettered] = (odds[:, :-1].max(axis=1) / odds.sum(axis=1))[lettered]
         yield pa.record_batch({"doc_id": chunk["doc_id"], "lang_pred": names.take(best), "score": score})
