@@ -79,3 +79,13 @@ def test_odd_texts_have_a_profile(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert tuples(sample_mixture(frame(spark, "documents", []))) == []
+
+
+def test_a_corpus_is_mixed_by_its_own_topic_labels(spark):
+    subjects = ["law"] * 8 + ["poetry", None]
+    rows = [(doc_id, "three short words", "en", "web", subjects[doc_id % 10]) for doc_id in range(4_000)]
+    docs = frame(spark, "doc_id long, text string, lang string, source string, subject string", rows)
+    targets = {"topic": {"law": 1, "poetry": 1}}
+    first, second = (sample_mixture(docs, targets, 0.2, seed, topic_column="subject") for seed in (0, 1))
+    assert dict(first.groupBy("subject").count().collect()) == {"law": pytest.approx(400, rel=0.15), "poetry": 400}
+    assert first.subtract(second).count() > 300

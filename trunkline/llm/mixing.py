@@ -32,21 +32,23 @@ _MAX_SWEEPS = 1_000
 _MIN_TOPIC_WORD_BYTES = 6
 
 
-def profile_documents(docs: DataFrame, topics: int = 8) -> DataFrame:
-    """`doc_id`, `source`, `lang`, `topic` and `tokens` of every document, for a corpus without such labels.
+def profile_documents(docs: DataFrame, topics: int = 8, topic_column: str | None = None) -> DataFrame:
+    """`doc_id`, `source`, `lang`, `topic` and `tokens` of every document. Tokens are words.
 
-    Tokens are words. The vocabulary of longer words is dealt into `topics` classes by hash, and a document's
-    topic is the class that it uses most, the first on a tie. Without such words it is null. Ids are read as in
-    `one_row_per_id`, and other columns are ignored.
+    A corpus that has topic labels names them as `topic_column`. For any other, the vocabulary of longer words is
+    dealt into `topics` classes by hash, and a document's topic is the class that it uses most, the first on a tie.
+    Without such words it is null. Ids are read as in `one_row_per_id`, and other columns are ignored.
     """
     rows = one_row_per_id(docs).select(
         F.col("doc_id").cast("long"),
         F.col("source").cast("string"),
         F.col("lang").cast("string"),
+        (F.col(topic_column) if topic_column else F.lit(None)).cast("string").alias("label"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    schema = "doc_id long, source string, lang string, topic int, tokens long"
-    return stored(rows.mapInArrow(partial(_profile, topics=topics), schema))
+    schema = "doc_id long, source string, lang string, label string, topic int, tokens long"
+    profiles = rows.mapInArrow(partial(_profile, topics=topics), schema)
+    return stored(profiles.withColumn("topic", F.col("label" if topic_column else "topic")).drop("label"))
 
 
 def tempered_targets(
@@ -102,10 +104,16 @@ def mix(profiles: DataFrame, targets: Targets, token_share: float = 0.5, seed: i
     return placed.select(drawn.alias("row")).select("row.*")
 
 
-def sample_mixture(docs: DataFrame, targets: Targets | None = None, token_share: float = 0.5) -> DataFrame:
+def sample_mixture(
+    docs: DataFrame,
+    targets: Targets | None = None,
+    token_share: float = 0.5,
+    seed: int = 0,
+    topic_column: str | None = None,
+) -> DataFrame:
     """The documents that `mix` selects, with all their columns. The default targets are `tempered_targets`."""
-    profiles = profile_documents(docs)
-    selected = mix(profiles, targets or tempered_targets(profiles), token_share).where("selected")
+    profiles = profile_documents(docs, topic_column=topic_column)
+    selected = mix(profiles, targets or tempered_targets(profiles), token_share, seed).where("selected")
     return join_decisions(one_row_per_id(docs), selected.select("doc_id"), "doc_id", "left_semi")
 
 
