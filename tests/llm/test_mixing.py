@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, prose, with_clashing_columns
 from tests.support import by_key, frame, records, tuples
-from trunkline.llm.mixing import mix, profile_documents, rake, sample_mixture
+from trunkline.llm import mixing
+from trunkline.llm.mixing import mix, profile_documents, rake, sample_mixture, tempered_targets
 from trunkline.llm.queries import training_mixture
 
 
@@ -89,3 +90,28 @@ def test_a_corpus_is_mixed_by_its_own_topic_labels(spark):
     first, second = (sample_mixture(docs, targets, 0.2, seed, topic_column="subject") for seed in (0, 1))
     assert dict(first.groupBy("subject").count().collect()) == {"law": pytest.approx(400, rel=0.15), "poetry": 400}
     assert first.subtract(second).count() > 300
+
+
+def test_hundreds_of_equal_sources_are_drawn_alike(spark):
+    profiles = spark.range(200).selectExpr("id AS doc_id", "id AS source", "'en' AS lang", "0 AS topic", "9 AS tokens")
+    chances = [row["probability"] for row in records(mix(profiles, tempered_targets(profiles)))]
+    assert (len(chances), min(chances), max(chances)) == pytest.approx((200, 0.5, 0.5))
+
+
+def test_targets_may_name_millions_of_combinations(spark):
+    profiles = spark.range(300).selectExpr("id AS doc_id", "id AS source", "id AS lang", "id AS topic", "9 AS tokens")
+    weights = {str(value): 1 + value % 2 for value in range(300)}
+    mixed = mix(profiles, dict.fromkeys(mixing.DIMENSIONS, weights))
+    assert by_key(mixed, "doc_id", "probability") == pytest.approx({n: (1 + n % 2) / 3 for n in range(300)})
+
+
+def test_raking_by_joins_agrees_with_raking_in_memory(spark, monkeypatch):
+    sizes = {"web": (900, 880), "books": (400, 410), "rare": (2,), "spam": (50, 9), "": (90, 90), None: (200, 200)}
+    cells = [(source, lang, size) for source, pair in sizes.items() for lang, size in zip(("en", None), pair)]
+    rows = [(doc_id, *cell) for doc_id, cell in enumerate(cells)]
+    profiles = frame(spark, "doc_id long, source string, lang string, tokens long", rows)
+    targets = {"source": {"web": 1, "books": 1, "rare": 1, "spam": 0, None: 1}, "lang": {"en": 1, None: 1}}
+    in_memory = by_key(mix(profiles, targets, 0.2), "doc_id", "probability")
+    assert [in_memory[doc_id] for doc_id in (4, 5, 6)] == pytest.approx([1, 0, 0])
+    monkeypatch.setattr(mixing, "_CELLS_IN_MEMORY", 0)
+    assert by_key(mix(profiles, targets, 0.2), "doc_id", "probability") == pytest.approx(in_memory)

@@ -2,34 +2,39 @@
 
 Targets are given apart for source, language and topic, but a document has all three, and sampling for one
 disturbs the others. Raking finds one probability per combination that meets all the marginals together. Spark
-reduces the corpus to the token count of each combination; that small table is fitted, and every document is
-then drawn with the probability of its cell.
+reduces the corpus to the token count of each combination that occurs; that table is fitted, and every document
+is then drawn with the probability of its cell.
 """
 
 import logging
-import math
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trunkline.llm.arrays import chunks, owners
 from trunkline.llm.corpus import join_decisions, one_row_per_id, stored
 from trunkline.llm.words import plain_words
+from trunkline.operators.skew import lookup
+from trunkline.storage.scratch import IterationState
 
 log = logging.getLogger(__name__)
 
-# For each dimension, the relative weight of its values. The key None stands for null and all values not named.
-Targets = Mapping[str, Mapping[str | None, float]]
+# For each dimension, the relative weight of its values: a mapping, or a table with one row per `value` and its
+# `weight`. The value None stands for null and all values not named.
+Weights = Mapping[str | None, float] | DataFrame
+Targets = Mapping[str, Weights]
 
 DIMENSIONS = ("source", "lang", "topic")
-MAX_CELLS = 1_000_000
+# Raking can take hundreds of sweeps, each of several Spark jobs. So few cells are swept in memory, to the same result.
+_CELLS_IN_MEMORY = 250_000
 _TOLERANCE = 1e-9
 _MAX_SWEEPS = 1_000
 _MIN_TOPIC_WORD_BYTES = 6
+_UNMET = "The targets cannot all be met: a marginal is off by %.0f of %.0f tokens."
 
 
 def profile_documents(docs: DataFrame, topics: int = 8, topic_column: str | None = None) -> DataFrame:
@@ -51,21 +56,10 @@ def profile_documents(docs: DataFrame, topics: int = 8, topic_column: str | None
     return stored(profiles.withColumn("topic", F.col("label" if topic_column else "topic")).drop("label"))
 
 
-def tempered_targets(
-    profiles: DataFrame, dimensions: Sequence[str] = DIMENSIONS, exponent: float = 0.5, named_values: int = 99
-) -> Targets:
-    """Targets that flatten the corpus: each value weighs its tokens to the power of `exponent`.
-
-    The `named_values` largest values of a dimension get a weight each, and all the others one together.
-    """
-    total = profiles.agg(F.sum(_tokens())).first()[0] or 0
-    targets = {}
-    for dimension in dimensions:
-        sizes = profiles.groupBy(F.col(dimension).cast("string").alias("value")).agg(F.sum(_tokens()).alias("size"))
-        largest = dict(sizes.dropna().orderBy(F.desc("size"), "value").limit(named_values).collect())
-        largest[None] = total - sum(largest.values())
-        targets[dimension] = {value: size**exponent for value, size in largest.items()}
-    return targets
+def tempered_targets(profiles: DataFrame, dimensions: Sequence[str] = DIMENSIONS, exponent: float = 0.5) -> Targets:
+    """Targets that flatten the corpus: each value, null included, weighs its tokens to the power of `exponent`."""
+    weight = F.pow(F.sum(_tokens()), exponent).alias("weight")
+    return {name: stored(profiles.groupBy(_value(name).alias("value")).agg(weight)) for name in dimensions}
 
 
 def mix(profiles: DataFrame, targets: Targets, token_share: float = 0.5, seed: int = 0) -> DataFrame:
@@ -81,24 +75,13 @@ def mix(profiles: DataFrame, targets: Targets, token_share: float = 0.5, seed: i
     """
     if not 0 < token_share <= 1:
         raise ValueError("token_share must be above 0 and at most 1")
-    values = {name: [None, *(value for value in weights if value is not None)] for name, weights in targets.items()}
-    shape = tuple(map(len, values.values()))
-    if math.prod(shape) > MAX_CELLS:
-        raise ValueError(f"the targets name more than {MAX_CELLS} combinations")
-
-    cell = F.lit(0).cast("long")
-    for dimension, named in values.items():
-        level = F.array_position(F.lit(named).cast("array<string>"), F.col(dimension).cast("string")) - 1
-        cell = cell * len(named) + F.greatest(level, F.lit(0))
-    counted = profiles.groupBy(cell.alias("cell")).agg(F.sum(_tokens()).alias("tokens")).toArrow()
-    cells = counted["cell"].to_numpy()
-    tokens = np.zeros(shape)
-    tokens.flat[cells] = counted["tokens"].to_numpy()
-
-    weights = [np.array([targets[name].get(value, 0.0) for value in named], float) for name, named in values.items()]
-    fitted = rake(tokens, weights, token_share * tokens.sum())
-    chances = profiles.sparkSession.createDataFrame(pa.table({"cell": cells, "chance": fitted.flat[cells]}))
-    placed = profiles.select(F.struct("*").alias("row"), cell.alias("cell")).join(F.broadcast(chances), "cell")
+    cell = F.array(*map(_value, targets)).cast("array<string>").alias("cell")
+    cells = stored(profiles.groupBy(cell).agg(F.sum(_tokens()).alias("tokens")))
+    fit = _rake_in_memory if cells.count() <= _CELLS_IN_MEMORY else _rake_by_joins
+    for axis, weights in enumerate(targets.values()):
+        cells = _with_axis(cells, axis, _weight_table(profiles.sparkSession, weights))
+    chances = stored(fit(cells, len(targets), token_share))
+    placed = lookup(profiles.select(F.struct("*").alias("row"), cell), chances, "cell", "row.doc_id", "inner")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"mix {seed}"), "row.doc_id"), 11) / 2**53
     drawn = F.col("row").withField("probability", F.col("chance")).withField("selected", draw < F.col("chance"))
     return placed.select(drawn.alias("row")).select("row.*")
@@ -117,26 +100,103 @@ def sample_mixture(
     return join_decisions(one_row_per_id(docs), selected.select("doc_id"), "doc_id", "left_semi")
 
 
-def rake(tokens: np.ndarray, weights: Sequence[np.ndarray], budget: float) -> np.ndarray:
-    """The share of each cell to take: a product of one factor per axis, but never more than all of it."""
-    others = [tuple(other for other in range(tokens.ndim) if other != axis) for axis in range(tokens.ndim)]
-    supplies = [tokens.sum(axes) for axes in others]
+def rake(
+    tokens: np.ndarray, weights: Sequence[np.ndarray], budget: float, levels: Sequence[np.ndarray] | None = None
+) -> np.ndarray:
+    """The share of each cell to take: a product of one factor per axis, but never more than all of it.
+
+    `tokens` is a full table, or a list of cells for which `levels` gives their places along each axis.
+    """
+    if levels is None:
+        levels = np.indices(tokens.shape).reshape(tokens.ndim, -1)
+    sizes = tokens.ravel()
+    supplies = [np.bincount(level, sizes, len(weight)) for level, weight in zip(levels, weights)]
     budget = min([budget, *(supply[weight > 0].sum() for supply, weight in zip(supplies, weights))])
     quotas = [_quotas(supply, weight, budget) for supply, weight in zip(supplies, weights)]
 
-    factors = np.full(tokens.shape, budget / tokens.sum() if tokens.any() else 1.0)
+    factors = np.full(len(sizes), budget / sizes.sum() if sizes.any() else 1.0)
     for _ in range(_MAX_SWEEPS):
         gap = 0.0
-        for axes, quota in zip(others, quotas):
-            taken = (tokens * np.minimum(factors, 1)).sum(axes)
-            gap = max(gap, np.abs(taken - quota).max())
+        for level, quota in zip(levels, quotas):
+            taken = np.bincount(level, sizes * np.minimum(factors, 1), len(quota))
+            gap = max(gap, np.abs(taken - quota).max(initial=0))
             correction = np.divide(quota, taken, out=np.ones_like(quota), where=taken > 0)
-            factors = np.minimum(factors * np.expand_dims(correction, axes), 1 / _TOLERANCE)
+            factors = np.minimum(factors * correction[level], 1 / _TOLERANCE)
         if gap <= _TOLERANCE * budget:
             break
     else:
-        log.warning("The targets cannot all be met: a marginal is off by %.0f of %.0f tokens.", gap, budget)
-    return np.minimum(factors, 1)
+        log.warning(_UNMET, gap, budget)
+    return np.minimum(factors, 1).reshape(tokens.shape)
+
+
+def _weight_table(spark: SparkSession, weights: Weights) -> DataFrame:
+    if not isinstance(weights, DataFrame):
+        rows = [(value, float(weight)) for value, weight in weights.items()]
+        weights = stored(spark.createDataFrame(rows, "value string, weight double"))
+    return weights.select(_value("value"), F.col("weight").cast("double"))
+
+
+def _with_axis(cells: DataFrame, axis: int, weights: DataFrame) -> DataFrame:
+    """Add the marginal that each cell counts towards as `level_<axis>`, never null, and its `weight_<axis>`."""
+    unnamed = weights.where(F.isnull("value")).agg(F.sum("weight")).first()[0] or 0.0
+    weighed = lookup(cells.withColumn("value", F.col("cell")[axis]), weights, "value", spread_by="cell")
+    level = F.when(F.isnotnull("weight"), F.concat(F.lit("="), "value")).otherwise("unnamed")
+    weight = F.coalesce("weight", F.lit(unnamed))
+    return weighed.select(*cells.columns, level.alias(f"level_{axis}"), weight.alias(f"weight_{axis}"))
+
+
+def _rake_in_memory(cells: DataFrame, axes: int, token_share: float) -> DataFrame:
+    """The `chance` of each `cell`, by `rake`."""
+    table = cells.toArrow().sort_by([("tokens", "ascending"), *((f"level_{n}", "ascending") for n in range(axes))])
+    tokens, levels, weights = table["tokens"].to_numpy().astype(float), [], []
+    for axis in range(axes):
+        _, firsts, level = np.unique(table[f"level_{axis}"].to_numpy(), return_index=True, return_inverse=True)
+        levels.append(level)
+        weights.append(table[f"weight_{axis}"].to_numpy()[firsts])
+    chances = rake(tokens, weights, token_share * tokens.sum(), levels)
+    return cells.sparkSession.createDataFrame(pa.table({"cell": table["cell"], "chance": chances}))
+
+
+def _rake_by_joins(cells: DataFrame, axes: int, token_share: float) -> DataFrame:
+    """The `chance` of each `cell`, by the sweeps of `rake` as one aggregation and one join per axis."""
+    cells = stored(cells)
+    wanted = (F.sum(F.when(F.col(f"weight_{axis}") > 0, F.col("tokens")).otherwise(0)) for axis in range(axes))
+    total, *supplies = cells.agg(F.sum("tokens"), *wanted).first()
+    budget = min([token_share * total, *supplies])
+    quotas = {f"level_{axis}": _quota_table(cells, axis, budget) for axis in range(axes)}
+
+    chance = F.least("factor", F.lit(1.0))
+    correction = F.when(F.col("taken") > 0, F.col("quota") / F.col("taken")).otherwise(1.0).alias("correction")
+    corrected = F.least(F.col("factor") * F.col("correction"), F.lit(1 / _TOLERANCE))
+    cells = cells.select("cell", "tokens", *quotas, F.lit(budget / total if total else 1.0).alias("factor"))
+    cell_state, marginal_state = IterationState(), IterationState()
+    for _ in range(_MAX_SWEEPS):
+        gap = 0.0
+        for level, quota in quotas.items():
+            taken = cells.groupBy(level).agg(F.sum(F.col("tokens") * chance).alias("taken"))
+            marginals = marginal_state.advance(taken.join(quota, level))
+            gap = max(gap, marginals.agg(F.max(F.abs(F.col("taken") - F.col("quota")))).first()[0])
+            joined = lookup(cells, marginals.select(level, correction), level, spread_by="cell")
+            cells = cell_state.advance(joined.withColumn("factor", corrected).drop("correction"))
+        if gap <= _TOLERANCE * budget:
+            break
+    else:
+        log.warning(_UNMET, gap, budget)
+    return cells.select("cell", chance.alias("chance"))
+
+
+def _quota_table(cells: DataFrame, axis: int, budget: float) -> DataFrame:
+    """`_quotas` for a table: the tokens per unit of weight rise until no further value runs short."""
+    figures = F.sum("tokens").alias("supply"), F.max(f"weight_{axis}").alias("weight")
+    values = stored(cells.groupBy(f"level_{axis}").agg(*figures))
+    supply, weight, rate = F.col("supply"), F.greatest("weight", F.lit(0.0)), 0.0
+    while True:
+        short = supply < rate * weight
+        left = budget - F.sum(F.when(short, supply).otherwise(0))
+        raised = values.agg(F.try_divide(left, F.sum(F.when(~short, weight)))).first()[0]
+        if raised is None or raised <= rate:
+            return values.select(f"level_{axis}", F.least(supply, rate * weight).alias("quota"))
+        rate = raised
 
 
 def _quotas(supply: np.ndarray, weight: np.ndarray, budget: float) -> np.ndarray:
@@ -152,6 +212,10 @@ def _quotas(supply: np.ndarray, weight: np.ndarray, budget: float) -> np.ndarray
     return quotas
 
 
+def _value(dimension: str) -> Column:
+    return F.col(dimension).cast("string")
+
+
 def _tokens() -> Column:
     return F.greatest(F.col("tokens").cast("long"), F.lit(0))
 
