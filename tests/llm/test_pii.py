@@ -98,6 +98,19 @@ def test_terms_that_give_an_entity_away_are_removed_or_generalised(spark, as_if_
     }
 
 
+def test_the_window_reaches_past_other_matches_of_the_kind(spark):
+    texts = {
+        1: "Alice Moreno, 42 Elm Street, card 4111 1111 1111 1111",
+        2: "far b1 ab12cd 1999 b4 😀 b5 b6 b7 b8 b9 bx 5555-5555-5555-4444 a1 77 a3 e55f a5 a6 a7 a8 a9 ax beyond",
+        3: "first 10.0.0.1 then 20.3.3.2 last",
+        4: "glued378282246310005on",
+        5: "nothing here",
+    }
+    expected = {"alice", "moreno", "42", "elm", "street", "card", texts[4], *re.findall(r"\w+", texts[3])}
+    expected |= set(re.findall(r"\w+", texts[2])) - {"far", "beyond", "5555", "4444"}
+    assert {row["term"] for row in records(revealing_terms(documents(spark, texts)))} == expected
+
+
 def test_overlapping_spans_give_one_mask(spark):
     docs = documents(spark, {1: "Call +4111 1111 1117 or 1.2.3.4@example.com now", 2: None, 3: "Call now or"})
     cleaned = sanitise(docs, find_personal_data(docs))

@@ -160,29 +160,62 @@ def _matches(texts: DataFrame, kinds: tuple[_Kind, ...]) -> DataFrame:
     return ended.withColumn("start", F.col("end") - F.length("value"))
 
 
-def _terms(text: str) -> Column:
+def _terms(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_TERM.pattern), 0)
 
 
+def _with_word_numbers(matches: DataFrame) -> DataFrame:
+    """Add how many words of the whole text begin before each match (`lead`), and how many end by its end (`passed`).
+
+    A word that reaches out of a match thus lies whole on that side. Each piece of text is counted where it stands,
+    and the character before it tells whether it continues a word.
+    """
+
+    def count(*pieces: Column | str) -> Column:
+        return F.size(_terms(F.concat_ws("", *pieces)))
+
+    so_far, one = Window.partitionBy("doc_id", "kind").orderBy("place"), F.lit(1)
+    following = F.concat_ws("", "after", F.lead("value").over(so_far))
+    edges = {"previous": F.right(F.lag("value").over(so_far), one), "next": F.left(following, one)}
+    through = count("previous", "before", "value")
+    counted = matches.withColumns(edges).withColumn("begun", through - count("previous"))
+    begun = F.sum("begun").over(so_far).cast("int")
+    runs_on = F.lower(F.concat(F.right("value", one), "next")).rlike(_TERM_CHARACTER * 2).cast("int")
+    return counted.withColumns({"lead": begun - through + count("previous", "before"), "passed": begun - runs_on})
+
+
 def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
-    """The valid matches, each with the `entity` that it names and the terms of its `context`."""
+    """The valid matches, each with the `entity` that it names and its place among the words of the text."""
     kinds = _BASE
     if policy.protected_terms:
         choices = "|".join(map(re.escape, sorted(policy.protected_terms, key=len, reverse=True)))
         kinds += (_Kind(_PROTECTED, f"(?iu)(?<!{_TERM_CHARACTER})(?:{choices})(?!{_TERM_CHARACTER})"),)
     value = F.col("value")
     named = (F.when((F.col("kind") == kind.name) & kind.valid(value), kind.entity(value)) for kind in kinds)
-    sides = (F.slice(side, 1, policy.context_words) for side in (F.reverse(_terms("before")), _terms("after")))
-    mentions = _matches(texts, kinds).select(
-        "doc_id", "kind", "start", "end", F.coalesce(*named).alias("entity"), F.array_union(*sides).alias("context")
+    mentions = _with_word_numbers(_matches(texts, kinds)).select(
+        "doc_id", "kind", "start", "end", "lead", "passed", F.coalesce(*named).alias("entity")
     )
     return stored(mentions.where(F.col("entity").isNotNull()))
 
 
+def _terms_nearby(worded: DataFrame, mentions: DataFrame, reach: int) -> DataFrame:
+    """Each `term` within `reach` words of a mention. A document stays one row until its windows are cut."""
+
+    def with_context(mention: Column) -> Column:
+        first = F.greatest(mention["lead"] - reach, F.lit(0))
+        sides = F.slice("words", first + 1, mention["lead"] - first), F.slice("words", mention["passed"] + 1, reach)
+        return mention.withField("context", F.array_union(*sides))
+
+    listed = mentions.groupBy("doc_id").agg(F.collect_list(F.struct("kind", "entity", "lead", "passed")).alias("all"))
+    windows = worded.join(listed, "doc_id").select("doc_id", "text_hash", F.inline(F.transform("all", with_context)))
+    return windows.select("kind", "entity", F.explode("context").alias("term"), "text_hash", "doc_id").distinct()
+
+
 def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     entity = ["kind", "entity"]
-    with_texts = mentions.join(texts.select("doc_id", F.xxhash64("text").alias("text_hash")), "doc_id")
-    neighbours = with_texts.select(*entity, F.explode("context").alias("term"), "text_hash", "doc_id").distinct()
+    naming = join_decisions(texts, mentions.select("doc_id").distinct(), "doc_id", "left_semi")
+    worded = stored(naming.select("doc_id", F.xxhash64("text").alias("text_hash"), _terms("text").alias("words")))
+    neighbours = _terms_nearby(worded, mentions, policy.context_words)
     pairs = neighbours.groupBy(*entity, "term").agg(
         F.count("*").alias("with_both"), F.count_distinct("text_hash").alias("texts")
     )
