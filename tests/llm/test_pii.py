@@ -111,6 +111,14 @@ def test_the_window_reaches_past_other_matches_of_the_kind(spark):
     assert {row["term"] for row in records(revealing_terms(documents(spark, texts)))} == expected
 
 
+def test_a_heading_reveals_a_recurring_signature_at_any_distance(spark):
+    body = prose(1, 40)
+    texts = dict.fromkeys(range(10, 30), body)
+    texts |= {doc_id: f"Quillon {body} q@example.com{'!' * doc_id}" for doc_id in range(3)}
+    texts |= dict.fromkeys((3, 4), f"Larkhollow {body} once@example.org")
+    assert tuples(revealing_terms(documents(spark, texts))) == [("quillon", pytest.approx(1), "email")]
+
+
 def test_overlapping_spans_give_one_mask(spark):
     docs = documents(spark, {1: "Call +4111 1111 1117 or 1.2.3.4@example.com now", 2: None, 3: "Call now or"})
     cleaned = sanitise(docs, find_personal_data(docs))

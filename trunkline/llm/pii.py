@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trunkline.llm.corpus import document_texts, join_decisions, stored
-from trunkline.operators.skew import lookup
+from trunkline.operators.skew import lookup, unbroadcast
 
 GENERALISED, REMOVED = "generalised", "removed"
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
@@ -28,10 +28,11 @@ _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 class Policy:
     """What counts as disclosure.
 
-    A term co-occurs with an entity in a document if it stands within `context_words` of a mention. One that also
-    occurs apart from the entity has to be seen beside it in `min_texts` different texts, so that copies alone
-    taint no other document. `protected_terms` are further entities, such as diagnoses, which are matched as whole
-    words in any case.
+    An entity that `min_texts` different texts name co-occurs with all other terms of its documents. With fewer
+    texts, that would blame every rare word in them, so only terms within `context_words` of a mention count. A
+    term that also occurs apart from the entity has to be seen with it in `min_texts` different texts, so that
+    copies alone taint no other document. `protected_terms` are further entities, such as diagnoses, which are
+    matched as whole words in any case.
     """
 
     generalise_from: float = 0.95
@@ -211,17 +212,36 @@ def _terms_nearby(worded: DataFrame, mentions: DataFrame, reach: int) -> DataFra
     return windows.select("kind", "entity", F.explode("context").alias("term"), "text_hash", "doc_id").distinct()
 
 
+def _terms_anywhere(worded: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each `term` that stands before or after a mention, at any distance, once per entity and document."""
+    named = mentions.groupBy("doc_id", "kind", "entity").agg(
+        F.max("lead").alias("lead"), F.min("passed").alias("passed")
+    )
+    naming = worded.join(named, "doc_id", "left_semi")
+    words = naming.select("doc_id", "text_hash", F.posexplode("words").alias("place", "term"))
+    terms = words.groupBy("doc_id", "text_hash", "term").agg(
+        F.min("place").alias("first"), F.max("place").alias("last")
+    )
+    outside = (F.col("first") < F.col("lead")) | (F.col("last") >= F.col("passed"))
+    paired = unbroadcast(terms).join(named, "doc_id").where(outside)
+    return paired.select("kind", "entity", "term", "text_hash", "doc_id")
+
+
 def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     entity = ["kind", "entity"]
     naming = join_decisions(texts, mentions.select("doc_id").distinct(), "doc_id", "left_semi")
     worded = stored(naming.select("doc_id", F.xxhash64("text").alias("text_hash"), _terms("text").alias("words")))
-    neighbours = _terms_nearby(worded, mentions, policy.context_words)
+    recurs = (F.count_distinct("text_hash") >= policy.min_texts).alias("recurs")
+    by_entity = mentions.join(worded.drop("words"), "doc_id").groupBy(*entity)
+    with_entity = stored(by_entity.agg(F.count_distinct("doc_id").alias("with_entity"), recurs))
+    marked = stored(lookup(mentions, with_entity, entity, "doc_id"))
+    nearby = _terms_nearby(worded, marked.where("NOT recurs"), policy.context_words)
+    neighbours = nearby.unionByName(_terms_anywhere(worded, marked.where("recurs")))
     pairs = neighbours.groupBy(*entity, "term").agg(
         F.count("*").alias("with_both"), F.count_distinct("text_hash").alias("texts")
     )
-    with_entity = mentions.groupBy(*entity).agg(F.count_distinct("doc_id").alias("with_entity"))
     with_term = _document_terms(texts).groupBy("term").agg(F.count("*").alias("with_term"))
-    counted = lookup(lookup(stored(pairs), stored(with_entity), entity, "term"), stored(with_term), "term", "entity")
+    counted = lookup(lookup(stored(pairs), with_entity, entity, "term"), stored(with_term), "term", "entity")
     supported = counted.where((F.col("texts") >= policy.min_texts) | (F.col("with_both") == F.col("with_term")))
 
     information = F.log(F.lit(texts.count()) / F.col("with_entity"))
