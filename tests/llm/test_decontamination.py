@@ -32,10 +32,11 @@ def by_brute_force(texts, items):
                 equal[item_id, at - place].add(at)
         for (item_id, shift), matching in equal.items():
             width = min(lengths[item_id], 13)
-            if len(matching) >= 7:
+            least = 11 if width == 13 else width - 1 if width >= 7 else width
+            if len(matching) >= least:
                 for start in range(max(shift, 0), min(shift + lengths[item_id], len(own)) - width + 1):
                     window = range(start, start + width)
-                    if len(matching.intersection(window)) >= (11 if width == 13 else width):
+                    if len(matching.intersection(window)) >= least:
                         covered.update(window)
                         leaked.add(item_id)
         yield doc_id, bool(leaked), len(covered), sorted(leaked)
@@ -74,7 +75,25 @@ def test_odd_documents_and_items(spark):
     benchmark = with_clashing_columns(frame(spark, ITEMS, [*items.items(), (1, long), (None, long)]))
     found = tuples(find_contamination(documents(spark, texts).coalesce(1), benchmark))
     assert found == list(by_brute_force(texts, items))
-    assert [row[0] for row in found if row[1]] == [0, 3, 8]
+    assert [row[0] for row in found if row[1]] == [0, 3, 4, 5, 8]
+
+
+def test_short_items_leak_verbatim_and_from_seven_words_with_one_substitution(spark):
+    items = {length: " ".join(f"i{length}w{place}" for place in range(length)) for length in range(1, 13)}
+    cases = [(n, places) for n in items for count in range(3) for places in combinations(range(n), count)]
+    texts = {number: f"before {edited(items[n], places)} after" for number, (n, places) in enumerate(cases)}
+    assert tuples(find_contamination(documents(spark, texts), frame(spark, ITEMS, list(items.items())))) == [
+        (number, True, n, [n]) if len(places) <= (1 if n >= 7 else 0) else (number, False, 0, [])
+        for number, (n, places) in enumerate(cases)
+    ]
+
+
+def test_scripts_without_spaces_are_compared_by_character(spark):
+    # The questions are made up for the test.
+    chinese, japanese = "一列火车每小时行驶六十公里，三小时能走多远", "りんごが三つあります。二つ食べると残りはいくつですか"
+    texts = {1: f"请问{chinese}呢", 2: chinese.replace("六", "八"), 3: f"では{japanese}と聞いた", 4: "火车今天晚点三小时"}
+    found = find_contamination(documents(spark, texts), frame(spark, ITEMS, [(1, chinese), (2, japanese)]))
+    assert tuples(found, "doc_id", "item_ids") == [(1, [1]), (2, [1]), (3, [2]), (4, [])]
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():

@@ -5,7 +5,7 @@ Benchmark items and documents are hashed under a few fixed masks and joined on t
 words around it, on which the overlap is then verified, so no text is shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from trunkline.llm.arrays import as_lists, chunks, hash_patterns
 from trunkline.llm.corpus import document_texts, join_decisions, one_row_per_id, stored
-from trunkline.llm.words import plain_words
+from trunkline.llm.words import segmented_words
 from trunkline.operators.skew import lookup
 
 _SEED_SCHEMA = "id long, n_words int, seed long, first_word int, context array<long>"
@@ -29,6 +29,10 @@ _FILTER_BITS_PER_SEED = 64
 _FILTER_ADDRESS_BITS = range(16, 30)
 _FILTER_ROTATIONS = (0, 21, 42)
 
+# These masks are lossless for one substitution in seven words or more.
+_SHORT_WORDS = 7
+_SHORT_MASKS = ("11111", "110111", "111011")
+
 
 def _read_places(mask: str) -> list[int]:
     return [place for place, mark in enumerate(mask) if mark == "1"]
@@ -57,27 +61,43 @@ class Overlap:
             if not any(placement.isdisjoint(changed) for placement in placements):
                 raise ValueError(f"the masks would miss an overlap with changes at {changed}")
 
+    def allowed(self, item_words: int) -> int:
+        """How many words may be changed in the leak of an item of this length."""
+        if item_words >= self.words:
+            return self.substitutions
+        return min(self.substitutions, 1) if item_words >= _SHORT_WORDS else 0
+
+    def masks_for(self, item_words: int) -> tuple[str, ...]:
+        """Masks that miss no leak of an item of this length."""
+        if item_words >= self.words:
+            return self.masks
+        return _SHORT_MASKS if self.allowed(item_words) else ("1" * min(item_words, _SHORT_WORDS),)
+
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """For every document: `doc_id`, `contaminated`, `n_overlap_words` and the sorted `item_ids` that it leaks.
 
-    Words are compared without case and punctuation. An item shorter than the overlap leaks only whole and
-    unchanged; one shorter than every mask is too short to be evidence. Each row of the benchmark counts, but a
-    null `item_id` is not listed.
+    Words are compared without case and punctuation; in scripts written without spaces, characters are words. An
+    item shorter than the overlap leaks only whole: with one substitution if it has seven words or more, and else
+    unchanged. So an item that is just a common phrase marks every document that uses it. Each row of the benchmark
+    counts, but a null `item_id` is not listed.
 
     A null or empty text is clean, and texts of any length are searched whole. Ids are read as in
     `one_row_per_id`. Other columns are ignored, no documents give no rows, and no items leave all clean.
     """
     texts = document_texts(docs)
     items = benchmark.select(F.col("item_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    item_seeds = items.mapInArrow(partial(_seeds, overlap=overlap, wanted=None), _SEED_SCHEMA)
+    masks = _lengths_by_mask(overlap, range(1, overlap.words + 1))
+    item_seeds = items.mapInArrow(partial(_seeds, overlap=overlap, masks=masks, wanted=None), _SEED_SCHEMA)
     # Items that share a template would each meet every hit on it, so equal surroundings are folded first.
     needed = F.least("n_words", F.lit(overlap.words)).alias("needed")
     tests = item_seeds.groupBy("seed", F.col("context").alias("item_context"), needed)
     tests = stored(tests.agg(F.sort_array(F.collect_set("id")).alias("item_ids")))
 
     wanted = docs.sparkSession.sparkContext.broadcast(_bloom_filter(tests))
-    probes = stored(texts.mapInArrow(partial(_seeds, overlap=overlap, wanted=wanted), _SEED_SCHEMA))
+    # Every mask costs a pass over the corpus's words, so only those of the items at hand are tried.
+    used = _lengths_by_mask(overlap, (row.needed for row in tests.select("needed").distinct().collect()))
+    probes = stored(texts.mapInArrow(partial(_seeds, overlap=overlap, masks=used, wanted=wanted), _SEED_SCHEMA))
     hits = lookup(probes, tests, "seed", spread_by="id", how="inner")
     leaks = _verified_windows(hits, overlap).groupBy(F.col("id").alias("doc_id")).agg(
         F.size(_union("words")).cast("long").alias("n_overlap_words"), _union("item_ids").alias("item_ids")
@@ -96,16 +116,29 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     return join_decisions(one_row_per_id(docs), leaking, "doc_id", "left_anti")
 
 
-def _seeds(batches: Iterator[pa.RecordBatch], overlap: Overlap, wanted: Broadcast | None) -> Iterator[pa.RecordBatch]:
+def _lengths_by_mask(overlap: Overlap, lengths: Iterable[int]) -> dict[str, list[int]]:
+    """The masks for leaks of these lengths, each with the lengths that it serves."""
+    served = {}
+    for length in sorted(lengths):
+        for mask in overlap.masks_for(length):
+            served.setdefault(mask, []).append(length)
+    return served
+
+
+def _seeds(
+    batches: Iterator[pa.RecordBatch], overlap: Overlap, masks: dict[str, list[int]], wanted: Broadcast | None
+) -> Iterator[pa.RecordBatch]:
     """Each seed with its `context`: the words of all overlaps that could hold it, null outside the text."""
     for chunk in chunks(batches):
-        words = plain_words(chunk["text"])
+        words = segmented_words(chunk["text"])
         hashes, offsets = words.hashes(), words.offsets
-        for mask in overlap.masks:
+        for mask, lengths in masks.items():
             seeds = hash_patterns(hashes, _read_places(mask))
             at = np.arange(len(seeds)) if wanted is None else _passing(seeds, wanted.value)
             text = np.searchsorted(offsets, at, "right") - 1
             fits = at + len(mask) <= offsets[text + 1]
+            if wanted is None:
+                fits &= np.isin(np.minimum(np.diff(offsets), overlap.words), lengths)[text]
             at, text = at[fits], text[fits]
 
             reach = np.arange(len(mask) - overlap.words, overlap.words)
@@ -160,7 +193,7 @@ def _verified_windows(hits: DataFrame, overlap: Overlap) -> DataFrame:
         return F.when(equal.isNotNull(), F.col("first_word") + F.col("shift") + place)
 
     changed = F.size(F.filter("window", lambda equal: ~equal))
-    allowed = F.when(F.col("needed") == overlap.words, overlap.substitutions).otherwise(0)
+    allowed = F.lit([overlap.allowed(length) for length in range(overlap.words + 1)])[F.col("needed")]
     aligned = windows.withColumn("words", F.array_compact(F.transform("window", word_number)))
     return aligned.where((F.size("words") == F.col("needed")) & (changed <= allowed))
 

@@ -12,6 +12,7 @@ _SPACE = ord(" ")
 _SPACES_DIVIDE = bytes(_SPACE if bytes([code]).isspace() else code for code in range(256)).lower()
 _SYMBOLS_DIVIDE = bytes(code if code > 127 or bytes([code]).isalnum() else _SPACE for code in range(256))
 _WIDE_SYMBOLS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+"
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\p{M}*"
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,11 @@ def plain_words(texts: pa.Array) -> Words:
     return _split(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SYMBOLS, " "), _SYMBOLS_DIVIDE)
 
 
+def segmented_words(texts: pa.Array) -> Words:
+    """As `plain_words`, but in scripts written without spaces each character, with its marks, is a word."""
+    return plain_words(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
+
+
 def _split(texts: pa.Array, translation: bytes) -> Words:
     raw, text_offsets = flat_bytes(texts)
     data = np.frombuffer(raw.tobytes().translate(translation), np.uint8)
