@@ -13,6 +13,7 @@ from trunkline.operators.graph.bridges import find_bridges
 from trunkline.operators.graph.components import with_components
 from trunkline.operators.graph.pagerank import page_rank
 from trunkline.operators.graph.paths import nearest_sources
+from trunkline.operators.graph.regions import with_regions
 
 NODES = range(-5, 400)
 ROOTS = (0, 150, 201, 250, 251, 399)
@@ -48,6 +49,13 @@ def test_components(spark, at_any_size, links, scattered):
     assert all(label in found[node] for node, label in labels.items())
 
 
+@pytest.mark.parametrize("leaves", [0, 1_000])
+def test_a_small_graph_is_divided_among_all_cores(spark, leaves):
+    placed = with_regions(spark.range(leaves).selectExpr("-1L AS a", "id AS b"), paths.LINKS_PER_REGION)
+    assert placed.count() == leaves
+    assert placed.select("region").distinct().count() == min(leaves, spark.sparkContext.defaultParallelism)
+
+
 @pytest.fixture
 def few_iterations(monkeypatch):
     weigh_offers, iterations = paths._weigh_offers, itertools.count(1)

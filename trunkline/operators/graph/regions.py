@@ -12,15 +12,13 @@ from trunkline.storage.scratch import materialize
 
 
 def with_regions(links: DataFrame, links_per_region: int) -> DataFrame:
-    """Add a `region` to each link. A hub's links may fill several.
+    """Add a `region` to each link. Even a small graph is divided among all cores, and a hub may fill several regions.
 
     Repeated contraction nests the nodes in ever larger groups of neighbours. Sorted by that nesting, the links of
     every group are consecutive, whatever their ids, so ranges of the order are mostly connected.
     """
     links = materialize(links)
-    regions = math.ceil(links.count() / links_per_region)
-    if regions <= 1:
-        return links.withColumn("region", F.lit(0))
+    regions = max(math.ceil(links.count() / links_per_region), links.sparkSession.sparkContext.defaultParallelism)
     addresses = _addresses(links.select("a", "b")).withColumnRenamed("node", "a")
     ordered = lookup(links, addresses, "a", spread_by="b").repartitionByRange(regions, "address", "a", "b")
     return materialize(ordered.select(*links.columns, F.spark_partition_id().alias("region")))
