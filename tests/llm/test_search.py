@@ -57,6 +57,32 @@ def test_pruning_skips_most_documents_and_loses_none():
     assert index.pivots_scored < matching / 5
 
 
+def test_a_floor_spares_work_and_keeps_the_documents_that_tie_with_it():
+    draw = np.random.default_rng(6)
+    scores = draw.integers(1, 9, (200, 2_000)) * (draw.random((200, 2_000)) < np.linspace(0.01, 0.1, 200)[:, None])
+    lists, holders = np.nonzero(scores)
+    index = BlockMaxIndex(np.arange(2_000), offsets_of(np.bincount(lists)), holders, scores[lists, holders])
+    asked = np.flatnonzero(scores[:, 7])
+    totals = scores[asked].sum(axis=0)
+    assert [each.tolist() for each in index.top(asked, 10, totals[7])] == [[7], [totals[7]]]
+    assert index.pivots_scored < 10
+    assert index.postings_read < np.count_nonzero(scores[asked]) / 5
+
+    best = np.argsort(-totals, kind="stable")[:10]
+    for floor in totals[best]:
+        assert index.top(asked, 10, floor)[0].tolist() == best[totals[best] >= floor].tolist()
+
+
+def test_floors_from_the_first_part_lose_no_tie_and_no_rare_match(spark):
+    texts = {doc_id: prose(doc_id, 5 + doc_id % 40, 300) for doc_id in range(400)}
+    texts |= dict.fromkeys(range(400, 500), "w1 w2 copy") | {500: "lonely"}
+    queries = {1: "copy", 2: "lonely", 3: "unknown", 4: texts[39], 5: texts[200]}
+    postings = sum(len(set(text.split())) for text in texts.values())
+    per_shard = postings // (2 * spark.sparkContext.defaultParallelism)
+    found = top_k_search(documents(spark, texts), as_queries(spark, queries), k=5, postings_per_shard=per_shard)
+    assert tuples(found) == list(by_brute_force(texts, queries, 5))
+
+
 def test_report_has_full_recall_against_brute_force(spark, data_dir):
     texts = sample_texts(data_dir)
     queries = {doc_id: text for doc_id, text in texts.items() if doc_id % 20 == 0}

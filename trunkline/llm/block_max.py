@@ -5,25 +5,33 @@ best score so far. As in the paper, the rarest terms lead. Their short lists mov
 the long lists move only from block to block and count with the block's maximum, so their postings are read at
 pivots alone. Unlike in the paper, the cursors advance over the whole shard in array operations, and the pivots
 are taken in waves, the most promising first, which raises the threshold early.
+
+Blocks vary in size and their maxima are quantized (Mallia et al., SIGIR 2017). A long query adds up the slack of
+many maxima, so only short documents share a block.
 """
 
 import numpy as np
 
-from trunkline.llm.arrays import as_binaries
+from trunkline.llm.arrays import as_binaries, offsets_of, run_heads
 
-# A long query adds up the slack of many block maxima, so only small blocks prune well.
-BLOCK_DOCUMENTS = 4
-# A list is long from this share of the shard's documents. The limit keeps the unit of the maxima fine.
-_LONG_LIST_SHARE, _MAX_LONG_LISTS = 1 / 8, 2**12
+# A block has about this many times the postings of an average document.
+_BLOCK_SIZE = 1.5
+# A list is long from this share of the shard's documents. The limit bounds the memory of their scores.
+_LONG_LIST_SHARE, _MAX_LONG_SCORES = 1 / 32, 20_000_000
+# The maxima are rounded up to so few levels that those of several lists add up within a byte.
+_LISTS_PER_BYTE = 8
+_LISTS_PER_PASS = 32
 _WAVE_GROWTH = 4
 
 
-class _ListColumn:
-    """One value per posting, kept as a byte string per list, so that many lists are read by one copy."""
+class _Lists:
+    """Postings kept as a byte string per list, so that many lists are read by one copy."""
 
-    def __init__(self, values: np.ndarray, offsets: np.ndarray):
-        self._type = values.dtype
-        self._lists = as_binaries(values.view(np.uint8), offsets * values.itemsize).to_numpy(zero_copy_only=False)
+    def __init__(self, offsets: np.ndarray, documents: np.ndarray, scores: np.ndarray):
+        self._type = np.dtype([("document", np.int32), ("score", np.float32)])
+        postings = np.empty(len(documents), self._type)
+        postings["document"], postings["score"] = documents, scores
+        self._lists = as_binaries(postings.view(np.uint8), offsets * postings.itemsize).to_numpy(zero_copy_only=False)
 
     def read(self, lists: np.ndarray) -> np.ndarray:
         return np.frombuffer(b"".join(self._lists[lists].tolist()), self._type)
@@ -35,51 +43,65 @@ class BlockMaxIndex:
     def __init__(self, doc_ids: np.ndarray, offsets: np.ndarray, documents: np.ndarray, scores: np.ndarray):
         """List `i` has the postings `offsets[i]` to `offsets[i + 1]`, whose `documents` index `doc_ids`."""
         self._doc_ids = doc_ids
-        self._documents = _ListColumn(documents.astype(np.min_scalar_type(len(doc_ids)), copy=False), offsets)
-        self._scores = _ListColumn(scores.astype(np.float32, copy=False), offsets)
-        self.pivots_scored = 0
-
-        lengths, blocks = np.diff(offsets), -(-len(doc_ids) // BLOCK_DOCUMENTS)
-        long = np.flatnonzero(lengths >= max(_LONG_LIST_SHARE * len(doc_ids), BLOCK_DOCUMENTS))
-        long = long[np.argsort(-lengths[long])[:_MAX_LONG_LISTS]]
-        self._long_row = np.full(len(lengths), -1, np.int16)
+        self.pivots_scored = self.postings_read = 0
+        scores, lengths = scores.astype(np.float32, copy=False), np.diff(offsets)
+
+        long = np.flatnonzero(lengths > max(_LONG_LIST_SHARE * len(doc_ids), 1))
+        long = long[np.argsort(-lengths[long])[: _MAX_LONG_SCORES // len(doc_ids)]]
+        self._long_row = np.full(len(lengths), -1, np.int32)
         self._long_row[long] = np.arange(len(long))
-        self._long_scores = np.zeros((blocks * BLOCK_DOCUMENTS, len(long)), np.float32)
+        short = np.repeat(self._long_row < 0, lengths)
+        self._short_lists = _Lists(offsets_of(lengths * (self._long_row < 0)), documents[short], scores[short])
+
+        sizes = np.ones(len(doc_ids), np.int64)
+        np.add.at(sizes, documents, 1)
+        self._block = run_heads((sizes.cumsum() - sizes / 2) // (_BLOCK_SIZE * sizes.mean())).cumsum() - 1
+
+        # The maxima end in a row of zeros, with which a query's lists are filled up to whole bytes.
+        self._unit = float(scores.max(where=~short, initial=0)) // (255 // _LISTS_PER_BYTE) + 1
+        self._block_maxima = np.zeros((len(long) + 1, self._block[-1] + 1), np.uint8)
+        self._long_scores = np.zeros((len(doc_ids), len(long)), np.float32)
         for row, postings in enumerate(map(slice, offsets[long], offsets[long + 1])):
             self._long_scores[documents[postings], row] = scores[postings]
+            levels = np.ceil(scores[postings].astype(float) / self._unit).astype(np.uint8)
+            np.maximum.at(self._block_maxima[row], self._block[documents[postings]], levels)
 
-        # The maxima are rounded up to a unit in which those of all lists add up within 16 bits.
-        maxima = self._long_scores.reshape(blocks, BLOCK_DOCUMENTS, len(long)).max(axis=1).astype(float)
-        self._unit = maxima.sum(axis=1).max() // (2**16 - 1 - len(long)) + 1
-        self._block_maxima = np.ceil(maxima / self._unit).astype(np.uint16).T.copy()
+    def top(self, lists: np.ndarray, k: int, floor: float = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the `k` best documents on any of the distinct lists. The lesser id wins a tie.
 
-    def top(self, lists: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the `k` best documents on any of the distinct lists. The lesser id wins a tie."""
+        Documents that score less than `floor` are left out.
+        """
         rows = self._long_row[lists]
-        short, rows = lists[rows < 0], rows[rows >= 0].astype(np.int64)
-        on_short_lists = np.bincount(self._documents.read(short), self._scores.read(short), len(self._doc_ids))
-        block_bounds = self._block_maxima.take(rows, axis=0).sum(axis=0, dtype=np.uint16) * self._unit
-        bounds = block_bounds.repeat(BLOCK_DOCUMENTS)[: len(self._doc_ids)]
+        postings, rows = self._short_lists.read(lists[rows < 0]), rows[rows >= 0].astype(np.int64)
+        self.postings_read += len(postings)
+        on_short_lists = np.bincount(postings["document"], postings["score"], len(self._doc_ids))
+        bounds = self._block_bounds(rows).take(self._block, mode="clip")
         bounds += on_short_lists
 
-        ids, scores, wave = np.empty(0, np.int64), np.empty(0), k
-        (pivots,) = (bounds >= self._first_cut(bounds, k)).nonzero()
-        while len(pivots):
+        ids, scores, wave, threshold = np.empty(0, np.int64), np.empty(0), k, max(floor, 1)
+        (waiting,) = (bounds >= threshold).nonzero()
+        while len(waiting):
             wave *= _WAVE_GROWTH
-            if len(pivots) > wave:
-                pivots = pivots[bounds[pivots].argpartition(-wave)[-wave:]]
+            if len(waiting) > wave:
+                waiting = waiting[bounds[waiting].argpartition(-wave)]
+            waiting, pivots = waiting[:-wave], waiting[-wave:]
             self.pivots_scored += len(pivots)
-            on_long_lists = self._long_scores.take(pivots[:, None] * len(self._block_maxima) + rows)
+            on_long_lists = self._long_scores.take(pivots[:, None] * self._long_scores.shape[1] + rows)
             ids = np.concatenate([ids, self._doc_ids[pivots]])
             scores = np.concatenate([scores, on_short_lists[pivots] + on_long_lists.sum(axis=1, dtype=float)])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
-            bounds[pivots] = 0
-            (pivots,) = (bounds >= (max(scores[-1], 1) if len(ids) == k else 1)).nonzero()
-        return ids[scores > 0], scores[scores > 0]
-
-    @staticmethod
-    def _first_cut(bounds: np.ndarray, k: int) -> float:
-        """A bound that a first wave of documents reaches. It only orders the work."""
-        some = bounds[:: 4 * _WAVE_GROWTH]
-        return max(np.partition(some, -k)[-k], 1) if len(some) > k else 1
+            if len(ids) == k:
+                threshold = max(threshold, scores[-1])
+            waiting = waiting[bounds[waiting] >= threshold]
+        return ids[scores >= threshold], scores[scores >= threshold]
+
+    def _block_bounds(self, rows: np.ndarray) -> np.ndarray:
+        """Each block's sum of maxima. A pass takes only as many lists as stay in the processor's cache."""
+        padded = np.concatenate([rows, np.full(-len(rows) % _LISTS_PER_BYTE, -1)])
+        levels = np.zeros(self._block_maxima.shape[1], np.min_scalar_type(255 * len(padded) // _LISTS_PER_BYTE))
+        for first in range(0, len(padded), _LISTS_PER_PASS):
+            some = padded[first : first + _LISTS_PER_PASS].reshape(_LISTS_PER_BYTE, -1)
+            for sums in np.add.reduce(self._block_maxima.take(some, axis=0), dtype=np.uint8):
+                levels += sums
+        return levels * self._unit

@@ -4,13 +4,16 @@ Spark counts the statistics of the whole corpus. Each task then indexes its docu
 and runs all queries against each shard with block-max WAND. Since every shard scores with the same global
 statistics, merging their best documents gives exactly the best of the corpus.
 
+A large corpus is searched in two parts. A query's k-th best score in the small first part is a floor for its final
+results, so the shards of the second part prune from the start and return only what reaches it.
+
 The queries are not broadcast and the documents are not shuffled: tasks stream the queries block by block from the
 shared checkpoint folder. The work grows with the number of queries times the number of documents.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -33,6 +36,7 @@ from trunkline.storage.scratch import scratch_folder
 # A term's share of a score is a whole number of these steps per point, kept in single precision.
 _SCORE_STEPS = 2**30
 _SHARD_FILL = 0.8
+_FIRST_PART_SHARE = 1 / 16
 _TASKS_PER_MERGE = 1_000
 _QUERIES_PER_BLOCK = 1_000
 _TERMS_PER_BLOCK = 500_000
@@ -93,19 +97,15 @@ def top_k_search(
     search = _Search(*folders, words / documents if words else 1.0, scoring, k, postings_per_shard)
     schema = "query_id long, terms array<long>"
     asked = document_texts(queries.select(F.col("query_id").alias("doc_id"), "text")).mapInArrow(_query_terms, schema)
-    asked.write.mode("append").parquet(search.queries)
-    asked_terms = spark.read.schema(schema).parquet(search.queries).select(F.explode("terms").alias("term")).distinct()
+    asked.withColumn("floor", F.lit(0.0)).write.mode("append").parquet(search.queries)
+    asked = spark.read.schema(schema).parquet(search.queries)
+    asked_terms = asked.select(F.explode("terms").alias("term")).distinct()
     weight = F.log1p((documents - F.col("documents") + 0.5) / (F.col("documents") + 0.5))
     weights = counts.join(unbroadcast(asked_terms), "term", "left_semi").select("term", weight.alias("weight"))
     weights.write.mode("append").parquet(search.weights)
 
-    # Negated scores let one ascending sort put the best first and break ties by id.
-    schema = "query_id long, hits array<struct<negated_score: double, doc_id: long>>"
-    # Every shard costs each query a fixed effort, so small input partitions are merged into nearly full shards.
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil((postings or 0) / (_SHARD_FILL * postings_per_shard)))
-    found = texts.coalesce(tasks).mapInArrow(partial(_search_shards, search=search), schema)
-    found = found.withColumn("tasks", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
-    merged = stored(found.groupBy("query_id", "tasks").agg(_best(k)).groupBy("query_id").agg(_best(k)))
+    shards = math.ceil((postings or 0) / (_SHARD_FILL * postings_per_shard))
+    merged = _search_corpus(texts, asked, shards, search)
     return merged.select("query_id", F.posexplode("hits").alias("place", "hit")).select(
         "query_id",
         (F.col("place") + 1).alias("rank"),
@@ -114,6 +114,31 @@ def top_k_search(
     )
 
 
+def _search_corpus(texts: DataFrame, asked: DataFrame, shards: int, search: _Search) -> DataFrame:
+    """The best `hits` of each query. The first part has whole shards for all cores, so that none is idle."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    first_shards = cores * max(round(_FIRST_PART_SHARE * shards / cores), 1)
+    if shards < 2 * first_shards:
+        return _search_part(texts, max(shards, cores), search)
+    in_first = F.pmod(F.xxhash64("doc_id"), F.lit(shards)) < first_shards
+    first = _search_part(texts.where(in_first), first_shards, search)
+
+    search = replace(search, queries=scratch_folder(texts.sparkSession, "queries"))
+    floors = first.select("query_id", (-F.get("hits", search.k - 1)["negated_score"]).alias("floor"))
+    asked.join(floors, "query_id", "left").fillna(0.0, ["floor"]).write.mode("append").parquet(search.queries)
+    second = _search_part(texts.where(~in_first), cores * math.ceil((shards - first_shards) / cores), search)
+    return stored(first.union(second).groupBy("query_id").agg(_best(search.k)))
+
+
+def _search_part(texts: DataFrame, tasks: int, search: _Search) -> DataFrame:
+    # Negated scores let one ascending sort put the best first and break ties by id.
+    schema = "query_id long, hits array<struct<negated_score: double, doc_id: long>>"
+    # Every shard costs each query a fixed effort, so small input partitions are merged into nearly full shards.
+    found = texts.coalesce(tasks).mapInArrow(partial(_search_shards, search=search), schema)
+    found = found.withColumn("tasks", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
+    return stored(found.groupBy("query_id", "tasks").agg(_best(search.k)).groupBy("query_id").agg(_best(search.k)))
+
+
 def _best(k: int) -> Column:
     return F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k).alias("hits")
 
@@ -213,7 +238,8 @@ def _answer_queries(terms: np.ndarray, index: BlockMaxIndex, search: _Search) ->
         encoded = pc.dictionary_encode(pa.array(asked))
         lists, present = (each[encoded.indices.to_numpy()] for each in locate(terms, encoded.dictionary.to_numpy()))
         own_lists = np.split(lists[present], offsets_of(present)[offsets[1:-1]])
-        ids, scores = zip(*(index.top(own, search.k) for own in own_lists))
+        floors = queries["floor"].to_pylist()
+        ids, scores = zip(*(index.top(own, search.k, floor) for own, floor in zip(own_lists, floors)))
         hits = pa.StructArray.from_arrays([-np.concatenate(scores), np.concatenate(ids)], ["negated_score", "doc_id"])
         found = np.array([len(each) for each in ids])
         result = pa.record_batch({"query_id": queries["query_id"], "hits": as_lists(hits, offsets_of(found))})
