@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import documents
 from tests.support import frame, records, tuples
 from trunkline.llm.arrays import flat_bytes
-from trunkline.llm.language import fit_language_model, identify_languages, keep_identified
+from trunkline.llm.language import _expected_uses, fit_language_model, identify_languages, keep_identified
 from trunkline.llm.lattice import Lattice, PieceTrie
 from trunkline.llm.queries import predicted_languages
 from trunkline.sources.exports import read_table
@@ -61,6 +61,15 @@ def test_lattice_sums_over_every_segmentation():
     assert lattice.expected_counts(probabilities[:, 0], np.arange(len(words))) == pytest.approx(counts)
 
 
+def test_training_returns_each_sum_once_however_the_words_are_split(model):
+    def sums(files, occurrences):
+        words = pa.record_batch({"language": [0, 1], "word": [b"abab", b"ba"], "occurrences": [occurrences] * 2})
+        return pa.Table.from_batches(_expected_uses(iter([words] * files), model)).to_pydict()
+
+    whole = sums(files=1, occurrences=50)
+    assert sums(files=50, occurrences=1) == whole | {"uses": pytest.approx(whole["uses"])}
+
+
 def test_held_out_documents_are_identified(spark, data_dir):
     predictions = predicted_languages(spark, data_dir)
     assert predictions.columns == ["doc_id", "held_out", "lang_pred", "score"]

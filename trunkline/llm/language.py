@@ -36,6 +36,7 @@ _BACKGROUND_ODDS = 1e-6
 # A word is scored once per chunk, so large chunks save work.
 _CHUNK_BYTES = 2 * 2**20
 _LANGUAGES_PER_PASS = 8
+_WORDS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -72,6 +73,8 @@ def fit_language_model(
     counted = counted.mapInArrow(_count_words, "language int, word binary, occurrences long")
     words = counted.groupBy("language", "word").agg(F.sum("occurrences").alias("occurrences"))
     words = stored(words.sortWithinPartitions("language"))
+    # Each task returns up to a whole model of partial sums, so their number follows the words and not the files.
+    words = words.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, words.count() // _WORDS_PER_TASK))
 
     priors = np.array(list(sizes.values())) / sum(sizes.values())
     for _ in range(iterations):
@@ -139,12 +142,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _expected_uses(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
+    """One sum per language and piece in use, however often the language recurs among the batches."""
+    totals = {}
     for (language,), parts in grouped(batches, "language"):
-        probabilities, uses = model.probabilities[:, language].copy(), 0
+        probabilities, uses = model.probabilities[:, language].copy(), totals.get(language, 0)
         for part in parts:
             data, offsets = flat_bytes(part["word"])
             lattice = Lattice(model.trie, data, offsets[:-1], np.diff(offsets))
             uses = uses + lattice.expected_counts(probabilities, part["occurrences"].to_numpy())
+        totals[language] = uses
+    for language, uses in totals.items():
         used = np.flatnonzero(uses).astype(np.int32)
         yield pa.record_batch({"piece": used, "language": np.full(len(used), language), "uses": uses[used]})
 
