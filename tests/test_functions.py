@@ -178,6 +178,32 @@ def test_member_of_a_flat_object_is_read_as_the_parser_would(check):
     check("text string", member_text(F.col("text"), "level").cast("double"), {text: level(text) for text in texts})
 
 
+def assert_flat_objects_skip_the_parser(spark, monkeypatch, parse, shortcut):
+    # Deliberately corrupted JSON, made up for the test.
+    whole = '{"a":"\\"é😀\\"", "c" : -1.5e3,"b":"","d":true,"e":null}'
+    flat = {whole, " {} ", '{"b":null,"a":"null"}', '{"a":"\'","b":false,"":0}', '{"c":"\\",\\"a\\":1"}'}
+    rng = random.Random(3)
+    texts = flat | {None, "", '{"a":1,"a":null}', '{"b":1,"b":"2"}', '{"a":[1]}', "\x01" * 3 + "}"}
+    for _ in range(3000):
+        spot = rng.randrange(len(whole) + 1)
+        texts.add(whole[:spot] + rng.choice([*'{},:"\\.-0abn \n\x01', ""]) + whole[spot + rng.randrange(2) :])
+    rows = frame(spark, "text string", [(text,) for text in texts])
+
+    def decoded(*disabled):
+        with monkeypatch.context() as patch:
+            for name in disabled:
+                patch.setattr(f"trunkline.functions.json.{name}", lambda *_: F.lit(None))
+            return dict(rows.select("text", parse(F.col("text"))).collect())
+
+    by_parser, by_pattern = decoded(shortcut), decoded("_parse")
+    assert decoded() == by_parser
+    assert all(by_pattern[text] is not None for text in flat)
+
+
+def test_named_members_of_flat_objects_need_no_parser(spark, monkeypatch):
+    assert_flat_objects_skip_the_parser(spark, monkeypatch, lambda text: parse_object(text, ["a", "b"]), "_flat_object")
+
+
 def test_values_that_are_not_strings_keep_their_source_text(check):
     values = ["12345678901234567890.12", "1e3", "1e400", "-0.0", "true", "[1.10,[],null]", "{}"]
     values += ['{"k":1.00499999999999999999,"k":"1.0","\'":"\'","":"","q":"a\\"b\\\\"}']

@@ -3,8 +3,12 @@
 Read as strings, `"7"` and `7` would look alike, and `1e3` would pass through a double. So the text is marked
 before it is parsed: every string gets an apostrophe in front, and every number is put in quotes. A member then
 comes out as a marked value, whose first character tells its type. The `json_...` functions read such values.
+
+Marking a text and starting the parser cost several times as much as reading a short object. So short, flat objects
+are taken apart by a pattern, to the same values, and the parser sees only the texts that the pattern does not match.
 """
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -16,6 +20,13 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 _CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_SPACE = r"[ \t\r\n]*+"
+# A value that is not nested, and in which nothing but quotes is escaped.
+_FLAT_VALUE = rf'"[^"\\\x00-\x1f]*+(?:\\"[^"\\\x00-\x1f]*+)*+"|{_NUMBER}|true|false|null'
+# No flat value can hold this character.
+_DIVIDER = "\x01"
+# Longer texts are left to the parser, which limits the length of names.
+_MAX_FLAT_BYTES = 10_000
 _TYPE_BY_FIRST_CHARACTER = {"'": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
@@ -26,7 +37,7 @@ def parse_object(text: Column, names: Sequence[str]) -> Column:
     def renamed(item: Column) -> Column:
         return F.struct(*(item[f"'{name}"].alias(name) for name in names))
 
-    return _parse(text, f"struct<{fields}end: string>", renamed)
+    return F.coalesce(_flat_object(text, names), _parse(text, f"struct<{fields}end: string>", renamed))
 
 
 def object_members(text: Column) -> Column:
@@ -90,6 +101,33 @@ def _unmarked(string: Column) -> Column:
     return F.substr(string, F.lit(2))
 
 
+def _object_of(member: str) -> str:
+    """The pattern of a whole text that is an object of such members. Its last group is the closing brace."""
+    return rf'{_SPACE}\{{{_SPACE}(?:(?:{member}){_SPACE}(?:,{_SPACE}(?=")|(?=\}})))*+(\}}(?={_SPACE}\z)){_SPACE}'
+
+
+def _marked_values(divided: Column) -> Column:
+    """Split flat values that stand between dividers into marked values. A null becomes an empty text."""
+    spellings = {f'"{_DIVIDER}': _DIVIDER, f'{_DIVIDER}"': f"{_DIVIDER}'", f"{_DIVIDER}null": _DIVIDER, '\\"': '"'}
+    for written, marked in spellings.items():
+        divided = F.replace(divided, F.lit(written), F.lit(marked))
+    return F.split(divided, _DIVIDER)
+
+
+def _flat_object(text: Column, names: Sequence[str]) -> Column:
+    """`parse_object` for a short object of flat values; null for any other text."""
+    named = "".join(f'"{re.escape(name)}"{_SPACE}:{_SPACE}({_FLAT_VALUE})|' for name in names)
+    flat = _object_of(f"{named}{_PLAIN_STRING}{_SPACE}:{_SPACE}(?:{_FLAT_VALUE})")
+    groups = "".join(f"{_DIVIDER}${number}" for number in range(1, len(names) + 2))
+
+    def as_struct(values: Column) -> Column:
+        members = (F.when(values[at] != "", values[at]).alias(name) for at, name in enumerate(names, 1))
+        return F.when(values[len(names) + 1] == "}", F.struct(*members))
+
+    divided = F.regexp_replace(text, f"(?s)^(?:{flat}|.*+)", groups)
+    return F.when(F.octet_length(text) <= _MAX_FLAT_BYTES, let(_marked_values(divided), as_struct))
+
+
 def _parse(text: Column, item_type: str, convert: Callable[[Column], Column]) -> Column:
     """Parse `text` as the first of two items of an array.
 
