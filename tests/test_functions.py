@@ -204,6 +204,10 @@ def test_named_members_of_flat_objects_need_no_parser(spark, monkeypatch):
     assert_flat_objects_skip_the_parser(spark, monkeypatch, lambda text: parse_object(text, ["a", "b"]), "_flat_object")
 
 
+def test_all_members_of_flat_objects_need_no_parser(spark, monkeypatch):
+    assert_flat_objects_skip_the_parser(spark, monkeypatch, object_members, "_flat_members")
+
+
 def test_values_that_are_not_strings_keep_their_source_text(check):
     values = ["12345678901234567890.12", "1e3", "1e400", "-0.0", "true", "[1.10,[],null]", "{}"]
     values += ['{"k":1.00499999999999999999,"k":"1.0","\'":"\'","":"","q":"a\\"b\\\\"}']

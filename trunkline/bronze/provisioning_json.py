@@ -93,7 +93,7 @@ def load_provisioning_json(folder: str, lake: Lakehouse) -> DataFrame:
     load_new_files(lake, "provisioning_json", folder, partial(_write_batch, lake), suffix=".json")
     events = lake.read(EVENTS)
     if not lake.exists(SCHEMA) and not events.isEmpty():
-        lake.overwrite(SCHEMA, infer_schema(events.select("line")))
+        lake.overwrite(SCHEMA, infer_schema(events.where(F.size("other_members") > 0).select("line")))
     good = events.select("file_path", *EVENT_COLUMNS, F.lit(False).alias("quarantined"))
     return union_all([good, lake.read(QUARANTINE).select("file_path", F.lit(True).alias("quarantined"))])
 

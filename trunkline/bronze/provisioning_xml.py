@@ -1,6 +1,8 @@
 """The provisioning system's XML exports: documents with `event` elements under one root."""
 
+import re
 from collections.abc import Iterator
+from datetime import datetime
 from functools import partial
 from itertools import chain, islice
 from xml.etree import ElementTree
@@ -43,6 +45,9 @@ _RAW_EVENTS = pa.schema(
 )
 _EVENTS_PER_BATCH = 10_000
 _WHITE_SPACE = " \t\r\n"
+_PLAIN_ID = re.compile(r"\d{1,18}", re.ASCII)
+_PLAIN_TIME = re.compile(r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-](0\d|1[0-4]):[0-5]\d)", re.ASCII)
+_PLAIN_FORMS = {parse_integer: _PLAIN_ID, parse_iso_time: _PLAIN_TIME}
 
 
 def decode_documents(files: DataFrame) -> DataFrame:
@@ -96,9 +101,20 @@ def _raw_events(file_path: str, file_text: str) -> Iterator[dict]:
     for number, event in enumerate(tree.close().findall("event"), start=1):
         values = {name: event.attrib[name] for name in ATTRIBUTES if name in event.attrib}
         values |= {child.tag: "".join(child.itertext()) for child in event if child.tag in CHILDREN}
-        yield {name: value.strip(_WHITE_SPACE) for name, value in values.items()} | {
+        values = {name: value.strip(_WHITE_SPACE) for name, value in values.items()}
+        yield values | {
             "file_path": file_path,
             "event_no": number,
             "resource_count": len(event.findall("resource")),
-            "source_text": ElementTree.tostring(event, "unicode"),
+            "source_text": None if _surely_readable(values) else ElementTree.tostring(event, "unicode"),
         }
+
+
+def _surely_readable(values: dict[str, str]) -> bool:
+    """Whether an event cannot be quarantined. Writing it back as text would cost more than reading it did."""
+    if not all(_PLAIN_FORMS[parse].fullmatch(values[name]) for name, parse in _CHECKED.items() if name in values):
+        return False
+    try:
+        return "event_time" not in values or bool(datetime.fromisoformat(values["event_time"]))
+    except ValueError:
+        return False

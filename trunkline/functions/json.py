@@ -53,7 +53,7 @@ def object_members(text: Column) -> Column:
     def as_map(item: Column) -> Column:
         return let(F.sort_array(F.transform(F.map_entries(item), numbered)), last_of_each_name)
 
-    return _parse(text, "map<string, string>", as_map)
+    return F.coalesce(_flat_members(text), _parse(text, "map<string, string>", as_map))
 
 
 def member_text(text: Column, name: str) -> Column:
@@ -128,6 +128,19 @@ def _flat_object(text: Column, names: Sequence[str]) -> Column:
     return F.when(F.octet_length(text) <= _MAX_FLAT_BYTES, let(_marked_values(divided), as_struct))
 
 
+def _flat_members(text: Column) -> Column:
+    """`object_members` for a short object of flat values that has no name twice; null for any other text."""
+    member = rf'"([^"\\\x00-\x1f]*+)"{_SPACE}:{_SPACE}({_FLAT_VALUE})'
+    written = F.concat_ws(_DIVIDER, F.lit(""), F.regexp_extract_all(text, F.lit(member), 2), F.lit(""))
+
+    def as_map(names: Column) -> Column:
+        values = F.transform(F.slice(_marked_values(written), 2, F.size(names)), lambda each: F.when(each != "", each))
+        return F.when(F.size(F.array_distinct(names)) == F.size(names), F.map_from_arrays(names, values))
+
+    is_flat = (F.octet_length(text) <= _MAX_FLAT_BYTES) & text.rlike(f"^{_object_of(member)}")
+    return F.when(is_flat, let(F.regexp_extract_all(text, F.lit(member), 1), as_map))
+
+
 def _parse(text: Column, item_type: str, convert: Callable[[Column], Column]) -> Column:
     """Parse `text` as the first of two items of an array.
 
