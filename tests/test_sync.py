@@ -152,6 +152,14 @@ def test_restart_sends_only_what_was_not_settled(spark, lake, elements, tmp_path
     assert by_key(answers, "cmdb_id", "delivered") == {number: number > 1 for number in elements}
 
 
+def test_the_log_is_listed_once_for_all_waves(spark, lake, elements, monkeypatch):
+    refreshed, refresh = [], spark.catalog.refreshTable
+    monkeypatch.setattr(spark.catalog, "refreshTable", lambda name: refreshed.append(name) or refresh(name))
+    sync_items(lake, dry_run_receiver, at(), Pacing(items_per_wave=300))
+    assert refreshed == [lake.name(DELIVERY_LOG)]
+    assert sorted(row.cmdb_id for row in spark.table(lake.name(DELIVERY_LOG)).collect()) == sorted(elements)
+
+
 def test_changed_items_and_new_runs_are_sent_again(lake, elements, tmp_path):
     sync_items(lake, recorder(tmp_path / "first"), at())
     worse = F.when(F.col("element_id") == 5, 0).otherwise(F.col("network_health_score"))

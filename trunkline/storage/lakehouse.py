@@ -8,8 +8,10 @@ A table has one writer at a time.
 
 import secrets
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -126,6 +128,18 @@ class Lakehouse:
         """Add rows, creating the table on first use."""
         self._write_in_place(table, rows, "append")
 
+    @contextmanager
+    def appending(self, table: Table) -> Iterator[Callable[[DataFrame], None]]:
+        """An `append` for many calls in a row. Each is stored at once, and SQL users see all of them at the end.
+
+        Telling the catalog lists every file of the table, so doing it after each call would take quadratic time.
+        """
+        try:
+            yield partial(self._write_in_place, table, mode="append", publish=False)
+        finally:
+            if commit := self._current(table):
+                self._publish(table, commit)
+
     def append_batch(self, table: Table, rows: DataFrame, batch_id: int, key: Sequence[str] = ()) -> None:
         """Add a numbered batch exactly once, however often it is offered.
 
@@ -154,7 +168,7 @@ class Lakehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {query.format(**names)}")
         return self.spark.table(self.name(view))
 
-    def _write_in_place(self, table: Table, rows: DataFrame, mode: str) -> None:
+    def _write_in_place(self, table: Table, rows: DataFrame, mode: str, publish: bool = True) -> None:
         commit = self._current(table)
         if commit is None:
             self.overwrite(table, rows)
@@ -164,7 +178,8 @@ class Lakehouse:
             raise ValueError(f"{self.name(table)} has the columns {stored}, not {dict(rows.dtypes)}")
         writer = _writer(table, rows.select(*stored), mode).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._folder(table, commit.version))
-        self._publish(table, commit)
+        if publish:
+            self._publish(table, commit)
 
     def _move(self, table: Table, previous: _Commit | None, commit: _Commit) -> None:
         """Point the catalog at new files: in one step, unless the columns have changed.

@@ -107,13 +107,14 @@ class Delivery:
         payload = F.to_json(F.struct(*ITEM_COLUMNS), {"ignoreNullFields": "false", "timeZone": "UTC"})
         send = partial(_attempts, receiver=self.receiver, pacing=self.pacing)
         schema = f"{items.schema.toNullable().toDDL()}, response_status int, response_text string, state string"
-        for wave in _waves(items.fillna(0, ["attempt"]), self.pacing.items_per_wave):
-            outgoing, seen = wave.repartition(self.pacing.connections, "cmdb_id"), Observation()
-            answers = outgoing.withColumn("payload", payload).mapInArrow(send, schema).withColumns(labels)
-            failures = F.count_if(F.col("state") != DELIVERED).alias("failures")
-            self.lake.append(DELIVERY_LOG, answers.observe(seen, failures))
-            if failed := seen.get["failures"]:
-                log.warning("%d attempts failed or were refused; see %s", failed, self.lake.name(DELIVERY_LOG))
+        failures = F.count_if(F.col("state") != DELIVERED).alias("failures")
+        with self.lake.appending(DELIVERY_LOG) as append:
+            for wave in _waves(items.fillna(0, ["attempt"]), self.pacing.items_per_wave):
+                outgoing, seen = wave.repartition(self.pacing.connections, "cmdb_id"), Observation()
+                answers = outgoing.withColumn("payload", payload).mapInArrow(send, schema).withColumns(labels)
+                append(answers.observe(seen, failures))
+                if failed := seen.get["failures"]:
+                    log.warning("%d attempts failed or were refused; see %s", failed, self.lake.name(DELIVERY_LOG))
 
 
 def sync_items(lake: Lakehouse, receiver: Receiver, run_time: datetime, pacing: Pacing | None = None) -> DataFrame:
